@@ -29,7 +29,7 @@ STREAM_NAMES = tuple(spec.name for spec in STREAMS)
 PET_SCHEMA = "pet_id bigint, name string, pet_type string, birth_date date, owner string"
 STAFF_SCHEMA = (
     "id bigint, first_name string, second_name string, team string, salary int, "
-    "gender_and_age map<string, string>, dep_id bigint"
+    "gender_and_age map<string,string>, dep_id bigint"
 )
 SCHEMAS = {
     "envelopes": ENVELOPE_SCHEMA,
