@@ -1,4 +1,4 @@
-"""Every ready-made query with a fixed result, against its SQL on usual, awkward and empty tables."""
+"""Every query with a fixed result, against its SQL on usual, awkward and empty tables."""
 
 import pytest
 
@@ -16,6 +16,8 @@ from waybill.queries import (
     measures_sql,
     staff,
     staff_sql,
+    streams,
+    streams_sql,
     targets,
     targets_sql,
 )
@@ -40,6 +42,8 @@ CASES = [
     (imports.checked_publish, imports_sql.PUBLISHED_KEYS),
     (envelopes.delivery_manifest_check, envelopes_sql.MANIFEST_CHECK),
     (envelopes.packet_input_check, envelopes_sql.INPUT_CHECK),
+    (envelopes.delivery_manifest_json, envelopes_sql.MANIFEST_CHECK_AS_JSON),
+    (envelopes.packet_input_check_logged, envelopes_sql.INPUT_CHECK_WITH_LOG),
     (envelopes.import_gate, envelopes_sql.GATES),
     (envelopes.stream_profile, envelopes_sql.STREAM_PROFILE),
     (envelopes.delivery_completeness, envelopes_sql.DELIVERY_COMPLETENESS),
@@ -55,6 +59,7 @@ CASES = [
     (targets.latest_as_of, targets_sql.TARGET_AT_END_OF_MARCH),
     (targets.replace_impact_report, targets_sql.REPLACE_IMPACT),
     (targets.upsert_change_report, targets_sql.UPSERT_CHANGES),
+    (targets.log_summary, targets_sql.LOG_SUMMARY),
     (targets.log_sent_vs_loaded, targets_sql.SENT_AGAINST_LOADED),
     (targets.log_vs_target_check, targets_sql.AUDITS_AGAINST_TARGETS),
     (targets.log_delivery_gaps, targets_sql.DELIVERY_GAPS),
@@ -86,6 +91,7 @@ CASES = [
     (staff.staff_name_unpivot, staff_sql.NAME_CELLS),
     (staff.staff_keyed_sample, staff_sql.SAMPLE_BY_ID),
     (staff.staff_custom_sums, staff_sql.ROW_SUMS),
+    (staff.staff_python_sums, staff_sql.SALARY_PLUS_AGE),
     (staff.group_aggregate_spec, staff_sql.TEAM_AGGREGATES),
     (databases.sql_script_run, databases_sql.MONTH_TOTALS),
     (databases.sql_bound_parameters, databases_sql.CHOSEN_PET_COUNTS),
@@ -93,6 +99,8 @@ CASES = [
     (databases.sql_template_run, databases_sql.MONTHLY_INTAKE),
     (databases.pets_reload, databases_sql.RELOADED_PETS),
     (databases.db_table_overwrite, databases_sql.INTAKE_NAMES),
+    (streams.streaming_upsert_latest, streams_sql.TARGET_WITH_LATEST_VERSIONS),
+    (streams.streaming_packet_completion, streams_sql.PACKET_STATES),
 ]
 
 

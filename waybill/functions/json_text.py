@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.text import (
     EPOCH,
+    TIME_PATTERN,
     matches,
     parse_integer,
     parse_time,
@@ -31,27 +32,37 @@ _STRICT_JSON = {
     "maxNumLen": _NO_LIMIT,
 }
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_SIMPLE_VALUE = r'(?:"[^"\\\x00-\x1f]*+"|-?[1-9][0-9]*+|0)'
+_VALID_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _REWRITTEN_NUMBER = r'-?[0-9]++\.[0-9E-]++|"-?Infinity"'
+_SIMPLE_VALUES = {
+    FieldType.INTEGER: "(?:-?[1-9][0-9]*+|0)",
+    FieldType.TIME: f'"{TIME_PATTERN}"',
+    FieldType.TEXT: r'"[^"\\\x00-\x1f]*+"',
+}
 
 
-def is_simple(payload: Column, names: Sequence[str]) -> Column:
-    """Whether the payload is just these members, in order, as integers or unescaped strings.
+def is_simple(payload: Column, fields: Fields) -> Column:
+    """Whether the payload is just these fields, in order, in their own types and without escapes.
 
     That is how programs write nearly every row, and such a payload can be cut up without a parser.
     """
-    members = ",".join(f'"{name}":{_SIMPLE_VALUE}' for name in names)
+    members = ",".join(f'"{name}":{_SIMPLE_VALUES[kind]}' for name, kind in fields.items())
     return matches(payload, rf"\{{{members}\}}")
 
 
-def simple_member(payload: Column, names: Sequence[str], name: str) -> Column:
-    """The text of one member of a payload for which ``is_simple`` holds."""
-    rest = F.substring_index(payload, f'"{name}":', -1)
-    if name == names[-1]:
-        token = F.rtrim(rest, F.lit("}"))
+def simple_value(payload: Column, fields: Fields, name: str) -> Column:
+    """One field of a payload for which ``is_simple`` holds; null if it is out of range."""
+    if fields[name] is FieldType.INTEGER:
+        start, end = f'"{name}":', "}" if name == list(fields)[-1] else ","
     else:
-        token = F.substring_index(rest, f',"{names[names.index(name) + 1]}":', 1)
-    return F.btrim(token, F.lit('"'))
+        start, end = f'"{name}":"', '"'
+    text = F.substring_index(F.substring_index(payload, start, -1), end, 1)
+    return text.try_cast(fields[name].sql_type)
+
+
+def may_mention(payload: Column, text: str) -> Column:
+    """A cheap test that is true wherever a name or a string in the payload decodes to ``text``."""
+    return payload.contains(text) | payload.contains("\\")
 
 
 def _parse_marked(payload: Column, element_type: str) -> Column:
@@ -81,6 +92,18 @@ def parsed_member(payload: Column, parsed: Column, name: str, kind: FieldType) -
     return F.when(matches(text, _REWRITTEN_NUMBER), as_sent).otherwise(text)
 
 
+def shape_of(payload: Column) -> Column:
+    """The payload with its strings emptied and its numbers shortened.
+
+    Names and types stay as they are, and so does whatever makes a payload malformed.
+    """
+    string_value = rf'("){_VALID_STRING_CONTENT}(")(?!\s*+:)'
+    name_or_broken_string = f'("{_STRING_CONTENT}"?)'
+    later_digits = "(?<=[1-9])[0-9]++"
+    pattern = f"{string_value}|{name_or_broken_string}|{later_digits}"
+    return F.regexp_replace(payload, pattern, "$1$2$3")
+
+
 def parse_tagged(payload: Column) -> Column:
     """Parse a payload with unknown members, for ``is_well_formed`` and ``tagged_member``.
 
@@ -111,13 +134,11 @@ def read_as(text: Column, kind: FieldType) -> Column:
     return parse_time(text) if kind is FieldType.TIME else text
 
 
-def read_or_default(text: Column, kind: FieldType) -> Column:
-    """Like ``read_as``, with 0, the epoch or the empty text in place of an unreadable value."""
+def default_of(kind: FieldType) -> Column:
+    """What stands in for an unreadable value: 0, the epoch or the empty text."""
     if kind is FieldType.TIME:
-        default = time_literal(EPOCH)
-    else:
-        default = F.lit(0 if kind is FieldType.INTEGER else "")
-    return F.coalesce(read_as(text, kind), default)
+        return time_literal(EPOCH)
+    return F.lit(0 if kind is FieldType.INTEGER else "")
 
 
 def write_payload(fields: Fields) -> Column:

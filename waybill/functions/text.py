@@ -15,7 +15,7 @@ EPOCH = datetime(1970, 1, 1)
 
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
+TIME_PATTERN = _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -45,7 +45,7 @@ def parse_date(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """A real time written as ``YYYY-MM-DD HH:MM:SS``."""
-    return _parse(text, _TIME, "timestamp_ntz")
+    return _parse(text, TIME_PATTERN, "timestamp_ntz")
 
 
 def date_text(time: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from enum import StrEnum
 
 from waybill.errors import DefinitionError
@@ -79,6 +80,11 @@ def plain_name(name: str, what: str) -> str:
     return name
 
 
+def run_name(time: datetime) -> str:
+    """The name of a run's folders. Runs are told apart by the second in which they start."""
+    return f"{time:%Y%m%dT%H%M%S}"
+
+
 def _member(choices: type[StrEnum], value: str, what: str):
     try:
         return choices(value)
@@ -96,8 +102,11 @@ class StreamSpec:
         fields: Payload members to unpack, best in the order in which the sender writes them.
         mode: What happens to stored rows.
         key: The columns that the replacing modes replace on and the upsert matches on.
-        buckets: Folders of a target that is replaced by key or upserted. A load rewrites only the
-            folders it touches, so large tables want thousands. Fixed once the table exists.
+        buckets: Folders of a target that is replaced by key or upserted, fixed once it exists. A
+            load rewrites only those it touches. By default an upserted target has none, and one
+            that is replaced by key has one for each gigabyte that it starts with, eight at least.
+        max_unmerged: How many upserts in a row may just append their versions before one merges
+            them all in. Raise it where the target is much larger than a batch.
         check_input: Refuse the stream unless every packet has the announced number of rows.
         check_output: Withhold the audit unless the newest delivery reached the target whole.
         release_source: Take the stream out of the source once it is audited.
@@ -108,7 +117,8 @@ class StreamSpec:
     fields: Fields
     mode: LoadMode
     key: Sequence[str] = ("wf_key",)
-    buckets: int = 8
+    buckets: int | None = None
+    max_unmerged: int = 0
     check_input: bool = True
     check_output: bool = True
     release_source: bool = True
@@ -133,7 +143,7 @@ class StreamSpec:
             raise DefinitionError(f"the key of {self.name} must name fields, wf_key or wf_id")
         if self.mode is LoadMode.REPLACE_PARTITIONS and len(key) > 1:
             raise DefinitionError(f"{self.name} can be partitioned by one column only")
-        if self.buckets < 1:
+        if self.buckets is not None and self.buckets < 1:
             raise DefinitionError(f"{self.name} needs at least one bucket")
 
     @property

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.aggregates import exact_sum, holds, length_profile, or_zero
 from waybill.functions.json_text import text_object
 from waybill.functions.text import EPOCH, time_literal
 from waybill.model import AUDIT_FIELDS, LOG_LOADED
-from waybill.operators.payloads import typed_members, with_members
+from waybill.operators.payloads import values_or_defaults, with_fields
+from waybill.operators.reshape import stack
 
 _TIME_BYTES = len("YYYY-MM-DD HH:MM:SS")
 
@@ -22,7 +23,7 @@ def measure_loaded(rows: DataFrame, stream: str) -> DataFrame:
     A row's length is that of all its columns written as text, in UTF-8 bytes.
     """
     length = sum(
-        F.lit(_TIME_BYTES) if kind == "timestamp_ntz" else F.octet_length(F.col(name).cast("string"))
+        _TIME_BYTES if kind == "timestamp_ntz" else F.octet_length(F.col(name).cast("string"))
         for name, kind in rows.dtypes
     )
     packets = rows.groupBy("insert_time", "wf_id", "wf_key").agg(*length_profile(length))
@@ -36,20 +37,19 @@ def output_check(loaded: DataFrame, ledger: DataFrame) -> DataFrame:
     rows to it.
     """
     delivery = ["wf_name", "wf_id"]
-    stored = loaded.groupBy(*delivery).agg(
-        F.count("*").alias("key_cnt"), F.sum("cnt").alias("row_cnt")
+    sides = stack([loaded.select(*delivery, "cnt"), ledger.select(*delivery, "chk_cnt")])
+    counts = sides.groupBy(*delivery).agg(
+        F.count("cnt").alias("key_cnt"),
+        F.sum("cnt").alias("row_cnt"),
+        exact_sum(or_zero("chk_cnt")).alias("chk_cnt"),
     )
-    announced = ledger.groupBy(*delivery).agg(exact_sum(F.col("chk_cnt")).alias("chk_cnt"))
     # One row for each declared stream.
     newest = F.broadcast(loaded.groupBy("wf_name").agg(F.max("wf_id").alias("newest_id")))
     return (
-        stored.join(announced, delivery, "left")
+        counts.where(F.col("key_cnt") > 0)
         .join(newest, "wf_name")
         .select(
-            *delivery,
-            "key_cnt",
-            "row_cnt",
-            or_zero("chk_cnt").alias("chk_cnt"),
+            *counts.columns,
             holds(F.col("row_cnt") == F.col("chk_cnt")).alias("is_ok"),
             (F.col("wf_id") == F.col("newest_id")).alias("is_newest"),
         )
@@ -58,7 +58,7 @@ def output_check(loaded: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def audit_rows(loaded: DataFrame, seconds: float) -> DataFrame:
     """The packets of ``measure_loaded`` as rows of the control log."""
-    details = {"min_len": F.col("min_len"), "max_len": F.col("max_len"), "time": F.lit(int(seconds))}
+    details = {"min_len": loaded.min_len, "max_len": loaded.max_len, "time": F.lit(int(seconds))}
     return loaded.select(
         "insert_time",
         F.lit(LOG_LOADED).alias("type"),
@@ -74,9 +74,9 @@ def audit_rows(loaded: DataFrame, seconds: float) -> DataFrame:
 def read_audits(log: DataFrame) -> DataFrame:
     """The audit rows of a control log, with the lengths in their payloads as columns."""
     lengths = ["min_len", "max_len"]
-    audits = with_members(log.where(F.col("type") == LOG_LOADED), AUDIT_FIELDS, lengths)
+    audits = with_fields(log.where(F.col("type") == LOG_LOADED), AUDIT_FIELDS, lengths)
     columns = ["insert_time", "type", "wf_name", "wf_id", "wf_key", "cnt", "sum_len"]
-    return audits.select(*columns, *typed_members(AUDIT_FIELDS, lengths))
+    return audits.select(*columns, *values_or_defaults(AUDIT_FIELDS, lengths))
 
 
 def summarise(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -85,10 +85,14 @@ def summarise(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
     That run is the last one unless ``run_time`` is given. An empty scope shows 0 and the epoch.
     """
     runs = rows.groupBy("insert_time").agg(
-        F.count("*").alias("row_cnt"), F.min("wf_id").alias("min_id"), F.max("wf_id").alias("max_id")
+        F.count("*").alias("row_cnt"),
+        F.min("wf_id").alias("min_id"),
+        F.max("wf_id").alias("max_id"),
     )
     time = F.col("insert_time")
-    one_run = F.struct("row_cnt", "min_id", "max_id", time.alias("min_time"), time.alias("max_time"))
+    one_run = F.struct(
+        "row_cnt", "min_id", "max_id", time.alias("min_time"), time.alias("max_time")
+    )
     all_runs = F.struct(
         F.sum("row_cnt").alias("row_cnt"),
         F.min("min_id").alias("min_id"),

@@ -74,14 +74,16 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*LINE, "reason")
 
 
-def infer_types(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+def infer_types(
+    lines: DataFrame, header: Sequence[str], by: Sequence[str] = ("file_name",)
+) -> DataFrame:
     """For each file and column, how many values are of each kind, and the type that fits them all.
 
     Every line with as many fields as ``header`` counts; nothing is sampled.
     """
-    cells = F.create_map(*[part for i, name in enumerate(header) for part in (F.lit(name), _text(i))])
-    whole = F.when(F.size("_fields") == len(header), cells)
-    values = _split(lines).select("file_name", F.explode(whole).alias("column_name", "text"))
+    cells = [part for index, name in enumerate(header) for part in (F.lit(name), _text(index))]
+    whole = F.when(F.size("_fields") == len(header), F.create_map(*cells))
+    values = _split(lines).select(*by, F.explode(whole).alias("column_name", "text"))
     text = F.col("text")
     kind = (
         F.when(text.isNull(), "empty")
@@ -93,7 +95,7 @@ def infer_types(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     kinds = ["empty", "integer", "decimal", "date", "text"]
     counts = (
         values.withColumn("kind", kind)
-        .groupBy("file_name", "column_name")
+        .groupBy(*by, "column_name")
         .agg(*[F.count_if(F.col("kind") == name).alias(f"{name}_cnt") for name in kinds])
     )
     _, integers, decimals, dates, texts = (F.col(f"{name}_cnt") > 0 for name in kinds)
@@ -105,3 +107,9 @@ def infer_types(lines: DataFrame, header: Sequence[str]) -> DataFrame:
         .otherwise("string")
     )
     return counts.withColumn("inferred_type", inferred)
+
+
+def infer_columns(lines: DataFrame, header: Sequence[str]) -> dict[str, str]:
+    """The ``columns`` for ``parse_lines`` under which no value of any file is rejected."""
+    found = infer_types(lines, header, by=()).take(len(header))
+    return dict.fromkeys(header, "string") | {row.column_name: row.inferred_type for row in found}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.errors import DefinitionError
 from waybill.session import fits_broadcast
+from waybill.sources.folders import pin
 
 HOT_KEYS = 1_000
 MIN_ROWS_PER_SALT = 5_000
@@ -20,13 +21,15 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: st
     """Join ``rows`` to a table that has about one row for each key.
 
     ``per_key`` is broadcast if it is within the session's limit, and ``rows`` stay where they are.
-    Pin a computed table first, so that its true size counts. Beyond the limit, the rows of the
-    most frequent keys are spread over several tasks that each get a copy of the key's row. No key
-    outside that list can hold more than one row in ``HOT_KEYS``.
+    Beyond the limit, the rows of the most frequent keys are spread over several tasks that each get
+    a copy of the key's row. No key outside that list can hold more than one row in ``HOT_KEYS``.
     """
     if how not in _ROW_PRESERVING:
         raise DefinitionError(f"unknown join {how!r}; use {', '.join(_ROW_PRESERVING)}")
     on = list(on)
+    if not fits_broadcast(per_key):
+        # Spark's estimate ignores what filters and aggregates remove. Files show the true size.
+        per_key = pin(per_key)
     if fits_broadcast(per_key):
         joined = rows.join(F.broadcast(per_key), on, how)
     else:

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.aggregates import or_zero
+from waybill.functions.json_text import may_mention
 from waybill.functions.text import time_literal
 from waybill.model import LOG_LOADED, LOG_SENT, MANIFEST_FIELDS, PACKET
 from waybill.operators.latest import keep_latest
-from waybill.operators.packets import is_control
-from waybill.operators.payloads import member, select_once, typed_members, with_members
+from waybill.operators.packets import announcements, is_control, manifest_entries
+from waybill.operators.payloads import select_once, value_of, values_or_defaults, with_fields
 
 ENTRY = [*PACKET, "type", "packet_key"]
 VERSION_ORDER = ["insert_time", "cnt", "sum_len", "wf_data"]
 
 
+class ControlCheck(NamedTuple):
+    """How many entries of the newest delivery the log kept, and whether a self-row agrees."""
+
+    wf_id: int | None
+    row_cnt: int
+    is_ok: bool
+
+
 def is_sent() -> Column:
     return F.col("type") == LOG_SENT
 
@@ -29,10 +40,10 @@ def received_entries(envelopes: DataFrame, run_time: datetime) -> DataFrame:
     """One log row for each control row among ``envelopes``, readable or not."""
     figures = ["wf_name", "cnt", "sum_len"]
     return select_once(
-        with_members(envelopes.where(is_control()), MANIFEST_FIELDS, figures),
+        with_fields(envelopes.where(is_control()), MANIFEST_FIELDS, figures),
         time_literal(run_time).alias("insert_time"),
         F.lit(LOG_SENT).alias("type"),
-        *typed_members(MANIFEST_FIELDS, figures),
+        *values_or_defaults(MANIFEST_FIELDS, figures),
         "wf_data",
         "wf_key",
         "wf_id",
@@ -41,8 +52,10 @@ def received_entries(envelopes: DataFrame, run_time: datetime) -> DataFrame:
 
 def with_packet_key(log: DataFrame) -> DataFrame:
     """Add ``packet_key``: the key named in a row's payload, or the empty text, as in audits."""
-    packet_key = F.coalesce(member("wf_key"), F.lit("")).alias("packet_key")
-    return with_members(log, MANIFEST_FIELDS, ["wf_key"]).select(*log.columns, packet_key)
+    payload = F.col("wf_data")
+    keyed = log.withColumn("_keyed", F.when(may_mention(payload, "wf_key"), payload))
+    read = with_fields(keyed, MANIFEST_FIELDS, ["wf_key"], column="_keyed")
+    return read.select(*log.columns, F.coalesce(value_of("wf_key"), F.lit("")).alias("packet_key"))
 
 
 def latest_entries(log: DataFrame) -> DataFrame:
@@ -74,23 +87,26 @@ def logged_packets(log: DataFrame) -> DataFrame:
     )
 
 
-def control_check(received: DataFrame, logged: DataFrame) -> DataFrame:
-    """Whether the newest delivery has a self-row that counts exactly its entries kept in the log.
+def known_announcements(envelopes: DataFrame, log: DataFrame) -> DataFrame:
+    """What the envelopes announce and, for any other packet, the count that was logged last.
 
-    ``received`` comes from ``received_entries``, and ``logged`` from ``measure_loaded`` over the
-    run's entries in the log. There is no row if nothing was received.
+    A packet that an import leaves behind has its control rows only in the log.
     """
-    newest = F.broadcast(received.select("wf_id").orderBy(F.desc("wf_id")).limit(1))
-    kept = (
-        logged.join(newest, "wf_id")
-        .select("wf_id", "cnt")
-        .unionByName(newest.withColumn("cnt", F.lit(0)))
-        .groupBy("wf_id")
-        .agg(F.sum("cnt").alias("row_cnt"))
-    )
-    confirms = is_control() & (F.col("cnt") == F.col("row_cnt"))
-    return (
-        received.join(F.broadcast(kept), "wf_id")
-        .groupBy("wf_id", "row_cnt")
-        .agg(F.bool_or(confirms).alias("is_ok"))
-    )
+    logged = logged_packets(log.where(is_sent())).select(*PACKET, "sent_cnt")
+    both = announcements(envelopes).join(logged, PACKET, "full")
+    return both.select(*PACKET, F.coalesce("cnt", "sent_cnt").alias("cnt"))
+
+
+def control_check(envelopes: DataFrame, logged: DataFrame) -> ControlCheck:
+    """Check the newest delivery among the control rows against what the log kept of them.
+
+    ``logged`` is ``measure_loaded`` of the run's entries in the log. No control rows is a pass.
+    """
+    newest = envelopes.where(is_control()).select("wf_id").orderBy(F.desc("wf_id")).first()
+    if newest is None:
+        return ControlCheck(None, 0, True)
+    is_newest = F.col("wf_id") == newest.wf_id
+    (kept,) = logged.where(is_newest).agg(or_zero(F.sum("cnt"))).first()
+    entries = manifest_entries(envelopes.where(is_newest))
+    (agreeing,) = entries.agg(F.count_if(is_control() & (F.col("cnt") == kept))).first()
+    return ControlCheck(newest.wf_id, kept, agreeing > 0)

@@ -54,7 +54,9 @@ def with_group_totals(
     A group may be of any size.
     """
     placed = with_total_before(rows, [*group, *order], weight, "before")
-    groups = placed.groupBy(*group).agg(F.min("before").alias("_start"), F.sum(weight).alias("total"))
+    groups = placed.groupBy(*group).agg(
+        F.min("before").alias("_start"), F.sum(weight).alias("total")
+    )
     return join_per_key(placed, groups, group, "inner").select(
         *rows.columns, (F.col("before") - F.col("_start")).alias("before"), "total"
     )

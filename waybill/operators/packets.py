@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.aggregates import exact_sum, holds, or_zero
+from waybill.functions.json_text import may_mention
 from waybill.functions.text import parse_time
 from waybill.model import CONTROL_STREAM, MANIFEST_FIELDS, PACKET
-from waybill.operators.payloads import member, select_once, typed_members, with_members
+from waybill.operators.payloads import select_once, value_of, values_or_defaults, with_fields
 
 LOADED = "loaded"
 
@@ -40,12 +41,12 @@ def manifest_entries(
     The row's own key becomes ``sent_key``. Rows without a readable stream name say nothing.
     """
     described = ["wf_key", *figures]
-    read = with_members(envelopes.where(is_control()), MANIFEST_FIELDS, ["wf_name", *described])
+    read = with_fields(envelopes.where(is_control()), MANIFEST_FIELDS, ["wf_name", *described])
     entries = select_once(
         read,
         "wf_id",
-        member("wf_name").alias("wf_name"),
-        *typed_members(MANIFEST_FIELDS, described),
+        value_of("wf_name").alias("wf_name"),
+        *values_or_defaults(MANIFEST_FIELDS, described),
         F.col("wf_key").alias("sent_key"),
         *keep,
     )
@@ -71,7 +72,7 @@ def manifest_check(envelopes: DataFrame) -> DataFrame:
     the control stream included, and ``chk_row`` its rows.
     """
     declared = (
-        manifest_entries(envelopes)
+        manifest_entries(envelopes.where(may_mention(F.col("wf_data"), CONTROL_STREAM)))
         .where(is_control())
         .groupBy("wf_id")
         .agg(F.max("sent_key").alias("wf_key"), exact_sum(F.col("cnt")).alias("wf_cnt"))

@@ -3,49 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import json_text
+from waybill.functions.text import time_literal
 from waybill.model import Fields
 
 WELL_FORMED = "_well_formed"
 
 
-def member(name: str) -> Column:
-    """The column that ``with_members`` adds for a field."""
-    return F.col(f"_member_{name}")
+def value_of(name: str) -> Column:
+    """A field read by ``with_fields``, in its type; null if it is unreadable."""
+    return F.col(f"_value_{name}")
 
 
-def with_members(rows: DataFrame, fields: Fields, wanted: Sequence[str] | None = None) -> DataFrame:
-    """Add ``WELL_FORMED`` and the text of each wanted field of ``wf_data``, null if it has none.
+def is_mistyped(name: str) -> Column:
+    """Whether a field read by ``with_fields`` has a value that doesn't fit its type."""
+    return F.col(f"_present_{name}") & value_of(name).isNull()
+
+
+def with_fields(
+    rows: DataFrame,
+    fields: Fields,
+    wanted: Sequence[str] | None = None,
+    column: str = "wf_data",
+) -> DataFrame:
+    """Read the payloads, for ``WELL_FORMED`` and for ``value_of`` each wanted field.
 
     A payload that holds exactly ``fields`` in their simplest form is cut up directly, which is
     several times faster. The others go through the JSON parser once, however many fields are read.
     """
-    layout = list(fields)
-    wanted = layout if wanted is None else wanted
-    payload, simple, parsed = F.col("wf_data"), F.col("_simple"), F.col("_parsed")
+    wanted = list(fields) if wanted is None else wanted
+    payload, simple, parsed = F.col(column), F.col("_simple"), F.col("_parsed")
     well_formed = json_text.is_well_formed(parsed)
-    texts = {
-        f"_member_{name}": F.when(simple, json_text.simple_member(payload, layout, name)).when(
-            well_formed, json_text.parsed_member(payload, parsed, name, fields[name])
-        )
-        for name in wanted
-    }
+    texts, readings = {}, {WELL_FORMED: simple | well_formed}
+    for name in wanted:
+        kind, text = fields[name], F.col(f"_text_{name}")
+        member = json_text.parsed_member(payload, parsed, name, kind)
+        cut_out = F.when(simple, json_text.simple_value(payload, fields, name))
+        texts[f"_text_{name}"] = F.when(well_formed, member)
+        readings[f"_value_{name}"] = cut_out.otherwise(json_text.read_as(text, kind))
+        readings[f"_present_{name}"] = simple | text.isNotNull()
     return (
-        rows.withColumn("_simple", json_text.is_simple(payload, layout))
+        rows.withColumn("_simple", json_text.is_simple(payload, fields))
         .withColumn("_parsed", F.when(~simple, json_text.parse_members(payload, wanted)))
-        .withColumns({WELL_FORMED: simple | well_formed, **texts})
-        .drop("_simple", "_parsed")
+        .withColumns(texts)
+        .withColumns(readings)
     )
 
 
-def typed_members(fields: Fields, wanted: Sequence[str] | None = None) -> list[Column]:
-    """The columns of ``with_members`` in their types, with defaults for unreadable values."""
-    names = fields if wanted is None else wanted
-    return [json_text.read_or_default(member(name), fields[name]).alias(name) for name in names]
+def values_or_defaults(fields: Fields, wanted: Sequence[str] | None = None) -> list[Column]:
+    """The fields read by ``with_fields`` under their own names, with defaults where unreadable."""
+    return [
+        F.coalesce(value_of(name), json_text.default_of(fields[name])).alias(name)
+        for name in (fields if wanted is None else wanted)
+    ]
 
 
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -57,13 +72,14 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(*columns))))
 
 
-def unpack(envelopes: DataFrame, fields: Fields, insert_time: Column | None = None) -> DataFrame:
+def unpack(envelopes: DataFrame, fields: Fields, insert_time: datetime | None = None) -> DataFrame:
     """One typed row for each envelope: ``insert_time`` if given, the fields, ``wf_key``, ``wf_id``.
 
     An unreadable field takes its type's default, so no value is null and no row is lost.
     """
-    stamp = [] if insert_time is None else [insert_time.alias("insert_time")]
-    return with_members(envelopes, fields).select(*stamp, *typed_members(fields), "wf_key", "wf_id")
+    stamp = [] if insert_time is None else [time_literal(insert_time).alias("insert_time")]
+    read = with_fields(envelopes, fields)
+    return read.select(*stamp, *values_or_defaults(fields), "wf_key", "wf_id")
 
 
 def unpack_strictly(envelopes: DataFrame, fields: Fields) -> DataFrame:
@@ -71,9 +87,9 @@ def unpack_strictly(envelopes: DataFrame, fields: Fields) -> DataFrame:
 
     The reason is ``malformed``, or ``bad_`` and the first unreadable field, or null.
     """
-    values = [json_text.read_as(member(name), kind).alias(name) for name, kind in fields.items()]
+    values = [value_of(name).alias(name) for name in fields]
     reason = F.when(~F.col(WELL_FORMED), "malformed")
     for name in fields:
         reason = reason.when(F.col("typed")[name].isNull(), f"bad_{name}")
-    read = with_members(envelopes, fields).withColumn("typed", F.struct(*values))
+    read = with_fields(envelopes, fields).withColumn("typed", F.struct(*values))
     return select_once(read, *envelopes.columns, "typed", reason.alias("reason"))

@@ -48,7 +48,9 @@ def aggregate(rows: DataFrame, group: Sequence[str], aggregates: Mapping[str, st
     return rows.dropna(subset=keys).groupBy(*keys).agg(*results)
 
 
-def pivot_counts(rows: DataFrame, index: str, column: str, headings: Mapping[str, str]) -> DataFrame:
+def pivot_counts(
+    rows: DataFrame, index: str, column: str, headings: Mapping[str, str]
+) -> DataFrame:
     """Count rows by ``index`` and by the listed values of ``column``, with 0 in empty cells.
 
     ``headings`` maps each value to the name of its column. This takes one pass and one shuffle.

@@ -16,6 +16,8 @@ from waybill.sources.tables import Table, Warehouse
 FOLDERS = 256
 DELIVERIES_PER_RANGE = 16_384
 
+_AUDIT = ["insert_time", *PACKET]
+
 
 class ControlLog:
     """Laid out by ranges of deliveries, so that a run leaves the log's history untouched."""
@@ -24,23 +26,21 @@ class ControlLog:
         layout = by_range("wf_id", FOLDERS, DELIVERIES_PER_RANGE)
         self.table = Table(warehouse, "control_log", LOG_SCHEMA, [layout])
 
-    def adopt(self, entries: DataFrame) -> None:
-        """Fill the still empty log with the entries that another system has kept so far."""
-        self.table.append(latest_entries(entries))
-
     def read(self) -> DataFrame:
         return self.table.read()
 
     def received_at(self, run_time: datetime) -> DataFrame:
         """The control rows that one run brought and that no other version has replaced."""
         of_run = is_sent() & (F.col("insert_time") == time_literal(run_time))
-        return self.table.read_near(self.read().where(of_run)).where(of_run)
+        return self.table.read_around(of_run).where(of_run)
 
     def merge(self, entries: DataFrame) -> None:
         """Add entries and keep only the latest version of each."""
         self.table.rewrite(latest_entries(self.table.read_near(entries).unionByName(entries)))
 
-    def record(self, audits: DataFrame) -> None:
-        """Append audit rows, except those that an interrupted attempt has stored already."""
-        stored = self.table.read_near(audits).where(is_loaded())
-        self.table.append(audits.join(stored, ["insert_time", *PACKET], "left_anti"))
+    def record(self, audits: DataFrame, again: bool = False) -> None:
+        """Append audit rows. ``again`` leaves out those that an interrupted attempt has stored."""
+        if again:
+            stored = self.table.read_near(audits).where(is_loaded())
+            audits = audits.join(stored.select(*_AUDIT).distinct(), _AUDIT, "left_anti")
+        self.table.append(audits)

@@ -38,10 +38,11 @@ class Exchange:
     def quarantine(self) -> Table:
         """Envelopes that were set aside, with the reason and the batch that they came in."""
         schema = f"{ENVELOPE_SCHEMA}, reason string, batch string"
-        return Table(self.warehouse, "quarantine", schema, [by_value("batch")])
+        return Table(self.warehouse, "quarantine", schema, [by_value("batch", few=True)])
 
-    def target(self, spec: StreamSpec) -> Target:
-        return Target(self.warehouse, spec)
+    def target(self, spec: StreamSpec, adopt: str | None = None) -> Target:
+        """A stream's target. One that is still empty can ``adopt`` the Parquet table at a path."""
+        return Target(self.warehouse, spec, adopt)
 
     def land_files(self, path: str, drop: str, **csv_options: str) -> None:
         """Land the envelope CSV files at ``path`` in the source, once for each ``drop`` name."""

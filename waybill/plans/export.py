@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.aggregates import or_zero
-from waybill.model import ENVELOPE, StreamSpec
+from waybill.model import ENVELOPE, StreamSpec, run_name
 from waybill.operators.joins import join_per_key
 from waybill.operators.manifests import control_rows, measure_packets, pack, with_self_entries
 from waybill.operators.ordering import with_total_before
@@ -26,7 +26,7 @@ def last_delivery(log: DataFrame) -> int:
 def write_manifest(store: EnvelopeStore, data_rows: DataFrame, send_time: datetime) -> None:
     """Describe data rows that have their delivery numbers already, and store the control rows."""
     manifest = with_self_entries(measure_packets(data_rows), send_time)
-    store.land(control_rows(manifest, send_time), f"manifest-{send_time:%Y%m%dT%H%M%S}")
+    store.land(control_rows(manifest, send_time), f"manifest-{run_name(send_time)}")
 
 
 def export_tables(
@@ -43,9 +43,10 @@ def export_tables(
     packed = stack(pack(rows, spec) for spec, rows in tables)
     with Scratch(packed.sparkSession) as scratch:
         packets = scratch.pin(measure_packets(packed, ["wf_name", "wf_key"]))
-        keys = with_total_before(packets.select("wf_key").distinct(), ["wf_key"], F.lit(1), "before")
-        numbers = keys.select("wf_key", (F.col("before") + after_delivery + 1).alias("wf_id"))
+        keys = packets.select("wf_key").distinct()
+        placed = with_total_before(keys, ["wf_key"], F.lit(1), "before")
+        numbers = placed.select("wf_key", (F.col("before") + after_delivery + 1).alias("wf_id"))
         manifest = with_self_entries(packets.join(numbers, "wf_key"), send_time)
         data_rows = join_per_key(packed, numbers, ["wf_key"], "inner").select(*ENVELOPE)
         envelopes = data_rows.unionByName(control_rows(manifest, send_time))
-        store.land(envelopes, f"export-{send_time:%Y%m%dT%H%M%S}")
+        store.land(envelopes, f"export-{run_name(send_time)}")

@@ -29,7 +29,7 @@ def _accepted(judged: DataFrame) -> DataFrame:
 
 
 class TypedTable:
-    """A table of declared types without nulls, created if missing. ``refused`` keeps the misfits."""
+    """A table of declared types without nulls, created if missing. ``refused`` keeps misfits."""
 
     def __init__(self, warehouse: Warehouse, name: str, columns: Mapping[str, str]) -> None:
         self._columns = columns

@@ -20,9 +20,9 @@ def judge_batch(
 ) -> DataFrame:
     """One row for the manifest gate and one for each stream's input gate.
 
-    The manifest gate needs at least one check row, a stream's gate none, and ``may_load`` needs both
-    to have passed. All check rows, failing ones included, are written to ``report_path``. With
-    ``enforce``, a failed gate raises ``CheckFailed``.
+    The manifest gate needs at least one check row, a stream's gate none, and ``may_load`` needs
+    both to have passed. All check rows, failing ones included, are written to ``report_path``.
+    With ``enforce``, a failed gate raises ``CheckFailed``.
     """
     manifests = manifest_check(envelopes)
     packets = of_stream(input_check(packet_ledger(envelopes)), *streams)
@@ -32,7 +32,8 @@ def judge_batch(
     of_manifest = stream.isNull()
     manifest_passed = (F.count_if(of_manifest) > 0) & (F.count_if(of_manifest & failed) == 0)
     gates = [(MANIFEST_GATE, of_manifest, manifest_passed)]
-    gates += [(name, stream == name, F.count_if((stream == name) & failed) == 0) for name in streams]
+    for name in streams:
+        gates.append((name, stream == name, F.count_if((stream == name) & failed) == 0))
     verdicts = [
         F.struct(
             F.lit(name).alias("gate"),

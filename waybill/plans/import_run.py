@@ -14,16 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.functions.text import time_literal
-from waybill.model import CONTROL_STREAM, StreamSpec, distinct_streams
+from waybill.model import CONTROL_STREAM, StreamSpec, distinct_streams, run_name
 from waybill.operators.audit import audit_rows, measure_loaded, output_check, summarise
-from waybill.operators.log_entries import control_check, received_entries
-from waybill.operators.packets import input_check, manifest_check, of_stream, packet_ledger
+from waybill.operators.log_entries import (
+    ControlCheck,
+    control_check,
+    known_announcements,
+    received_entries,
+)
+from waybill.operators.packets import (
+    announcements,
+    input_check,
+    manifest_check,
+    of_stream,
+    packet_ledger,
+)
 from waybill.operators.payloads import unpack
-from waybill.operators.reshape import stack
+from waybill.operators.reshape import stack, stack_labelled
 from waybill.plans.exchange import Exchange
 from waybill.plans.targets import Target
-from waybill.quality.gate import all_ok
+from waybill.quality.gate import all_ok, examples
 from waybill.session import side_by_side
 from waybill.sources.folders import Notes, save
 
@@ -42,6 +52,10 @@ class Status(StrEnum):
     OUTPUT_FAILED = "output_failed"
     LOADED = "loaded"
 
+    @property
+    def is_failure(self) -> bool:
+        return self not in (Status.LOADED, Status.ABSENT)
+
 
 class ImportRun:
     """One run of the import, identified by its run time.
@@ -63,7 +77,7 @@ class ImportRun:
         self.exchange = exchange
         self.streams = distinct_streams(streams)
         self.run_time = run_time.replace(microsecond=0)
-        self.folder = exchange.warehouse.path("runs", f"{run_time:%Y%m%dT%H%M%S}")
+        self.folder = exchange.warehouse.path("runs", run_name(run_time))
         self._notes = Notes(exchange.spark, self.folder)
         self._after_step = after_step
         self._started = time.monotonic()
@@ -86,28 +100,34 @@ class ImportRun:
         return self.load_streams()
 
     def check_manifests(self) -> bool:
-        """Whether there are manifests and all of them hold. A failure leaves no trace in storage."""
+        """Whether there are manifests and all of them hold. After a failure nothing is stored."""
         if self._notes.get("check_manifests") is None:
-            if not all_ok(manifest_check(self._waiting()), if_empty=False):
-                logger.error("the manifest check failed; nothing was changed")
+            checks = manifest_check(self._waiting())
+            if not all_ok(checks, if_empty=False):
+                found = "\n".join(examples(checks)) or "there is no manifest"
+                logger.error("the manifest check failed and nothing was changed:\n%s", found)
                 return False
         return self._step("check_manifests", lambda: True)
 
     def merge_control_rows(self) -> None:
         """Put the control rows into the control log: the first step of ``log_control_rows``."""
-        self._step("merge_control_rows", lambda: self.exchange.log.merge(self._received()))
+
+        def merge() -> None:
+            self.exchange.log.merge(received_entries(self._waiting(CONTROL_STREAM), self.run_time))
+
+        self._step("merge_control_rows", merge)
 
     def log_control_rows(self) -> bool:
         """Log the control rows and check the log. If it passes, audit and release them."""
-        self._hold_drops()
-        # The streams' checks need the control rows, so the ledger is kept before these leave.
-        steps = [self.control_check, self._ledger] if self.streams else [self.control_check]
-        if not all_ok(side_by_side(self.exchange.spark, steps)[0]):
-            logger.error("the control log check failed; see %s/control_check", self.folder)
-            return False
-        self._audit("control_rows", self._logged_control_rows())
-        self._release("control_rows", [CONTROL_STREAM])
-        return True
+        if self.streams:
+            # The streams' checks need the control rows, so the ledger is kept before these leave.
+            self._ledger()
+        check = self.control_check()
+        logger.log(logging.INFO if check.is_ok else logging.ERROR, "control log: %s", check)
+        if check.is_ok:
+            self._audit("control_rows", self._logged_control_rows())
+            self._release("control_rows", [CONTROL_STREAM])
+        return check.is_ok
 
     def load_streams(self) -> dict[str, Status]:
         """Check, load, audit and release each stream. One stream's verdict never affects another.
@@ -123,7 +143,7 @@ class ImportRun:
             self.audit(sound)
             self._release("streams", [spec.name for spec in sound if spec.release_source])
         for name, status in statuses.items():
-            level = logging.INFO if status in (Status.LOADED, Status.ABSENT) else logging.ERROR
+            level = logging.ERROR if status.is_failure else logging.INFO
             logger.log(level, "%s: %s; the check rows are in %s", name, status, self.folder)
         return statuses
 
@@ -139,14 +159,14 @@ class ImportRun:
         if streams:
             self._audit("streams", stack(map(self._loaded, streams)))
 
-    def control_check(self) -> DataFrame:
+    def control_check(self) -> ControlCheck:
         """Whether the control log kept all entries of the newest delivery."""
         self.merge_control_rows()
-        logged = self._logged_control_rows()
-        return self._keep("control_check", lambda: control_check(self._received(), logged))
+        check = partial(control_check, self._waiting(CONTROL_STREAM), self._logged_control_rows())
+        return ControlCheck(*self._step("control_check", check))
 
     def input_check(self) -> DataFrame:
-        """The input check of every packet that the run found, whether it has a loader or not."""
+        """The input check of every packet that the run found in its streams."""
         return input_check(self._ledger())
 
     def output_check(self) -> DataFrame:
@@ -156,35 +176,39 @@ class ImportRun:
 
     def summary(self, statuses: Mapping[str, Status]) -> DataFrame:
         """For each stream its status, and its target summarised as a whole and for this run."""
-        parts = []
+        parts = {}
         for name, target in self.targets.items():
             scopes = summarise(target.read(), self.run_time)
-            label, status = F.lit(name).alias("wf_name"), F.lit(statuses[name].value).alias("status")
-            parts.append(scopes.select(label, "scope", status, *scopes.columns[1:]))
-        return stack(parts)
+            status = F.lit(statuses[name].value).alias("status")
+            parts[name] = scopes.select("scope", status, *scopes.columns[1:])
+        return stack_labelled(parts, "wf_name")
 
     def _waiting(self, stream: str | None = None) -> DataFrame:
         return self.exchange.source.read(stream, self._drops)
 
-    def _received(self) -> DataFrame:
-        return received_entries(self._waiting(CONTROL_STREAM), self.run_time)
-
     def _ledger(self) -> DataFrame:
-        return self._keep("ledger", lambda: packet_ledger(self._waiting()))
+        def count_packets() -> DataFrame:
+            names, control = [spec.name for spec in self.streams], self._waiting(CONTROL_STREAM)
+            arrived = of_stream(self._waiting(), *names)
+            if any(CONTROL_STREAM in self.exchange.source.released(drop) for drop in self._drops):
+                announced = known_announcements(control, self.exchange.log.table.read_near(arrived))
+            else:
+                announced = announcements(control)
+            return packet_ledger(arrived, of_stream(announced, *names))
+
+        return self._keep("ledger", count_packets)
 
     def _route(self) -> dict[str, Status]:
         """Each stream's status as far as its input decides it; ``LOADED`` means cleared to load."""
-        names = [spec.name for spec in self.streams]
         unchecked = [spec.name for spec in self.streams if not spec.check_input]
         cleared = F.bool_and("is_ok") | F.col("wf_name").isin(*unchecked)
-        verdicts = of_stream(self.input_check(), *names).groupBy("wf_name").agg(cleared).collect()
+        verdicts = self.input_check().groupBy("wf_name").agg(cleared).take(len(self.streams))
         found = {name: Status.LOADED if ok else Status.INPUT_FAILED for name, ok in verdicts}
-        return {name: found.get(name, Status.ABSENT) for name in names}
+        return {spec.name: found.get(spec.name, Status.ABSENT) for spec in self.streams}
 
     def _write(self, target: Target) -> None:
         def load() -> None:
-            waiting = self._waiting(target.spec.name)
-            rows = unpack(waiting, target.spec.fields, time_literal(self.run_time))
+            rows = unpack(self._waiting(target.spec.name), target.spec.fields, self.run_time)
             target.load(rows, again=self._resumed)
 
         self._step(f"write_{target.spec.target}", load)

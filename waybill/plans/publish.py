@@ -20,7 +20,7 @@ def publish_checked(
     """Replace those keys of the target under which few enough of the new rows break ``rule``.
 
     The rows of the other keys go to the Parquet folder ``held_path``, and their stored rows stay.
-    Returns, for each key, ``staged_cnt``, ``stray_cnt``, ``published`` and the ``target_cnt`` after.
+    Returns each key's ``staged_cnt``, ``stray_cnt``, ``published`` and the ``target_cnt`` after.
     """
     spark, key = rows.sparkSession, list(target.spec.key)
     if target.spec.mode not in (LoadMode.REPLACE_KEYS, LoadMode.REPLACE_PARTITIONS):

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.aggregates import or_zero
-from waybill.functions.text import time_literal
-from waybill.model import ENVELOPE, PACKET, StreamSpec, distinct_streams
+from waybill.model import ENVELOPE, PACKET, StreamSpec, distinct_streams, run_name
 from waybill.operators.audit import audit_rows, measure_loaded
 from waybill.operators.joins import join_per_key
 from waybill.operators.packets import LOADED, of_stream, packet_outcomes
@@ -25,48 +24,45 @@ from waybill.sources.layouts import folder_of
 from waybill.sources.tables import Table
 
 
-def rows_of_packets(envelopes: DataFrame, packets: DataFrame, stream: str) -> DataFrame:
-    """The envelopes of one stream that belong to any of ``packets``."""
-    wanted = of_stream(packets, stream).select(*PACKET)
-    return join_per_key(of_stream(envelopes, stream), wanted, PACKET, "left_semi")
-
-
-def set_aside(exchange: Exchange, envelopes: DataFrame, outcomes: DataFrame, batch: str) -> None:
-    """Quarantine the rows of the packets that aren't loaded. Repeating a batch replaces its rows."""
-    refused = outcomes.where(F.col("outcome") != LOADED)
-    reasons = refused.select(*PACKET, F.col("outcome").alias("reason"))
-    rows = join_per_key(envelopes, reasons, PACKET, "inner")
-    exchange.quarantine.overwrite(rows.withColumn("batch", F.lit(batch)))
-
-
 def load_packets(
     exchange: Exchange,
     envelopes: DataFrame,
     outcomes: DataFrame,
     streams: Sequence[StreamSpec],
     run_time: datetime,
+    batch: str,
 ) -> DataFrame:
     """Load and audit the packets whose outcome is ``loaded``, and quarantine the others.
 
-    Returns ``outcomes`` with ``target_rows``: how many rows each packet now has in its target.
+    ``batch`` names the work, and repeating it under that name doubles nothing. Returns ``outcomes``
+    with ``target_rows``: how many rows each packet now has in its target.
     """
-    started, spark, batch = time.monotonic(), exchange.spark, f"{run_time:%Y%m%dT%H%M%S}"
-    folder = exchange.warehouse.path("runs", batch)
+    streams, started = distinct_streams(streams), time.monotonic()
+    topic = ("batches", folder_of(batch))
+    folder, notes = exchange.warehouse.path(*topic), exchange.warehouse.notes(*topic)
+    again = bool(notes.get("begun"))
+    notes.put("begun", True)
+
     outcomes = save(outcomes, f"{folder}/packet_outcomes")
     sound = outcomes.where(F.col("outcome") == LOADED)
+    refused = outcomes.where(F.col("outcome") != LOADED).selectExpr(*PACKET, "outcome AS reason")
+    present = {row.wf_name for row in sound.select("wf_name").distinct().take(len(streams))}
 
     def load(spec: StreamSpec) -> DataFrame:
         target = exchange.target(spec)
-        if not of_stream(sound, spec.name).isEmpty():
-            rows = rows_of_packets(envelopes, sound, spec.name)
-            target.load(unpack(rows, spec.fields, time_literal(run_time)), again=True)
+        if spec.name in present:
+            rows = join_per_key(of_stream(envelopes, spec.name), refused, PACKET, "left_anti")
+            target.load(unpack(rows, spec.fields, run_time), again)
         return measure_loaded(target.loaded_at(run_time), spec.name)
 
-    loads = [partial(load, spec) for spec in distinct_streams(streams)]
-    quarantine = partial(set_aside, exchange, envelopes, outcomes, batch)
-    *measured, _ = side_by_side(spark, [*loads, quarantine])
+    def set_aside() -> None:
+        rows = join_per_key(envelopes, refused, PACKET, "inner")
+        exchange.quarantine.overwrite(rows.withColumn("batch", F.lit(batch)))
+
+    jobs = [partial(load, spec) for spec in streams]
+    *measured, _ = side_by_side(exchange.spark, [*jobs, set_aside])
     loaded = save(stack(measured).join(sound, PACKET, "left_semi"), f"{folder}/loaded_packets")
-    exchange.log.record(audit_rows(loaded, time.monotonic() - started))
+    exchange.log.record(audit_rows(loaded, time.monotonic() - started), again)
     report = outcomes.join(loaded, PACKET, "left")
     return report.select(*outcomes.columns, or_zero("cnt").alias("target_rows"))
 
@@ -76,7 +72,8 @@ def import_sound_packets(
 ) -> DataFrame:
     """Load every packet that its manifest vouches for, and report what became of each packet."""
     outcomes = packet_outcomes(envelopes, [spec.name for spec in streams])
-    return load_packets(exchange, envelopes, outcomes, streams, run_time)
+    run_time = run_time.replace(microsecond=0)
+    return load_packets(exchange, envelopes, outcomes, streams, run_time, run_name(run_time))
 
 
 def unpack_readable(

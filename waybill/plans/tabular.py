@@ -31,7 +31,7 @@ class TabularLoad:
 
 
 def reject_bad_lines(lines: DataFrame, columns: Mapping[str, str], path: str) -> DataFrame:
-    """Write the lines that can't be loaded to a Parquet folder, with the reason, and return them."""
+    """Write the bad lines to a Parquet folder, with the reason, and return them."""
     return save(rejected_lines(parse_lines(lines, columns)), path)
 
 
@@ -43,12 +43,16 @@ def copy_numbered(lines: DataFrame, columns: Mapping[str, str], path: str) -> Da
     rows = good_rows(parse_lines(lines, columns))
     numbered = with_row_number(rows, "file_name", "line_no", "row_no", restart=True)
     copies = numbered.select("row_no", *columns, "file_name")
-    write_csv_by(copies, path, "file_name", gathered=True)
+    write_csv_by(copies, path, "file_name", few=True)
     return read_csv(lines.sparkSession, path, copies.schema)
 
 
 def load_rows(
-    lines: DataFrame, columns: Mapping[str, str], warehouse: Warehouse, name: str, run_time: datetime
+    lines: DataFrame,
+    columns: Mapping[str, str],
+    warehouse: Warehouse,
+    name: str,
+    run_time: datetime,
 ) -> TabularLoad:
     """Replace table ``name`` with the good lines of all files, numbered through as ``row_no``."""
     rows = with_row_number(good_rows(parse_lines(lines, columns)), "file_name", "line_no", "row_no")
@@ -80,7 +84,8 @@ def _replace(
     run_time: datetime,
 ) -> TabularLoad:
     # Metastores keep column names in lower case.
-    rows = rows.toDF(*map(str.lower, rows.columns)).withColumn("insert_time", time_literal(run_time))
+    rows = rows.toDF(*map(str.lower, rows.columns))
+    rows = rows.withColumn("insert_time", time_literal(run_time))
     table = Table(warehouse, name, rows.schema)
 
     def set_aside() -> TabularLoad:

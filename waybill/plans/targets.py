@@ -10,53 +10,61 @@ from pyspark.sql import functions as F
 from waybill.functions.text import time_literal
 from waybill.model import LoadMode, StreamSpec
 from waybill.operators.joins import join_per_key
-from waybill.sources.folders import Scratch
+from waybill.sources.folders import stored_bytes
 from waybill.sources.layouts import Layout, by_hash, by_month, by_range, by_value
 from waybill.sources.tables import LatestTable, Table, Warehouse
 
+MIN_BUCKETS = 8
+BYTES_PER_BUCKET = 2**30
 DELIVERIES_PER_RANGE = 4_096
 
 
-def _layouts(spec: StreamSpec) -> list[Layout]:
+def _layouts(warehouse: Warehouse, spec: StreamSpec, first_bytes: int) -> list[Layout]:
     """The layout under which the stream's loads touch the fewest stored rows."""
-    if spec.mode is LoadMode.FULL_REPLACE:
-        return []
-    if spec.mode is LoadMode.APPEND:
-        return [by_month("insert_time")]
-    if spec.mode is LoadMode.REPLACE_PARTITIONS:
-        return [by_value(spec.key[0])]
+    match spec.mode:
+        case LoadMode.FULL_REPLACE:
+            return []
+        case LoadMode.APPEND:
+            return [by_month("insert_time")]
+        case LoadMode.REPLACE_PARTITIONS:
+            return [by_value(spec.key[0])]
+        case LoadMode.UPSERT_LATEST:
+            return [by_hash(spec.key, spec.buckets)] if spec.buckets else []
+    buckets = spec.buckets or warehouse.notes(spec.target).once(
+        "buckets", lambda: max(MIN_BUCKETS, first_bytes // BYTES_PER_BUCKET)
+    )
     if spec.key == ("wf_id",):
-        return [by_range("wf_id", spec.buckets, DELIVERIES_PER_RANGE)]
-    return [by_hash(spec.key, spec.buckets)]
+        return [by_range("wf_id", buckets, DELIVERIES_PER_RANGE)]
+    return [by_hash(spec.key, buckets)]
 
 
 class Target:
     """A stream's table, created from its definition if missing.
 
-    ``versions`` is the keep-latest view of an upserted table, and None in the other modes.
+    ``adopt`` is the path of a Parquet table with the rows that another system has loaded so far,
+    for a target that is still empty. ``versions`` is the keep-latest view of an upserted table, and
+    None in the other modes.
     """
 
-    def __init__(self, warehouse: Warehouse, spec: StreamSpec) -> None:
+    def __init__(self, warehouse: Warehouse, spec: StreamSpec, adopt: str | None = None) -> None:
         self.spec = spec
-        self.table = Table(warehouse, spec.target, spec.schema, _layouts(spec))
+        layouts = _layouts(warehouse, spec, stored_bytes(warehouse.spark, adopt) if adopt else 0)
+        self.table = Table(warehouse, spec.target, spec.schema, layouts)
         self.versions = None
         if spec.mode is LoadMode.UPSERT_LATEST:
             self.versions = LatestTable(self.table, spec.key, spec.version_order)
-
-    def adopt(self, rows: DataFrame) -> None:
-        """Fill the still empty table with the rows that another system has loaded so far."""
-        self.table.append(self.versions.latest(rows) if self.versions else rows)
+        self._current = self.versions or self.table
+        if adopt:
+            self._current.adopt(adopt)
 
     def read(self) -> DataFrame:
         """The current rows; in an upserted table, one for each key."""
-        return (self.versions or self.table).read()
+        return self._current.read()
 
     def loaded_at(self, run_time: datetime) -> DataFrame:
-        """The current rows of one run. Outside their folders only ``insert_time`` is read."""
+        """The current rows that one run has loaded."""
         of_run = F.col("insert_time") == time_literal(run_time)
-        if self.versions:
-            return self.versions.read(of_run)
-        return self.table.read_near(self.table.read().where(of_run)).where(of_run)
+        return self._current.read_around(of_run).where(of_run)
 
     def load(self, rows: DataFrame, again: bool = False) -> None:
         """Load a batch of typed rows in the stream's mode. Equal rows of the batch count once.
@@ -66,9 +74,11 @@ class Target:
         """
         match self.spec.mode:
             case LoadMode.UPSERT_LATEST:
-                self.versions.upsert(rows)
+                self.versions.upsert(rows, self.spec.max_unmerged)
             case LoadMode.REPLACE_KEYS:
-                self._replace_keys(rows)
+                keys = rows.select(*self.spec.key).distinct()
+                kept = join_per_key(self.table.read_near(rows), keys, self.spec.key, "left_anti")
+                self.table.rewrite(kept.unionByName(rows.distinct()))
             case LoadMode.APPEND if again:
                 stored = self.table.read_near(rows).select(*rows.columns).distinct()
                 self.table.append(rows.distinct().join(stored, rows.columns, "left_anti"))
@@ -76,9 +86,3 @@ class Target:
                 self.table.append(rows.distinct())
             case LoadMode.FULL_REPLACE | LoadMode.REPLACE_PARTITIONS:
                 self.table.overwrite(rows.distinct())
-
-    def _replace_keys(self, rows: DataFrame) -> None:
-        with Scratch(rows.sparkSession) as scratch:
-            keys = scratch.pin(rows.select(*self.spec.key).distinct())
-            kept = join_per_key(self.table.read_near(keys), keys, self.spec.key, "left_anti")
-            self.table.rewrite(kept.unionByName(rows.distinct()))

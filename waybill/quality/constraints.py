@@ -64,8 +64,8 @@ def reload_verdicts(feed: DataFrame, key: str) -> DataFrame:
     Whole rows that share a key but differ all get the verdict ``conflicting_key``.
     """
     versions = feed.where(_is_whole(feed)).distinct().groupBy(key).agg(F.count("*").alias("_rows"))
-    clashes = versions.where(F.col("_rows") > 1).select(key, F.lit("conflicting_key").alias("verdict"))
-    return _with_verdict(feed, key, clashes)
+    clashes = versions.where(F.col("_rows") > 1).select(key)
+    return _with_verdict(feed, key, clashes.withColumn("verdict", F.lit("conflicting_key")))
 
 
 def storage_schema(columns: Mapping[str, str]) -> str:
@@ -87,7 +87,7 @@ def type_verdicts(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     for name, kind in columns.items():
         _, takes, bounds = _COLUMN_TYPES[kind]
         if not isinstance(offered := rows.schema[name].dataType, takes):
-            raise DefinitionError(f"{name} is declared {kind} and can't take {offered.simpleString()}")
+            raise DefinitionError(f"{name} is {kind} and can't take {offered.simpleString()}")
         faults.append(F.when(F.col(name).isNull(), f"null_{name}"))
         if bounds:
             faults.append(F.when(~F.col(name).between(*bounds), f"out_of_range_{name}"))

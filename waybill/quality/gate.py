@@ -9,7 +9,7 @@ from waybill.errors import CheckFailed
 from waybill.functions.aggregates import holds
 from waybill.functions.json_text import text_object
 
-ROWS_IN_MESSAGE = 10
+ROWS_IN_MESSAGE = 5
 
 
 def failures(checks: DataFrame, verdict: str = "is_ok") -> DataFrame:
@@ -25,12 +25,17 @@ def all_ok(checks: DataFrame, if_empty: bool = True) -> bool:
 
 def as_json(checks: DataFrame) -> DataFrame:
     """Each row as one JSON object of texts in the column ``json``, for logs and messages."""
-    return checks.select(text_object({name: checks[name] for name in checks.columns}).alias("json"))
+    members = {name: checks[name] for name in checks.columns}
+    return checks.select(text_object(members).alias("json"))
+
+
+def examples(checks: DataFrame, verdict: str = "is_ok") -> list[str]:
+    """A few of the failing rows as JSON; none only if all passed."""
+    return [row.json for row in as_json(failures(checks, verdict)).take(ROWS_IN_MESSAGE)]
 
 
 def require(checks: DataFrame, what: str = "check", verdict: str = "is_ok") -> DataFrame:
     """Return ``checks`` if all passed; else raise ``CheckFailed``, quoting some failing rows."""
-    examples = as_json(failures(checks, verdict)).take(ROWS_IN_MESSAGE)
-    if examples:
-        raise CheckFailed("\n".join([f"{what} failed, for example:", *[r.json for r in examples]]))
+    if failed := examples(checks, verdict):
+        raise CheckFailed("\n".join([f"{what} failed, for example:", *failed]))
     return checks

@@ -17,7 +17,7 @@ from waybill.functions.aggregates import holds
 from waybill.operators.reshape import stack, stack_labelled
 from waybill.quality.bounds import meets
 
-Result = TypeVar("Result")
+R = TypeVar("R")
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def check_values(checks: Mapping[str, ValueCheck]) -> DataFrame:
     results = {}
     for name, check in checks.items():
         row, is_text = _first_row(check.probe), isinstance(check.expected, str)
-        values = [F.col(column).cast("string") if is_text else F.col(column) for column in row.columns]
+        values = [F.col(each).cast("string") if is_text else F.col(each) for each in row.columns]
         verdicts = [meets(value, "equal_to", check.expected, check.tolerance) for value in values]
         actual, nothing = F.max(values[0]), F.lit(None)
         results[name] = row.agg(
@@ -93,15 +93,16 @@ def check_thresholds(checks: Mapping[str, ThresholdCheck]) -> DataFrame:
         probes = {role: part for role, part in parts.items() if isinstance(part, DataFrame)}
         answers = stack(_first_row(p).select(F.col("value_0").alias(r)) for r, p in probes.items())
         figures = {role: F.max(role) if role in probes else F.lit(parts[role]) for role in parts}
+        is_ok = holds(figures["result"].between(figures["min_bound"], figures["max_bound"]))
         results[name] = answers.agg(
             *[figure.cast("double").alias(role) for role, figure in figures.items()],
-            holds(figures["result"].between(figures["min_bound"], figures["max_bound"])).alias("is_ok"),
+            is_ok.alias("is_ok"),
         )
     return stack_labelled(results, "check_name")
 
 
-def branch(probe: DataFrame, if_true: Callable[[], Result], if_false: Callable[[], Result]) -> Result:
-    """Run only ``if_true`` if the probe's first value is truthy, and only ``if_false`` otherwise."""
+def branch(probe: DataFrame, if_true: Callable[[], R], if_false: Callable[[], R]) -> R:
+    """Run only ``if_true`` if the probe's first value is truthy, else only ``if_false``."""
     return if_true() if is_ready(probe) else if_false()
 
 

@@ -72,7 +72,7 @@ def _one_row_each(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
 
 
 def check_columns(rows: DataFrame, checks: Sequence[ColumnCheck]) -> DataFrame:
-    """``column_name``, ``check_name``, ``result`` and ``is_ok`` for each check; null counts as 0."""
+    """Each check's ``column_name``, ``check_name``, ``result`` and ``is_ok``; null counts as 0."""
     results = []
     for check in checks:
         covered = _expression(check.where)

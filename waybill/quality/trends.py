@@ -128,7 +128,8 @@ def check_learned_volume(
 
     day, volume = F.datediff("run_day", F.lit(first_day)), F.col("row_cnt")
     offset, level, error = F.col("offset"), F.col("level"), volume - F.col("expected")
-    slope = training_mean(offset * (volume - level), stream) / training_mean(offset * offset, stream)
+    covariance = training_mean(offset * (volume - level), stream)
+    slope = covariance / training_mean(offset * offset, stream)
     return (
         calendar.join(daily, ["wf_name", "run_day"], "left")
         .withColumn("row_cnt", or_zero(volume))

@@ -1,6 +1,6 @@
 """Ready-made jobs and reports over a folder of Parquet tables.
 
 Each is a function ``(spark, data_dir) -> DataFrame``. None changes ``data_dir``: a job that writes
-works on copies in a new folder under ``spark.checkpoint.dir``. Beside each module, a ``*_sql``
+keeps its tables in a new folder under ``spark.checkpoint.dir``. Beside each module, a ``*_sql``
 module states the same results in plain SQL for DuckDB, which the tests compare them with.
 """

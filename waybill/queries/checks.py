@@ -114,16 +114,18 @@ def check_interval(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum_value": exact_sum(F.col("value")),
         "max_value": F.max("value"),
     }
-    limits = [ChangeLimit("max_over_min", 1.5), ChangeLimit("relative_diff", 0.25)]
+    both = [ChangeLimit("max_over_min", 1.5), ChangeLimit("relative_diff", 0.25)]
+    limits = dict.fromkeys(metrics, both)
     rows = read_table(spark, data_dir, DAILY.target)
-    return trends.check_interval(rows, "id", date(2024, 4, 30), metrics, dict.fromkeys(metrics, limits))
+    return trends.check_interval(rows, "id", date(2024, 4, 30), metrics, limits)
 
 
 def check_interval_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week-over-week volume check for every day on which each target was, or wasn't, loaded."""
     loads = {s.target: read_table(spark, data_dir, s.target).select("insert_time") for s in STREAMS}
     limit = ChangeLimit("max_over_min", 1.5, ignore_zero=False)
-    return trends.check_volume_history(stack_labelled(loads, "target"), "target", "insert_time", limit)
+    rows = stack_labelled(loads, "target")
+    return trends.check_volume_history(rows, "target", "insert_time", limit)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ COLUMN_CHECKS = " UNION ALL ".join(
         _column_check("id", "null_check", "count(*) - count(id)", "= 0"),
         _column_check("id", "unique_check", "count(id) - count(DISTINCT id)", "= 0"),
         _column_check("first_name", "distinct_check", "count(DISTINCT first_name)", "> 10"),
-        _column_check("dep_id", "distinct_check", "count(DISTINCT dep_id)", "BETWEEN 58.5 AND 71.5"),
+        _column_check(
+            "dep_id", "distinct_check", "count(DISTINCT dep_id)", "BETWEEN 58.5 AND 71.5"
+        ),
         _column_check("dep_id", "min", "min(dep_id)", ">= 1"),
         _column_check("salary", "min", "min(salary)", ">= 0"),
         _column_check("salary", "max", "max(salary)", "< 150000"),
@@ -38,11 +40,13 @@ TABLE_RULES = " UNION ALL ".join(
         _row_rule("key_matches_id", "wf_key = strftime(id, '%Y-%m-%d')"),
         _row_rule("loaded_after_event", "insert_time >= id"),
         _row_rule(
-            "april_not_negative", "value >= 0", "target_daily WHERE strftime(id, '%Y-%m') = '2024-04'"
+            "april_not_negative",
+            "value >= 0",
+            "target_daily WHERE strftime(id, '%Y-%m') = '2024-04'",
         ),
         _row_rule("salary_not_negative", "salary >= 0", "staff"),
         "SELECT 'has_1000_rows', count(*), NULL, count(*) >= 1000 FROM target_daily",
-        "SELECT 'total_positive', count(*), NULL, coalesce(sum(value) > 0, false) FROM target_daily",
+        "SELECT 'total_positive', count(*), NULL, (sum(value) > 0) IS TRUE FROM target_daily",
     ]
 )
 
@@ -92,10 +96,12 @@ WITH two_days AS (
     SELECT value, id::DATE = DATE '2024-04-30' AS now, id::DATE = DATE '2024-04-23' AS past
     FROM target_daily
 ), metrics AS (
-    SELECT 'row_cnt' AS metric, count(*) FILTER (now) AS a, count(*) FILTER (past) AS b FROM two_days
+    SELECT 'row_cnt' AS metric, count(*) FILTER (now) AS a, count(*) FILTER (past) AS b
+    FROM two_days
     UNION ALL SELECT 'sum_value', sum(value) FILTER (now), sum(value) FILTER (past) FROM two_days
     UNION ALL SELECT 'max_value', max(value) FILTER (now), max(value) FILTER (past) FROM two_days)
-SELECT metric, formula, coalesce(a, 0)::BIGINT AS current_value, coalesce(b, 0)::BIGINT AS past_value,
+SELECT metric, formula, coalesce(a, 0)::BIGINT AS current_value,
+       coalesce(b, 0)::BIGINT AS past_value,
        CASE WHEN current_value = 0 OR past_value = 0 THEN NULL
             WHEN formula = 'max_over_min' THEN greatest(a, b) / least(a, b)
             ELSE abs(a - b) / b END AS ratio,

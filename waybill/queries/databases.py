@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
@@ -11,9 +12,16 @@ from pyspark.sql import functions as F
 
 from waybill.operators.reshape import stack
 from waybill.plans.feeds import KeyedTable
-from waybill.queries.dataset import DAILY, PET_SCHEMA, STREAMS, new_warehouse, read_table
+from waybill.queries.dataset import (
+    DAILY,
+    PET_SCHEMA,
+    STREAMS,
+    new_warehouse,
+    read_table,
+    table_path,
+)
 from waybill.sources.folders import pin
-from waybill.sources.jdbc import embedded_database
+from waybill.sources.jdbc import Database, embedded_database
 from waybill.sources.literals import literal_rows
 from waybill.sources.sql import run_sql
 
@@ -83,7 +91,8 @@ def sql_bound_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
         "suffix": "d'Orvu",
         "owner": "x' OR '1'='1",
     }
-    return run_sql(spark, CHOSEN_PETS, parameters, {"pets": read_table(spark, data_dir, "pets")}).frame
+    tables = {"pets": read_table(spark, data_dir, "pets")}
+    return run_sql(spark, CHOSEN_PETS, parameters, tables).frame
 
 
 def sql_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,20 +119,21 @@ def sql_template_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def pets_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the low range of the pet table from its feed, and give the table."""
     pets = KeyedTable(new_warehouse(spark), "pets", PET_SCHEMA, key="pet_id")
-    pets.table.append(read_table(spark, data_dir, "pets"))
+    pets.table.adopt(table_path(data_dir, "pets"))
     pets.reload(read_table(spark, data_dir, "pet_feed"))
     return pets.table.read()
 
 
-def db_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def db_table_overwrite(
+    spark: SparkSession, data_dir: str, server: Database | None = None, table: str = "names"
+) -> DataFrame:
     """Publish the staff's names to a database, overwrite them with the intake's, and read them.
 
-    The database is an embedded one that only this process sees. With a server, pass its address to
-    ``waybill.sources.jdbc.Database``.
+    Without a ``server`` the database is an embedded one, which only a local Spark can reach.
     """
     full_name = F.concat("first_name", F.lit(" "), "second_name").alias("name")
-    with embedded_database(spark) as database:
+    with nullcontext(server) if server else embedded_database(spark) as database:
         for source in ("staff", "staff_intake"):
             names = read_table(spark, data_dir, source).select("id", full_name).dropna(subset="id")
-            database.overwrite(names, "names", createTableColumnTypes="id BIGINT")
-        return pin(database.read("names", key='"id"'))
+            database.overwrite(names, table, createTableColumnTypes="id BIGINT")
+        return pin(database.read(table, key='"id"'))

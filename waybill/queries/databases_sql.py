@@ -1,8 +1,9 @@
 """The results of the SQL, keyed-table and database jobs, stated in DuckDB SQL."""
 
 MONTH_TOTALS = """
-SELECT date_trunc('month', day)::DATE AS month_start, count(*) AS day_cnt, sum(n)::BIGINT AS row_cnt,
-       try_cast(sum(day_total) AS BIGINT) AS total, try_cast(max(day_total) AS BIGINT) AS max_day_total
+SELECT date_trunc('month', day)::DATE AS month_start, count(*) AS day_cnt,
+       sum(n)::BIGINT AS row_cnt, try_cast(sum(day_total) AS BIGINT) AS total,
+       try_cast(max(day_total) AS BIGINT) AS max_day_total
 FROM (SELECT id::DATE AS day, count(*) AS n, sum(value) AS day_total FROM target_daily GROUP BY ALL)
 GROUP BY ALL
 """

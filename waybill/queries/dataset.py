@@ -5,13 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model import ENVELOPE_SCHEMA, LOG_SCHEMA, FieldType, LoadMode, StreamSpec
 from waybill.plans.exchange import Exchange
-from waybill.session import side_by_side
 from waybill.sources.folders import new_folder
 from waybill.sources.tables import Warehouse
 
@@ -45,10 +43,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder. Declaring a known table's schema saves a job to find it."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def all_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,23 +73,14 @@ def new_exchange(spark: SparkSession) -> Exchange:
     return Exchange(spark, new_database_name(), new_folder(spark))
 
 
-def working_copy(
-    spark: SparkSession,
-    data_dir: str,
-    targets: Sequence[StreamSpec] = (),
-    source: bool = False,
-    log: bool = False,
+def open_exchange(
+    spark: SparkSession, data_dir: str, targets: Sequence[StreamSpec] = (), log: bool = False
 ) -> Exchange:
-    """A new exchange that starts out with the folder's targets, waiting batch and control log."""
-    exchange, table = new_exchange(spark), partial(read_table, spark, data_dir)
-
-    def adopt(spec: StreamSpec) -> None:
-        exchange.target(spec).adopt(table(spec.target))
-
-    copies = [partial(adopt, spec) for spec in targets]
-    if source:
-        copies.append(lambda: exchange.source.land(table("envelopes"), "waiting"))
+    """A new exchange that starts from the folder's waiting batch, targets and control log."""
+    exchange = new_exchange(spark)
+    exchange.source.attach(table_path(data_dir, "envelopes"), "waiting")
+    for spec in targets:
+        exchange.target(spec, adopt=table_path(data_dir, spec.target))
     if log:
-        copies.append(lambda: exchange.log.adopt(table("control_log")))
-    side_by_side(spark, copies)
+        exchange.log.table.adopt(table_path(data_dir, "control_log"))
     return exchange

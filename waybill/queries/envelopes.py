@@ -7,9 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.operators.log_entries import known_announcements
 from waybill.operators.packets import input_check, manifest_check, packet_ledger
 from waybill.operators.reshape import stack_labelled
 from waybill.plans.gates import judge_batch
+from waybill.quality.gate import as_json
 from waybill.queries.dataset import (
     DAILY,
     ID_AND_TEXT,
@@ -30,11 +32,23 @@ def delivery_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest_check(all_envelopes(spark, data_dir))
 
 
+def delivery_manifest_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest check as one JSON object per delivery, newest first, for logs and messages."""
+    return as_json(delivery_manifest_check(spark, data_dir).orderBy("wf_id", ascending=False))
+
+
 def packet_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each packet has as many rows as its control rows announce."""
     return input_check(packet_ledger(all_envelopes(spark, data_dir)))
 
 
+def packet_input_check_logged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input check with the control log standing in for control rows that came earlier."""
+    envelopes = all_envelopes(spark, data_dir)
+    announced = known_announcements(envelopes, read_table(spark, data_dir, "control_log"))
+    return input_check(packet_ledger(envelopes, announced))
+
+
 def import_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the waiting batch and the held batch may each be imported, gate by gate."""
     sources, folder = ("envelopes", "envelopes_held"), new_folder(spark)

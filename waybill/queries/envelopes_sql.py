@@ -23,8 +23,21 @@ from waybill.queries.dataset_sql import (
 
 MANIFEST_CHECK = f"SELECT * FROM {manifest_check(ALL_ENVELOPES)}"
 
+MANIFEST_CHECK_AS_JSON = f"""
+SELECT to_json(texts)::VARCHAR AS json
+FROM (SELECT COLUMNS(*)::VARCHAR FROM {manifest_check(ALL_ENVELOPES)}) texts
+"""
+
 INPUT_CHECK = f"SELECT * FROM {input_check(ALL_ENVELOPES)}"
 
+INPUT_CHECK_WITH_LOG = f"""
+SELECT wf_id, wf_name, wf_key, row_cnt AS wf_cnt, coalesce(cnt, sent_cnt, 0) AS chk_cnt,
+       wf_cnt = chk_cnt AS is_ok
+FROM {packets(ALL_ENVELOPES)}
+LEFT JOIN {announced(ALL_ENVELOPES)} USING (wf_id, wf_name, wf_key)
+LEFT JOIN {LOGGED_COUNTS} USING (wf_id, wf_name, wf_key)
+"""
+
 
 def _gates(source: str) -> str:
     return f"""
@@ -34,7 +47,8 @@ def _gates(source: str) -> str:
     FROM (SELECT unnest(['manifest', 'tb_tmp1', 'tb_tmp2', 'tb_tmp3']) AS gate)
     LEFT JOIN (SELECT 'manifest' AS gate, is_ok FROM {manifest_check(source)}
                UNION ALL
-               SELECT wf_name, is_ok FROM {input_check(source)} WHERE wf_name IN {LOADERS}) USING (gate)
+               SELECT wf_name, is_ok FROM {input_check(source)} WHERE wf_name IN {LOADERS})
+    USING (gate)
     GROUP BY gate"""
 
 
@@ -114,7 +128,8 @@ SHRINKING_PACKETS = f"""
 SELECT wf_id, wf_name, wf_key, count(*) AS row_cnt, count(DISTINCT wf_data) AS payload_cnt,
        count(DISTINCT (id, value)) AS typed_cnt, count(DISTINCT id) AS id_cnt
 FROM (SELECT *,
-             CASE WHEN wf_name = 'tb_tmp2' THEN coalesce({real_time(member("id"))}, {EPOCH})::VARCHAR
+             CASE WHEN wf_name = 'tb_tmp2'
+                  THEN coalesce({real_time(member("id"))}, {EPOCH})::VARCHAR
                   ELSE {integer_field("id")}::VARCHAR END AS id,
              CASE WHEN wf_name = 'tb_tmp2' THEN {integer_field("value")}::VARCHAR
                   ELSE {text_field("value")} END AS value
@@ -124,7 +139,8 @@ GROUP BY wf_id, wf_name, wf_key HAVING id_cnt < row_cnt
 
 FIELD_QUALITY = f"""
 WITH readings AS (
-    SELECT wf_name, 'id' AS field, {IS_OBJECT} AS well_formed, {member("id")} IS NOT NULL AS present,
+    SELECT wf_name, 'id' AS field, {IS_OBJECT} AS well_formed,
+           {member("id")} IS NOT NULL AS present,
            CASE WHEN wf_name = 'tb_tmp2' THEN {real_time(member("id"))} IS NOT NULL
                 ELSE {integer_or_null("id")} IS NOT NULL END AS readable
     FROM {ALL_ENVELOPES}

@@ -32,14 +32,14 @@ from waybill.queries.dataset import (
     all_envelopes,
     new_database_name,
     new_exchange,
+    open_exchange,
     read_table,
-    working_copy,
 )
 
 
 def exchange_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole import; give each stream's status and its target in all and for this run."""
-    exchange = working_copy(spark, data_dir, STREAMS, source=True, log=True)
+    exchange = open_exchange(spark, data_dir, STREAMS, log=True)
     return run_import(exchange, STREAMS, RUN_TIME)
 
 
@@ -54,7 +54,7 @@ def exchange_import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         if step.startswith("write_"):
             raise InterruptedError(step)
 
-    first = working_copy(spark, data_dir, STREAMS, source=True, log=True)
+    first = open_exchange(spark, data_dir, STREAMS, log=True)
     with suppress(InterruptedError):
         ImportRun(first, STREAMS, RUN_TIME, after_step=stop_after_a_target).run()
     exchange = Exchange(spark, new_database_name(), first.warehouse.location)
@@ -78,7 +78,7 @@ def exchange_import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exchange_import_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every sound packet of a damaged batch, quarantine the others, and report on each."""
-    exchange = working_copy(spark, data_dir, STREAMS)
+    exchange = open_exchange(spark, data_dir, STREAMS)
     return import_sound_packets(exchange, all_envelopes(spark, data_dir), STREAMS, RUN_TIME)
 
 
@@ -86,13 +86,14 @@ def exchange_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the two replacing targets into numbered deliveries with their control rows."""
     store = new_exchange(spark).source
     tables = [(spec, read_table(spark, data_dir, spec.target)) for spec in (DAILY, KEYED)]
-    export_tables(store, tables, last_delivery(read_table(spark, data_dir, "control_log")), RUN_TIME)
+    log = read_table(spark, data_dir, "control_log")
+    export_tables(store, tables, last_delivery(log), RUN_TIME)
     return store.read()
 
 
 def control_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the batch's control rows; give the log as it was merged, before their audit was added."""
-    exchange = working_copy(spark, data_dir, source=True, log=True)
+    exchange = open_exchange(spark, data_dir, log=True)
     run = ImportRun(exchange, (), RUN_TIME)
     run.merge_control_rows()
     # The audit only adds files, so those that are there now go on showing this state.
@@ -107,56 +108,56 @@ def _load(exchange: Exchange, spec: StreamSpec) -> DataFrame:
     return run.targets[spec.name].read()
 
 
-def _load_into_copy(spark: SparkSession, data_dir: str, spec: StreamSpec) -> DataFrame:
-    return _load(working_copy(spark, data_dir, [spec], source=True), spec)
+def _load_stream(spark: SparkSession, data_dir: str, spec: StreamSpec) -> DataFrame:
+    return _load(open_exchange(spark, data_dir, [spec]), spec)
 
 
 def load_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a stream so that the newest delivery wins for each id; give the target."""
-    return _load_into_copy(spark, data_dir, LATEST)
+    return _load_stream(spark, data_dir, LATEST)
 
 
 def load_replace_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace exactly the partitions that a stream brings; give the target."""
-    return _load_into_copy(spark, data_dir, DAILY)
+    return _load_stream(spark, data_dir, DAILY)
 
 
 def load_replace_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the rows under the keys that a stream brings; give the target."""
-    return _load_into_copy(spark, data_dir, KEYED)
+    return _load_stream(spark, data_dir, KEYED)
 
 
 def load_replace_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace by delivery, so that one that is sent again replaces only itself; give the target."""
-    return _load_into_copy(spark, data_dir, replace(KEYED, key="wf_id"))
+    return _load_stream(spark, data_dir, replace(KEYED, key="wf_id"))
 
 
 def load_full_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a stream in place of everything that its target held; give the target."""
-    return _load_into_copy(spark, data_dir, replace(DAILY, mode=LoadMode.FULL_REPLACE))
+    return _load_stream(spark, data_dir, replace(DAILY, mode=LoadMode.FULL_REPLACE))
 
 
 def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a stream to what its target holds; give the target."""
-    return _load_into_copy(spark, data_dir, replace(KEYED, mode=LoadMode.APPEND))
+    return _load_stream(spark, data_dir, replace(KEYED, mode=LoadMode.APPEND))
 
 
 def load_new_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare a loader for a stream that had none and run its first load; give the new target."""
     spec = StreamSpec("tb_tmp4", "target_new", ID_AND_TEXT, LoadMode.APPEND)
-    return _load(working_copy(spark, data_dir, source=True), spec)
+    return _load(open_exchange(spark, data_dir), spec)
 
 
 def load_output_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all streams, then compare each delivery's rows in its target with those announced."""
-    run = ImportRun(working_copy(spark, data_dir, STREAMS, source=True), STREAMS, RUN_TIME)
+    run = ImportRun(open_exchange(spark, data_dir, STREAMS), STREAMS, RUN_TIME)
     run.write_targets()
     return run.output_check()
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all streams and audit them whatever the output check says; give the logged audits."""
-    exchange = working_copy(spark, data_dir, STREAMS, source=True)
+    exchange = open_exchange(spark, data_dir, STREAMS)
     run = ImportRun(exchange, STREAMS, RUN_TIME)
     run.write_targets()
     run.audit(STREAMS)
@@ -171,18 +172,18 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backlog_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on missed daily runs; give the target with the day that added each row, if any."""
-    target = working_copy(spark, data_dir, [KEYED]).target(KEYED)
+    target = open_exchange(spark, data_dir, [KEYED]).target(KEYED)
     last_runs = replay_backlog(target, read_table(spark, data_dir, "envelopes"))
     return join_per_key(target.read().drop("insert_time"), last_runs, KEYED.key, "left")
 
 
 def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the business dates of which at most 1% of the rows belong to another day."""
-    exchange = working_copy(spark, data_dir, [DAILY])
+    exchange = open_exchange(spark, data_dir, [DAILY])
     envelopes = of_stream(all_envelopes(spark, data_dir), DAILY.name)
     return publish_checked(
         exchange.target(DAILY),
-        unpack(envelopes, DAILY.fields, time_literal(RUN_TIME)),
+        unpack(envelopes, DAILY.fields, RUN_TIME),
         rule=date_text(F.col("id")) == F.col("wf_key"),
         max_stray_percent=1,
         held_path=exchange.warehouse.path("held", DAILY.target),

@@ -36,7 +36,8 @@ def _upserted(source: str) -> str:
 
 def _replaced(source: str, stream: str, target: str, key: str = "wf_key") -> str:
     return f"""
-    SELECT * FROM {target} WHERE {key} NOT IN (SELECT {key} FROM {source} WHERE wf_name = '{stream}')
+    SELECT * FROM {target}
+    WHERE {key} NOT IN (SELECT {key} FROM {source} WHERE wf_name = '{stream}')
     UNION ALL SELECT DISTINCT * FROM {typed_rows(source, stream)}"""
 
 
@@ -65,7 +66,8 @@ _OUTPUT_CHECK = f"""output_check AS (
 
 _MERGED_LOG = f"""received AS (
     SELECT {RUN_TIME} AS insert_time, 'GP_OUT' AS type, {text_field("wf_name")} AS wf_name,
-           {integer_field("cnt")} AS cnt, {integer_field("sum_len")} AS sum_len, wf_data, wf_key, wf_id
+           {integer_field("cnt")} AS cnt, {integer_field("sum_len")} AS sum_len,
+           wf_data, wf_key, wf_id
     FROM envelopes e WHERE e.wf_name = '_gp_exchange'
 ), merged AS (
     SELECT wf_id, wf_name, wf_key, type, {text_field("wf_key")} AS packet_key,
@@ -82,7 +84,8 @@ _WHOLE_IMPORT = f"""{_MERGED_LOG}, stop AS (
             SELECT * FROM received r
             WHERE wf_name = '_gp_exchange' AND wf_id = (SELECT max(wf_id) FROM received)
               AND cnt = (SELECT count(*) FROM merged m
-                         WHERE m.wf_id = r.wf_id AND m.type = 'GP_OUT' AND m.insert_time = {RUN_TIME}))
+                         WHERE m.wf_id = r.wf_id AND m.type = 'GP_OUT'
+                           AND m.insert_time = {RUN_TIME}))
         THEN 'control_failed' END AS reason
 ), {_CLEARED}, admitted AS (
     SELECT * FROM cleared WHERE (SELECT reason FROM stop) IS NULL
@@ -98,7 +101,8 @@ IMPORT_SUMMARY = f"""
 WITH {_WHOLE_IMPORT}
 SELECT s.wf_name, scope, status, count(wf_id) AS row_cnt,
        coalesce(min(wf_id), 0) AS min_id, coalesce(max(wf_id), 0) AS max_id,
-       coalesce(min(insert_time), {EPOCH}) AS min_time, coalesce(max(insert_time), {EPOCH}) AS max_time
+       coalesce(min(insert_time), {EPOCH}) AS min_time,
+       coalesce(max(insert_time), {EPOCH}) AS max_time
 FROM (SELECT *, unnest(['all', 'now']) AS scope FROM statuses) s
 LEFT JOIN stored t ON s.wf_name = t.wf_name AND (scope = 'all' OR insert_time = {RUN_TIME})
 GROUP BY ALL
@@ -111,7 +115,8 @@ SELECT wf_name,
        (SELECT count(*) FROM stored t
         WHERE t.wf_name = s.wf_name AND insert_time = {RUN_TIME}) AS new_rows,
        (SELECT count(DISTINCT (wf_id, wf_key)) FROM stored t
-        WHERE t.wf_name = s.wf_name AND insert_time = {RUN_TIME} AND status = 'loaded') AS audit_rows,
+        WHERE t.wf_name = s.wf_name AND insert_time = {RUN_TIME}
+          AND status = 'loaded') AS audit_rows,
        (SELECT count(*) FROM envelopes e
         WHERE e.wf_name = s.wf_name AND status <> 'loaded') AS source_rows
 FROM statuses s
@@ -148,8 +153,8 @@ WITH packed AS (
 SELECT * FROM data_rows
 UNION ALL
 SELECT wf_id, '_gp_exchange', '2024-06-01 12:00:00',
-       json_object('type', 'OUT', 'wf_name', name, 'wf_key', its_key, 'cnt', cnt, 'sum_len', sum_len,
-                   'min_len', min_len, 'max_len', max_len, 'time', '0')::VARCHAR
+       json_object('type', 'OUT', 'wf_name', name, 'wf_key', its_key, 'cnt', cnt,
+                   'sum_len', sum_len, 'min_len', min_len, 'max_len', max_len, 'time', '0')::VARCHAR
 FROM manifest
 """
 
@@ -157,7 +162,9 @@ MERGED_LOG = f"WITH {_MERGED_LOG} SELECT * FROM merged"
 
 TARGET_UPSERTED = f"WITH {_CLEARED} {_upserted('cleared')}"
 
-TARGET_WITH_PARTITIONS_REPLACED = f"WITH {_CLEARED} {_replaced('cleared', 'tb_tmp2', 'target_daily')}"
+TARGET_WITH_PARTITIONS_REPLACED = f"""
+WITH {_CLEARED} {_replaced("cleared", "tb_tmp2", "target_daily")}
+"""
 
 TARGET_WITH_KEYS_REPLACED = f"WITH {_CLEARED} {_replaced('cleared', 'tb_tmp3', 'target_keyed')}"
 
@@ -204,7 +211,8 @@ WITH runs AS (
     FROM {typed_rows("envelopes", "tb_tmp3")} JOIN {send_times("envelopes")} USING (wf_id))
 SELECT * FROM runs QUALIFY run_day = max(run_day) OVER (PARTITION BY wf_key)
 UNION ALL
-SELECT id, value, wf_key, wf_id, NULL FROM target_keyed WHERE wf_key NOT IN (SELECT wf_key FROM runs)
+SELECT id, value, wf_key, wf_id, NULL FROM target_keyed
+WHERE wf_key NOT IN (SELECT wf_key FROM runs)
 """
 
 PUBLISHED_KEYS = f"""

@@ -34,7 +34,8 @@ FROM {_JUDGED_LINES} WHERE reason IS NULL
 """
 
 NUMBERED_COPIES = f"""
-SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS row_no, a, b, c, d
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS row_no,
+       a, b, c, d
 FROM {_JUDGED_LINES} WHERE reason IS NULL
 """
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def staff_csv_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 def staff_partitioned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flat list as CSV folders by gender, and give the folder of gender F."""
     staff, folder = _flat_staff(spark, data_dir), new_folder(spark)
-    write_csv_by(staff, folder, "gender")
+    write_csv_by(staff, folder, "gender", few=True)
     return read_csv_partition(spark, folder, staff.schema, "gender", "F")
 
 
@@ -140,6 +142,16 @@ def staff_custom_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_functions(_flat_staff(spark, data_dir), functions).select("id", *functions)
 
 
+def staff_python_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary plus age by a Python function, as for a rule that Spark has no expression for."""
+
+    def add(salaries: pa.Array, ages: pa.Array) -> pa.Array:
+        return pc.add(salaries.cast(pa.int64()), ages)
+
+    functions = {"salary_plus_age": RowFunction(add, ["salary", age_number()], "bigint", "arrays")}
+    return apply_functions(_flat_staff(spark, data_dir), functions).select("id", *functions)
+
+
 def group_aggregate_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw list by department and team, aggregated by a mapping from column to aggregate."""
     aggregates = {"salary": "sum", "id": "count", "first_name": "min", "second_name": "max"}

@@ -28,7 +28,8 @@ ONE_PER_ID = f"""
 SELECT *, count(*) OVER (PARTITION BY id) AS row_cnt FROM {FLAT_STAFF}
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY
     salary DESC NULLS LAST, first_name DESC NULLS LAST, club DESC NULLS LAST,
-    country DESC NULLS LAST, gender DESC NULLS LAST, age DESC NULLS LAST, dep_id DESC NULLS LAST) = 1
+    country DESC NULLS LAST, gender DESC NULLS LAST, age DESC NULLS LAST,
+    dep_id DESC NULLS LAST) = 1
 """
 
 RANKED = f"""
@@ -50,12 +51,14 @@ SELECT * FROM {FLAT_STAFF} s WHERE NOT EXISTS (SELECT * FROM depts d WHERE d.id
 
 NAMES_BY_COUNTRY = f"""
 SELECT country, count(*) FILTER (first_name = 'Anvel') AS anvel,
-       count(*) FILTER (first_name = 'Mirsa') AS mirsa, count(*) FILTER (first_name = 'Torik') AS torik
+       count(*) FILTER (first_name = 'Mirsa') AS mirsa,
+       count(*) FILTER (first_name = 'Torik') AS torik
 FROM {FLAT_STAFF} GROUP BY country
 """
 
 NAME_CELLS = f"""
-SELECT country, unnest(['Anvel', 'Mirsa', 'Torik']) AS first_name, unnest([anvel, mirsa, torik]) AS cnt
+SELECT country, unnest(['Anvel', 'Mirsa', 'Torik']) AS first_name,
+       unnest([anvel, mirsa, torik]) AS cnt
 FROM ({NAMES_BY_COUNTRY})
 """
 
@@ -71,6 +74,8 @@ SELECT id, salary::BIGINT + {_AGE} AS salary_plus_age,
 FROM {FLAT_STAFF}
 """
 
+SALARY_PLUS_AGE = f"SELECT id, salary_plus_age FROM ({ROW_SUMS})"
+
 TEAM_AGGREGATES = """
 SELECT dep_id, team, coalesce(sum(salary), 0)::BIGINT AS salary, count(id) AS id,
        min(first_name) AS first_name, max(second_name) AS second_name

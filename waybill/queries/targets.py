@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waybill.functions.text import time_literal
 from waybill.operators.audit import summarise
 from waybill.operators.latest import keep_latest, latest_among
+from waybill.operators.log_entries import latest_entries
 from waybill.operators.packets import of_stream
 from waybill.operators.payloads import unpack
 from waybill.operators.reshape import stack_labelled
@@ -21,7 +22,7 @@ from waybill.queries.dataset import (
     STREAM_NAMES,
     STREAMS,
     all_envelopes,
-    new_exchange,
+    open_exchange,
     read_table,
 )
 from waybill.reports import history, impact
@@ -31,15 +32,14 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target as a whole and for its last run."""
     tables = {spec.target: read_table(spark, data_dir, spec.target) for spec in STREAMS}
     version = ["wf_id", "insert_time"]
-    tables[LATEST.target] = keep_latest(tables[LATEST.target].select("id", *version), ["id"], version)
+    versions = tables[LATEST.target].select(*LATEST.key, *version)
+    tables[LATEST.target] = keep_latest(versions, LATEST.key, version)
     return stack_labelled({name: summarise(rows) for name, rows in tables.items()}, "target")
 
 
 def latest_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the keep-latest target; give its rows with the number of versions that each lost."""
-    versions = new_exchange(spark).target(LATEST).versions
-    versions.add_versions(read_table(spark, data_dir, LATEST.target))
-    return versions.compact_with_report()
+    return open_exchange(spark, data_dir, [LATEST]).target(LATEST).versions.compact()
 
 
 def latest_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,11 @@ def upsert_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.upsert_changes(batch, read_table(spark, data_dir, LATEST.target), LATEST)
 
 
+def log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest versions of the control log's entries, as a whole and for the last run."""
+    return summarise(latest_entries(read_table(spark, data_dir, "control_log")))
+
+
 def log_sent_vs_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logged packet, what was announced against what was loaded."""
     return history.sent_against_loaded(read_table(spark, data_dir, "control_log"))

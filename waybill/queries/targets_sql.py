@@ -7,6 +7,7 @@ from waybill.queries.dataset_sql import (
     LOG_BY_PACKET,
     LOGGED_COUNTS,
     real_time,
+    text_field,
     typed_rows,
 )
 
@@ -30,6 +31,12 @@ UNION ALL {_summary("target_daily", "target_daily")}
 UNION ALL {_summary("target_keyed", "target_keyed")}
 """
 
+_LATEST_ENTRIES = f"""(
+    SELECT wf_id, max(insert_time) AS insert_time FROM control_log
+    GROUP BY wf_id, wf_name, wf_key, type, {text_field("wf_key")})"""
+
+LOG_SUMMARY = f"SELECT * EXCLUDE (target) FROM ({_summary('control_log', _LATEST_ENTRIES)})"
+
 COMPACTED_TARGET = f"""
 SELECT *, count(*) OVER (PARTITION BY id) - 1 AS dropped_cnt FROM target_latest QUALIFY {IS_LATEST}
 """

@@ -63,7 +63,7 @@ def estimated_profile(envelopes: DataFrame) -> DataFrame:
 
 
 def length_quantiles(envelopes: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
-    """Each stream's least and greatest payload length in bytes, and estimates of named quantiles."""
+    """Each stream's least and greatest payload length in bytes, and estimated quantiles."""
     length = F.octet_length("wf_data").cast("bigint")
     found = F.percentile_approx(length, list(quantiles.values()), QUANTILE_ACCURACY)
     return envelopes.groupBy("wf_name").agg(
@@ -168,7 +168,7 @@ def late_packets(envelopes: DataFrame) -> DataFrame:
 
 
 def readiness(envelopes: DataFrame, streams: Sequence[str]) -> DataFrame:
-    """For each stream and key: failed if a packet is overfull, ready if all are complete, or waiting."""
+    """Per stream and key: failed with an overfull packet, ready with all complete, or waiting."""
     packets = packet_progress(of_stream(packet_signals(envelopes), *streams))
     keys = packets.groupBy("wf_name", "wf_key").agg(
         F.count("*").alias("packet_cnt"),

@@ -27,7 +27,8 @@ def sent_against_loaded(log: DataFrame) -> DataFrame:
         .when(loaded > sent, "surplus")
         .otherwise("ok")
     )
-    return logged_packets(log).withColumnRenamed("wf_key", "packet_key").withColumn("status", status)
+    packets = logged_packets(log).withColumnRenamed("wf_key", "packet_key")
+    return packets.withColumn("status", status)
 
 
 def audits_against_targets(log: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:

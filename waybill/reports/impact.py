@@ -39,7 +39,7 @@ def replace_impact(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def upsert_changes(batch: DataFrame, stored: DataFrame, spec: StreamSpec) -> DataFrame:
-    """For each key in the batch its ``change`` (insert, stale, same or update) and both versions."""
+    """Each key in the batch with its ``change`` (insert, stale, same or update), old and new."""
     is_new, version = F.col("_new"), F.struct(*spec.version_order)
     old, new = F.col("old"), F.col("new")
     values = [name for name in spec.fields if name not in spec.key]
@@ -57,7 +57,10 @@ def upsert_changes(batch: DataFrame, stored: DataFrame, spec: StreamSpec) -> Dat
     return (
         _both_sides(batch, stored)
         .groupBy(*spec.key)
-        .agg(F.max(F.when(~is_new, version)).alias("old"), F.max(F.when(is_new, version)).alias("new"))
+        .agg(
+            F.max(F.when(~is_new, version)).alias("old"),
+            F.max(F.when(is_new, version)).alias("new"),
+        )
         .where(new.isNotNull())
         .select(*spec.key, change.alias("change"), *shown)
     )

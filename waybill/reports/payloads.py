@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 from waybill.functions import json_text
 from waybill.model import PACKET, Fields, StreamSpec
 from waybill.operators.packets import is_control, of_stream
-from waybill.operators.payloads import WELL_FORMED, member, typed_members, with_members
+from waybill.operators.payloads import (
+    WELL_FORMED,
+    is_mistyped,
+    value_of,
+    values_or_defaults,
+    with_fields,
+)
 from waybill.operators.reshape import stack
 
 
-def field_quality(envelopes: DataFrame, fields: Fields, exceptions: Mapping[str, Fields]) -> DataFrame:
+def field_quality(
+    envelopes: DataFrame, fields: Fields, exceptions: Mapping[str, Fields]
+) -> DataFrame:
     """For each data stream and field, its rows by malformed, absent, mistyped and readable.
 
     Streams are read with ``fields``, except for those named in ``exceptions``.
@@ -27,48 +35,59 @@ def field_quality(envelopes: DataFrame, fields: Fields, exceptions: Mapping[str,
 def _field_quality(envelopes: DataFrame, fields: Fields) -> DataFrame:
     rows, well_formed = F.count("*"), F.count_if(WELL_FORMED)
     results = []
-    for name, kind in fields.items():
-        present, readable = F.count(member(name)), F.count(json_text.read_as(member(name), kind))
+    for name in fields:
+        mistyped, readable = F.count_if(is_mistyped(name)), F.count(value_of(name))
         results.append(
             F.struct(
                 F.lit(name).alias("field"),
                 rows.alias("row_cnt"),
                 (rows - well_formed).alias("malformed_cnt"),
-                (well_formed - present).alias("absent_cnt"),
-                (present - readable).alias("mistyped_cnt"),
+                (well_formed - mistyped - readable).alias("absent_cnt"),
+                mistyped.alias("mistyped_cnt"),
                 readable.alias("readable_cnt"),
             )
         )
-    counted = with_members(envelopes, fields).groupBy("wf_name").agg(F.array(*results).alias("all"))
+    counted = with_fields(envelopes, fields).groupBy("wf_name").agg(F.array(*results).alias("all"))
     return counted.select("wf_name", F.inline("all"))
 
 
 def schema_drift(envelopes: DataFrame) -> DataFrame:
-    """Each stream's top-level fields by JSON type, with their rows and first and last delivery."""
+    """Each stream's top-level fields by JSON type, with their rows and first and last delivery.
+
+    Payloads come in few shapes, so rows are counted by shape and each shape is parsed once.
+    """
+    shape = json_text.shape_of(F.col("wf_data")).alias("shape")
+    shapes = envelopes.groupBy("wf_name", shape).agg(
+        F.count("*").alias("row_cnt"),
+        F.min("wf_id").alias("first_id"),
+        F.max("wf_id").alias("last_id"),
+    )
     parsed = F.col("parsed")
     members = F.when(json_text.is_well_formed(parsed), F.get(parsed, 0))
     field, json_type = json_text.tagged_member(F.col("key"), F.col("value"))
     return (
-        envelopes.withColumn("parsed", json_text.parse_tagged(F.col("wf_data")))
-        .select("wf_name", "wf_id", F.explode(members))
+        shapes.withColumn("parsed", json_text.parse_tagged(F.col("shape")))
+        .select("*", F.explode(members))
         .groupBy("wf_name", field.alias("field"), json_type.alias("json_type"))
         .agg(
-            F.count("*").alias("row_cnt"),
-            F.min("wf_id").alias("first_id"),
-            F.max("wf_id").alias("last_id"),
+            F.sum("row_cnt").alias("row_cnt"),
+            F.min("first_id").alias("first_id"),
+            F.max("last_id").alias("last_id"),
         )
     )
 
 
-def shrinking_packets(envelopes: DataFrame, streams: Sequence[StreamSpec], id_field: str) -> DataFrame:
+def shrinking_packets(
+    envelopes: DataFrame, streams: Sequence[StreamSpec], id_field: str
+) -> DataFrame:
     """The packets in which an id repeats, with their distinct payloads, typed rows and ids."""
     parts = []
     for spec in streams:
         # Copies are merged before the shuffle, and each distinct payload is parsed once.
         payloads = of_stream(envelopes, spec.name).groupBy(*PACKET, "wf_data").count()
         typed = (
-            with_members(payloads, spec.fields)
-            .groupBy(*PACKET, *typed_members(spec.fields))
+            with_fields(payloads, spec.fields)
+            .groupBy(*PACKET, *values_or_defaults(spec.fields))
             .agg(F.sum("count").alias("_rows"), F.count("*").alias("_payloads"))
         )
         its_id = F.col(id_field).cast("string").alias("_id")

@@ -42,14 +42,13 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
         _writer(rows).csv(path)
 
 
-def write_csv_by(rows: DataFrame, path: str, column: str, gathered: bool = False) -> None:
+def write_csv_by(rows: DataFrame, path: str, column: str, few: bool = False) -> None:
     """Like ``write_csv``, with one subfolder for each value of ``column``.
 
-    Pass ``gathered`` to save the shuffle if rows with one value lie together already.
+    Pass ``few`` to save the shuffle if each task holds few of the values.
     """
-    layout = by_value(column)
-    rows = rows.withColumn(layout.column, layout.folder) if gathered else arrange(rows, [layout])
-    _writer(rows).partitionBy(layout.column).csv(path)
+    layout = by_value(column, few)
+    _writer(arrange(rows, [layout])).partitionBy(layout.column).csv(path)
 
 
 def read_csv(

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.model import ENVELOPE_SCHEMA
-from waybill.sources.folders import Notes, list_names
 from waybill.sources.layouts import by_value, folder_of
 from waybill.sources.tables import Table, Warehouse
 
@@ -19,44 +19,77 @@ class EnvelopeStore:
     """A table partitioned by stream and, below that, by the *drop* in which the rows arrived.
 
     An import works on the drops that it finds when it starts, so rows that land meanwhile wait for
-    the next one. Released rows leave the table, while their files are left to the retention rule
+    the next one. Released rows leave the store, while their files are left to the retention rule
     of the storage: raw data stays at hand for as long as its owner wants.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        spark = warehouse.spark
-        known = spark.catalog.tableExists(f"`{warehouse.database}`.{TABLE_NAME}")
-        layouts = [by_value("wf_name"), by_value("drop_name")]
-        self.table = Table(warehouse, TABLE_NAME, f"{ENVELOPE_SCHEMA}, drop_name string", layouts)
-        self._landed = Notes(spark, warehouse.path("notes", TABLE_NAME, "landed"))
-        releases = warehouse.path("notes", TABLE_NAME, "released")
-        self._released = Notes(spark, releases)
+        self._warehouse = warehouse
+        self._landed = warehouse.notes(TABLE_NAME, "landed")
+        self._attached = warehouse.notes(TABLE_NAME, "attached")
+        self._released = warehouse.notes(TABLE_NAME, "released")
+
+    @cached_property
+    def table(self) -> Table:
+        """The landed drops."""
+        known = self._warehouse.has_table(TABLE_NAME)
+        layouts = [by_value("wf_name", few=True), by_value("drop_name", few=True)]
+        table = Table(self._warehouse, TABLE_NAME, f"{ENVELOPE_SCHEMA}, drop_name string", layouts)
         if not known:
-            for name in list_names(spark, releases):
-                self.table.detach(self._released.get(name.removesuffix(".json")) or [])
+            # A table that is registered from its folders would show the released rows again.
+            table.detach(self._released_folders(self._released.names()))
+        return table
 
     def land(self, envelopes: DataFrame, drop: str) -> None:
         """Store rows unchanged under the name ``drop``. Landing a name again changes nothing."""
         rows = envelopes.withColumn("drop_name", F.lit(drop))
         self._landed.once(folder_of(drop), lambda: self.table.overwrite(rows))
 
+    def attach(self, path: str, drop: str) -> None:
+        """Add the Parquet envelopes at ``path`` as a drop that is read in place, never changed."""
+        self._attached.put(folder_of(drop), path)
+
     def waiting_drops(self) -> list[str]:
-        """The folder names of the fully landed drops that still have rows, from the catalog."""
-        listed = self.table.folders().select("by_drop_name").collect()
-        return [drop for drop in sorted({row[0] for row in listed}) if self._landed.get(drop)]
+        """The folder names of the drops that are fully there and still have rows."""
+        drops = [
+            drop
+            for drop in self._attached.names()
+            if not self.released(drop) or not self.read(drops=[drop]).isEmpty()
+        ]
+        if landed := set(self._landed.names()):
+            # The catalog's list of partitions, which the session holds in any case.
+            listed = self.table.folders().select("by_drop_name").collect()
+            drops += landed & {row[0] for row in listed}
+        return sorted(drops)
 
     def read(self, stream: str | None = None, drops: Sequence[str] | None = None) -> DataFrame:
         """The waiting envelopes, or those of one stream or of some of ``waiting_drops``."""
-        folders = {}
+        drops = self.waiting_drops() if drops is None else drops
+        attached = set(self._attached.names())
+        parts = [self._read_attached(drop) for drop in drops if drop in attached]
+        folders = {"by_drop_name": [drop for drop in drops if drop not in attached]}
         if stream is not None:
+            parts = [rows.where(F.col("wf_name") == stream) for rows in parts]
             folders["by_wf_name"] = [folder_of(stream)]
-        if drops is not None:
-            folders["by_drop_name"] = drops
-        return self.table.read_folders(folders).drop("drop_name")
+        if folders["by_drop_name"] or not parts:
+            parts.append(self.table.read_folders(folders).drop("drop_name"))
+        return reduce(DataFrame.unionByName, parts)
 
     def release(self, streams: Sequence[str], drops: Sequence[str]) -> None:
         """Take the rows of these streams that came in these drops out of the store."""
-        partitions = [(folder_of(stream), drop) for stream in streams for drop in drops]
-        if partitions:
-            self._released.put(folder_of(repr(partitions)), partitions)
-            self.table.detach(partitions)
+        for drop in drops:
+            self._released.put(drop, sorted({*self.released(drop), *streams}))
+        if folders := self._released_folders(drops):
+            self.table.detach(folders)
+
+    def released(self, drop: str) -> list[str]:
+        """The streams that have been taken out of one of ``waiting_drops``."""
+        return self._released.get(drop) or []
+
+    def _read_attached(self, drop: str) -> DataFrame:
+        rows = self._warehouse.spark.read.schema(ENVELOPE_SCHEMA).parquet(self._attached.get(drop))
+        return rows.where(~F.col("wf_name").isin(*self.released(drop)))
+
+    def _released_folders(self, drops: Sequence[str]) -> list[tuple[str, str]]:
+        landed = set(drops) - set(self._attached.names())
+        return [(folder_of(stream), drop) for drop in landed for stream in self.released(drop)]

@@ -95,6 +95,10 @@ class Notes:
         finally:
             stream.close()
 
+    def names(self) -> list[str]:
+        files = list_names(self._spark, self._folder)
+        return sorted(name.removesuffix(".json") for name in files if name.endswith(".json"))
+
     def put(self, name: str, value: Any) -> None:
         files, path = _resolve(self._spark, f"{self._folder}/{name}.json")
         stream = files.create(path)
@@ -125,6 +129,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in and below a folder; 0 if it is missing."""
+    files, path = _resolve(spark, location)
+    return files.getContentSummary(path).getLength() if files.exists(path) else 0
+
+
 def _resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path for a location, so any storage that Spark reads will do."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -18,6 +18,7 @@ from waybill.functions.text import matches
 from waybill.session import estimated_bytes
 
 SMALL_WRITE_BYTES = 16 * 2**20
+FEW_FOLDERS = 16
 
 _SAFE_NAME = r"[A-Za-z0-9_.-]{0,99}[A-Za-z0-9]"
 _NULL_NAME = "~null"
@@ -25,17 +26,22 @@ _NULL_NAME = "~null"
 
 @dataclass(frozen=True)
 class Layout:
-    """A partition column and the expression that gives its text for each row."""
+    """A partition column and the expression that gives its text for each row.
+
+    ``few`` says that a write touches so few folders that every task may have a file in each.
+    """
 
     column: str
     folder: Column
+    few: bool
 
 
-def by_value(column: str) -> Layout:
+def by_value(column: str, few: bool = False) -> Layout:
     """One folder for each value: named after it if that is safe, else after its digest."""
     text = F.col(column).cast("string")
-    name = F.when(matches(text, _SAFE_NAME), text).otherwise(F.concat(F.lit("~"), F.sha2(text, 256)))
-    return Layout(f"by_{column}", F.coalesce(name, F.lit(_NULL_NAME)))
+    digest = F.concat(F.lit("~"), F.sha2(text, 256))
+    name = F.when(matches(text, _SAFE_NAME), text).otherwise(digest)
+    return Layout(f"by_{column}", F.coalesce(name, F.lit(_NULL_NAME)), few)
 
 
 def folder_of(value: str | None) -> str:
@@ -49,8 +55,8 @@ def folder_of(value: str | None) -> str:
 
 def by_hash(columns: Sequence[str], buckets: int) -> Layout:
     """A fixed number of folders, for keys with too many values to have one each."""
-    bucket = F.pmod(F.xxhash64(*columns), F.lit(buckets))
-    return Layout(f"{'_'.join(columns)}_hash_{buckets}", bucket.cast("string"))
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("string")
+    return Layout(f"{'_'.join(columns)}_hash_{buckets}", bucket, buckets <= FEW_FOLDERS)
 
 
 def by_range(column: str, buckets: int, span: int) -> Layout:
@@ -58,27 +64,26 @@ def by_range(column: str, buckets: int, span: int) -> Layout:
 
     A batch of neighbouring numbers touches few of them, however sparse the numbers are overall.
     """
-    bucket = F.expr(f"pmod(`{column}` div {span}, {buckets})")
-    return Layout(f"{column}_range_{span}x{buckets}", bucket.cast("string"))
+    bucket = F.expr(f"pmod(`{column}` div {span}, {buckets})").cast("string")
+    return Layout(f"{column}_range_{span}x{buckets}", bucket, buckets <= FEW_FOLDERS)
 
 
 def by_month(column: str) -> Layout:
-    """One folder for each calendar month of a time."""
+    """One folder for each calendar month of a load time."""
     month = F.trunc(F.col(column).cast("date"), "month").cast("string")
-    return Layout(f"{column}_month", F.coalesce(month, F.lit(_NULL_NAME)))
+    return Layout(f"{column}_month", F.coalesce(month, F.lit(_NULL_NAME)), few=True)
 
 
 def arrange(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Add the partition columns and gather each folder's rows, so that it gets few, large files.
+    """Add the partition columns. With many folders, gather each one's rows into few, large files.
 
     Rebalancing splits a folder that is too large for one task. A small write, whose time goes into
     creating files, is spread over all cores instead.
     """
-    if not layouts:
-        return rows
-    small = estimated_bytes(rows) <= SMALL_WRITE_BYTES
     folders = {layout.column: layout.folder for layout in layouts}
-    rows = rows.withColumns(folders)
-    if small:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
-    return rows.hint("rebalance", *folders)
+    placed = rows.withColumns(folders)
+    if all(layout.few for layout in layouts):
+        return placed
+    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+        return placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+    return placed.hint("rebalance", *folders)

@@ -17,10 +17,11 @@ from waybill.errors import DefinitionError
 from waybill.functions.text import quoted_name
 from waybill.model import plain_name
 from waybill.operators.latest import keep_latest
-from waybill.sources.folders import Notes, Scratch, list_names, pin, save
+from waybill.sources.folders import Notes, Scratch, list_names, pin, save, stored_bytes
 from waybill.sources.layouts import Layout, arrange
 
 MAX_LISTED_FOLDERS = 10_000
+SMALL_TABLE_BYTES = 256 * 2**20
 
 
 def _sql_text(text: str) -> str:
@@ -40,9 +41,19 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join((self.location, *parts))
 
+    def notes(self, *topic: str) -> Notes:
+        return Notes(self.spark, self.path("notes", *topic))
+
+    def has_table(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
+
+    def qualified(self, name: str) -> str:
+        """The name under which SQL finds a table."""
+        return f"`{self.database}`.`{plain_name(name, 'table')}`"
+
     def drop_table(self, name: str) -> None:
         """Take a table out of the catalog if it is there. Its files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{plain_name(name, 'table')}`")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
 
 class Table:
@@ -60,19 +71,29 @@ class Table:
         layouts: Sequence[Layout] = (),
     ) -> None:
         self.spark = warehouse.spark
-        self.name = f"`{warehouse.database}`.`{plain_name(name, 'table')}`"
+        self.name = warehouse.qualified(name)
         self.location = warehouse.path("tables", name)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.notes = Notes(self.spark, warehouse.path("notes", name))
+        self.notes = warehouse.notes(name)
         self._types = {quoted_name(f.name): f.dataType.simpleString() for f in self.schema}
         self._layouts = list(layouts)
         self._folder_columns = [layout.column for layout in layouts]
         self._writing = threading.RLock()
-        if self.spark.catalog.tableExists(self.name):
+        if warehouse.has_table(name):
             self._verify_columns()
         else:
             self._register()
 
+    def adopt(self, path: str) -> None:
+        """Let the still empty table start out as the Parquet table at ``path``.
+
+        Nothing there is ever changed. It is read in place until the first write carries its rows
+        over, so a load that rewrites them anyway needs no copy beforehand.
+        """
+        if self._entries():
+            raise DefinitionError(f"{self.name} has been written to and can't adopt {path}")
+        self.notes.put("adopted", path)
+
     def read(self) -> DataFrame:
         return self._stored().drop(*self._folder_columns)
 
@@ -86,9 +107,9 @@ class Table:
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Whole folders of the table, among them all that ``rows`` would be written to.
 
-        If ``rows`` touch more folders than are worth listing, this is the whole table.
+        This is the whole table if it has no folders yet, or if too many are touched to list them.
         """
-        if not self._layouts:
+        if not self._layouts or self.notes.get("adopted"):
             return self.read()
         layout = self._layouts[0]
         touched = rows.select(layout.folder).distinct().take(MAX_LISTED_FOLDERS + 1)
@@ -96,29 +117,50 @@ class Table:
             return self.read()
         return self.read_folders({layout.column: [row[0] for row in touched]})
 
+    def read_around(self, condition: Column) -> DataFrame:
+        """``read_near`` the rows that meet a condition.
+
+        Spark doesn't skip files by a time without zone. This way, the other folders of a large
+        table cost no more than the condition's own columns.
+        """
+        if stored_bytes(self.spark, self.location) <= SMALL_TABLE_BYTES:
+            return self.read()
+        return self.read_near(self.read().where(condition))
+
     def append(self, rows: DataFrame) -> None:
         with self._writing:
-            self._finish_rewrite()
+            self.settle()
             self._insert(self._prepare(rows), overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` fall into; without a layout, the whole table."""
         with self._writing:
-            self._finish_rewrite()
-            self._insert(self._prepare(rows), overwrite=True)
+            if self._layouts:
+                self.settle()
+            self._publish(self._prepare(rows))
 
     def rewrite(self, rows: DataFrame) -> None:
-        """``overwrite`` for rows that are computed from this table.
+        """``overwrite`` for rows that are computed from ``read`` or ``read_near``.
 
         They are staged in shared storage first. If the process dies while the old files are being
         replaced, the next use of the table finishes the work from the staged copy.
         """
-        with self._writing, Scratch(self.spark) as scratch:
-            self._finish_rewrite()
-            path = scratch.new_path()
-            staged = save(self._prepare(rows), path)
-            self.notes.put("staged", path)
-            self._publish(staged)
+        with self._writing:
+            if self.notes.get("adopted"):
+                self._publish(self._prepare(rows))
+                return
+            with Scratch(self.spark) as scratch:
+                path = scratch.new_path()
+                staged = save(self._prepare(rows), path)
+                self.notes.put("staged", path)
+                self._publish(staged)
+
+    def settle(self) -> None:
+        """Move adopted or staged rows into the table's own folders, where SQL users see them."""
+        with self._writing:
+            stored = self._stored()
+            if self.notes.get("adopted"):
+                self._publish(self._prepare(stored))
 
     def folders(self) -> DataFrame:
         """One row for each partition that the catalog knows, with its partition columns."""
@@ -135,8 +177,11 @@ class Table:
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
 
+    def _entries(self) -> list[str]:
+        return [name for name in list_names(self.spark, self.location) if name[0] not in "._"]
+
     def _register(self) -> None:
-        entries = [name for name in list_names(self.spark, self.location) if name[0] not in "._"]
+        entries = self._entries()
         found = {name.partition("=")[0] if "=" in name else None for name in entries}
         if found - {next(iter(self._folder_columns), None)}:
             raise DefinitionError(f"{self.location} holds data in another layout than declared")
@@ -162,7 +207,12 @@ class Table:
             raise DefinitionError(f"{self.name} has the columns {stored}, not {declared}")
 
     def _stored(self) -> DataFrame:
-        self._finish_rewrite()
+        with self._writing:
+            if path := self.notes.get("adopted"):
+                rows = self.spark.read.schema(self.schema).parquet(path)
+                return rows.withColumns({layout.column: layout.folder for layout in self._layouts})
+            if path := self.notes.get("staged"):
+                self._publish(self.spark.read.parquet(path))
         return self.spark.table(self.name)
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
@@ -175,20 +225,17 @@ class Table:
             # A micro-batch writes through a session of its own, whose file listings aren't shared.
             self.spark.catalog.refreshTable(self.name)
 
-    def _publish(self, staged: DataFrame) -> None:
-        self._insert(staged, overwrite=True)
-        self.notes.put("staged", None)
-
-    def _finish_rewrite(self) -> None:
-        with self._writing:
-            if path := self.notes.get("staged"):
-                self._publish(self.spark.read.parquet(path))
+    def _publish(self, prepared: DataFrame) -> None:
+        self._insert(prepared, overwrite=True)
+        for pending in ("adopted", "staged"):
+            if self.notes.get(pending):
+                self.notes.put(pending, None)
 
 
 class LatestTable:
     """A table that is read as the latest version of each key.
 
-    The table's layout must depend on key columns only, so that a key's versions share a folder.
+    Any layout must depend on key columns only, so that a key's versions share a folder.
     """
 
     def __init__(self, table: Table, key: Sequence[str], version_order: Sequence[str]) -> None:
@@ -196,36 +243,49 @@ class LatestTable:
         self._key = key
         self._version_order = version_order
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The latest versions, or those of them that meet a condition."""
-        rows = self.table.read()
-        if where is not None:
-            rows = self.table.read_near(rows.where(where))
-        if self.table.notes.get("has_old_versions"):
-            rows = self.latest(rows)
-        return rows if where is None else rows.where(where)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge ``rows`` in and leave the folders that they touch compacted."""
-        self.table.rewrite(self.latest(self.table.read_near(rows).unionByName(rows)))
-
-    def add_versions(self, rows: DataFrame) -> None:
-        """Add ``rows`` without touching stored files. Reads pay for it until ``compact``."""
-        self.table.notes.put("has_old_versions", True)
-        self.table.append(rows)
-
-    def compact(self) -> None:
-        """Drop every version but the latest."""
-        self.table.rewrite(self.latest(self.table.read()))
-        self.table.notes.put("has_old_versions", False)
-
-    def compact_with_report(self) -> DataFrame:
-        """``compact``, returning the kept rows with the number of versions that each outlived."""
+    @property
+    def unmerged(self) -> int:
+        """How many sets of versions were added since the table last held only the latest."""
+        return self.table.notes.get("unmerged") or 0
+
+    def adopt(self, path: str) -> None:
+        """``Table.adopt`` for a table that may hold several versions of a key."""
+        self.table.notes.put("unmerged", self.unmerged + 1)
+        self.table.adopt(path)
+
+    def read(self) -> DataFrame:
+        return self._merged(self.table.read())
+
+    def read_around(self, condition: Column) -> DataFrame:
+        """The latest versions in ``Table.read_around``."""
+        return self._merged(self.table.read_around(condition))
+
+    def upsert(self, rows: DataFrame, max_unmerged: int = 0) -> None:
+        """Add versions, which readers see at once.
+
+        Up to ``max_unmerged`` times in a row they are only appended, which costs the same however
+        large the table is. After that they are merged in, and only the latest versions stay.
+        """
+        unmerged = self.unmerged
+        if unmerged < max_unmerged:
+            self.table.notes.put("unmerged", unmerged + 1)
+            self.table.append(self._latest(rows))
+        else:
+            stored = self.table.read() if unmerged else self.table.read_near(rows)
+            self._keep_only(self._latest(stored.unionByName(rows)))
+
+    def compact(self) -> DataFrame:
+        """Drop every version but the latest. Returns the kept rows with their ``dropped_cnt``."""
         kept = pin(keep_latest(self.table.read(), self._key, self._version_order, "dropped_cnt"))
-        self.table.rewrite(kept)
-        self.table.notes.put("has_old_versions", False)
+        self._keep_only(kept)
         return kept.withColumn("dropped_cnt", F.col("dropped_cnt") - 1)
 
-    def latest(self, rows: DataFrame) -> DataFrame:
-        """The rows that this table would keep out of ``rows``."""
+    def _keep_only(self, latest: DataFrame) -> None:
+        self.table.rewrite(latest)
+        self.table.notes.put("unmerged", 0)
+
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        return self._latest(stored) if self.unmerged else stored
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         return keep_latest(rows, self._key, self._version_order)

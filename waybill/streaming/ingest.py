@@ -10,13 +10,16 @@ from waybill.sources.csv_files import READ_OPTIONS
 from waybill.sources.envelope_store import EnvelopeStore
 from waybill.streaming.runner import StreamRun
 
+# By default Spark skips a file that is dated a week before the newest one it has seen.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def envelope_files(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """The envelope CSV files that appear in or below a folder, as a stream.
 
     ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
     """
-    reader = spark.readStream.options(**{**READ_OPTIONS, "recursiveFileLookup": "true", **options})
+    reader = spark.readStream.options(**{**READ_OPTIONS, **EVERY_FILE, **options})
     return reader.csv(inbox, schema=ENVELOPE_SCHEMA)
 
 

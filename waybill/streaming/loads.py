@@ -2,31 +2,32 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.errors import DefinitionError
-from waybill.model import LoadMode, StreamSpec, distinct_streams
-from waybill.operators.audit import audit_rows, measure_loaded
+from waybill.functions.text import time_literal
+from waybill.model import CONTROL_STREAM, LoadMode, StreamSpec, distinct_streams
 from waybill.operators.joins import join_per_key
-from waybill.operators.packets import LOADED, of_stream, packet_outcomes
+from waybill.operators.packets import of_stream, packet_outcomes
 from waybill.operators.payloads import unpack
 from waybill.operators.reshape import stack
 from waybill.plans.exchange import Exchange
-from waybill.plans.quarantine import rows_of_packets, set_aside
-from waybill.session import side_by_side
+from waybill.plans.quarantine import load_packets
 from waybill.sources.folders import Scratch
 from waybill.sources.tables import Table
 from waybill.streaming.runner import Batch, StreamRun
 
 
 def _typed(envelopes: DataFrame, spec: StreamSpec) -> DataFrame:
-    return unpack(of_stream(envelopes, spec.name), spec.fields, F.col("insert_time"))
+    return unpack(of_stream(envelopes, spec.name), spec.fields)
+
+
+def _stamped(batch: Batch) -> DataFrame:
+    return batch.rows.withColumn("insert_time", time_literal(batch.time))
 
 
 def _require_mode(spec: StreamSpec, mode: LoadMode) -> None:
@@ -47,42 +48,29 @@ def import_deliveries(
         if spec.key != ("wf_id",):
             raise DefinitionError(f"{spec.name} must have the key wf_id for this job")
     names = [spec.name for spec in streams]
-    targets = [exchange.target(spec) for spec in streams]
 
     def handle(batch: Batch) -> None:
-        started = time.monotonic()
         with Scratch(exchange.spark) as scratch:
             # Every use of a micro-batch would read all of its files and columns again.
             arrived = scratch.pin(batch.rows)
-            outcomes = scratch.pin(of_stream(packet_outcomes(arrived, names), *names))
-            sound = outcomes.where(F.col("outcome") == LOADED)
-            typed = [_typed(rows_of_packets(arrived, sound, s.name), s) for s in streams]
-            jobs = [partial(target.load, rows) for target, rows in zip(targets, typed)]
-            jobs.append(partial(set_aside, exchange, arrived, outcomes, batch.name))
-            measured = stack(measure_loaded(rows.distinct(), n) for n, rows in zip(names, typed))
-            *_, loaded = side_by_side(exchange.spark, [*jobs, partial(scratch.pin, measured)])
-            exchange.log.record(audit_rows(loaded, time.monotonic() - started))
+            outcomes = of_stream(packet_outcomes(arrived, names), *names)
+            load_packets(exchange, arrived, outcomes, streams, batch.time, batch.name)
 
-    return run.start(run.stamped(envelopes), handle)
+    # Other streams count in the manifest check, which doesn't need their payloads.
+    payload = F.when(F.col("wf_name").isin(CONTROL_STREAM, *names), F.col("wf_data"))
+    return run.start(envelopes.withColumn("wf_data", payload), handle)
 
 
 def upsert_latest(
-    envelopes: DataFrame, exchange: Exchange, spec: StreamSpec, run: StreamRun, compact_every: int = 100
+    envelopes: DataFrame, exchange: Exchange, spec: StreamSpec, run: StreamRun
 ) -> StreamingQuery:
     """Keep the latest version of each key while rows arrive in any order.
 
-    A batch only adds its versions, which readers of the target see at once, so its cost doesn't
-    grow with the target. Old versions are dropped after every ``compact_every`` batches.
+    Give the stream a ``max_unmerged`` above 0, so that a batch's cost doesn't grow with the target.
     """
     _require_mode(spec, LoadMode.UPSERT_LATEST)
-    versions = exchange.target(spec).versions
-
-    def handle(batch: Batch) -> None:
-        versions.add_versions(versions.latest(batch.rows))
-        if (batch.number + 1) % compact_every == 0:
-            versions.compact()
-
-    return run.start(_typed(run.stamped(envelopes), spec), handle)
+    target = exchange.target(spec)
+    return run.start(_typed(envelopes, spec), lambda batch: target.load(_stamped(batch)))
 
 
 def replace_partitions(
@@ -98,20 +86,15 @@ def replace_partitions(
     if key == "wf_id":
         raise DefinitionError(f"{spec.name} needs a partition key other than the delivery")
     target, delivery = exchange.target(spec).table, [key, "wf_id"]
-    begun = Table(exchange.warehouse, f"{spec.target}_begun", target.read().select(*delivery).schema)
+    target.settle()
+    schema = target.read().select(*delivery).schema
+    begun = Table(exchange.warehouse, f"{spec.target}_begun", schema)
 
     def handle(batch: Batch) -> None:
         with Scratch(exchange.spark) as scratch:
-            rows = scratch.pin(batch.rows)
+            rows = scratch.pin(_stamped(batch))
             stored = target.read_near(rows)
-            sides = [rows.select(*delivery, F.col("wf_id").alias("arrived")), stored.select(*delivery)]
-            newest = scratch.pin(
-                stack(sides)
-                .groupBy(key)
-                .agg(F.max("wf_id").alias("wf_id"), F.max("arrived").alias("arrived"))
-                .where(F.col("arrived") == F.col("wf_id"))
-                .select(*delivery)
-            )
+            newest = scratch.pin(_newest_arrivals(rows, stored, key))
             continued = newest.join(begun.read(), delivery, "left_semi")
             pieces = join_per_key(stored, continued, delivery, "left_semi").unionByName(
                 join_per_key(rows, newest, delivery, "left_semi")
@@ -120,4 +103,11 @@ def replace_partitions(
             target.rewrite(content.agg(F.min("insert_time").alias("insert_time")))
             begun.append(newest)
 
-    return run.start(_typed(run.stamped(envelopes), spec), handle)
+    return run.start(_typed(envelopes, spec), handle)
+
+
+def _newest_arrivals(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Each key's newest delivery among ``rows``, unless a newer one is stored."""
+    sides = [rows.selectExpr(key, "wf_id", "wf_id AS arrived"), stored.select(key, "wf_id")]
+    newest = stack(sides).groupBy(key).agg(*[F.max(c).alias(c) for c in ("wf_id", "arrived")])
+    return newest.where(F.col("arrived") == F.col("wf_id")).drop("arrived")

@@ -21,7 +21,8 @@ class ChangeFeed:
     """The rows that each batch changed, in a folder per batch, for others to follow."""
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str) -> None:
-        self.table = Table(warehouse, name, f"{schema}, batch_no bigint", [by_value("batch_no")])
+        layout = by_value("batch_no", few=True)
+        self.table = Table(warehouse, name, f"{schema}, batch_no bigint", [layout])
 
     def publish(self, changes: DataFrame, batch: Batch) -> None:
         self.table.overwrite(_numbered(changes, batch))

@@ -44,10 +44,10 @@ class PacketTracker:
 class PacketWatchdog:
     """Reports packets that aren't complete ``patience`` after their first row, and forgets them.
 
-    Time is the greatest ``arrival_time`` seen so far, so a replay gives the same report. A packet is
-    judged at the end of the first batch that takes the time past its deadline. Complete packets are
-    remembered until then too, lest a repeated control row look like a new packet. So the job holds
-    only the packets of the last ``patience``. Rows that come after that start a packet afresh.
+    Time is the greatest ``arrival_time`` seen so far, so a replay gives the same report. A packet
+    is judged at the end of the first batch that takes the time past its deadline. Complete packets
+    are remembered until then too, lest a repeated control row look like a new packet. So the job
+    holds only the packets of the last ``patience``. Rows that come later start a packet afresh.
     """
 
     def __init__(self, warehouse: Warehouse, patience: timedelta) -> None:
@@ -71,7 +71,8 @@ class PacketWatchdog:
         times = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
         self.watched.save(packet_progress(stack([still_open, batch.rows]), *times), batch)
         incomplete = F.col("state").isin("waiting", "unannounced")
-        self.expired.publish(self._with_overdue(batch.number).where(incomplete & F.col("overdue")), batch)
+        overdue = self._with_overdue(batch.number).where("overdue")
+        self.expired.publish(overdue.where(incomplete), batch)
 
     def _with_overdue(self, batch_number: int) -> DataFrame:
         packets = self.watched.left_by(batch_number)

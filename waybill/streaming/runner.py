@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.functions.text import time_literal, time_text
 from waybill.session import scoped_settings
+from waybill.sources.folders import Notes
 
 # State on local disk rather than on the heap, saved to shared storage as a log of changes.
 LARGE_STATE = {
@@ -24,11 +23,12 @@ LARGE_STATE = {
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. ``name`` is the same when it is replayed, and unique across all jobs."""
+    """One micro-batch. A replay keeps its time and its name, which is unique across all jobs."""
 
     rows: DataFrame
     number: int
     name: str
+    time: datetime
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class StreamRun:
         every: How often to look for input, such as ``"1 minute"``. Without it the job takes what is
             there and stops.
         settings: Spark SQL settings for this job alone, such as ``LARGE_STATE``.
-        run_time: A fixed ``insert_time``. Without it rows get the time of their batch.
+        run_time: A fixed ``insert_time``. Without it rows get their batch's start in UTC.
     """
 
     progress: str
@@ -48,23 +48,27 @@ class StreamRun:
     settings: Mapping[str, object] = field(default_factory=dict)
     run_time: datetime | None = None
 
-    def stamped(self, rows: DataFrame) -> DataFrame:
-        """Add ``insert_time``. Spark saves a batch's time with its offsets, so a replay keeps it."""
-        time = F.localtimestamp() if self.run_time is None else time_literal(self.run_time)
-        return rows.withColumn("insert_time", time_text(time).cast("timestamp_ntz"))
-
     def start(self, rows: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
         """Pass each micro-batch's new or changed rows to ``handle``.
 
         After a failure the last batch comes again, so ``handle`` must be safe to repeat.
         """
         spark = rows.sparkSession
+        notes = Notes(spark, f"{self.progress}/notes")
 
         def on_batch(batch_rows: DataFrame, number: int) -> None:
             job = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(batch_rows, number, f"{job}-{number}"))
+            name = f"{job}-{number}"
+            handle(Batch(batch_rows, number, name, self.run_time or _first_start(notes, name)))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(on_batch).outputMode("update").trigger(**trigger)
         with scoped_settings(spark, self.settings):
             return writer.option("checkpointLocation", self.progress).start()
+
+
+def _first_start(notes: Notes, batch: str) -> datetime:
+    """When the batch was first tried. Only the last batch can come again, so one note is enough."""
+    if batch not in (notes.get("started") or {}):
+        notes.put("started", {batch: f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}"})
+    return datetime.fromisoformat(notes.get("started")[batch])
