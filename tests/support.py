@@ -10,6 +10,8 @@ from pathlib import Path
 import duckdb
 
 from waybill.model import CONTROL_STREAM, ENVELOPE_SCHEMA
+from waybill.plans.exchange import Exchange
+from waybill.queries.dataset import new_database_name
 from waybill.session import side_by_side
 from waybill.sources.literals import literal_rows
 
@@ -42,6 +44,11 @@ def envelopes(spark, rows):
     return literal_rows(spark, rows, ENVELOPE_SCHEMA)
 
 
+def reopen(exchange):
+    """The exchange as a new process without a metastore finds it."""
+    return Exchange(exchange.spark, new_database_name(), exchange.warehouse.location)
+
+
 def rows_of(frame, *columns):
     """The rows as sorted tuples, nulls first."""
     found = (frame.select(*columns) if columns else frame).collect()

@@ -1,8 +1,9 @@
 """Reading and writing JSON payloads.
 
 A payload is *well-formed* if it is exactly one JSON object. ``from_json`` alone can't tell, since
-it ignores whatever follows the first value. So the payload is parsed as the first element of an
-array that ends with a marker: the marker comes second only if the payload ended where it should.
+it ignores whatever follows the first value and reads on after some errors. So the payload is parsed
+as the first element of an array that ends with a marker. The marker comes second only if the
+payload ended where it should, and the parser's column for corrupt records shows any error.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ _STRICT_JSON = {
 }
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _VALID_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-_REWRITTEN_NUMBER = r'-?[0-9]++\.[0-9E-]++|"-?Infinity"'
+_REWRITTEN_NUMBER = r'0|-?[0-9]++\.[0-9E-]++|"-?Infinity"'
 _SIMPLE_VALUES = {
     FieldType.INTEGER: "(?:-?[1-9][0-9]*+|0)",
     FieldType.TIME: f'"{TIME_PATTERN}"',
@@ -66,8 +67,9 @@ def may_mention(payload: Column, text: str) -> Column:
 
 
 def _parse_marked(payload: Column, element_type: str) -> Column:
-    marked = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARKER}":""}}]'))
-    return F.from_json(marked, f"array<{element_type}>", _STRICT_JSON)
+    marked = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{_END_MARKER}":""}}]}}'))
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"}
+    return F.from_json(marked, f"items array<{element_type}>, error string", options)
 
 
 def parse_members(payload: Column, names: Sequence[str]) -> Column:
@@ -76,17 +78,24 @@ def parse_members(payload: Column, names: Sequence[str]) -> Column:
     return _parse_marked(payload, f"struct<{members}>")
 
 
+def members_of(parsed: Column) -> Column:
+    """The members of a parsed payload, which count only if it ``is_well_formed``."""
+    return F.get(parsed["items"], 0)
+
+
 def is_well_formed(parsed: Column) -> Column:
     """Whether the parsed payload was one JSON object and nothing else. Never null."""
-    return F.get(parsed, 0).isNotNull() & F.get(parsed, 1)[_END_MARKER].isNotNull()
+    items = parsed["items"]
+    ends_in_time = F.get(items, 1)[_END_MARKER].isNotNull() & (F.size(items) == 2)
+    return parsed["error"].isNull() & members_of(parsed).isNotNull() & ends_in_time
 
 
 def parsed_member(payload: Column, parsed: Column, name: str, kind: FieldType) -> Column:
     """A string member's content or another member's JSON text; null if it is missing or null."""
-    text = F.get(parsed, 0)[name]
+    text = members_of(parsed)[name]
     if kind is not FieldType.TEXT:
         return text
-    # The parser passes fractions through a double. Read as strings, they keep the sender's digits.
+    # The parser respells numbers such as 1.50 and -0. As strings they keep the sender's digits.
     all_quoted = F.regexp_replace(payload, f'"({_STRING_CONTENT})"|(-?[0-9][0-9.eE+-]*+)', '"$1$2"')
     as_sent = F.from_json(all_quoted, f"`{name}` string", _STRICT_JSON)[name]
     return F.when(matches(text, _REWRITTEN_NUMBER), as_sent).otherwise(text)
@@ -114,7 +123,7 @@ def parse_tagged(payload: Column) -> Column:
 
 
 def tagged_member(key: Column, value: Column) -> tuple[Column, Column]:
-    """The name and the JSON type of one entry in the first element of ``parse_tagged``."""
+    """The name and the JSON type of one of the ``members_of`` a ``parse_tagged`` payload."""
     first = F.substring(value, 1, 1)
     json_type = (
         F.when(value.isNull(), "null")

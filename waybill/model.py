@@ -22,6 +22,10 @@ MANIFEST_TYPE = "OUT"
 LOG_SENT = "GP_OUT"
 LOG_LOADED = "CH_IN"
 
+SOURCE_TABLE = "envelopes"
+LOG_TABLE = "control_log"
+QUARANTINE_TABLE = "quarantine"
+
 PACKET = ["wf_id", "wf_name", "wf_key"]
 ENVELOPE = [*PACKET, "wf_data"]
 ENVELOPE_SCHEMA = "wf_id bigint, wf_name string, wf_key string, wf_data string"
@@ -133,7 +137,8 @@ class StreamSpec:
         object.__setattr__(self, "mode", _member(LoadMode, self.mode, "load mode"))
         object.__setattr__(self, "key", key)
 
-        plain_name(self.target, "target")
+        if plain_name(self.target, "target").lower() in (SOURCE_TABLE, LOG_TABLE, QUARANTINE_TABLE):
+            raise DefinitionError(f"{self.target} is one of the exchange's own tables")
         names = [name.lower() for name in ("insert_time", *ENVELOPE, *fields)]
         if self.name == CONTROL_STREAM:
             raise DefinitionError(f"{CONTROL_STREAM} carries the manifests and can't have a loader")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.text import time_literal
-from waybill.model import LOG_SCHEMA, PACKET
+from waybill.model import LOG_SCHEMA, LOG_TABLE, PACKET
 from waybill.operators.log_entries import is_loaded, is_sent, latest_entries
 from waybill.sources.layouts import by_range
 from waybill.sources.tables import Table, Warehouse
@@ -24,7 +24,7 @@ class ControlLog:
 
     def __init__(self, warehouse: Warehouse) -> None:
         layout = by_range("wf_id", FOLDERS, DELIVERIES_PER_RANGE)
-        self.table = Table(warehouse, "control_log", LOG_SCHEMA, [layout])
+        self.table = Table(warehouse, LOG_TABLE, LOG_SCHEMA, [layout])
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from waybill.model import ENVELOPE_SCHEMA, StreamSpec
+from waybill.model import ENVELOPE_SCHEMA, QUARANTINE_TABLE, StreamSpec
 from waybill.plans.control_log import ControlLog
 from waybill.plans.targets import Target
 from waybill.sources.csv_files import read_csv
@@ -38,7 +38,7 @@ class Exchange:
     def quarantine(self) -> Table:
         """Envelopes that were set aside, with the reason and the batch that they came in."""
         schema = f"{ENVELOPE_SCHEMA}, reason string, batch string"
-        return Table(self.warehouse, "quarantine", schema, [by_value("batch", few=True)])
+        return Table(self.warehouse, QUARANTINE_TABLE, schema, [by_value("batch", few=True)])
 
     def target(self, spec: StreamSpec, adopt: str | None = None) -> Target:
         """A stream's target. One that is still empty can ``adopt`` the Parquet table at a path."""

@@ -233,7 +233,7 @@ class ImportRun:
 
     def _audit(self, what: str, loaded: DataFrame) -> None:
         audits = audit_rows(loaded, time.monotonic() - self._started)
-        self._step(f"audit_{what}", lambda: self.exchange.log.record(audits))
+        self._step(f"audit_{what}", lambda: self.exchange.log.record(audits, again=self._resumed))
 
     def _release(self, what: str, streams: Sequence[str]) -> None:
         self._step(f"release_{what}", lambda: self.exchange.source.release(streams, self._drops))

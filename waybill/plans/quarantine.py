@@ -87,7 +87,7 @@ def unpack_readable(
 
     def write_readable(spec: StreamSpec, rows: DataFrame) -> None:
         typed = rows.where(F.col("reason").isNull()).select("typed.*", "wf_key", "wf_id")
-        Table(exchange.warehouse, f"{spec.target}_readable", typed.schema).overwrite(typed)
+        Table.replace(exchange.warehouse, f"{spec.target}_readable", typed)
 
     refused = stack(rows.select(*ENVELOPE, "reason") for rows in read).dropna(subset="reason")
     jobs = [partial(write_readable, spec, rows) for spec, rows in zip(streams, read)]

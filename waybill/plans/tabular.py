@@ -6,10 +6,12 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from waybill.functions.text import time_literal
+from waybill.model import plain_name
 from waybill.operators.csv_lines import good_rows, parse_lines, rejected_lines
 from waybill.operators.ordering import with_row_number
 from waybill.operators.reshape import aggregate
@@ -83,15 +85,17 @@ def _replace(
     name: str,
     run_time: datetime,
 ) -> TabularLoad:
+    plain_name(name, "table")
     # Metastores keep column names in lower case.
     rows = rows.toDF(*map(str.lower, rows.columns))
     rows = rows.withColumn("insert_time", time_literal(run_time))
-    table = Table(warehouse, name, rows.schema)
-
-    def set_aside() -> TabularLoad:
-        rejected = reject_bad_lines(lines, columns, warehouse.path("rejected", name))
-        return TabularLoad(table, rejected, rejected.count())
-
-    done, _ = side_by_side(warehouse.spark, [set_aside, lambda: table.overwrite(rows)])
+    table, rejected = side_by_side(
+        warehouse.spark,
+        [
+            partial(Table.replace, warehouse, name, rows),
+            partial(reject_bad_lines, lines, columns, warehouse.path("rejected", name)),
+        ],
+    )
+    done = TabularLoad(table, rejected, rejected.count())
     logger.info("%s replaced; %d bad lines set aside", table.name, done.rejected_cnt)
     return done

@@ -22,7 +22,7 @@ from waybill.operators.packets import (
     send_times,
 )
 
-# 2**14 registers give a standard error below 1%.
+# 2**14 hashes give a standard error below 1%.
 SKETCH_BITS = 14
 # A quantile's position is off by at most one row in this many.
 QUANTILE_ACCURACY = 10_000
@@ -52,11 +52,14 @@ def loaders_to_run(profile: DataFrame) -> list[str]:
 
 
 def estimated_profile(envelopes: DataFrame) -> DataFrame:
-    """Each stream's distinct deliveries, keys and payloads, from sketches of a fixed size."""
+    """Each stream's distinct deliveries, keys and payloads, from sketches of a fixed size.
+
+    A theta sketch keeps the least hashes, so the order and the repeats of rows make no difference.
+    """
     columns = {"delivery_est": "wf_id", "key_est": "wf_key", "payload_est": "wf_data"}
     # The sketch skips empty texts, so it is fed their hashes.
     estimates = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), SKETCH_BITS)).alias(name)
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(column), SKETCH_BITS)).alias(name)
         for name, column in columns.items()
     ]
     return envelopes.groupBy("wf_name").agg(F.count("*").alias("row_cnt"), *estimates)

@@ -20,6 +20,8 @@ MAX_ROWS_PER_FILE = 1_000_000
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",

@@ -8,12 +8,10 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.model import ENVELOPE_SCHEMA
+from waybill.model import ENVELOPE_SCHEMA, SOURCE_TABLE
 from waybill.sources.layouts import by_value, folder_of
 from waybill.sources.tables import Table, Warehouse
 
-TABLE_NAME = "envelopes"
-
 
 class EnvelopeStore:
     """A table partitioned by stream and, below that, by the *drop* in which the rows arrived.
@@ -25,16 +23,17 @@ class EnvelopeStore:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
-        self._landed = warehouse.notes(TABLE_NAME, "landed")
-        self._attached = warehouse.notes(TABLE_NAME, "attached")
-        self._released = warehouse.notes(TABLE_NAME, "released")
+        self._landed = warehouse.notes(SOURCE_TABLE, "landed")
+        self._attached = warehouse.notes(SOURCE_TABLE, "attached")
+        self._released = warehouse.notes(SOURCE_TABLE, "released")
 
     @cached_property
     def table(self) -> Table:
         """The landed drops."""
-        known = self._warehouse.has_table(TABLE_NAME)
+        known = self._warehouse.has_table(SOURCE_TABLE)
         layouts = [by_value("wf_name", few=True), by_value("drop_name", few=True)]
-        table = Table(self._warehouse, TABLE_NAME, f"{ENVELOPE_SCHEMA}, drop_name string", layouts)
+        schema = f"{ENVELOPE_SCHEMA}, drop_name string"
+        table = Table(self._warehouse, SOURCE_TABLE, schema, layouts)
         if not known:
             # A table that is registered from its folders would show the released rows again.
             table.detach(self._released_folders(self._released.names()))

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from waybill.errors import DefinitionError
 
@@ -28,6 +28,9 @@ def literal_rows(
         ]
         if unknown := {name for record in records for name in record} - set(schema.names):
             raise ValueError(f"there are no columns {sorted(unknown)}")
+        integers = [field.name for field in schema if isinstance(field.dataType, IntegralType)]
+        if any(isinstance(record.get(name), float) for record in records for name in integers):
+            raise ValueError("a fraction would be cut to an integer")
         table = pa.Table.from_pylist(records, to_arrow_schema(schema))
     except (ValueError, TypeError, OverflowError) as error:
         raise DefinitionError(f"the rows don't fit {schema.simpleString()}: {error}") from error

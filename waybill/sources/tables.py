@@ -79,18 +79,33 @@ class Table:
         self._layouts = list(layouts)
         self._folder_columns = [layout.column for layout in layouts]
         self._writing = threading.RLock()
-        if warehouse.has_table(name):
-            self._verify_columns()
+        declared = [[field.name, field.dataType.simpleString()] for field in self.schema]
+        declared += [[column, "string"] for column in self._folder_columns]
+        if known := warehouse.has_table(name):
+            stored = list(map(list, self.spark.table(self.name).dtypes))
         else:
+            stored = self.notes.once("columns", lambda: declared)
+        if stored != declared:
+            raise DefinitionError(f"{self.name} has the columns {stored}, not {declared}")
+        if not known:
             self._register()
 
+    @classmethod
+    def replace(cls, warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
+        """Make ``rows`` the table, whatever rows and columns it had."""
+        warehouse.drop_table(name)
+        warehouse.notes(name).put("columns", None)
+        table = cls(warehouse, name, rows.schema)
+        table.overwrite(rows)
+        return table
+
     def adopt(self, path: str) -> None:
         """Let the still empty table start out as the Parquet table at ``path``.
 
         Nothing there is ever changed. It is read in place until the first write carries its rows
         over, so a load that rewrites them anyway needs no copy beforehand.
         """
-        if self._entries():
+        if self._has_files():
             raise DefinitionError(f"{self.name} has been written to and can't adopt {path}")
         self.notes.put("adopted", path)
 
@@ -177,14 +192,10 @@ class Table:
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
 
-    def _entries(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.location) if name[0] not in "._"]
+    def _has_files(self) -> bool:
+        return any(name[0] not in "._" for name in list_names(self.spark, self.location))
 
     def _register(self) -> None:
-        entries = self._entries()
-        found = {name.partition("=")[0] if "=" in name else None for name in entries}
-        if found - {next(iter(self._folder_columns), None)}:
-            raise DefinitionError(f"{self.location} holds data in another layout than declared")
         types = self._types | dict.fromkeys(self._folder_columns, "string")
         partitioning = ""
         if self._layouts:
@@ -196,16 +207,9 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(map(' '.join, types.items()))}) "
             f"USING parquet {partitioning} LOCATION {_sql_text(self.location)}"
         )
-        if self._layouts and entries:
+        if self._layouts and self._has_files():
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _verify_columns(self) -> None:
-        declared = [(field.name, field.dataType.simpleString()) for field in self.schema]
-        declared += [(column, "string") for column in self._folder_columns]
-        stored = self.spark.table(self.name).dtypes
-        if stored != declared:
-            raise DefinitionError(f"{self.name} has the columns {stored}, not {declared}")
-
     def _stored(self) -> DataFrame:
         with self._writing:
             if path := self.notes.get("adopted"):
