@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         # A zone with summer time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = local_session("*", settings)
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

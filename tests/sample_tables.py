@@ -219,11 +219,22 @@ AWKWARD = {
         (60, "Stel ", *_PET[1:]),
         (None, *_PET),
     ],
+    "events": [
+        *[(0, MARCH, "click", 1.5, '{"k": "é"}')] * 2,
+        (2**32 - 1, datetime(2024, 4, 10), "click", float("nan"), ""),
+        (2**32, MARCH, 'a "b"', 1.0, "{}"),
+        (-1, MARCH, "", 1.0, "{}"),
+        (3, None, "view", float("-inf"), "{}"),
+        (4, MARCH, None, 0.0, "{}"),
+        (5, MARCH, CONTROL_STREAM, None, "{}"),
+        (6, APRIL, "view", 1.0, None),
+    ],
 }
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),

@@ -54,8 +54,9 @@ def test_only_folders_with_matching_rows_are_read_from_a_large_table(spark, ware
     assert values_of(table.read_around(F.col("number") == 1), "number") == [1, 2]
 
 
-def test_a_hot_folder_is_written_by_several_tasks(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(layouts, "SMALL_WRITE_BYTES", 0)
+@pytest.mark.parametrize("small", [0, 2**30], ids=["large write", "small write"])
+def test_a_hot_folder_is_written_by_several_tasks(spark, warehouse, monkeypatch, small):
+    monkeypatch.setattr(layouts, "SMALL_WRITE_BYTES_PER_CORE", small)
     table = keyed(warehouse)
     rows = spark.range(0, 100_000, 1, 8).selectExpr("'hot' AS key", "xxhash64(id) AS number")
     with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):

@@ -40,6 +40,7 @@ SCHEMAS = {
     "measure_lines": "file_name string, line_no bigint, line string",
     "pets": PET_SCHEMA,
     "pet_feed": PET_SCHEMA,
+    "events": "event_id bigint, ts timestamp_ntz, event_type string, value double, props string",
 }
 
 
@@ -48,9 +49,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder. Declaring a known table's schema saves a job to find it."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    """One table of the folder. Declaring its schema saves a job to find it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def all_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from waybill.functions.text import matches
 from waybill.session import estimated_bytes
 
-SMALL_WRITE_BYTES = 16 * 2**20
+SMALL_WRITE_BYTES_PER_CORE = 16 * 2**20
 FEW_FOLDERS = 16
 
 _SAFE_NAME = r"[A-Za-z0-9_.-]{0,99}[A-Za-z0-9]"
@@ -77,13 +77,15 @@ def by_month(column: str) -> Layout:
 def arrange(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Add the partition columns. With many folders, gather each one's rows into few, large files.
 
-    Rebalancing splits a folder that is too large for one task. A small write, whose time goes into
-    creating files, is spread over all cores instead.
+    Rebalancing splits a folder that is too large for one task. It would leave most cores idle in a
+    small write, which is therefore cut into even ranges; these split a hot folder too.
     """
     folders = {layout.column: layout.folder for layout in layouts}
     placed = rows.withColumns(folders)
     if all(layout.few for layout in layouts):
         return placed
-    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
-        return placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
-    return placed.hint("rebalance", *folders)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) > cores * SMALL_WRITE_BYTES_PER_CORE:
+        return placed.hint("rebalance", *folders)
+    marked = placed.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(cores, *folders, "_origin").drop("_origin")
