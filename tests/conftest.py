@@ -13,6 +13,8 @@ from waybill.session import local_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # On so few rows, the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with summer time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/New_York",

@@ -98,7 +98,6 @@ CASES = [
     (databases.sql_external_table, databases_sql.LONG_PAYLOAD_COUNTS),
     (databases.sql_template_run, databases_sql.MONTHLY_INTAKE),
     (databases.pets_reload, databases_sql.RELOADED_PETS),
-    (databases.db_table_overwrite, databases_sql.INTAKE_NAMES),
     (streams.streaming_upsert_latest, streams_sql.TARGET_WITH_LATEST_VERSIONS),
     (streams.streaming_packet_completion, streams_sql.PACKET_STATES),
 ]

@@ -151,6 +151,11 @@ class StreamSpec:
         if self.buckets is not None and self.buckets < 1:
             raise DefinitionError(f"{self.name} needs at least one bucket")
 
+    def require_mode(self, *modes: LoadMode) -> None:
+        """Refuse the stream for a job that works only with these modes."""
+        if self.mode not in modes:
+            raise DefinitionError(f"this needs the mode {' or '.join(modes)} for {self.name}")
+
     @property
     def schema(self) -> str:
         """The columns of the target."""

@@ -29,6 +29,12 @@ def flatten(staff: DataFrame) -> DataFrame:
     )
 
 
+def full_names(staff: DataFrame) -> DataFrame:
+    """``id`` and ``name`` for each row with an id; the name is null if either part of it is."""
+    name = F.concat("first_name", F.lit(" "), "second_name")
+    return staff.where(F.col("id").isNotNull()).select("id", name.alias("name"))
+
+
 def age_number() -> Column:
     """The flat age as a number; null for a text such as ``n/a``."""
     age = F.col("age")

@@ -119,10 +119,10 @@ class ImportRun:
 
     def log_control_rows(self) -> bool:
         """Log the control rows and check the log. If it passes, audit and release them."""
-        if self.streams:
-            # The streams' checks need the control rows, so the ledger is kept before these leave.
-            self._ledger()
-        check = self.control_check()
+        self.merge_control_rows()
+        # The streams' checks need the control rows, so the ledger is kept before these leave.
+        steps = [self.control_check, self._ledger] if self.streams else [self.control_check]
+        check = side_by_side(self.exchange.spark, steps)[0]
         logger.log(logging.INFO if check.is_ok else logging.ERROR, "control log: %s", check)
         if check.is_ok:
             self._audit("control_rows", self._logged_control_rows())

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.errors import DefinitionError
 from waybill.functions.aggregates import holds, or_zero
 from waybill.model import LoadMode
 from waybill.operators.joins import join_per_key
@@ -23,8 +22,7 @@ def publish_checked(
     Returns each key's ``staged_cnt``, ``stray_cnt``, ``published`` and the ``target_cnt`` after.
     """
     spark, key = rows.sparkSession, list(target.spec.key)
-    if target.spec.mode not in (LoadMode.REPLACE_KEYS, LoadMode.REPLACE_PARTITIONS):
-        raise DefinitionError(f"{target.spec.name} isn't loaded by replacing keys or partitions")
+    target.spec.require_mode(LoadMode.REPLACE_KEYS, LoadMode.REPLACE_PARTITIONS)
     passes = F.col("stray_cnt") * 100 <= F.col("staged_cnt") * max_stray_percent
     with Scratch(spark) as scratch:
         staged = scratch.pin(rows.distinct())
@@ -37,7 +35,7 @@ def publish_checked(
         side_by_side(
             spark,
             [
-                lambda: target.load(join_per_key(staged, failed, key, "left_anti")),
+                lambda: target.replace(join_per_key(staged, failed, key, "left_anti")),
                 lambda: save(join_per_key(staged, failed, key, "left_semi"), held_path),
             ],
         )

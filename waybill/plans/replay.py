@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.errors import DefinitionError
 from waybill.model import LoadMode
 from waybill.operators.joins import join_per_key
 from waybill.operators.packets import of_stream, send_times
@@ -26,8 +25,7 @@ def replay_backlog(
     Rows get their run's midnight as ``insert_time``. Returns each touched key with its ``run_day``.
     """
     spec, key = target.spec, list(target.spec.key)
-    if spec.mode not in (LoadMode.REPLACE_KEYS, LoadMode.REPLACE_PARTITIONS):
-        raise DefinitionError(f"{spec.name} isn't loaded by replacing keys or partitions")
+    spec.require_mode(LoadMode.REPLACE_KEYS, LoadMode.REPLACE_PARTITIONS)
     rows = unpack(of_stream(envelopes, spec.name), spec.fields)
     days = send_times(envelopes).select("wf_id", F.col("sent_time").cast("date").alias("run_day"))
     days = days.where(F.col("run_day").between(first_day.isoformat(), last_day.isoformat()))

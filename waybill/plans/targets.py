@@ -75,14 +75,20 @@ class Target:
         match self.spec.mode:
             case LoadMode.UPSERT_LATEST:
                 self.versions.upsert(rows, self.spec.max_unmerged)
-            case LoadMode.REPLACE_KEYS:
-                keys = rows.select(*self.spec.key).distinct()
-                kept = join_per_key(self.table.read_near(rows), keys, self.spec.key, "left_anti")
-                self.table.rewrite(kept.unionByName(rows.distinct()))
             case LoadMode.APPEND if again:
                 stored = self.table.read_near(rows).select(*rows.columns).distinct()
                 self.table.append(rows.distinct().join(stored, rows.columns, "left_anti"))
             case LoadMode.APPEND:
                 self.table.append(rows.distinct())
-            case LoadMode.FULL_REPLACE | LoadMode.REPLACE_PARTITIONS:
-                self.table.overwrite(rows.distinct())
+            case _:
+                self.replace(rows.distinct())
+
+    def replace(self, rows: DataFrame) -> None:
+        """In one of the replacing modes, put ``rows`` in place just as they are."""
+        if self.spec.mode is LoadMode.REPLACE_KEYS:
+            keys = rows.select(*self.spec.key).distinct()
+            kept = join_per_key(self.table.read_near(keys), keys, self.spec.key, "left_anti")
+            self.table.rewrite(kept.unionByName(rows))
+        else:
+            self.spec.require_mode(LoadMode.FULL_REPLACE, LoadMode.REPLACE_PARTITIONS)
+            self.table.overwrite(rows)

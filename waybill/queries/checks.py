@@ -1,4 +1,8 @@
-"""Data-quality checks declared for the targets, the staff list and the pet feed."""
+"""Data-quality checks declared for the targets, the staff list and the pet feed.
+
+Each returns all its check rows. Pass them to ``waybill.quality.gate.require`` to have a failed
+check end the run with an error.
+"""
 
 from __future__ import annotations
 

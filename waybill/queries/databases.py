@@ -1,14 +1,12 @@
-"""Jobs written as SQL, and jobs on keyed tables and SQL databases."""
+"""Jobs written as SQL, and the reload of a keyed table."""
 
 from __future__ import annotations
 
-from contextlib import nullcontext
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from waybill.operators.reshape import stack
 from waybill.plans.feeds import KeyedTable
@@ -20,8 +18,6 @@ from waybill.queries.dataset import (
     read_table,
     table_path,
 )
-from waybill.sources.folders import pin
-from waybill.sources.jdbc import Database, embedded_database
 from waybill.sources.literals import literal_rows
 from waybill.sources.sql import run_sql
 
@@ -53,7 +49,7 @@ CHOSEN_PETS = """
 
 LONG_PAYLOADS = """
     WITH per_delivery AS (
-        SELECT wf_name, wf_id, count(*) AS row_cnt,
+        SELECT /*+ BROADCAST(limits) */ wf_name, wf_id, count(*) AS row_cnt,
                count_if(octet_length(wf_data) > max_len) AS long_cnt
         FROM waiting JOIN limits USING (wf_name)
         GROUP BY wf_name, wf_id
@@ -122,18 +118,3 @@ def pets_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     pets.table.adopt(table_path(data_dir, "pets"))
     pets.reload(read_table(spark, data_dir, "pet_feed"))
     return pets.table.read()
-
-
-def db_table_overwrite(
-    spark: SparkSession, data_dir: str, server: Database | None = None, table: str = "names"
-) -> DataFrame:
-    """Publish the staff's names to a database, overwrite them with the intake's, and read them.
-
-    Without a ``server`` the database is an embedded one, which only a local Spark can reach.
-    """
-    full_name = F.concat("first_name", F.lit(" "), "second_name").alias("name")
-    with nullcontext(server) if server else embedded_database(spark) as database:
-        for source in ("staff", "staff_intake"):
-            names = read_table(spark, data_dir, source).select("id", full_name).dropna(subset="id")
-            database.overwrite(names, table, createTableColumnTypes="id BIGINT")
-        return pin(database.read(table, key='"id"'))

@@ -49,7 +49,3 @@ SELECT * FROM accepted
 UNION ALL
 SELECT * FROM pets WHERE coalesce(pet_id > (SELECT max(pet_id) FROM accepted), true)
 """
-
-INTAKE_NAMES = """
-SELECT id, first_name || ' ' || second_name AS name FROM staff_intake WHERE id IS NOT NULL
-"""

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model import ENVELOPE_SCHEMA, LOG_SCHEMA, FieldType, LoadMode, StreamSpec
 from waybill.plans.exchange import Exchange
-from waybill.sources.folders import new_folder
+from waybill.sources.folders import new_folder, stored_bytes
 from waybill.sources.tables import Warehouse
+from waybill.streaming.runner import LARGE_STATE, StreamRun
 
 RUN_TIME = datetime(2024, 6, 1, 12)
+BYTES_PER_STATE_PARTITION = 2**30
 
 ID_AND_TEXT = {"id": FieldType.INTEGER, "value": FieldType.TEXT}
 TIME_AND_NUMBER = {"id": FieldType.TIME, "value": FieldType.INTEGER}
@@ -73,6 +75,14 @@ def new_exchange(spark: SparkSession) -> Exchange:
     return Exchange(spark, new_database_name(), new_folder(spark))
 
 
+def new_stream_run(spark: SparkSession, data_dir: str, table: str) -> StreamRun:
+    """A run without saved progress, with as many state partitions as the table's size calls for."""
+    by_size = stored_bytes(spark, table_path(data_dir, table)) // BYTES_PER_STATE_PARTITION
+    partitions = max(spark.sparkContext.defaultParallelism, by_size)
+    settings = {**LARGE_STATE, "spark.sql.shuffle.partitions": partitions}
+    return StreamRun(new_folder(spark), settings=settings, run_time=RUN_TIME)
+
+
 def open_exchange(
     spark: SparkSession, data_dir: str, targets: Sequence[StreamSpec] = (), log: bool = False
 ) -> Exchange:

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.model import ENVELOPE_SCHEMA
-from waybill.queries.dataset import LATEST, RUN_TIME, new_warehouse, open_exchange, table_path
-from waybill.sources.folders import new_folder
+from waybill.queries.dataset import LATEST, new_stream_run, new_warehouse, open_exchange, table_path
 from waybill.streaming.ingest import EVERY_FILE
 from waybill.streaming.loads import upsert_latest
 from waybill.streaming.packets import PacketTracker
-from waybill.streaming.runner import LARGE_STATE, StreamRun
+from waybill.streaming.runner import StreamRun
 
 
 def _run_with_restart(
@@ -24,7 +23,7 @@ def _run_with_restart(
 
     Only its saved progress keeps the second start from reading the waiting batch again.
     """
-    run = StreamRun(new_folder(spark), settings=LARGE_STATE, run_time=RUN_TIME)
+    run = new_stream_run(spark, data_dir, "envelopes")
     for tables in ("{envelopes}", "{envelopes,envelopes_held}"):
         reader = spark.readStream.schema(ENVELOPE_SCHEMA).options(**EVERY_FILE)
         start(reader.parquet(table_path(data_dir, tables)), run).awaitTermination()

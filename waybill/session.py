@@ -26,6 +26,9 @@ def local_session(cores: int | str = 8, settings: Mapping[str, str] | None = Non
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         # Saves several calls into the JVM for every column expression that is built.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Let the many small steps of an import, and all micro-batches, share their compiled code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("waybill")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

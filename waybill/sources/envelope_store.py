@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.model import ENVELOPE_SCHEMA, SOURCE_TABLE
+from waybill.sources.folders import exists
 from waybill.sources.layouts import by_value, folder_of
 from waybill.sources.tables import Table, Warehouse
 
@@ -55,10 +56,10 @@ class EnvelopeStore:
             for drop in self._attached.names()
             if not self.released(drop) or not self.read(drops=[drop]).isEmpty()
         ]
-        if landed := set(self._landed.names()):
+        if exists(self._warehouse.spark, self._warehouse.path("tables", SOURCE_TABLE)):
             # The catalog's list of partitions, which the session holds in any case.
-            listed = self.table.folders().select("by_drop_name").collect()
-            drops += landed & {row[0] for row in listed}
+            listed = {row.by_drop_name for row in self.table.folders().collect()}
+            drops += [drop for drop in listed if self._landed.get(drop)]
         return sorted(drops)
 
     def read(self, stream: str | None = None, drops: Sequence[str] | None = None) -> DataFrame:

@@ -30,11 +30,6 @@ def _stamped(batch: Batch) -> DataFrame:
     return batch.rows.withColumn("insert_time", time_literal(batch.time))
 
 
-def _require_mode(spec: StreamSpec, mode: LoadMode) -> None:
-    if spec.mode is not mode:
-        raise DefinitionError(f"{spec.name} must have the load mode {mode} for this job")
-
-
 def import_deliveries(
     envelopes: DataFrame, exchange: Exchange, streams: Sequence[StreamSpec], run: StreamRun
 ) -> StreamingQuery:
@@ -44,7 +39,7 @@ def import_deliveries(
     ``wf_id``, which makes the result independent of the order and the cut of the batches.
     """
     for spec in distinct_streams(streams):
-        _require_mode(spec, LoadMode.REPLACE_KEYS)
+        spec.require_mode(LoadMode.REPLACE_KEYS)
         if spec.key != ("wf_id",):
             raise DefinitionError(f"{spec.name} must have the key wf_id for this job")
     names = [spec.name for spec in streams]
@@ -68,7 +63,7 @@ def upsert_latest(
 
     Give the stream a ``max_unmerged`` above 0, so that a batch's cost doesn't grow with the target.
     """
-    _require_mode(spec, LoadMode.UPSERT_LATEST)
+    spec.require_mode(LoadMode.UPSERT_LATEST)
     target = exchange.target(spec)
     return run.start(_typed(envelopes, spec), lambda batch: target.load(_stamped(batch)))
 
@@ -81,7 +76,7 @@ def replace_partitions(
     A delivery's first piece replaces the partition and its later pieces add to it. The table
     ``<target>_begun`` lists the deliveries whose first piece has come, to tell the two apart.
     """
-    _require_mode(spec, LoadMode.REPLACE_PARTITIONS)
+    spec.require_mode(LoadMode.REPLACE_PARTITIONS)
     (key,) = spec.key
     if key == "wf_id":
         raise DefinitionError(f"{spec.name} needs a partition key other than the delivery")

@@ -48,6 +48,9 @@ class PacketWatchdog:
     is judged at the end of the first batch that takes the time past its deadline. Complete packets
     are remembered until then too, lest a repeated control row look like a new packet. So the job
     holds only the packets of the last ``patience``. Rows that come later start a packet afresh.
+
+    The open packets are carried in a table. Spark's timers work only on groups of unaggregated
+    rows, which would send all rows of a large packet to one task.
     """
 
     def __init__(self, warehouse: Warehouse, patience: timedelta) -> None:
