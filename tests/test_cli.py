@@ -44,6 +44,12 @@ def test_csv_files_are_summed_with_inferred_types(spark, database, config, tmp_p
     assert rows_of(spark.table(f"{database}.sales"), "shop", "amount") == [("1", 5), ("2", 0)]
 
 
+@pytest.mark.parametrize("table", ["Envelopes", "orders"])
+def test_csv_files_cannot_replace_a_table_of_the_exchange(spark, config, table):
+    with pytest.raises(SystemExit, match="2"):
+        main(["load-csv", str(config), str(config), table, "--columns", "line"])
+
+
 @pytest.mark.parametrize(("right", "wrong"), [("upsert_latest", "merge"), ("key =", "keys =")])
 def test_a_wrong_definition_ends_the_command_before_any_write(config, right, wrong):
     config.write_text(config.read_text().replace(right, wrong))

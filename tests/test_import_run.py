@@ -13,12 +13,13 @@ from tests.support import (
     rows_of,
     values_of,
 )
-from waybill import CheckFailed, ImportRun, Status
+from waybill import CheckFailed, DefinitionError, ImportRun, Status
 from waybill.model import CONTROL_STREAM
 from waybill.operators.audit import read_audits
 from waybill.plans.gates import judge_batch
 from waybill.queries.dataset import DAILY, KEYED, LATEST, RUN_TIME, STREAMS, open_exchange
 from waybill.sources.folders import Notes, list_names
+from waybill.sources.tables import Table
 
 APPENDED = replace(KEYED, name="tb_tmp4", target="target_appended", mode="append")
 NEXT_DAY = RUN_TIME + timedelta(days=1)
@@ -136,6 +137,28 @@ def test_a_run_that_dies_after_every_write_ends_like_an_undisturbed_one(
     assert state_of(reopen(exchange), streams) == state_of(undisturbed, streams)
 
 
+def test_an_append_that_is_tried_again_is_stored_once(spark, exchange, monkeypatch):
+    rows = delivery(1, {("tb_tmp4", "k"): [payload(1, "a")]})
+    exchange.source.land(envelopes(spark, rows), "drop")
+    append, died = Table.append, set()
+
+    def append_and_die_once(table, rows):
+        append(table, rows)
+        if table.name not in died:
+            died.add(table.name)
+            raise InterruptedError
+
+    monkeypatch.setattr(Table, "append", append_and_die_once)
+    job = ImportRun(exchange, [APPENDED], RUN_TIME)
+    for _ in ("target", "log"):
+        with pytest.raises(InterruptedError):
+            job.load_streams()
+    assert job.load_streams() == {"tb_tmp4": Status.LOADED}
+    assert exchange.target(APPENDED).read().count() == exchange.log.read().count() == 1
+    with pytest.raises(DefinitionError):
+        ImportRun(exchange, STREAMS, RUN_TIME)
+
+
 def test_a_gate_keeps_its_check_rows_and_can_end_the_run(spark, tmp_path):
     rows = [*delivery(1, {("a", "k"): ["{}"], ("b", "k"): ["{}"]}), control_row(1, "b", "k", 2)]
     batch, report = envelopes(spark, rows), str(tmp_path)

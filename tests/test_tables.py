@@ -87,18 +87,42 @@ def test_the_first_write_carries_adopted_rows_over(spark, warehouse, tmp_path, c
         table.adopt(str(tmp_path))
 
 
-def test_a_rewrite_that_died_halfway_is_finished_on_the_next_use(spark, warehouse, monkeypatch):
-    table = Table(warehouse, "numbers", SCHEMA)
-    table.append(pairs(spark, ("a", 1)))
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_a_rewrite_that_died_halfway_loses_nothing(spark, warehouse, monkeypatch, partitioned):
+    folders = [by_value("key")] if partitioned else []
+    table = Table(warehouse, "numbers", SCHEMA, folders)
+    table.append(pairs(spark, ("a", 1), ("b", 2), ("c", 3)))
+
+    def add(*row):
+        table.rewrite(table.read_near(pairs(spark, row)).union(pairs(spark, row)))
 
-    def empty_the_table_and_die(rows, overwrite):
-        rows.limit(0).write.insertInto(table.name, overwrite)
+    def write_a_part_and_die(rows, overwrite):
+        rows.where("number = 4").write.insertInto(table.name, overwrite)
         raise InterruptedError
 
-    monkeypatch.setattr(table, "_insert", empty_the_table_and_die)
+    monkeypatch.setattr(table, "_insert", write_a_part_and_die)
     with pytest.raises(InterruptedError):
-        table.rewrite(table.read().union(pairs(spark, ("b", 2))))
-    assert values_of(Table(reopened(warehouse), "numbers", SCHEMA).read(), "number") == [1, 2]
+        add("a", 4)
+
+    table = Table(reopened(warehouse), "numbers", SCHEMA, folders)
+    assert values_of(table.read(), "number") == [1, 2, 3, 4]
+    assert 1 not in values_of(spark.table(table.name), "number"), "reading must not write"
+    add("b", 5)
+    assert values_of(spark.table(table.name), "number") == [1, 2, 3, 4, 5]
+
+
+def test_replacing_changes_columns_but_spares_the_tables_of_other_jobs(spark, warehouse):
+    Table.replace(warehouse, "report", spark.range(1))
+    assert rows_of(Table.replace(warehouse, "report", pairs(spark, ("a", 1))).read()) == [("a", 1)]
+    keyed(warehouse)
+    with pytest.raises(DefinitionError):
+        Table.replace(reopened(warehouse), "numbers", spark.range(1))
+
+
+def test_a_database_cannot_be_mixed_up_with_another_folder(spark, warehouse, tmp_path):
+    keyed(warehouse)
+    with pytest.raises(DefinitionError):
+        keyed(Warehouse(spark, warehouse.database, str(tmp_path)))
 
 
 def test_a_table_cannot_be_opened_with_other_columns_or_folders(spark, warehouse):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.config import read_config
 from waybill.errors import DefinitionError
-from waybill.model import StreamSpec, run_name
+from waybill.model import OWN_TABLES, StreamSpec, run_name
 from waybill.operators.csv_lines import infer_columns
 from waybill.plans import tabular
 from waybill.plans.exchange import Exchange
@@ -45,6 +45,8 @@ def _import(exchange: Exchange, streams: Sequence[StreamSpec], given: argparse.N
 
 
 def _load_csv(exchange: Exchange, streams: Sequence[StreamSpec], given: argparse.Namespace) -> bool:
+    if given.table.lower() in [*OWN_TABLES, *[spec.target.lower() for spec in streams]]:
+        raise DefinitionError(f"{given.table} is one of the exchange's tables")
     lines, columns = read_lines(exchange.spark, given.path), dict(given.columns)
     if not all(columns.values()):
         inferred = infer_columns(lines, list(columns))

@@ -25,6 +25,7 @@ LOG_LOADED = "CH_IN"
 SOURCE_TABLE = "envelopes"
 LOG_TABLE = "control_log"
 QUARANTINE_TABLE = "quarantine"
+OWN_TABLES = (SOURCE_TABLE, LOG_TABLE, QUARANTINE_TABLE)
 
 PACKET = ["wf_id", "wf_name", "wf_key"]
 ENVELOPE = [*PACKET, "wf_data"]
@@ -137,7 +138,7 @@ class StreamSpec:
         object.__setattr__(self, "mode", _member(LoadMode, self.mode, "load mode"))
         object.__setattr__(self, "key", key)
 
-        if plain_name(self.target, "target").lower() in (SOURCE_TABLE, LOG_TABLE, QUARANTINE_TABLE):
+        if plain_name(self.target, "target").lower() in OWN_TABLES:
             raise DefinitionError(f"{self.target} is one of the exchange's own tables")
         names = [name.lower() for name in ("insert_time", *ENVELOPE, *fields)]
         if self.name == CONTROL_STREAM:

@@ -84,15 +84,18 @@ def manifest_check(envelopes: DataFrame) -> DataFrame:
     return declared.join(arrived, "wf_id").withColumn("is_ok", agrees)
 
 
-def packet_ledger(envelopes: DataFrame, announced: DataFrame | None = None) -> DataFrame:
+def packet_ledger(
+    envelopes: DataFrame, announced: DataFrame | None = None, with_missing: bool = False
+) -> DataFrame:
     """Arrived rows (``wf_cnt``) against each distinct announced count (``chk_cnt``) per packet.
 
-    A side that is missing counts as 0. ``announced`` stands in for the envelopes' control rows.
+    ``announced`` stands in for the envelopes' control rows, and ``with_missing`` adds the announced
+    packets that have no rows. A side that isn't there counts as 0.
     """
     announced = announcements(envelopes) if announced is None else announced
     return (
         packet_sizes(envelopes)
-        .join(announced, PACKET, "full")
+        .join(announced, PACKET, "full" if with_missing else "left")
         .select(*PACKET, or_zero("row_cnt").alias("wf_cnt"), or_zero("cnt").alias("chk_cnt"))
     )
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import json_text
 from waybill.functions.text import time_literal
-from waybill.model import Fields
+from waybill.model import Fields, FieldType
 
 WELL_FORMED = "_well_formed"
 
@@ -36,8 +37,18 @@ def with_fields(
     A payload that holds exactly ``fields`` in their simplest form is cut up directly, which is
     several times faster. The others go through the JSON parser once, however many fields are read.
     """
-    wanted = list(fields) if wanted is None else wanted
-    payload, simple, parsed = F.col(column), F.col("_simple"), F.col("_parsed")
+    for columns in _reading_steps(tuple(fields.items()), tuple(wanted or fields), column):
+        rows = rows.withColumns(columns)
+    return rows
+
+
+@cache
+def _reading_steps(
+    layout: tuple[tuple[str, FieldType], ...], wanted: tuple[str, ...], column: str
+) -> list[dict[str, Column]]:
+    """The projections of ``with_fields``. Cached, as they take a thousand calls into the JVM."""
+    fields, payload = dict(layout), F.col(column)
+    simple, parsed = F.col("_simple"), F.col("_parsed")
     well_formed = json_text.is_well_formed(parsed)
     texts, readings = {}, {WELL_FORMED: simple | well_formed}
     for name in wanted:
@@ -47,19 +58,19 @@ def with_fields(
         texts[f"_text_{name}"] = F.when(well_formed, member)
         readings[f"_value_{name}"] = cut_out.otherwise(json_text.read_as(text, kind))
         readings[f"_present_{name}"] = simple | text.isNotNull()
-    return (
-        rows.withColumn("_simple", json_text.is_simple(payload, fields))
-        .withColumn("_parsed", F.when(~simple, json_text.parse_members(payload, wanted)))
-        .withColumns(texts)
-        .withColumns(readings)
-    )
+    return [
+        {"_simple": json_text.is_simple(payload, fields)},
+        {"_parsed": F.when(~simple, json_text.parse_members(payload, wanted))},
+        texts,
+        readings,
+    ]
 
 
 def values_or_defaults(fields: Fields, wanted: Sequence[str] | None = None) -> list[Column]:
     """The fields read by ``with_fields`` under their own names, with defaults where unreadable."""
     return [
         F.coalesce(value_of(name), json_text.default_of(fields[name])).alias(name)
-        for name in (fields if wanted is None else wanted)
+        for name in wanted or fields
     ]
 
 

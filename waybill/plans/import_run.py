@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waybill.errors import DefinitionError
 from waybill.model import CONTROL_STREAM, StreamSpec, distinct_streams, run_name
 from waybill.operators.audit import audit_rows, measure_loaded, output_check, summarise
 from waybill.operators.log_entries import (
@@ -81,9 +82,12 @@ class ImportRun:
         self._notes = Notes(exchange.spark, self.folder)
         self._after_step = after_step
         self._started = time.monotonic()
-        earlier_drops = self._notes.get("drops")
-        self._resumed = earlier_drops is not None
-        self._drops = earlier_drops if self._resumed else exchange.source.waiting_drops()
+        self._names = [spec.name for spec in streams]
+        begun = self._notes.get("begun")
+        if begun and set(begun["streams"]) != set(self._names):
+            raise DefinitionError(f"the run of {run_time} was begun for {begun['streams']}")
+        self._resumed = begun is not None
+        self._drops = begun["drops"] if begun else exchange.source.waiting_drops()
 
     @cached_property
     def targets(self) -> dict[str, Target]:
@@ -92,11 +96,10 @@ class ImportRun:
 
     def run(self) -> dict[str, Status]:
         """Do the whole import and return the status of each stream."""
-        names = [spec.name for spec in self.streams]
         if not self.check_manifests():
-            return dict.fromkeys(names, Status.MANIFEST_FAILED)
+            return dict.fromkeys(self._names, Status.MANIFEST_FAILED)
         if not self.log_control_rows():
-            return dict.fromkeys(names, Status.CONTROL_FAILED)
+            return dict.fromkeys(self._names, Status.CONTROL_FAILED)
         return self.load_streams()
 
     def check_manifests(self) -> bool:
@@ -188,13 +191,13 @@ class ImportRun:
 
     def _ledger(self) -> DataFrame:
         def count_packets() -> DataFrame:
-            names, control = [spec.name for spec in self.streams], self._waiting(CONTROL_STREAM)
-            arrived = of_stream(self._waiting(), *names)
+            control = self._waiting(CONTROL_STREAM)
+            arrived = of_stream(self._waiting(), *self._names)
             if any(CONTROL_STREAM in self.exchange.source.released(drop) for drop in self._drops):
                 announced = known_announcements(control, self.exchange.log.table.read_near(arrived))
             else:
                 announced = announcements(control)
-            return packet_ledger(arrived, of_stream(announced, *names))
+            return packet_ledger(arrived, of_stream(announced, *self._names), with_missing=True)
 
         return self._keep("ledger", count_packets)
 
@@ -204,7 +207,7 @@ class ImportRun:
         cleared = F.bool_and("is_ok") | F.col("wf_name").isin(*unchecked)
         verdicts = self.input_check().groupBy("wf_name").agg(cleared).take(len(self.streams))
         found = {name: Status.LOADED if ok else Status.INPUT_FAILED for name, ok in verdicts}
-        return {spec.name: found.get(spec.name, Status.ABSENT) for spec in self.streams}
+        return {name: found.get(name, Status.ABSENT) for name in self._names}
 
     def _write(self, target: Target) -> None:
         def load() -> None:
@@ -244,16 +247,18 @@ class ImportRun:
         schema = self._step(name, lambda: save(compute(), path).schema.jsonValue())
         return self.exchange.spark.read.schema(StructType.fromJson(schema)).parquet(path)
 
-    def _hold_drops(self) -> None:
-        if self._notes.get("drops") is None:
-            self._notes.put("drops", self._drops)
-
     def _step(self, name: str, action: Callable[[], T]) -> T:
-        done = self._notes.get(name)
-        if done is not None:
+        """Do ``action`` and note its result, or return the result that was noted before."""
+        if done := self._notes.get(name):
             return done["result"]
-        self._hold_drops()
-        result = self._notes.once(name, action)
+        if self._notes.get("begun") is None:
+            self._notes.put("begun", {"drops": self._drops, "streams": self._names})
+        try:
+            result = self._notes.once(name, action)
+        except BaseException:
+            # The caller may try again with this object, and the step may have stored its rows.
+            self._resumed = True
+            raise
         logger.info("run %s: %s done", self.run_time, name)
         if self._after_step:
             self._after_step(name)

@@ -85,15 +85,15 @@ def _replace(
     name: str,
     run_time: datetime,
 ) -> TabularLoad:
-    plain_name(name, "table")
     # Metastores keep column names in lower case.
     rows = rows.toDF(*map(str.lower, rows.columns))
     rows = rows.withColumn("insert_time", time_literal(run_time))
+    rejects = warehouse.path("rejected", plain_name(name, "table"))
     table, rejected = side_by_side(
         warehouse.spark,
         [
             partial(Table.replace, warehouse, name, rows),
-            partial(reject_bad_lines, lines, columns, warehouse.path("rejected", name)),
+            partial(reject_bad_lines, lines, columns, rejects),
         ],
     )
     done = TabularLoad(table, rejected, rejected.count())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.model import ENVELOPE_SCHEMA, SOURCE_TABLE
-from waybill.sources.folders import exists
+from waybill.sources.folders import Notes, exists
 from waybill.sources.layouts import by_value, folder_of
 from waybill.sources.tables import Table, Warehouse
 
@@ -26,7 +27,6 @@ class EnvelopeStore:
         self._warehouse = warehouse
         self._landed = warehouse.notes(SOURCE_TABLE, "landed")
         self._attached = warehouse.notes(SOURCE_TABLE, "attached")
-        self._released = warehouse.notes(SOURCE_TABLE, "released")
 
     @cached_property
     def table(self) -> Table:
@@ -37,7 +37,7 @@ class EnvelopeStore:
         table = Table(self._warehouse, SOURCE_TABLE, schema, layouts)
         if not known:
             # A table that is registered from its folders would show the released rows again.
-            table.detach(self._released_folders(self._released.names()))
+            table.detach(self._released_folders(self._landed.names()))
         return table
 
     def land(self, envelopes: DataFrame, drop: str) -> None:
@@ -78,13 +78,18 @@ class EnvelopeStore:
     def release(self, streams: Sequence[str], drops: Sequence[str]) -> None:
         """Take the rows of these streams that came in these drops out of the store."""
         for drop in drops:
-            self._released.put(drop, sorted({*self.released(drop), *streams}))
+            self._releases(drop).put(folder_of(json.dumps(list(streams))), list(streams))
         if folders := self._released_folders(drops):
             self.table.detach(folders)
 
     def released(self, drop: str) -> list[str]:
         """The streams that have been taken out of one of ``waiting_drops``."""
-        return self._released.get(drop) or []
+        releases = self._releases(drop)
+        return [stream for name in releases.names() for stream in releases.get(name) or []]
+
+    def _releases(self, drop: str) -> Notes:
+        """One note for each release, so that a write that is cut short loses no earlier one."""
+        return self._warehouse.notes(SOURCE_TABLE, "released", drop)
 
     def _read_attached(self, drop: str) -> DataFrame:
         rows = self._warehouse.spark.read.schema(ENVELOPE_SCHEMA).parquet(self._attached.get(drop))

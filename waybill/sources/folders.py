@@ -28,9 +28,9 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_folder(spark: SparkSession) -> str:
-    """The path of a working folder that nothing else uses."""
-    return f"{shared_root(spark)}/waybill-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, parent: str | None = None) -> str:
+    """The path of a working folder that nothing else uses, by default in ``shared_root``."""
+    return f"{parent or shared_root(spark)}/waybill-{uuid.uuid4().hex}"
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -55,9 +55,9 @@ class Scratch:
     since a restart may need what it holds.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self._spark = spark
-        self._root = new_folder(spark)
+        self._root = new_folder(spark, parent)
 
     def __enter__(self) -> Scratch:
         return self
@@ -107,6 +107,10 @@ class Notes:
         finally:
             stream.close()
 
+    def clear(self, name: str) -> None:
+        if self.get(name) is not None:
+            self.put(name, None)
+
     def once(self, name: str, step: Callable[[], T]) -> T:
         """Run ``step`` and note its result, unless an earlier attempt has done so."""
         done = self.get(name)

@@ -6,7 +6,6 @@ change a table.
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,7 +51,7 @@ class Warehouse:
         return f"`{self.database}`.`{plain_name(name, 'table')}`"
 
     def drop_table(self, name: str) -> None:
-        """Take a table out of the catalog if it is there. Its files stay."""
+        """Take a table out of the catalog if it is there. The files of a ``Table`` stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
 
@@ -78,23 +77,29 @@ class Table:
         self._types = {quoted_name(f.name): f.dataType.simpleString() for f in self.schema}
         self._layouts = list(layouts)
         self._folder_columns = [layout.column for layout in layouts]
-        self._writing = threading.RLock()
+        self._staging = warehouse.path("staging")
         declared = [[field.name, field.dataType.simpleString()] for field in self.schema]
         declared += [[column, "string"] for column in self._folder_columns]
-        if known := warehouse.has_table(name):
-            stored = list(map(list, self.spark.table(self.name).dtypes))
-        else:
-            stored = self.notes.once("columns", lambda: declared)
-        if stored != declared:
+        known = warehouse.has_table(name)
+        if known and self.notes.get("columns") is None:
+            raise DefinitionError(f"{self.name} exists, but wasn't created at {self.location}")
+        if (stored := self.notes.once("columns", lambda: declared)) != declared:
             raise DefinitionError(f"{self.name} has the columns {stored}, not {declared}")
         if not known:
             self._register()
 
     @classmethod
     def replace(cls, warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
-        """Make ``rows`` the table, whatever rows and columns it had."""
+        """Make ``rows`` the table, whatever columns an earlier call gave it.
+
+        A table that was created in another way, such as a stream's target, is refused.
+        """
+        notes = warehouse.notes(plain_name(name, "table"))
+        if (warehouse.has_table(name) or notes.get("columns")) and not notes.get("replaceable"):
+            raise DefinitionError(f"{warehouse.qualified(name)} belongs to another job")
+        notes.once("replaceable", lambda: True)
         warehouse.drop_table(name)
-        warehouse.notes(name).put("columns", None)
+        notes.clear("columns")
         table = cls(warehouse, name, rows.schema)
         table.overwrite(rows)
         return table
@@ -143,39 +148,37 @@ class Table:
         return self.read_near(self.read().where(condition))
 
     def append(self, rows: DataFrame) -> None:
-        with self._writing:
-            self.settle()
-            self._insert(self._prepare(rows), overwrite=False)
+        self.settle()
+        self._insert(self._prepare(rows), overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` fall into; without a layout, the whole table."""
-        with self._writing:
-            if self._layouts:
-                self.settle()
-            self._publish(self._prepare(rows))
+        if self._layouts:
+            self.settle()
+        self._publish(self._prepare(rows))
 
     def rewrite(self, rows: DataFrame) -> None:
         """``overwrite`` for rows that are computed from ``read`` or ``read_near``.
 
-        They are staged in shared storage first. If the process dies while the old files are being
-        replaced, the next use of the table finishes the work from the staged copy.
+        They are staged first. If the process dies while the old files are being replaced, reads
+        use the staged copy, and the next write finishes the work.
         """
-        with self._writing:
-            if self.notes.get("adopted"):
-                self._publish(self._prepare(rows))
-                return
-            with Scratch(self.spark) as scratch:
-                path = scratch.new_path()
-                staged = save(self._prepare(rows), path)
-                self.notes.put("staged", path)
-                self._publish(staged)
+        if self.notes.get("adopted"):
+            self._publish(self._prepare(rows))
+            return
+        self.settle()
+        with Scratch(self.spark, self._staging) as scratch:
+            path = scratch.new_path()
+            staged = save(self._prepare(rows), path)
+            self.notes.put("staged", path)
+            self._publish(staged)
 
     def settle(self) -> None:
         """Move adopted or staged rows into the table's own folders, where SQL users see them."""
-        with self._writing:
-            stored = self._stored()
-            if self.notes.get("adopted"):
-                self._publish(self._prepare(stored))
+        if self.notes.get("adopted"):
+            self._publish(self._prepare(self.read()))
+        elif path := self.notes.get("staged"):
+            self._publish(self.spark.read.parquet(path))
 
     def folders(self) -> DataFrame:
         """One row for each partition that the catalog knows, with its partition columns."""
@@ -211,14 +214,22 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
 
     def _stored(self) -> DataFrame:
-        with self._writing:
-            if path := self.notes.get("adopted"):
-                rows = self.spark.read.schema(self.schema).parquet(path)
-                return rows.withColumns({layout.column: layout.folder for layout in self._layouts})
-            if path := self.notes.get("staged"):
-                self._publish(self.spark.read.parquet(path))
+        """The current rows with their partition columns. Reading never changes anything."""
+        if path := self.notes.get("adopted"):
+            rows = self.spark.read.schema(self.schema).parquet(path)
+            return rows.withColumns({layout.column: layout.folder for layout in self._layouts})
+        if path := self.notes.get("staged"):
+            return self._with_other_folders(self.spark.read.parquet(path))
         return self.spark.table(self.name)
 
+    def _with_other_folders(self, staged: DataFrame) -> DataFrame:
+        if not self._layouts:
+            return staged
+        folder = F.concat_ws("/", *self._folder_columns)
+        # One row for each partition, which the catalog lists in any case.
+        replaced = [row[0] for row in staged.select(folder).distinct().collect()]
+        return staged.unionByName(self.spark.table(self.name).where(~folder.isin(*replaced)))
+
     def _prepare(self, rows: DataFrame) -> DataFrame:
         casts = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self._types.items()]
         return arrange(rows.selectExpr(*casts), self._layouts)
@@ -231,9 +242,8 @@ class Table:
 
     def _publish(self, prepared: DataFrame) -> None:
         self._insert(prepared, overwrite=True)
-        for pending in ("adopted", "staged"):
-            if self.notes.get(pending):
-                self.notes.put(pending, None)
+        self.notes.clear("adopted")
+        self.notes.clear("staged")
 
 
 class LatestTable:
@@ -286,7 +296,7 @@ class LatestTable:
 
     def _keep_only(self, latest: DataFrame) -> None:
         self.table.rewrite(latest)
-        self.table.notes.put("unmerged", 0)
+        self.table.notes.clear("unmerged")
 
     def _merged(self, stored: DataFrame) -> DataFrame:
         return self._latest(stored) if self.unmerged else stored

@@ -18,9 +18,11 @@ from waybill.operators.reshape import stack
 from waybill.plans.exchange import Exchange
 from waybill.plans.quarantine import load_packets
 from waybill.sources.folders import Scratch
-from waybill.sources.tables import Table
+from waybill.sources.tables import LatestTable, Table
 from waybill.streaming.runner import Batch, StreamRun
 
+BATCHES_BETWEEN_MERGES = 50
+
 
 def _typed(envelopes: DataFrame, spec: StreamSpec) -> DataFrame:
     return unpack(of_stream(envelopes, spec.name), spec.fields)
@@ -96,7 +98,7 @@ def replace_partitions(
             )
             content = pieces.groupBy(*spec.fields, "wf_key", "wf_id")
             target.rewrite(content.agg(F.min("insert_time").alias("insert_time")))
-            begun.append(newest)
+            LatestTable(begun, [key], ["wf_id"]).upsert(newest, BATCHES_BETWEEN_MERGES)
 
     return run.start(_typed(envelopes, spec), handle)
 
