@@ -1,6 +1,9 @@
+import csv
+
 import pytest
 
 from tests.support import envelopes, plan_of, reopen, rows_of, values_of
+from waybill.model import ENVELOPE
 from waybill.sources.csv_files import write_csv
 from waybill.sources.folders import save
 
@@ -25,10 +28,17 @@ def test_a_stream_is_read_from_its_own_folders(spark, exchange):
     assert "by_wf_name=a/" in "".join(stream.inputFiles()) and "Filter (" not in plan_of(stream)
 
 
-def test_a_drop_that_failed_to_land_is_not_seen(spark, exchange):
-    broken = drop_of(spark, 1).where("assert_true(wf_name <> '' OR rand() > 1) IS NULL")
-    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        exchange.source.land(broken, "drop")
+def test_files_of_another_writer_land_with_their_line_breaks_and_empty_texts(exchange, tmp_path):
+    rows = [(1, "a", "", ""), (2, "", "k", 'one\r\ntwo\nthree\r"')]
+    with open(tmp_path / "drop.csv", "w", newline="") as file:
+        csv.writer(file).writerows([ENVELOPE, *rows])
+    exchange.land_files(str(tmp_path), "drop")
+    assert rows_of(exchange.source.read()) == rows
+
+
+def test_a_drop_with_a_row_without_delivery_does_not_land(spark, exchange):
+    with pytest.raises(Exception, match="has no wf_id"):
+        exchange.source.land(drop_of(spark, 1).union(drop_of(spark, None)), "drop")
     assert exchange.source.read().isEmpty()
 
 

@@ -1,3 +1,4 @@
+import os
 from unittest.mock import Mock
 
 import pytest
@@ -119,6 +120,12 @@ def test_replacing_changes_columns_but_spares_the_tables_of_other_jobs(spark, wa
         Table.replace(reopened(warehouse), "numbers", spark.range(1))
 
 
+def test_a_relative_location_starts_at_the_working_directory(spark, tmp_path):
+    warehouse = Warehouse(spark, new_database_name(), os.path.relpath(tmp_path / "it's here"))
+    keyed(warehouse).append(pairs(spark, ("a", 1)))
+    assert (tmp_path / "it's here/tables/numbers/by_key=a").is_dir()
+
+
 def test_a_database_cannot_be_mixed_up_with_another_folder(spark, warehouse, tmp_path):
     keyed(warehouse)
     with pytest.raises(DefinitionError):

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from waybill.model import ENVELOPE_SCHEMA, QUARANTINE_TABLE, StreamSpec
 from waybill.plans.control_log import ControlLog
 from waybill.plans.targets import Target
-from waybill.sources.csv_files import read_csv
+from waybill.sources.csv_files import line_end, read_csv
 from waybill.sources.envelope_store import EnvelopeStore
 from waybill.sources.layouts import by_value
 from waybill.sources.tables import Table, Warehouse
@@ -46,4 +46,5 @@ class Exchange:
 
     def land_files(self, path: str, drop: str, **csv_options: str) -> None:
         """Land the envelope CSV files at ``path`` in the source, once for each ``drop`` name."""
-        self.source.land(read_csv(self.spark, path, ENVELOPE_SCHEMA, **csv_options), drop)
+        options = {"lineSep": line_end(self.spark, path), **csv_options}
+        self.source.land(read_csv(self.spark, path, ENVELOPE_SCHEMA, **options), drop)

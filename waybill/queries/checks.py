@@ -112,7 +112,10 @@ def check_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily target's last day of April against the week before."""
+    """The daily target's last day of April against the week before.
+
+    The same weekday is the fairest yardstick. A day without rows gives no ratio and passes.
+    """
     metrics = {
         "row_cnt": F.count("*"),
         "sum_value": exact_sum(F.col("value")),
@@ -125,7 +128,10 @@ def check_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_interval_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The week-over-week volume check for every day on which each target was, or wasn't, loaded."""
+    """The week-over-week volume check for every day on which each target was, or wasn't, loaded.
+
+    A backfill that shows how often the check would have rung. Here a day without rows fails.
+    """
     loads = {s.target: read_table(spark, data_dir, s.target).select("insert_time") for s in STREAMS}
     limit = ChangeLimit("max_over_min", 1.5, ignore_zero=False)
     rows = stack_labelled(loads, "target")
@@ -133,13 +139,19 @@ def check_interval_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row of the pet feed with what the pet table's rules would say to inserting it."""
+    """Each row of the pet feed with what the pet table's rules would say to inserting it.
+
+    A database would refuse the whole insert at the first bad row. This names them all beforehand.
+    """
     feed, pets = read_table(spark, data_dir, "pet_feed"), read_table(spark, data_dir, "pets")
     return constraints.insert_verdicts(feed, pets, "pet_id")
 
 
 def branch_on_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows to replace if the batch shares keys with its target, else those to append."""
+    """The stored rows to replace if the batch shares keys with its target, else those to append.
+
+    A count decides which of the two follow-up queries is run; the other one never is.
+    """
     stored = read_table(spark, data_dir, KEYED.target).select("wf_key")
     waiting = of_stream(read_table(spark, data_dir, "envelopes"), KEYED.name).select("wf_key")
     shared = stored.distinct().join(waiting.distinct(), "wf_key")

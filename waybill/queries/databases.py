@@ -66,7 +66,10 @@ LONG_PAYLOADS = """
 
 
 def sql_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a script that keeps a table of day totals, and give its last result: totals by month."""
+    """Run a script that keeps a table of day totals, and give its last result: totals by month.
+
+    The database, the setting and the query id apply to this call only.
+    """
     result = run_sql(
         spark,
         MONTH_TOTALS_SCRIPT,
@@ -113,7 +116,11 @@ def sql_template_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pets_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the low range of the pet table from its feed, and give the table."""
+    """Reload the low range of the pet table from its feed, and give the table.
+
+    The range is deleted before the feed is inserted, so the job can be run again. Feed rows that
+    break the table's key and not-null rules are set aside.
+    """
     pets = KeyedTable(new_warehouse(spark), "pets", PET_SCHEMA, key="pet_id")
     pets.table.adopt(table_path(data_dir, "pets"))
     pets.reload(read_table(spark, data_dir, "pet_feed"))

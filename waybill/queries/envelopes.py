@@ -28,7 +28,10 @@ logger = logging.getLogger(__name__)
 
 
 def delivery_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivery's self-row declares as many streams as arrived."""
+    """Whether each delivery's self-row declares as many streams as arrived.
+
+    The first gate of the import: it catches a whole stream that was lost on the way.
+    """
     return manifest_check(all_envelopes(spark, data_dir))
 
 
@@ -38,7 +41,11 @@ def delivery_manifest_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packet_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each packet has as many rows as its control rows announce."""
+    """Whether each packet has as many rows as its control rows announce.
+
+    The gate before each load: it catches lost and doubled rows. A packet that nothing announces
+    fails.
+    """
     return input_check(packet_ledger(all_envelopes(spark, data_dir)))
 
 
@@ -50,7 +57,10 @@ def packet_input_check_logged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the waiting batch and the held batch may each be imported, gate by gate."""
+    """Whether the waiting batch and the held batch may each be imported, gate by gate.
+
+    A dry run of the import's first checks. The check rows are written to a folder named in the log.
+    """
     sources, folder = ("envelopes", "envelopes_held"), new_folder(spark)
     jobs = [
         partial(judge_batch, read_table(spark, data_dir, name), STREAM_NAMES, f"{folder}/{name}")
@@ -61,60 +71,97 @@ def import_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, deliveries and keys of each stream, and whether a loader takes it."""
+    """Rows, deliveries and keys of each stream, and whether a loader takes it.
+
+    The first look at a batch. It also shows streams that pile up because nobody loads them. The
+    loaders to run are logged.
+    """
     profile = pin(deliveries.stream_profile(all_envelopes(spark, data_dir), STREAM_NAMES))
     logger.info("loaders to run: %s", ", ".join(deliveries.loaders_to_run(profile)) or "none")
     return profile
 
 
 def stream_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each stream's distinct deliveries, keys and payloads."""
+    """Estimates of each stream's distinct deliveries, keys and payloads.
+
+    Exact counts would shuffle every distinct payload; this shuffles a few small sketches.
+    """
     return deliveries.estimated_profile(all_envelopes(spark, data_dir))
 
 
 def payload_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of each stream's payload sizes."""
+    """The spread of each stream's payload sizes.
+
+    Manifests give only the extremes, which a single odd row decides.
+    """
     quantiles = {"p50_len": 0.5, "p90_len": 0.9, "p99_len": 0.99}
     return deliveries.length_quantiles(all_envelopes(spark, data_dir), quantiles)
 
 
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivery holds exactly the packets that it declares."""
+    """Whether each delivery holds exactly the packets that it declares.
+
+    Stricter than the manifest check, which counts streams and overlooks deliveries without a self-
+    row.
+    """
     return deliveries.delivery_completeness(all_envelopes(spark, data_dir))
 
 
 def packet_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Packets against manifests in both directions, on rows and on bytes."""
+    """Packets against manifests in both directions, on rows and on bytes.
+
+    The report to send back when a check fails: it says of each packet what is wrong with it.
+    """
     return deliveries.reconcile_packets(all_envelopes(spark, data_dir))
 
 
 def packet_log_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which waiting packets are new, sent again, or left behind by an earlier run."""
+    """Which waiting packets are new, sent again, or left behind by an earlier run.
+
+    Worth a look before an appending load, which would store a packet that was sent again twice.
+    """
     log = read_table(spark, data_dir, "control_log")
     return deliveries.packets_against_log(all_envelopes(spark, data_dir), log)
 
 
 def late_packet_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packets that restate a business date before the day on which they were sent."""
+    """The packets that restate a business date before the day on which they were sent.
+
+    Loading them changes figures that others may have used already.
+    """
     return deliveries.late_packets(all_envelopes(spark, data_dir))
 
 
 def readiness_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the data of each stream and business date is ready, still coming or has failed."""
+    """Whether the data of each stream and business date is ready, still coming or has failed.
+
+    For jobs that wait for a date: more rows can still cure a short packet, but never an overfull
+    one.
+    """
     return deliveries.readiness(all_envelopes(spark, data_dir), STREAM_NAMES)
 
 
 def packet_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packets that will shrink on loading, and why."""
+    """The packets that will shrink on loading, and why.
+
+    It explains failed output checks: equal rows count once, and an upsert keeps one row for each
+    id.
+    """
     return payloads.shrinking_packets(read_table(spark, data_dir, "envelopes"), STREAMS, "id")
 
 
 def payload_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often unpacking would put a default in place of each stream's fields."""
+    """How often unpacking would put a default in place of each stream's fields.
+
+    Loads never complain about unreadable fields, so this is where they show.
+    """
     envelopes = all_envelopes(spark, data_dir)
     return payloads.field_quality(envelopes, ID_AND_TEXT, {DAILY.name: DAILY.fields})
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that each stream carries, and in which deliveries."""
+    """The fields and JSON types that each stream carries, and in which deliveries.
+
+    What to read before declaring a stream's fields, and to notice when a sender has changed them.
+    """
     return payloads.schema_drift(all_envelopes(spark, data_dir))

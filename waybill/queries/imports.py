@@ -38,7 +38,11 @@ from waybill.queries.dataset import (
 
 
 def exchange_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole import; give each stream's status and its target in all and for this run."""
+    """Run the whole import; give each stream's status and its target in all and for this run.
+
+    This is the daily job. It checks the manifests and logs the control rows; then each stream with
+    a loader is checked, loaded, audited and taken out of the source. See ``ImportRun``.
+    """
     exchange = open_exchange(spark, data_dir, STREAMS, log=True)
     return run_import(exchange, STREAMS, RUN_TIME)
 
@@ -77,13 +81,21 @@ def exchange_import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exchange_import_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every sound packet of a damaged batch, quarantine the others, and report on each."""
+    """Load every sound packet of a damaged batch, quarantine the others, and report on each.
+
+    The strict import refuses everything for one broken manifest. This one is for days on which the
+    good data can't wait for the sender.
+    """
     exchange = open_exchange(spark, data_dir, STREAMS)
     return import_sound_packets(exchange, all_envelopes(spark, data_dir), STREAMS, RUN_TIME)
 
 
 def exchange_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the two replacing targets into numbered deliveries with their control rows."""
+    """Pack the two replacing targets into numbered deliveries with their control rows.
+
+    Each business date becomes one delivery, numbered on from the control log, so that a further
+    system can import and check the tables in the same way. Gives all envelopes.
+    """
     store = new_exchange(spark).source
     tables = [(spec, read_table(spark, data_dir, spec.target)) for spec in (DAILY, KEYED)]
     log = read_table(spark, data_dir, "control_log")
@@ -92,7 +104,11 @@ def exchange_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def control_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log the batch's control rows; give the log as it was merged, before their audit was added."""
+    """Log the batch's control rows; give the log as it was merged, before their audit was added.
+
+    The log is the lasting record of what senders announced. An entry that comes again replaces its
+    earlier version.
+    """
     exchange = open_exchange(spark, data_dir, log=True)
     run = ImportRun(exchange, (), RUN_TIME)
     run.merge_control_rows()
@@ -113,50 +129,82 @@ def _load_stream(spark: SparkSession, data_dir: str, spec: StreamSpec) -> DataFr
 
 
 def load_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert a stream so that the newest delivery wins for each id; give the target."""
+    """Upsert a stream so that the newest delivery wins for each id; give the target.
+
+    For streams of current states, where a delivery that comes late must not undo a newer one. Like
+    every load, it changes nothing unless all the stream's packets have their announced size.
+    """
     return _load_stream(spark, data_dir, LATEST)
 
 
 def load_replace_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace exactly the partitions that a stream brings; give the target."""
+    """Replace exactly the partitions that a stream brings; give the target.
+
+    For streams whose sender restates whole business dates. The files of other dates stay as they
+    are.
+    """
     return _load_stream(spark, data_dir, DAILY)
 
 
 def load_replace_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the rows under the keys that a stream brings; give the target."""
+    """Replace the rows under the keys that a stream brings; give the target.
+
+    The result is that of replacing partitions, for keys with too many values to have a folder each.
+    """
     return _load_stream(spark, data_dir, KEYED)
 
 
 def load_replace_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace by delivery, so that one that is sent again replaces only itself; give the target."""
+    """Replace by delivery, so that one that is sent again replaces only itself; give the target.
+
+    Unlike replacing by business date, this keeps the rows that other deliveries brought for that
+    date.
+    """
     return _load_stream(spark, data_dir, replace(KEYED, key="wf_id"))
 
 
 def load_full_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a stream in place of everything that its target held; give the target."""
+    """Put a stream in place of everything that its target held; give the target.
+
+    For streams that carry a complete snapshot. A stream without rows doesn't empty the target.
+    """
     return _load_stream(spark, data_dir, replace(DAILY, mode=LoadMode.FULL_REPLACE))
 
 
 def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add a stream to what its target holds; give the target."""
+    """Add a stream to what its target holds; give the target.
+
+    For streams of events, whose earlier rows stay true.
+    """
     return _load_stream(spark, data_dir, replace(KEYED, mode=LoadMode.APPEND))
 
 
 def load_new_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare a loader for a stream that had none and run its first load; give the new target."""
+    """Declare a loader for a stream that had none and run its first load; give the new target.
+
+    One ``StreamSpec`` is all it takes: the table's columns and folders follow from it.
+    """
     spec = StreamSpec("tb_tmp4", "target_new", ID_AND_TEXT, LoadMode.APPEND)
     return _load(open_exchange(spark, data_dir), spec)
 
 
 def load_output_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all streams, then compare each delivery's rows in its target with those announced."""
+    """Load all streams, then compare each delivery's rows in its target with those announced.
+
+    It shows where rows went missing between source and target, because they were equal or lost to a
+    newer version.
+    """
     run = ImportRun(open_exchange(spark, data_dir, STREAMS), STREAMS, RUN_TIME)
     run.write_targets()
     return run.output_check()
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all streams and audit them whatever the output check says; give the logged audits."""
+    """Load all streams and audit them whatever the output check says; give the logged audits.
+
+    An audit records a packet's rows and bytes in the target, to be held against the sender's
+    figures.
+    """
     exchange = open_exchange(spark, data_dir, STREAMS)
     run = ImportRun(exchange, STREAMS, RUN_TIME)
     run.write_targets()
@@ -165,20 +213,32 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack without defaults; give the rows that were set aside, with the reason."""
+    """Unpack without defaults; give the rows that were set aside, with the reason.
+
+    A normal load turns an unreadable field into 0 or an empty text, which then looks like real
+    data. Here only fully readable rows reach the typed tables.
+    """
     envelopes = read_table(spark, data_dir, "envelopes")
     return unpack_readable(new_exchange(spark), envelopes, STREAMS, "waiting")
 
 
 def backlog_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on missed daily runs; give the target with the day that added each row, if any."""
+    """Catch up on missed daily runs; give the target with the day that added each row, if any.
+
+    Loading the backlog as one batch would keep a date's rows from several days side by side. Daily
+    runs would have left only the last day's, and so does this.
+    """
     target = open_exchange(spark, data_dir, [KEYED]).target(KEYED)
     last_runs = replay_backlog(target, read_table(spark, data_dir, "envelopes"))
     return join_per_key(target.read().drop("insert_time"), last_runs, KEYED.key, "left")
 
 
 def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish only the business dates of which at most 1% of the rows belong to another day."""
+    """Publish only the business dates of which at most 1% of the rows belong to another day.
+
+    A replacing load destroys what it replaces, so the rule is applied to staged rows first. Gives
+    each date's verdict and its rows in the target afterwards.
+    """
     exchange = open_exchange(spark, data_dir, [DAILY])
     envelopes = of_stream(all_envelopes(spark, data_dir), DAILY.name)
     return publish_checked(

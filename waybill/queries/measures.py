@@ -17,7 +17,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_group_sum_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the measure by both labels and the date into a table with its load time."""
+    """Sum the measure by both labels and the date into a table with its load time.
+
+    The whole tabular job: bad lines are counted and set aside, the table is replaced, and the sums
+    are exported as CSV too.
+    """
     done = tabular.load_aggregates(
         _lines(spark, data_dir),
         COLUMNS,
@@ -31,7 +35,10 @@ def csv_group_sum_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the good lines of all files into a table with a running number and the load time."""
+    """Load the good lines of all files into a table with a running number and the load time.
+
+    The numbers follow file name and line, so every run gives each row the same one.
+    """
     lines, warehouse = _lines(spark, data_dir), new_warehouse(spark)
     return tabular.load_rows(lines, COLUMNS, warehouse, "measures", RUN_TIME).table.read()
 
@@ -43,10 +50,16 @@ def csv_copy_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the lines that can't be loaded, and give them with the reason."""
+    """Quarantine the lines that can't be loaded, and give them with the reason.
+
+    File and line number tell whoever made the file what to correct.
+    """
     return tabular.reject_bad_lines(_lines(spark, data_dir), COLUMNS, new_folder(spark))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each file's columns, with the counts behind the choice."""
+    """The type of each file's columns, with the counts behind the choice.
+
+    One stray value turns a column into text, and the counts show when that has happened.
+    """
     return infer_types(_lines(spark, data_dir), list(COLUMNS))

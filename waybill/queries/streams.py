@@ -38,7 +38,10 @@ def streaming_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_packet_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow packets while their rows and control rows arrive; give each one's last state."""
+    """Follow packets while their rows and control rows arrive; give each one's last state.
+
+    Each change is published with its batch, so a job can start as soon as its packet is complete.
+    """
     tracker = PacketTracker(new_warehouse(spark))
     _run_with_restart(spark, data_dir, tracker.start)
     return tracker.packets()

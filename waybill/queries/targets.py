@@ -29,7 +29,10 @@ from waybill.reports import history, impact
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each target as a whole and for its last run."""
+    """Each target as a whole and for its last run.
+
+    Row counts and the range of deliveries and load times: a quick sign of whether loads keep up.
+    """
     tables = {spec.target: read_table(spark, data_dir, spec.target) for spec in STREAMS}
     version = ["wf_id", "insert_time"]
     versions = tables[LATEST.target].select(*LATEST.key, *version)
@@ -38,19 +41,29 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the keep-latest target; give its rows with the number of versions that each lost."""
+    """Compact the keep-latest target; give its rows with the number of versions that each lost.
+
+    Until then, every read has to pick the latest version of each id anew.
+    """
     return open_exchange(spark, data_dir, [LATEST]).target(LATEST).versions.compact()
 
 
 def latest_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keep-latest target as it stood at the end of March, marking values changed since."""
+    """The keep-latest target as it stood at the end of March, marking values changed since.
+
+    For repeating an earlier report. It can only see the versions that no compaction has dropped.
+    """
     loaded_by_then = F.col("insert_time") <= time_literal(datetime(2024, 3, 31, 23, 59, 59))
     rows = read_table(spark, data_dir, LATEST.target)
     return latest_among(rows, LATEST.key, LATEST.version_order, loaded_by_then, ["value"])
 
 
 def replace_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the two replacing loads would add and remove under each key."""
+    """What the two replacing loads would add and remove under each key.
+
+    A dry run. It warns of rows that nothing would bring back, and of an old delivery replacing a
+    newer one.
+    """
     envelopes = read_table(spark, data_dir, "envelopes")
     reports = {
         spec.name: impact.replace_impact(
@@ -63,7 +76,10 @@ def replace_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the upsert would do to each id in the batch."""
+    """What the upsert would do to each id in the batch.
+
+    A dry run that tells new and changed ids from those that are equal or out of date.
+    """
     batch = unpack(of_stream(read_table(spark, data_dir, "envelopes"), LATEST.name), LATEST.fields)
     return impact.upsert_changes(batch, read_table(spark, data_dir, LATEST.target), LATEST)
 
@@ -74,29 +90,45 @@ def log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_sent_vs_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each logged packet, what was announced against what was loaded."""
+    """For each logged packet, what was announced against what was loaded.
+
+    It finds packets that were never loaded, or not in full, without reading any target.
+    """
     return history.sent_against_loaded(read_table(spark, data_dir, "control_log"))
 
 
 def log_vs_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the replacing targets still hold the rows that their audits record."""
+    """Whether the replacing targets still hold the rows that their audits record.
+
+    It finds rows that were replaced, deleted or doubled after their load.
+    """
     targets = {spec.name: read_table(spark, data_dir, spec.target) for spec in (DAILY, KEYED)}
     return history.audits_against_targets(read_table(spark, data_dir, "control_log"), targets)
 
 
 def log_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery numbers that are neither logged nor waiting."""
+    """The delivery numbers that are neither logged nor waiting.
+
+    A delivery that is lost together with its manifest fails no check. Only its number is missed.
+    """
     log = read_table(spark, data_dir, "control_log")
     return history.delivery_gaps([log, all_envelopes(spark, data_dir)])
 
 
 def log_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long packets waited between sending and loading, by stream and month."""
+    """How long packets waited between sending and loading, by stream and month.
+
+    The median, the 95th percentile and the longest wait are exact and in seconds.
+    """
     return history.load_latency(read_table(spark, data_dir, "control_log"))
 
 
 def volume_bounds_learned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each stream's daily volume in April by what was usual in the first quarter."""
+    """Judge each stream's daily volume in April by what was usual in the first quarter.
+
+    Fixed bounds would either miss an outage on a weekday or ring every weekend. These follow the
+    weekday and the trend.
+    """
     daily = history.announced_per_day(read_table(spark, data_dir, "control_log"), STREAM_NAMES)
     return check_learned_volume(
         daily,

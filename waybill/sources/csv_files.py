@@ -59,12 +59,22 @@ def read_csv(
     """Read a CSV file or folder, subfolders included. Without a schema every column is text.
 
     A header or a record that doesn't fit the schema is an error. ``options`` go to Spark's reader,
-    for example ``lineSep="\\r\\n"``.
+    for example the ``lineSep`` that ``line_end`` finds.
     """
     reader = spark.read.options(**{**READ_OPTIONS, "recursiveFileLookup": "true", **options})
     return reader.csv(path, schema=schema)
 
 
+def line_end(spark: SparkSession, path: str) -> str:
+    """The ``lineSep`` of files written elsewhere, going by a header.
+
+    Spark's own detection also rewrites the line breaks inside quoted values.
+    """
+    header = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    first = header.where("_metadata.file_block_start = 0").first()
+    return "\r\n" if first and first.value.endswith("\r") else "\n"
+
+
 def read_csv_partition(
     spark: SparkSession, path: str, schema: StructType | str, column: str, value: str | None
 ) -> DataFrame:

@@ -41,8 +41,13 @@ class EnvelopeStore:
         return table
 
     def land(self, envelopes: DataFrame, drop: str) -> None:
-        """Store rows unchanged under the name ``drop``. Landing a name again changes nothing."""
-        rows = envelopes.withColumn("drop_name", F.lit(drop))
+        """Store rows under the name ``drop``. Landing a name again changes nothing.
+
+        A missing text is stored as empty, as most CSV writers spell the two alike. A missing
+        delivery number is an error.
+        """
+        wf_id = F.coalesce("wf_id", F.raise_error(f"an envelope of {drop} has no wf_id"))
+        rows = envelopes.fillna("").withColumns({"wf_id": wf_id, "drop_name": F.lit(drop)})
         self._landed.once(folder_of(drop), lambda: self.table.overwrite(rows))
 
     def attach(self, path: str, drop: str) -> None:

@@ -133,6 +133,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    files, path = _resolve(spark, location)
+    files.mkdirs(path)
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and full path. A catalog reads a relative one differently."""
+    files, path = _resolve(spark, location)
+    return files.makeQualified(path).toString()
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files in and below a folder; 0 if it is missing."""
     files, path = _resolve(spark, location)

@@ -16,7 +16,16 @@ from waybill.errors import DefinitionError
 from waybill.functions.text import quoted_name
 from waybill.model import plain_name
 from waybill.operators.latest import keep_latest
-from waybill.sources.folders import Notes, Scratch, list_names, pin, save, stored_bytes
+from waybill.sources.folders import (
+    Notes,
+    Scratch,
+    absolute,
+    list_names,
+    make_folder,
+    pin,
+    save,
+    stored_bytes,
+)
 from waybill.sources.layouts import Layout, arrange
 
 MAX_LISTED_FOLDERS = 10_000
@@ -33,7 +42,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str) -> None:
         self.spark = spark
         self.database = plain_name(database, "database")
-        self.location = location.rstrip("/")
+        self.location = absolute(spark, location)
         tables = _sql_text(self.path("tables"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {tables}")
 
@@ -199,6 +208,7 @@ class Table:
         return any(name[0] not in "._" for name in list_names(self.spark, self.location))
 
     def _register(self) -> None:
+        make_folder(self.spark, self.location)
         types = self._types | dict.fromkeys(self._folder_columns, "string")
         partitioning = ""
         if self._layouts:

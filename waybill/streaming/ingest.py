@@ -17,7 +17,7 @@ EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 def envelope_files(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """The envelope CSV files that appear in or below a folder, as a stream.
 
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
+    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger`` or ``lineSep``.
     """
     reader = spark.readStream.options(**{**READ_OPTIONS, **EVERY_FILE, **options})
     return reader.csv(inbox, schema=ENVELOPE_SCHEMA)
