@@ -1,9 +1,14 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of
+from tests.support import SENT, control_row, envelopes, plan_of, rows_of, values_of
 from waybill import DefinitionError
+from waybill.model import CONTROL_STREAM
 from waybill.operators.joins import join_per_key
+from waybill.operators.packets import packet_outcomes
+from waybill.reports.deliveries import late_packets
 from waybill.session import scoped_settings
 
 ROWS = 120_000
@@ -43,6 +48,19 @@ def test_hot_keys_are_spread_over_several_tasks(spark):
     assert shares.agg(F.max("count")).first()[0] <= ROWS / 3 / 2
 
 
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+@pytest.mark.parametrize("report", [late_packets, partial(packet_outcomes, loaders=["s"])])
+def test_the_packets_of_one_large_delivery_are_spread_over_several_tasks(spark, report):
+    packets = spark.range(ROWS // 3).selectExpr(
+        "1L AS wf_id", "'s' AS wf_name", "string(DATE '1900-01-01' + int(id)) AS wf_key"
+    )
+    self_row = envelopes(spark, [control_row(1, CONTROL_STREAM, SENT, 2)])
+    found = report(packets.withColumn("wf_data", F.lit("{}")).union(self_row))
+    shares = values_of(found.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(shares) == ROWS // 3
+    assert max(shares) <= 0.6 * sum(shares)
+
+
 def test_few_facts_are_broadcast_and_the_rows_stay_in_place(spark):
     plan = plan_of(join_per_key(skewed(spark), facts(spark), ["key"], "left"))
     assert "BroadcastHashJoin" in plan

@@ -1,5 +1,7 @@
 """Every query with a fixed result, against its SQL on usual, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -103,6 +105,18 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dirs):
+    """Runs the selected comparisons a few at a time, as each one alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(3)
+    yield {
+        (case["query"], case["sql"]): pool.submit(assert_matches_sql, spark, data_dirs, **case)
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, data_dirs, query, sql):
-    assert_matches_sql(spark, data_dirs, query, sql)
+def test_query_matches_its_sql(comparisons, query, sql):
+    comparisons[query, sql].result()

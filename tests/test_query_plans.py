@@ -21,6 +21,17 @@ def tables_count_as_large(spark):
         yield
 
 
+def steps_after_each_scan(frame):
+    """For each scan of an input table, the names of the steps that its rows go through."""
+    above, paths = [], []
+    for indent, name, rest in re.findall(r"^([ :+-]*)(\w+)(.*)", plan_of(frame), re.MULTILINE):
+        above = [step for step in above if step[0] < len(indent)] + [(len(indent), name)]
+        if name == "FileScan" and ".parquet]" in rest:
+            paths.append([name for _, name in reversed(above)])
+    assert paths
+    return paths
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -47,13 +58,13 @@ def tables_count_as_large(spark):
     ],
     ids=lambda query: query.__name__,
 )
-def test_only_aggregated_rows_are_shuffled_and_all_stays_in_the_jvm(spark, small_tables, query):
-    plan = plan_of(query(spark, small_tables))
-    steps = re.findall(r"^[\s:+-]*(\w+)", plan, re.MULTILINE)
-    assert not [step for step in steps if re.search("Cartesian|NestedLoop|Broadcast|Python", step)]
-    steps = [step for step in steps if step not in ("Project", "Filter", "Generate", "Union")]
-    before_shuffles = {child for step, child in zip(steps, steps[1:]) if step == "Exchange"}
-    assert before_shuffles <= {"HashAggregate", "SortAggregate"}
+def test_only_aggregates_are_shuffled_and_only_top_rows_broadcast(spark, small_tables, query):
+    for steps in steps_after_each_scan(query(spark, small_tables)):
+        assert not [step for step in steps if re.search("Cartesian|NestedLoop|Python", step)]
+        if "BroadcastExchange" in steps:
+            assert "TakeOrderedAndProject" in steps[: steps.index("BroadcastExchange")]
+        if "Exchange" in steps:
+            assert {"HashAggregate", "SortAggregate"} & set(steps[: steps.index("Exchange")])
 
 
 def test_counting_packets_reads_no_payloads(spark, small_tables):

@@ -15,6 +15,7 @@ from waybill.functions.aggregates import exact_sum, holds, or_zero
 from waybill.functions.json_text import may_mention
 from waybill.functions.text import parse_time
 from waybill.model import CONTROL_STREAM, MANIFEST_FIELDS, PACKET
+from waybill.operators.joins import join_per_key
 from waybill.operators.payloads import select_once, value_of, values_or_defaults, with_fields
 
 LOADED = "loaded"
@@ -121,7 +122,7 @@ def packet_outcomes(envelopes: DataFrame, loaders: Sequence[str]) -> DataFrame:
         .when(~F.col("wf_name").isin(*loaders), "no_loader")
         .otherwise(LOADED)
     )
-    judged = packets.join(deliveries, "wf_id", "left")
+    judged = join_per_key(packets, deliveries, ["wf_id"], "left")
     return judged.select(*PACKET, "row_cnt", outcome.alias("outcome"))
 
 

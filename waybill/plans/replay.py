@@ -31,7 +31,7 @@ def replay_backlog(
     days = days.where(F.col("run_day").between(first_day.isoformat(), last_day.isoformat()))
     piece = list(dict.fromkeys([*key, "wf_id"]))
     with Scratch(envelopes.sparkSession) as scratch:
-        pieces = scratch.pin(rows.select(*piece).distinct().join(days, "wf_id"))
+        pieces = scratch.pin(join_per_key(rows.select(*piece).distinct(), days, ["wf_id"], "inner"))
         last_runs = pin(pieces.groupBy(*key).agg(F.max("run_day").alias("run_day")))
         lasting = join_per_key(pieces, last_runs, [*key, "run_day"], "left_semi")
         stamps = lasting.select(*piece, F.col("run_day").cast("timestamp_ntz").alias("insert_time"))

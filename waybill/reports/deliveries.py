@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waybill.functions.aggregates import holds, or_zero
 from waybill.functions.text import parse_date
 from waybill.model import PACKET
+from waybill.operators.joins import join_per_key
 from waybill.operators.log_entries import logged_packets
 from waybill.operators.manifests import measure_packets
 from waybill.operators.packets import (
@@ -163,8 +164,7 @@ def late_packets(envelopes: DataFrame) -> DataFrame:
     """The packets whose key is a date before the day on which they were sent."""
     days_late = F.datediff(F.col("sent_time").cast("date"), parse_date(F.col("wf_key")))
     return (
-        packet_sizes(envelopes)
-        .join(send_times(envelopes), "wf_id")
+        join_per_key(packet_sizes(envelopes), send_times(envelopes), ["wf_id"], "inner")
         .select(*PACKET, "sent_time", days_late.alias("days_late"), "row_cnt")
         .where(F.col("days_late") > 0)
     )
