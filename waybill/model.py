@@ -110,6 +110,8 @@ class StreamSpec:
         buckets: Folders of a target that is replaced by key or upserted, fixed once it exists. A
             load rewrites only those it touches. By default an upserted target has none, and one
             that is replaced by key has one for each gigabyte that it starts with, eight at least.
+        deliveries_per_bucket: How many consecutive deliveries share a folder if the key is
+            ``wf_id``, also fixed once the table exists. Aim at about a gigabyte.
         max_unmerged: How many upserts in a row may just append their versions before one merges
             them all in. Raise it where the target is much larger than a batch.
         check_input: Refuse the stream unless every packet has the announced number of rows.
@@ -123,6 +125,7 @@ class StreamSpec:
     mode: LoadMode
     key: Sequence[str] = ("wf_key",)
     buckets: int | None = None
+    deliveries_per_bucket: int = 65_536
     max_unmerged: int = 0
     check_input: bool = True
     check_output: bool = True
@@ -149,8 +152,8 @@ class StreamSpec:
             raise DefinitionError(f"the key of {self.name} must name fields, wf_key or wf_id")
         if self.mode is LoadMode.REPLACE_PARTITIONS and len(key) > 1:
             raise DefinitionError(f"{self.name} can be partitioned by one column only")
-        if self.buckets is not None and self.buckets < 1:
-            raise DefinitionError(f"{self.name} needs at least one bucket")
+        if (self.buckets is not None and self.buckets < 1) or self.deliveries_per_bucket < 1:
+            raise DefinitionError(f"{self.name} needs at least one bucket of at least one delivery")
 
     def require_mode(self, *modes: LoadMode) -> None:
         """Refuse the stream for a job that works only with these modes."""

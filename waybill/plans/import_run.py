@@ -193,7 +193,7 @@ class ImportRun:
         def count_packets() -> DataFrame:
             control = self._waiting(CONTROL_STREAM)
             arrived = of_stream(self._waiting(), *self._names)
-            if any(CONTROL_STREAM in self.exchange.source.released(drop) for drop in self._drops):
+            if self.exchange.source.has_leftovers(self._names):
                 announced = known_announcements(control, self.exchange.log.table.read_near(arrived))
             else:
                 announced = announcements(control)

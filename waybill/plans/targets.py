@@ -16,7 +16,6 @@ from waybill.sources.tables import LatestTable, Table, Warehouse
 
 MIN_BUCKETS = 8
 BYTES_PER_BUCKET = 2**30
-DELIVERIES_PER_RANGE = 4_096
 
 
 def _layouts(warehouse: Warehouse, spec: StreamSpec, first_bytes: int) -> list[Layout]:
@@ -34,7 +33,7 @@ def _layouts(warehouse: Warehouse, spec: StreamSpec, first_bytes: int) -> list[L
         "buckets", lambda: max(MIN_BUCKETS, first_bytes // BYTES_PER_BUCKET)
     )
     if spec.key == ("wf_id",):
-        return [by_range("wf_id", buckets, DELIVERIES_PER_RANGE)]
+        return [by_range("wf_id", buckets, spec.deliveries_per_bucket)]
     return [by_hash(spec.key, buckets)]
 
 

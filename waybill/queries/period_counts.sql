@@ -1,13 +1,9 @@
 -- What one target took in during one period.
 SELECT :target AS target,
        :period_start AS period_start,
-       coalesce(sum(row_cnt), 0) AS row_cnt,
+       count(*) AS row_cnt,
        count(DISTINCT wf_id) AS delivery_cnt,
        count(DISTINCT wf_key) AS key_cnt
-FROM (
-    SELECT wf_id, wf_key, count(*) AS row_cnt
-    FROM IDENTIFIER(:target)
-    WHERE insert_time >= CAST(:period_start AS timestamp_ntz)
-      AND insert_time < CAST(:period_end AS timestamp_ntz)
-    GROUP BY wf_id, wf_key
-)
+FROM IDENTIFIER(:target)
+WHERE insert_time >= CAST(:period_start AS timestamp_ntz)
+  AND insert_time < CAST(:period_end AS timestamp_ntz)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.model import ENVELOPE_SCHEMA, SOURCE_TABLE
+from waybill.model import CONTROL_STREAM, ENVELOPE_SCHEMA, SOURCE_TABLE
 from waybill.sources.folders import Notes, exists
 from waybill.sources.layouts import by_value, folder_of
 from waybill.sources.tables import Table, Warehouse
@@ -56,16 +56,12 @@ class EnvelopeStore:
 
     def waiting_drops(self) -> list[str]:
         """The folder names of the drops that are fully there and still have rows."""
-        drops = [
+        attached = [
             drop
             for drop in self._attached.names()
-            if not self.released(drop) or not self.read(drops=[drop]).isEmpty()
+            if not self._released(drop) or not self._read_attached(drop).isEmpty()
         ]
-        if exists(self._warehouse.spark, self._warehouse.path("tables", SOURCE_TABLE)):
-            # The catalog's list of partitions, which the session holds in any case.
-            listed = {row.by_drop_name for row in self.table.folders().collect()}
-            drops += [drop for drop in listed if self._landed.get(drop)]
-        return sorted(drops)
+        return sorted(attached + self._landed_drops())
 
     def read(self, stream: str | None = None, drops: Sequence[str] | None = None) -> DataFrame:
         """The waiting envelopes, or those of one stream or of some of ``waiting_drops``."""
@@ -82,13 +78,30 @@ class EnvelopeStore:
 
     def release(self, streams: Sequence[str], drops: Sequence[str]) -> None:
         """Take the rows of these streams that came in these drops out of the store."""
-        for drop in drops:
+        affected = set(drops) & self._drops_with(streams)
+        for drop in affected:
             self._releases(drop).put(folder_of(json.dumps(list(streams))), list(streams))
-        if folders := self._released_folders(drops):
+        if folders := self._released_folders(affected):
             self.table.detach(folders)
 
-    def released(self, drop: str) -> list[str]:
-        """The streams that have been taken out of one of ``waiting_drops``."""
+    def has_leftovers(self, streams: Sequence[str]) -> bool:
+        """Whether rows of these streams may be waiting whose control rows have been released."""
+        return any(CONTROL_STREAM in self._released(drop) for drop in self._drops_with(streams))
+
+    def _drops_with(self, streams: Sequence[str]) -> set[str]:
+        return {*self._attached.names(), *self._landed_drops(streams)}
+
+    def _landed_drops(self, streams: Sequence[str] | None = None) -> list[str]:
+        if not exists(self._warehouse.spark, self._warehouse.path("tables", SOURCE_TABLE)):
+            return []
+        folders = self.table.folders()
+        if streams is not None:
+            folders = folders.where(F.col("by_wf_name").isin(*map(folder_of, streams)))
+        # The catalog's list of partitions, which the session holds in any case.
+        listed = {row.by_drop_name for row in folders.collect()}
+        return [drop for drop in listed if self._landed.get(drop)]
+
+    def _released(self, drop: str) -> list[str]:
         releases = self._releases(drop)
         return [stream for name in releases.names() for stream in releases.get(name) or []]
 
@@ -98,8 +111,8 @@ class EnvelopeStore:
 
     def _read_attached(self, drop: str) -> DataFrame:
         rows = self._warehouse.spark.read.schema(ENVELOPE_SCHEMA).parquet(self._attached.get(drop))
-        return rows.where(~F.col("wf_name").isin(*self.released(drop)))
+        return rows.where(~F.col("wf_name").isin(*self._released(drop)))
 
-    def _released_folders(self, drops: Sequence[str]) -> list[tuple[str, str]]:
+    def _released_folders(self, drops: Iterable[str]) -> list[tuple[str, str]]:
         landed = set(drops) - set(self._attached.names())
-        return [(folder_of(stream), drop) for drop in landed for stream in self.released(drop)]
+        return [(folder_of(stream), drop) for drop in landed for stream in self._released(drop)]
