@@ -38,3 +38,12 @@ def test_a_load_follows_its_mode_and_can_be_repeated(
         target.load(literal_rows(spark, BATCH, KEYED.schema), again)
         assert values_of(target.read(), "value") == list(expected)
     assert values_of(target.loaded_at(RUN_TIME), "value") == list(expected.lstrip("abc"))
+
+
+def test_new_keys_are_added_without_rewriting_stored_files(spark, exchange):
+    target = exchange.target(replace(KEYED, buckets=1))
+    target.load(literal_rows(spark, STORED, KEYED.schema))
+    files = set(target.read().inputFiles())
+    target.load(literal_rows(spark, BATCH[-1:], KEYED.schema))
+    assert files < set(target.read().inputFiles())
+    assert values_of(target.read(), "value") == list("abcy")

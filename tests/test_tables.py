@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.sample_tables import ODD_KEYS
-from tests.support import rows_of, values_of
+from tests.support import plan_of, rows_of, values_of
 from waybill import DefinitionError
 from waybill.queries.dataset import new_database_name
 from waybill.session import scoped_settings
@@ -59,10 +59,18 @@ def test_only_folders_with_matching_rows_are_read_from_a_large_table(spark, ware
 def test_a_hot_folder_is_written_by_several_tasks(spark, warehouse, monkeypatch, small):
     monkeypatch.setattr(layouts, "SMALL_WRITE_BYTES_PER_CORE", small)
     table = keyed(warehouse)
-    rows = spark.range(0, 100_000, 1, 8).selectExpr("'hot' AS key", "xxhash64(id) AS number")
+    key = "IF(id % 100 < 30, string(id % 100), 'hot') AS key"
+    rows = spark.range(0, 100_000, 1, 8).selectExpr(key, "xxhash64(id) AS number")
     with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
         table.append(rows)
     assert len(table.read_folders({"by_key": ["hot"]}).inputFiles()) >= 4
+    assert len(table.read().inputFiles()) < 31 * 8 / 2
+
+
+def test_a_large_write_to_few_folders_is_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(layouts, "SMALL_WRITE_BYTES_PER_CORE", 0)
+    rows = spark.range(100).selectExpr("id % 3 AS key")
+    assert "Exchange" not in plan_of(layouts.arrange(rows, [by_value("key")]))
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,7 @@ from waybill.functions.text import time_literal
 from waybill.model import LOG_LOADED, LOG_SENT, MANIFEST_FIELDS, PACKET
 from waybill.operators.latest import keep_latest
 from waybill.operators.packets import announcements, is_control, manifest_entries
-from waybill.operators.payloads import select_once, value_of, values_or_defaults, with_fields
+from waybill.operators.payloads import value_of, values_or_defaults, with_fields
 
 ENTRY = [*PACKET, "type", "packet_key"]
 VERSION_ORDER = ["insert_time", "cnt", "sum_len", "wf_data"]
@@ -39,8 +39,7 @@ def is_loaded() -> Column:
 def received_entries(envelopes: DataFrame, run_time: datetime) -> DataFrame:
     """One log row for each control row among ``envelopes``, readable or not."""
     figures = ["wf_name", "cnt", "sum_len"]
-    return select_once(
-        with_fields(envelopes.where(is_control()), MANIFEST_FIELDS, figures),
+    return with_fields(envelopes.where(is_control()), MANIFEST_FIELDS, figures).select(
         time_literal(run_time).alias("insert_time"),
         F.lit(LOG_SENT).alias("type"),
         *values_or_defaults(MANIFEST_FIELDS, figures),

@@ -13,7 +13,7 @@ from waybill.operators.log_entries import is_loaded, is_sent, latest_entries
 from waybill.sources.layouts import by_range
 from waybill.sources.tables import Table, Warehouse
 
-FOLDERS = 8_192
+FOLDERS = 1_024
 DELIVERIES_PER_RANGE = 131_072
 
 _AUDIT = ["insert_time", *PACKET]

@@ -85,9 +85,18 @@ class Target:
     def replace(self, rows: DataFrame) -> None:
         """In one of the replacing modes, put ``rows`` in place just as they are."""
         if self.spec.mode is LoadMode.REPLACE_KEYS:
-            keys = rows.select(*self.spec.key).distinct()
-            kept = join_per_key(self.table.read_near(keys), keys, self.spec.key, "left_anti")
-            self.table.rewrite(kept.unionByName(rows))
+            self._replace_keys(rows)
         else:
             self.spec.require_mode(LoadMode.FULL_REPLACE, LoadMode.REPLACE_PARTITIONS)
             self.table.overwrite(rows)
+
+    def _replace_keys(self, rows: DataFrame) -> None:
+        key = list(self.spec.key)
+        keys = rows.select(*key).distinct()
+        stored = self.table.read_near(keys)
+        replaced = stored.select(*key).distinct().join(keys, key, "left_semi")
+        if not self.table.is_adopted and replaced.isEmpty():
+            # The usual batch brings only new keys, and then no stored file has to change.
+            self.table.append(rows)
+        else:
+            self.table.rewrite(join_per_key(stored, keys, key, "left_anti").unionByName(rows))

@@ -77,15 +77,18 @@ def by_month(column: str) -> Layout:
 def arrange(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Add the partition columns. With many folders, gather each one's rows into few, large files.
 
-    Rebalancing splits a folder that is too large for one task. It would leave most cores idle in a
-    small write, which is therefore cut into even ranges; these split a hot folder too.
+    A large write is gathered only if it does touch many folders, by rebalancing, which splits any
+    that is too large for one task. That would leave most cores idle in a small write, which is
+    therefore cut into even ranges; these split a hot folder too.
     """
     folders = {layout.column: layout.folder for layout in layouts}
     placed = rows.withColumns(folders)
     if all(layout.few for layout in layouts):
         return placed
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) > cores * SMALL_WRITE_BYTES_PER_CORE:
-        return placed.hint("rebalance", *folders)
-    marked = placed.withColumn("_origin", F.spark_partition_id())
-    return marked.repartitionByRange(cores, *folders, "_origin").drop("_origin")
+    if estimated_bytes(rows) <= cores * SMALL_WRITE_BYTES_PER_CORE:
+        marked = placed.withColumn("_origin", F.spark_partition_id())
+        return marked.repartitionByRange(cores, *folders, "_origin").drop("_origin")
+    if placed.select(*folders).distinct().count() <= FEW_FOLDERS:
+        return placed
+    return placed.hint("rebalance", *folders)

@@ -123,6 +123,11 @@ class Table:
             raise DefinitionError(f"{self.name} has been written to and can't adopt {path}")
         self.notes.put("adopted", path)
 
+    @property
+    def is_adopted(self) -> bool:
+        """Whether the rows still lie where they were adopted from."""
+        return self.notes.get("adopted") is not None
+
     def read(self) -> DataFrame:
         return self._stored().drop(*self._folder_columns)
 
@@ -138,7 +143,7 @@ class Table:
 
         This is the whole table if it has no folders yet, or if too many are touched to list them.
         """
-        if not self._layouts or self.notes.get("adopted"):
+        if not self._layouts or self.is_adopted:
             return self.read()
         layout = self._layouts[0]
         touched = rows.select(layout.folder).distinct().take(MAX_LISTED_FOLDERS + 1)
@@ -172,7 +177,7 @@ class Table:
         They are staged first. If the process dies while the old files are being replaced, reads
         use the staged copy, and the next write finishes the work.
         """
-        if self.notes.get("adopted"):
+        if self.is_adopted:
             self._publish(self._prepare(rows))
             return
         self.settle()
@@ -184,7 +189,7 @@ class Table:
 
     def settle(self) -> None:
         """Move adopted or staged rows into the table's own folders, where SQL users see them."""
-        if self.notes.get("adopted"):
+        if self.is_adopted:
             self._publish(self._prepare(self.read()))
         elif path := self.notes.get("staged"):
             self._publish(self.spark.read.parquet(path))
