@@ -57,6 +57,11 @@ def test_an_unknown_check_is_refused(declare):
         declare()
 
 
+def test_the_extreme_of_a_text_is_no_column_check(spark):
+    with pytest.raises(DefinitionError):
+        check_columns(spark.sql("SELECT '9' AS age"), [ColumnCheck("age", "max", {"below": 100})])
+
+
 def test_all_column_checks_share_one_scan(spark, awkward_tables):
     checks = [ColumnCheck(c, m, {"above": 0}) for c in ("id", "dep_id") for m in MEASURES]
     results = check_columns(read_table(spark, awkward_tables, "staff"), checks)

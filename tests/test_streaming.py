@@ -1,4 +1,4 @@
-"""The streaming jobs, restarted for every batch, and with every batch processed twice."""
+"""The streaming jobs, mostly restarted for every batch and with every batch processed twice."""
 
 import os
 from dataclasses import replace
@@ -114,6 +114,25 @@ def test_a_partition_ends_with_all_pieces_of_its_newest_delivery(spark, exchange
     ]
 
 
+def test_a_job_that_keeps_running_updates_its_target_after_each_batch(spark, exchange, tmp_path):
+    spec, inbox = replace(LATEST, max_unmerged=1), tmp_path / "inbox"
+    inbox.mkdir()
+    arriving = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(str(inbox))
+    run = StreamRun(str(tmp_path / "progress"), every="100 milliseconds")
+    job = loads.upsert_latest(arriving, exchange, spec, run)
+    try:
+        for wf_id in (1, 2, 3):
+            rows = [(wf_id, spec.name, "k", payload(its_id, "v")) for its_id in (0, wf_id)]
+            envelopes(spark, rows).coalesce(1).write.mode("append").parquet(str(inbox))
+            # The first call may return on a look at the inbox that began before the file came.
+            job.processAllAvailable()
+            job.processAllAvailable()
+            expected = [(0, wf_id), *[(n, n) for n in range(1, wf_id + 1)]]
+            assert rows_of(exchange.target(spec).read(), "id", "wf_id") == expected
+    finally:
+        job.stop()
+
+
 def test_a_job_refuses_a_stream_of_another_mode(spark, exchange, tmp_path):
     with pytest.raises(DefinitionError):
         loads.upsert_latest(envelopes(spark, []), exchange, DAILY, StreamRun(str(tmp_path)))

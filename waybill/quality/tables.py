@@ -9,6 +9,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from waybill.errors import DefinitionError
 from waybill.functions.aggregates import holds, or_zero
@@ -75,6 +76,9 @@ def check_columns(rows: DataFrame, checks: Sequence[ColumnCheck]) -> DataFrame:
     """Each check's ``column_name``, ``check_name``, ``result`` and ``is_ok``; null counts as 0."""
     results = []
     for check in checks:
+        is_number = isinstance(rows.select(check.column).schema[0].dataType, NumericType)
+        if check.measure in ("min", "max") and not is_number:
+            raise DefinitionError(f"{check.column} isn't a number; check it with an AggregateRule")
         covered = _expression(check.where)
         result = or_zero(MEASURES[check.measure](F.when(covered, F.col(check.column)), covered))
         verdicts = [meets(result, *each, check.tolerance) for each in check.conditions.items()]

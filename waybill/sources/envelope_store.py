@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.model import CONTROL_STREAM, ENVELOPE_SCHEMA, SOURCE_TABLE
-from waybill.sources.folders import Notes, exists
+from waybill.sources.folders import Notes, absolute, exists
 from waybill.sources.layouts import by_value, folder_of
 from waybill.sources.tables import Table, Warehouse
 
@@ -52,7 +52,7 @@ class EnvelopeStore:
 
     def attach(self, path: str, drop: str) -> None:
         """Add the Parquet envelopes at ``path`` as a drop that is read in place, never changed."""
-        self._attached.put(folder_of(drop), path)
+        self._attached.put(folder_of(drop), absolute(self._warehouse.spark, path))
 
     def waiting_drops(self) -> list[str]:
         """The folder names of the drops that are fully there and still have rows."""

@@ -121,7 +121,7 @@ class Table:
         """
         if self._has_files():
             raise DefinitionError(f"{self.name} has been written to and can't adopt {path}")
-        self.notes.put("adopted", path)
+        self.notes.put("adopted", absolute(self.spark, path))
 
     @property
     def is_adopted(self) -> bool:
