@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +17,28 @@ MIN_ROWS_PER_SALT = 5_000
 _ROW_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def join_per_key(
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: Sequence[str],
+    how: str,
+    store: Callable[[DataFrame], DataFrame] | None = pin,
+) -> DataFrame:
     """Join ``rows`` to a table that has about one row for each key.
 
     ``per_key`` is broadcast if it is within the session's limit, and ``rows`` stay where they are.
     Beyond the limit, the rows of the most frequent keys are spread over several tasks that each get
     a copy of the key's row. No key outside that list can hold more than one row in ``HOT_KEYS``.
+
+    ``store`` writes ``per_key`` out if its size is in doubt. Pass the ``pin`` of a scratch folder to
+    have those files removed with it, or None if ``per_key`` is read straight from files.
     """
     if how not in _ROW_PRESERVING:
         raise DefinitionError(f"unknown join {how!r}; use {', '.join(_ROW_PRESERVING)}")
     on = list(on)
-    if not fits_broadcast(per_key):
+    if store and not fits_broadcast(per_key):
         # Spark's estimate ignores what filters and aggregates remove. Files show the true size.
-        per_key = pin(per_key)
+        per_key = store(per_key)
     if fits_broadcast(per_key):
         joined = rows.join(F.broadcast(per_key), on, how)
     else:

@@ -100,12 +100,7 @@ class Notes:
         return sorted(name.removesuffix(".json") for name in files if name.endswith(".json"))
 
     def put(self, name: str, value: Any) -> None:
-        files, path = _resolve(self._spark, f"{self._folder}/{name}.json")
-        stream = files.create(path)
-        try:
-            stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()
+        write_bytes(self._spark, f"{self._folder}/{name}.json", json.dumps(value).encode())
 
     def clear(self, name: str) -> None:
         if self.get(name) is not None:
@@ -120,6 +115,15 @@ class Notes:
         return done["result"]
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    files, path = _resolve(spark, location)
+    stream = files.create(path)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of a folder; none if it is missing."""
     files, path = _resolve(spark, folder)
