@@ -48,9 +48,11 @@ def other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Cut texts or lists into runs that hold ``size`` bytes or elements, plus at most one row."""
-    length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    ends = np.cumsum(length(values).fill_null(0).to_numpy().astype(np.int64) + 1)
+    """Cut a column into runs that hold ``size`` bytes of text or elements, plus at most one row."""
+    ends = np.arange(1, len(values) + 1)
+    if not pa.types.is_primitive(values.type):
+        length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+        ends += np.cumsum(length(values).fill_null(0).to_numpy())
     start = 0
     while start < len(values):
         stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size)) + 1

@@ -6,16 +6,23 @@ They read ``documents`` (doc_id, text), ``benchmark`` (item_id, text), ``convers
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.llm.bpe import Codec, tokenizer_file, with_decoded_text, with_token_ids
+from waybill.llm.decontamination import contamination
+from waybill.llm.packing import RankEncoder, pack_documents, write_sequences
+from waybill.llm.pii import KINDS, with_personal_data
 from waybill.llm.repetition import with_quality
 from waybill.llm.sharding import shard_of, with_shard
 from waybill.llm.simhash import near_duplicate_groups
 from waybill.queries.dataset import table_path
+from waybill.sources.folders import new_folder
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
+WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +57,56 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = [name for name in judged.columns if name.endswith("_share")]
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
     return judged.select("doc_id", *counts, "base_failed", "kept", *shares, failed_rules)
+
+
+def benchmark_tiling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds half or more of a benchmark item, and which it holds most of."""
+    found = contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.withColumn("n_tiles", F.size("tiles")).drop("text_hash", "tiles")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, store them, and list what was stored."""
+    encoder = RankEncoder(tokenizer_file(BYTE_VOCABULARY))
+    sequences = pack_documents(_documents(spark, data_dir), encoder)
+    return write_sequences(sequences, new_folder(spark)).select(
+        "sequence_id",
+        "n_tokens",
+        "doc_ids",
+        "doc_offsets",
+        "cu_seqlens",
+        F.sha2("input_ids", 256).alias("input_ids_sha256"),
+        F.crc32("position_ids").alias("position_ids_crc32"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document and decode it again, with digests of the ids and of the decoded text."""
+    codec = Codec(tokenizer_file(WORD_VOCABULARY))
+    encoded = with_token_ids(_documents(spark, data_dir), codec, packed=True)
+    return with_decoded_text(encoded, codec).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of each document's plain identifiers, and the spans of all of them."""
+
+    def listed(spans: Column) -> Column:
+        fields = ("kind", "start", "end")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", *(span[f] for f in fields)))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    base = F.filter("personal_data", lambda span: span["is_base"])
+    return with_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+    )
