@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.bpe import Codec, tokenizer_file, with_decoded_text, with_token_ids
+from waybill.llm.cross_entropy import cross_entropy_difference
 from waybill.llm.decontamination import contamination
+from waybill.llm.license_texts import BASE_PHRASES
+from waybill.llm.licenses import with_licenses
 from waybill.llm.packing import RankEncoder, pack_documents, write_sequences
 from waybill.llm.pii import KINDS, with_personal_data
 from waybill.llm.repetition import with_quality
 from waybill.llm.sharding import shard_of, with_shard
 from waybill.llm.simhash import near_duplicate_groups
-from waybill.queries.dataset import table_path
+from waybill.llm.warc import WebArchive
+from waybill.queries.dataset import RUN_TIME, table_path
 from waybill.sources.folders import new_folder
 
 SHARDS = 40
@@ -110,3 +114,38 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("personal_data")).alias("spans"),
     )
+
+
+def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document reads like the conversations than like all documents."""
+    target = read_table(spark, data_dir, "conversations")
+    return cross_entropy_difference(_documents(spark, data_dir), target)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, and where it has the three base phrases."""
+    is_base = F.filter("mentions", lambda mention: mention["phrase"].isin(*BASE_PHRASES))
+    scanned = with_licenses(_documents(spark, data_dir)).withColumn("base", is_base)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, look each URL up in the index, and describe the records read back."""
+    pages, archive = read_table(spark, data_dir, "pages"), WebArchive(spark, new_folder(spark))
+    archive.write(pages, RUN_TIME)
+    return archive.read(archive.captures_of(pages)).select(
+        "page_id",
+        F.octet_length("html").cast("long").alias("payload_bytes"),
+        F.sha2("html", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
