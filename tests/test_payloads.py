@@ -33,12 +33,21 @@ def parse(text):
     return found if isinstance(found, dict) else None
 
 
+def as_json(value):
+    """Compact JSON with every number as it was written."""
+    if isinstance(value, list):
+        return f"[{','.join(map(as_json, value))}]"
+    if isinstance(value, dict):
+        return f"{{{','.join(f'{as_json(k)}:{as_json(v)}' for k, v in value.items())}}}"
+    return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+
 def read_field(text, name, kind):
     value = (parse(text) or {}).get(name)
     if kind is FieldType.TEXT:
         if value is None or isinstance(value, str):
             return value
-        return json.dumps(json.loads(text)[name], separators=(",", ":"), ensure_ascii=False)
+        return as_json(value)
     if not isinstance(value, str):
         return None
     if kind is FieldType.INTEGER:
@@ -58,6 +67,9 @@ def payloads():
     seeds += ['{"id":-0,"value":1.50}', '{"id":1e3,"value":"1.50"}', '{"id":1,"value":-2E+999}']
     seeds += ['{"a:":"b:", "c1234" : 1020.5e10, "":false}', '{"id":1}{"id":2}', '{"id":1},{"id":2}']
     seeds += ['{"id":1,"value":-0}', '{"id":1,"value":NaN}', '{"id":1},{"end of payload":""}']
+    nested = ["[1.50, 1e2]", '{"a":0.12345678901234567890123}', "[1e400]", '[-0,"1.50"]', '"[1.0"']
+    seeds += [f'{{"id":1,"value":{value}}}' for value in [*nested, r'"[\u0001x\""']]
+    seeds += ['{"id":4,"value":"x"},{"end of payload":""}]} junk']
     found = set(seeds)
     for _ in range(6_000):
         text = chance.choice(seeds)

@@ -3,7 +3,8 @@
 A payload is *well-formed* if it is exactly one JSON object. ``from_json`` alone can't tell, since
 it ignores whatever follows the first value and reads on after some errors. So the payload is parsed
 as the first element of an array that ends with a marker. The marker comes second only if the
-payload ended where it should, and the parser's column for corrupt records shows any error.
+payload ended where it should, and the parser's column for corrupt records shows any error. A payload
+can't forge the marker, which holds the payload's own digest.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ _STRICT_JSON = {
 }
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _VALID_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-_REWRITTEN_NUMBER = r'0|-?[0-9]++\.[0-9E-]++|"-?Infinity"'
+_MAY_BE_RESPELLED = r'0|-?[0-9]++\.[0-9E-]++|"-?Infinity"|(?s:[\[{].*+)'
+_UP_TO_NEXT_NUMBER = rf'\G((?:"{_STRING_CONTENT}"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 _SIMPLE_VALUES = {
     FieldType.INTEGER: "(?:-?[1-9][0-9]*+|0)",
     FieldType.TIME: f'"{TIME_PATTERN}"',
@@ -66,8 +68,15 @@ def may_mention(payload: Column, text: str) -> Column:
     return payload.contains(text) | payload.contains("\\")
 
 
-def _parse_marked(payload: Column, element_type: str) -> Column:
-    marked = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{_END_MARKER}":""}}]}}'))
+def _digest(payload: Column) -> Column:
+    """A text that the payload can't contain."""
+    return F.sha2(payload, 256)
+
+
+def _parse_marked(payload: Column, text: Column, element_type: str) -> Column:
+    """Parse the payload's ``text``, or one derived from it, followed by the payload's marker."""
+    marker = F.lit(f',{{"{_END_MARKER}":"'), _digest(payload), F.lit('"}')
+    marked = F.concat(F.lit('{"items":['), text, *marker, F.lit("]}"))
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"}
     return F.from_json(marked, f"items array<{element_type}>, error string", options)
 
@@ -75,7 +84,7 @@ def _parse_marked(payload: Column, element_type: str) -> Column:
 def parse_members(payload: Column, names: Sequence[str]) -> Column:
     """Parse any payload, for ``is_well_formed`` and ``parsed_member``."""
     members = ", ".join(f"`{name}` string" for name in (*names, _END_MARKER))
-    return _parse_marked(payload, f"struct<{members}>")
+    return _parse_marked(payload, payload, f"struct<{members}>")
 
 
 def members_of(parsed: Column) -> Column:
@@ -83,10 +92,10 @@ def members_of(parsed: Column) -> Column:
     return F.get(parsed["items"], 0)
 
 
-def is_well_formed(parsed: Column) -> Column:
+def is_well_formed(payload: Column, parsed: Column) -> Column:
     """Whether the parsed payload was one JSON object and nothing else. Never null."""
     items = parsed["items"]
-    ends_in_time = F.get(items, 1)[_END_MARKER].isNotNull() & (F.size(items) == 2)
+    ends_in_time = F.get(items, 1)[_END_MARKER].eqNullSafe(_digest(payload)) & (F.size(items) == 2)
     return parsed["error"].isNull() & members_of(parsed).isNotNull() & ends_in_time
 
 
@@ -95,10 +104,30 @@ def parsed_member(payload: Column, parsed: Column, name: str, kind: FieldType) -
     text = members_of(parsed)[name]
     if kind is not FieldType.TEXT:
         return text
-    # The parser respells numbers such as 1.50 and -0. As strings they keep the sender's digits.
-    all_quoted = F.regexp_replace(payload, f'"({_STRING_CONTENT})"|(-?[0-9][0-9.eE+-]*+)', '"$1$2"')
-    as_sent = F.from_json(all_quoted, f"`{name}` string", _STRICT_JSON)[name]
-    return F.when(matches(text, _REWRITTEN_NUMBER), as_sent).otherwise(text)
+    return F.when(matches(text, _MAY_BE_RESPELLED), _as_sent(payload, name)).otherwise(text)
+
+
+def _as_sent(payload: Column, name: str) -> Column:
+    """A member's text with the sender's digits, where the parser would respell 1.50, -0 or 1e2.
+
+    Numbers pass through it as strings that begin with the digest, and lose their quotes afterwards.
+    """
+    digest = _digest(payload)
+
+    def unquoted(text: Column) -> Column:
+        # The JSON text of an array or an object has no control character of its own.
+        flagged = F.replace(text, F.concat(F.lit('"'), digest), F.lit("\x01"))
+        return (
+            F.when(text.startswith(digest), F.replace(text, digest))
+            .when(text.contains(digest), F.regexp_replace(flagged, r'\x01([^"]*+)"', "$1"))
+            .otherwise(text)
+        )
+
+    as_string = F.concat(F.lit('$1"'), digest, F.lit('$2"'))
+    quoted = F.regexp_replace(payload, F.lit(_UP_TO_NEXT_NUMBER), as_string)
+    member = F.from_json(quoted, f"`{name}` string", _STRICT_JSON)[name]
+    # As the element of an array, the member is parsed once for all its uses.
+    return F.transform(F.array(member), unquoted)[0]
 
 
 def shape_of(payload: Column) -> Column:
@@ -119,7 +148,7 @@ def parse_tagged(payload: Column) -> Column:
     Every string is given an ``s`` in front, so that a value's first character tells its type.
     """
     tagged = F.regexp_replace(payload, f'"({_STRING_CONTENT}"?)', '"s$1')
-    return _parse_marked(tagged, "map<string, string>")
+    return _parse_marked(payload, tagged, "map<string, string>")
 
 
 def tagged_member(key: Column, value: Column) -> tuple[Column, Column]:

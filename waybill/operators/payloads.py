@@ -49,7 +49,7 @@ def _reading_steps(
     """The projections of ``with_fields``. Cached, as they take a thousand calls into the JVM."""
     fields, payload = dict(layout), F.col(column)
     simple, parsed = F.col("_simple"), F.col("_parsed")
-    well_formed = json_text.is_well_formed(parsed)
+    well_formed = json_text.is_well_formed(payload, parsed)
     texts, readings = {}, {WELL_FORMED: simple | well_formed}
     for name in wanted:
         kind, text = fields[name], F.col(f"_text_{name}")

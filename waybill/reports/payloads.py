@@ -63,7 +63,7 @@ def schema_drift(envelopes: DataFrame) -> DataFrame:
         F.max("wf_id").alias("last_id"),
     )
     parsed = F.col("parsed")
-    members = F.when(json_text.is_well_formed(parsed), json_text.members_of(parsed))
+    members = F.when(json_text.is_well_formed(F.col("shape"), parsed), json_text.members_of(parsed))
     field, json_type = json_text.tagged_member(F.col("key"), F.col("value"))
     return (
         shapes.withColumn("parsed", json_text.parse_tagged(F.col("shape")))
