@@ -30,10 +30,11 @@ def test_pivot_columns_that_spark_would_confuse_get_numbers(spark):
     assert rows_of(wide) == [(1, 1, 2, 0), (2, 0, 0, 1)]
 
 
-def test_a_pivot_that_is_too_wide_is_an_error_and_not_cut(spark):
-    rows = spark.range(3).selectExpr("0 AS row", "id")
-    with scoped_settings(spark, {"spark.sql.pivotMaxValues": 2}), pytest.raises(DefinitionError):
-        pivot_all_counts(rows, "row", "id")
+def test_a_pivot_has_all_its_columns_whatever_sparks_own_limit(spark):
+    rows = spark.range(300).selectExpr("id % 3 AS row", "nullif(id, 299) AS number")
+    with scoped_settings(spark, {"spark.sql.pivotMaxValues": 2}):
+        found = rows_of(pivot_all_counts(rows, "row", "number"))
+    assert found == [(row, *(int(n % 3 == row) for n in range(299))) for row in range(3)]
 
 
 def test_a_function_gives_the_same_on_columns_arrays_and_values(spark):

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from waybill.errors import DefinitionError
 from waybill.functions.aggregates import or_zero
 from waybill.functions.text import quoted_name
 from waybill.sources.folders import pin
+from waybill.sources.literals import literal_rows
 
 AGGREGATES = {
     "sum": lambda column: or_zero(F.sum(column)),
@@ -63,21 +65,25 @@ def pivot_all_counts(rows: DataFrame, index: str, column: str) -> DataFrame:
     """``pivot_counts`` with a column for every non-null value found, in ascending order.
 
     Spark's column names ignore case, so a value that collides with an earlier one gets ``_2``,
-    ``_3`` and so on. More than ``spark.sql.pivotMaxValues`` values are an error: such a table
-    belongs in the long form.
+    ``_3`` and so on. The values become the result's schema; there is no other limit to them.
     """
-    limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     cells = pin(rows.groupBy(index, column).agg(F.count("*").alias("_rows")))
-    found = cells.select(column).dropna().distinct().orderBy(column).take(limit + 1)
-    if len(found) > limit:
-        raise DefinitionError(f"{column} has more than spark.sql.pivotMaxValues = {limit} values")
-    values = [row[0] for row in found]
-    entry = F.when(F.col(column).isNotNull(), F.struct(column, "_rows"))
-    # A map has one entry per column of the result, which the limit above bounds.
-    wide = cells.groupBy(index).agg(F.map_from_entries(F.collect_list(entry)).alias("_cells"))
-    by_value = F.col("_cells")
-    counts = [or_zero(by_value[value]) for value in values]
-    return wide.select(index, *counts).toDF(*_distinct_names([index, *map(str, values)]))
+    found = cells.select(column).dropna().distinct()
+    values = [row[0] for row in found.orderBy(column).collect()]
+    schema = StructType([StructField("_place", IntegerType()), *found.schema])
+    placed = cells.join(literal_rows(rows.sparkSession, enumerate(values), schema), column, "left")
+
+    def with_zeros_before(cell: Column, number: Column) -> Column:
+        before = F.coalesce(F.get("_cells", number - 1)["_place"], F.lit(-1))
+        return F.array_append(F.array_repeat(F.lit(0), cell["_place"] - before - 1), cell["_rows"])
+
+    # A list has at most one entry for each column of the result.
+    entries = F.collect_list(F.when(F.col("_place").isNotNull(), F.struct("_place", "_rows")))
+    sparse = placed.groupBy(index).agg(F.sort_array(entries).alias("_cells"))
+    dense = sparse.select(index, F.flatten(F.transform("_cells", with_zeros_before)).alias("_all"))
+    counts = [f"coalesce(get(_all, {place}), 0)" for place in range(len(values))]
+    wide = dense.selectExpr(quoted_name(index), *counts)
+    return wide.toDF(*_distinct_names([index, *map(str, values)]))
 
 
 def unpivot_counts(
