@@ -149,3 +149,19 @@ def test_the_learned_volume_is_the_least_squares_fit_and_flags_an_outage(spark):
     assert [row.expected for row in found] == pytest.approx(fitted[training:])
     assert found[0].sigma == pytest.approx((volumes - fitted)[:training].std())
     assert [row.run_day for row in found if not row.is_ok] == [first + timedelta(outage)]
+
+
+def test_an_aggregate_rule_sees_only_the_rows_of_its_filter(spark):
+    rules = {
+        "all": AggregateRule("sum(n) = 3"),
+        "none": AggregateRule("count(*) = 0", where="n > 9"),
+        "positive": AggregateRule("sum(10 / n) = 2", where=F.col("n") > 0),
+    }
+    found = check_rules(numbers(spark, -2, 0, 5, None), rules).drop("failed_cnt")
+    assert rows_of(found) == [("all", 4, True), ("none", 0, False), ("positive", 1, True)]
+
+
+def test_the_days_of_an_interval_check_reach_the_scan(spark, small_tables):
+    pets, limits = read_table(spark, small_tables, "pets"), {"n": [ChangeLimit("max_over_min", 2)]}
+    checked = check_interval(pets, "birth_date", date(2020, 1, 8), {"n": F.count("*")}, limits)
+    assert "GreaterThanOrEqual(birth_date,2020-01-08)" in plan_of(checked)

@@ -1,8 +1,8 @@
-"""Checks on the columns and rows of a table. However many are declared, it is read once."""
+"""Checks on the columns and rows of a table. Those declared together share one pass."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -13,6 +13,7 @@ from pyspark.sql.types import NumericType
 
 from waybill.errors import DefinitionError
 from waybill.functions.aggregates import holds, or_zero
+from waybill.operators.reshape import stack
 from waybill.quality.bounds import CONDITIONS, meets
 
 # Each measure is given the column's values within the covered rows, and the test for those rows.
@@ -31,6 +32,11 @@ def _expression(condition: Column | str | None) -> Column:
     return F.expr(condition) if isinstance(condition, str) else condition
 
 
+def _check_conditions(conditions: Mapping[str, float]) -> None:
+    if not conditions or not set(conditions) <= set(CONDITIONS):
+        raise DefinitionError(f"conditions must be among {', '.join(CONDITIONS)}")
+
+
 @dataclass(frozen=True)
 class ColumnCheck:
     """One of ``MEASURES`` of a column, and conditions on it such as ``{"at_least": 1}``.
@@ -47,8 +53,7 @@ class ColumnCheck:
     def __post_init__(self) -> None:
         if self.measure not in MEASURES:
             raise DefinitionError(f"unknown check {self.measure!r}; use {', '.join(MEASURES)}")
-        if not self.conditions or not set(self.conditions) <= set(CONDITIONS):
-            raise DefinitionError(f"conditions must be among {', '.join(CONDITIONS)}")
+        _check_conditions(self.conditions)
 
 
 @dataclass(frozen=True)
@@ -61,15 +66,33 @@ class RowRule:
 
 @dataclass(frozen=True)
 class AggregateRule:
-    """A condition on aggregates of the whole table, such as ``count(*) >= 1000``."""
+    """A condition such as ``count(*) >= 1000`` on all rows, or on those that meet ``where``."""
 
     condition: Column | str
+    where: Column | str | None = None
 
 
-def _one_row_each(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
+@dataclass(frozen=True)
+class PartitionRule:
+    """Conditions such as ``{"at_least": 20}`` on an aggregate of the rows that meet ``where``.
+
+    ``aggregate`` is a function of a column that ignores nulls, such as ``F.sum``.
+    """
+
+    aggregate: Callable[[Column], Column]
+    value: Column | str
+    conditions: Mapping[str, float]
+    where: Column | str | None = None
+
+    def __post_init__(self) -> None:
+        _check_conditions(self.conditions)
+
+
+def _one_row_each(rows: DataFrame, results: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
     if not results:
         raise DefinitionError("declare at least one check")
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    gathered = rows.groupBy(*by).agg(F.array(*results).alias("results"))
+    return gathered.select(*by, F.inline("results"))
 
 
 def check_columns(rows: DataFrame, checks: Sequence[ColumnCheck]) -> DataFrame:
@@ -96,23 +119,57 @@ def check_columns(rows: DataFrame, checks: Sequence[ColumnCheck]) -> DataFrame:
 def check_rules(rows: DataFrame, rules: Mapping[str, RowRule | AggregateRule]) -> DataFrame:
     """``rule_name``, ``checked_cnt``, ``failed_cnt`` and ``is_ok`` for each named rule.
 
-    A rule that covers no rows fails, and so does a row for which a rule is null.
+    A rule that covers no rows fails, and so does a row for which a rule is null. An aggregate rule
+    with a filter gets a pass of its own, over just those rows.
     """
-    results = []
+    shared, own = [], []
     for name, rule in rules.items():
-        is_true = holds(_expression(rule.condition))
-        if isinstance(rule, RowRule):
-            covered = _expression(rule.where)
-            checked, failed = F.count_if(covered), F.count_if(covered & ~is_true)
-            is_true = failed == 0
+        if isinstance(rule, AggregateRule) and rule.where is not None:
+            own.append(_one_row_each(rows.where(rule.where), [_verdict(name, rule)]))
         else:
-            checked, failed = F.count("*"), F.lit(None).cast("bigint")
+            shared.append(_verdict(name, rule))
+    return stack([_one_row_each(rows, shared), *own] if shared or not own else own)
+
+
+def check_partitions(
+    rows: DataFrame,
+    by: Sequence[str],
+    rules: Mapping[str, PartitionRule],
+    where: Column | str | None = None,
+) -> DataFrame:
+    """``rule_name``, ``checked_cnt``, ``measured`` and ``is_ok`` for each rule and value of ``by``.
+
+    ``where`` is a filter common to all rules. A partition that the filters leave no row is listed
+    too, and fails.
+    """
+    results = []
+    for name, rule in rules.items():
+        covered = _expression(where) & _expression(rule.where)
+        checked = F.count_if(covered)
+        measured = rule.aggregate(F.when(covered, _expression(rule.value)))
+        verdicts = [meets(measured, *each, None) for each in rule.conditions.items()]
         results.append(
             F.struct(
                 F.lit(name).alias("rule_name"),
                 checked.alias("checked_cnt"),
-                failed.alias("failed_cnt"),
-                ((checked > 0) & is_true).alias("is_ok"),
+                measured.alias("measured"),
+                holds(reduce(and_, verdicts, checked > 0)).alias("is_ok"),
             )
         )
-    return _one_row_each(rows, results)
+    return _one_row_each(rows, results, by)
+
+
+def _verdict(name: str, rule: RowRule | AggregateRule) -> Column:
+    is_true = holds(_expression(rule.condition))
+    if isinstance(rule, RowRule):
+        covered = _expression(rule.where)
+        checked, failed = F.count_if(covered), F.count_if(covered & ~is_true)
+        is_true = failed == 0
+    else:
+        checked, failed = F.count("*"), F.lit(None).cast("bigint")
+    return F.struct(
+        F.lit(name).alias("rule_name"),
+        checked.alias("checked_cnt"),
+        failed.alias("failed_cnt"),
+        ((checked > 0) & is_true).alias("is_ok"),
+    )

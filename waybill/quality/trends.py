@@ -56,10 +56,16 @@ def check_interval(
     if not limits or not set(limits) <= set(metrics):
         raise DefinitionError(f"give limits for some of the metrics {list(metrics)}")
     days = (day, day - timedelta(days=days_back))
-    its_day = F.col(time_column).cast("date")
+    time, kind = F.col(time_column), rows.select(time_column).schema[0].dataType
+
+    def falls_on(its_day: date) -> Column:
+        """Bounds on the bare column, which a source can use to skip other days."""
+        start, end = (F.lit(its_day + timedelta(days=step)).cast(kind) for step in (0, 1))
+        return (time >= start) & (time < end)
+
     per_day = (
-        rows.where(its_day.isin(*days))
-        .groupBy(its_day.alias("_day"))
+        rows.where(falls_on(days[0]) | falls_on(days[1]))
+        .groupBy(time.cast("date").alias("_day"))
         .agg(*[metric.alias(name) for name, metric in metrics.items()])
     )
     results = []

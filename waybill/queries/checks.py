@@ -18,7 +18,7 @@ from waybill.operators.packets import of_stream
 from waybill.operators.reshape import stack, stack_labelled
 from waybill.quality import constraints, probes, tables, trends
 from waybill.quality.probes import ThresholdCheck, ValueCheck
-from waybill.quality.tables import AggregateRule, ColumnCheck, RowRule
+from waybill.quality.tables import AggregateRule, ColumnCheck, PartitionRule, RowRule
 from waybill.quality.trends import ChangeLimit
 from waybill.queries.dataset import DAILY, KEYED, RUN_TIME, STREAMS, read_table
 
@@ -59,6 +59,25 @@ def check_table_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_partition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three rules on each business date of the daily target, leaving out rows without a time.
+
+    A date needs 20 rows, a morning total of 10,000, and no value above 20,000 among the rows that
+    belong to it. The dates that fail are those to ask the sender for again.
+    """
+    event, total = F.col("id"), F.col("value").cast("decimal(38,0)")
+    rules = {
+        "enough_rows": PartitionRule(F.count, F.lit(1), {"at_least": 20}),
+        "morning_total": PartitionRule(F.sum, total, {"at_least": 10_000}, F.hour(event) < 12),
+        "no_outlier": PartitionRule(
+            F.max, "value", {"at_most": 20_000}, F.col("wf_key") == date_text(event)
+        ),
+    }
+    rows = read_table(spark, data_dir, DAILY.target)
+    checked = tables.check_partitions(rows, ["wf_key"], rules, where=event > time_literal(EPOCH))
+    return checked.withColumn("measured", F.col("measured").try_cast("bigint"))
+
+
 def check_truthy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probes of the keyed target that pass only with a row free of zero, empty, false and null."""
     rows = read_table(spark, data_dir, KEYED.target)

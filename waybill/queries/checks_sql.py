@@ -144,3 +144,21 @@ UNION ALL
 SELECT 'append', wf_key, count(*) FROM envelopes
 WHERE wf_name = 'tb_tmp3' AND NOT EXISTS (SELECT * FROM replaced) GROUP BY wf_key
 """
+
+
+def _partition_rule(name: str, aggregate: str, condition: str, where: str = "true") -> str:
+    covered = f"FILTER (id > {EPOCH} AND {where})"
+    return f"""
+    SELECT wf_key, '{name}' AS rule_name, count(*) {covered} AS checked_cnt,
+           try_cast({aggregate} {covered} AS BIGINT) AS measured,
+           checked_cnt > 0 AND {aggregate} {covered} {condition} AS is_ok
+    FROM target_daily GROUP BY wf_key"""
+
+
+PARTITION_RULES = " UNION ALL ".join(
+    [
+        _partition_rule("enough_rows", "count(*)", ">= 20"),
+        _partition_rule("morning_total", "sum(value)", ">= 10000", "id::TIME < TIME '12:00:00'"),
+        _partition_rule("no_outlier", "max(value)", "<= 20000", "wf_key = id::DATE::VARCHAR"),
+    ]
+)
