@@ -143,12 +143,19 @@ def staff_custom_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_python_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salary plus age by a Python function, as for a rule that Spark has no expression for."""
+    """Salary plus age, beside the first name without accents for matching it with other lists.
 
-    def add(salaries: pa.Array, ages: pa.Array) -> pa.Array:
-        return pc.add(salaries.cast(pa.int64()), ages)
+    Spark has no function for Unicode decomposition, so only that column is computed in Python.
+    """
 
-    functions = {"salary_plus_age": RowFunction(add, ["salary", age_number()], "bigint", "arrays")}
+    def without_accents(names: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(names, "NFD"), r"\pM", "")
+
+    salary = F.col("salary").cast("bigint")
+    functions = {
+        "salary_plus_age": RowFunction(F.try_add, [salary, age_number()], "bigint"),
+        "plain_name": RowFunction(without_accents, ["first_name"], "string", "arrays"),
+    }
     return apply_functions(_flat_staff(spark, data_dir), functions).select("id", *functions)
 
 

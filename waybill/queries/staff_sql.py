@@ -74,7 +74,10 @@ SELECT id, salary::BIGINT + {_AGE} AS salary_plus_age,
 FROM {FLAT_STAFF}
 """
 
-SALARY_PLUS_AGE = f"SELECT id, salary_plus_age FROM ({ROW_SUMS})"
+SALARY_PLUS_AGE = f"""
+SELECT id, salary::BIGINT + {_AGE} AS salary_plus_age, strip_accents(first_name) AS plain_name
+FROM {FLAT_STAFF}
+"""
 
 TEAM_AGGREGATES = """
 SELECT dep_id, team, coalesce(sum(salary), 0)::BIGINT AS salary, count(id) AS id,
