@@ -230,6 +230,11 @@ AWKWARD = {
         (6, APRIL, "view", 1.0, None),
     ],
 }
+# Everything comes before the first of two nightly runs, but for one row and the last delivery.
+AWKWARD["envelope_arrivals"] = [
+    (*row, datetime(2024, 6, 6, 2 if row[0] == 5_000_000_000 or row[3] == "null" else 1))
+    for row in AWKWARD["envelopes"]
+]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 from collections import Counter
 from functools import partial
@@ -9,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-from waybill.model import CONTROL_STREAM, ENVELOPE_SCHEMA
+from waybill.model import CONTROL_STREAM, ENVELOPE, ENVELOPE_SCHEMA
 from waybill.plans.exchange import Exchange
 from waybill.queries.dataset import new_database_name
 from waybill.session import side_by_side
@@ -44,6 +45,17 @@ def envelopes(spark, rows):
     return literal_rows(spark, rows, ENVELOPE_SCHEMA)
 
 
+def write_mixed_line_ends(folder):
+    """Write envelope files as different senders would, and return all their rows."""
+    rows = [(1, "a", "", ""), (2, "a", "k", "plain"), (3, "", "k", '"one\r\ntwo\nthree\r')]
+    folder.mkdir()
+    (folder / "empty.csv").touch()
+    for name, line_end in {"unix [1].csv": "\n", "windows 100%.csv": "\r\n"}.items():
+        with open(folder / name, "w", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([ENVELOPE, *rows])
+    return rows * 2
+
+
 def reopen(exchange):
     """The exchange as a new process without a metastore finds it."""
     return Exchange(exchange.spark, new_database_name(), exchange.warehouse.location)

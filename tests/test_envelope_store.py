@@ -1,11 +1,14 @@
 import csv
+import re
+from unittest.mock import Mock, create_autospec
 
 import pytest
 
-from tests.support import envelopes, plan_of, reopen, rows_of, values_of
+from tests.support import envelopes, plan_of, reopen, rows_of, values_of, write_mixed_line_ends
+from waybill import DefinitionError
 from waybill.model import ENVELOPE
 from waybill.sources.csv_files import write_csv
-from waybill.sources.folders import save
+from waybill.sources.folders import Notes, save
 
 STREAMS = ["a", "A", "a ", ""]
 
@@ -46,7 +49,7 @@ def test_released_rows_stay_away_after_a_restart(spark, exchange, tmp_path):
     origin = save(drop_of(spark, 1), str(tmp_path))
     exchange.source.attach(str(tmp_path), "attached")
     exchange.source.land(drop_of(spark, 2), "landed")
-    found = exchange.source.waiting_drops()
+    found = exchange.source.last_drop()
     exchange.source.land(drop_of(spark, 3), "later")
 
     exchange.source.release(["a"], found)
@@ -55,5 +58,48 @@ def test_released_rows_stay_away_after_a_restart(spark, exchange, tmp_path):
         assert values_of(source.read("A"), "wf_id") == [1, 2, 3]
 
     exchange.source.release(STREAMS, found)
-    assert exchange.source.waiting_drops() == ["later"]
+    assert set(values_of(exchange.source.read(), "wf_id")) == {3}
+    assert set(values_of(spark.table(reopen(exchange).source.table.name), "wf_id")) == {3}
     assert origin.count() == len(STREAMS)
+
+
+def test_each_file_is_read_with_its_own_line_end(exchange, tmp_path):
+    rows = write_mixed_line_ends(tmp_path / "drop")
+    exchange.land_files(str(tmp_path / "drop"), "drop")
+    assert rows_of(exchange.source.read()) == sorted(rows)
+
+
+def test_landing_a_folder_again_takes_its_new_files_and_refuses_changed_ones(exchange, tmp_path):
+    def land(name, line):
+        (tmp_path / name).write_text(f"{','.join(ENVELOPE)}\n{line}\n")
+        exchange.land_files(str(tmp_path), "folder")
+
+    land("one.csv", "1,a,k,x")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        land("two.csv", "broken on purpose")
+    land("two.csv", "2,a,k,x")
+    with pytest.raises(DefinitionError, match="one.csv"):
+        land("one.csv", "1,a,k,longer")
+    assert values_of(exchange.source.read(), "wf_id") == [1, 2]
+
+
+def test_rows_of_a_landing_that_never_ended_stay_hidden(spark, exchange, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(exchange.source, "_complete", Mock(side_effect=InterruptedError))
+        exchange.source.land(drop_of(spark, 1), "cut short")
+    exchange.source.land(drop_of(spark, 2).limit(1), "next")
+    assert values_of(exchange.source.read(), "wf_id") == [2]
+
+
+def test_the_work_of_reading_does_not_grow_with_the_drops(spark, exchange, monkeypatch):
+    def effort_after(drops):
+        for drop in range(drops):
+            exchange.source.land(drop_of(spark, drop).limit(2).coalesce(1), str(drop))
+        exchange.source.release(["a"], drops)
+        with monkeypatch.context() as patch:
+            patch.setattr(Notes, "get", get := create_autospec(Notes.get, side_effect=Notes.get))
+            waiting = exchange.source.read()
+        assert waiting.count() == drops
+        return get.call_count, len(re.sub("[0-9]", "", str(waiting._jdf.queryExecution().analyzed())))
+
+    assert effort_after(2) == effort_after(20)

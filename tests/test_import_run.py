@@ -3,6 +3,8 @@ from datetime import timedelta
 
 import pytest
 
+from tests import sample_tables
+from tests.sample_tables import AWKWARD
 from tests.support import (
     SENT,
     control_row,
@@ -13,7 +15,7 @@ from tests.support import (
     rows_of,
     values_of,
 )
-from waybill import CheckFailed, DefinitionError, ImportRun, Status
+from waybill import CheckFailed, DefinitionError, ImportRun, Status, run_import
 from waybill.model import CONTROL_STREAM
 from waybill.operators.audit import read_audits
 from waybill.plans.gates import judge_batch
@@ -64,14 +66,37 @@ def test_checks_and_release_can_be_turned_off(exchange):
     [lambda rows: [], lambda rows: rows[:-1], lambda rows: rows[1:], lambda rows: rows + rows[-1:]],
     ids=["nothing came", "no self-row", "stream lost", "self-row doubled"],
 )
-def test_a_failed_manifest_check_writes_nothing(exchange, damage):
+def test_a_failed_manifest_check_writes_nothing_but_its_record(exchange, damage):
     rows = damage(delivery(1, {("tb_tmp3", "k"): [payload(1, "a")]}))
     assert set(run(exchange, rows)[1].values()) == {Status.MANIFEST_FAILED}
-    assert list_names(exchange.spark, exchange.warehouse.path("runs")) == []
+    summary = run_import(exchange, STREAMS, RUN_TIME)
+    assert rows_of(summary, "status", "row_cnt") == [("manifest_failed", 0)] * 6
     assert set(list_names(exchange.spark, exchange.warehouse.path("tables"))) <= {"envelopes"}
     assert rows_of(exchange.source.read()) == sorted(rows)
 
 
+def test_a_run_that_its_manifests_stopped_can_be_started_again_with_more_rows(spark, exchange):
+    late, *early = delivery(1, {("tb_tmp3", "k"): [payload(1, "a")]})
+    job, _ = run(exchange, early, [KEYED])
+    assert values_of(job.record.rows("manifest_check"), "is_ok") == [False]
+    exchange.source.land(envelopes(spark, [late]), "late")
+    assert ImportRun(exchange, [KEYED], RUN_TIME).run() == {"tb_tmp3": Status.LOADED}
+
+
+def test_rows_that_failed_their_output_check_are_not_appended_again(exchange):
+    repeated = delivery(1, {("tb_tmp4", "mon"): [payload(1, "twice")] * 2})
+    assert run(exchange, repeated, [APPENDED])[1] == {"tb_tmp4": Status.OUTPUT_FAILED}
+    for wf_id in (2, 3):
+        rows = delivery(wf_id, {("tb_tmp4", "tue"): [payload(wf_id, "once")]})
+        _, statuses = run(reopen(exchange), rows, [APPENDED], RUN_TIME + timedelta(days=wf_id))
+        assert statuses == {"tb_tmp4": Status.LOADED}
+    exchange = reopen(exchange)
+    assert values_of(exchange.target(APPENDED).read(), "id") == [1, 2, 3]
+    audits = read_audits(exchange.log.read()).where("wf_name = 'tb_tmp4'")
+    assert rows_of(audits, "wf_id", "cnt") == [(1, 1), (2, 1), (3, 1)]
+    assert exchange.source.read().isEmpty()
+
+
 def test_a_lost_control_row_stops_the_run_before_any_target(exchange):
     data_row, _, self_row = delivery(1, {("tb_tmp3", "k"): [payload(1, "a")]})
     job, statuses = run(exchange, [data_row, self_row])
@@ -89,7 +114,7 @@ def test_a_packet_left_behind_is_loaded_once_its_last_row_has_come(exchange):
     rows = [late, *delivery(2, {("tb_tmp3", "tue"): [payload(3, "next")]})]
     assert run(exchange, rows, [KEYED], NEXT_DAY)[1] == {"tb_tmp3": Status.LOADED}
     assert values_of(exchange.target(KEYED).read(), "value") == ["early", "late", "next"]
-    assert exchange.source.waiting_drops() == []
+    assert exchange.source.read().isEmpty()
 
 
 def test_only_the_newest_delivery_decides_an_upsert(exchange):
@@ -109,10 +134,13 @@ def state_of(exchange, streams):
 
 
 def test_a_run_that_dies_after_every_write_ends_like_an_undisturbed_one(
-    spark, awkward_tables, monkeypatch
+    spark, tmp_path, monkeypatch
 ):
+    # Without the logged count that contradicts delivery 3, every stream gets to be written.
+    log = [row for row in AWKWARD["control_log"] if (row[1], row[-1]) != ("GP_OUT", 3)]
+    tables = sample_tables.write(tmp_path, AWKWARD | {"control_log": log})
     streams = [LATEST, DAILY, KEYED, APPENDED]
-    undisturbed, exchange = (open_exchange(spark, awkward_tables, STREAMS, log=True) for _ in "12")
+    undisturbed, exchange = (open_exchange(spark, tables, STREAMS, log=True) for _ in "12")
     expected = ImportRun(undisturbed, streams, RUN_TIME).run()
     assert list(expected.values()) == ["loaded", "loaded", "loaded", "output_failed"]
 

@@ -56,6 +56,9 @@ def test_strict_unpacking_keeps_or_quarantines_every_row(spark, exchange):
     assert values_of(refused, "reason") == ["bad_id", "bad_value", "malformed"]
     kept = spark.table(exchange.warehouse.qualified("target_keyed_readable"))
     assert rows_of(kept, "id", "value") == [(0, ""), (0, ""), (7, "1")]
+    corrected = envelopes(spark, [(1, KEYED.name, "k", payload(1, "v"))])
+    assert unpack_readable(exchange, corrected, [KEYED], "first batch").isEmpty()
+    assert exchange.quarantine.read().isEmpty()
 
 
 def test_a_key_is_published_up_to_its_share_of_stray_rows(spark, exchange, tmp_path):

@@ -1,11 +1,12 @@
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import values_of
-from waybill.queries.dataset import KEYED, RUN_TIME
-from waybill.sources import tables
+from tests.support import plan_of, values_of
+from waybill.functions.text import time_literal
+from waybill.queries.dataset import DAILY, KEYED, LATEST, RUN_TIME
 from waybill.sources.literals import literal_rows
 
 EARLIER = datetime(2024, 1, 1)
@@ -19,6 +20,8 @@ BATCH = [(RUN_TIME, 1, "x", "tue", 1), (RUN_TIME, 1, "x", "tue", 1), (RUN_TIME,
         ({"mode": "append"}, "abcxy"),
         ({"mode": "full_replace"}, "xy"),
         ({"mode": "replace_partitions"}, "acxy"),
+        ({"mode": "replace_keys"}, "acxy"),
+        ({"mode": "replace_keys", "key": "value"}, "abcxy"),
         ({"mode": "replace_keys", "buckets": 1}, "acxy"),
         ({"mode": "replace_keys", "key": "wf_id"}, "bcxy"),
         ({"mode": "replace_keys", "key": "id", "buckets": 64}, "bxy"),
@@ -28,16 +31,13 @@ BATCH = [(RUN_TIME, 1, "x", "tue", 1), (RUN_TIME, 1, "x", "tue", 1), (RUN_TIME,
     ],
     ids=str,
 )
-def test_a_load_follows_its_mode_and_can_be_repeated(
-    spark, exchange, monkeypatch, definition, expected
-):
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+def test_a_load_follows_its_mode_and_can_be_repeated(spark, exchange, definition, expected):
     target = exchange.target(replace(KEYED, **definition))
     target.load(literal_rows(spark, STORED, KEYED.schema))
     for again in (False, True):
-        target.load(literal_rows(spark, BATCH, KEYED.schema), again)
+        folders = target.load(literal_rows(spark, BATCH, KEYED.schema), again)
         assert values_of(target.read(), "value") == list(expected)
-    assert values_of(target.loaded_at(RUN_TIME), "value") == list(expected.lstrip("abc"))
+    assert values_of(target.loaded_at(RUN_TIME, folders), "value") == list(expected.lstrip("abc"))
 
 
 def test_new_keys_are_added_without_rewriting_stored_files(spark, exchange):
@@ -47,3 +47,58 @@ def test_new_keys_are_added_without_rewriting_stored_files(spark, exchange):
     target.load(literal_rows(spark, BATCH[-1:], KEYED.schema))
     assert files < set(target.read().inputFiles())
     assert values_of(target.read(), "value") == list("abcy")
+
+
+def numbered(spark, numbers, time=EARLIER):
+    rows = [(time, n, str(time), f"day{n}", n) for n in numbers]
+    return literal_rows(spark, rows, KEYED.schema)
+
+
+@pytest.mark.parametrize(
+    "spec",
+    [KEYED, replace(KEYED, key="id", keys_per_bucket=4), replace(LATEST, keys_per_bucket=4)],
+    ids=["replace dates", "replace ids", "upsert"],
+)
+def test_one_restated_key_among_new_ones_rewrites_only_its_folder(spark, exchange, spec):
+    target = exchange.target(spec)
+    target.load(numbered(spark, range(20)))
+    restated = target.read_key("day5" if spec is KEYED else 5)
+    own_files, all_files = set(restated.inputFiles()), set(target.read().inputFiles())
+    assert len(own_files) == 1 and "PartitionFilters: []" not in plan_of(restated)
+
+    batch = [5, *range(20, 50)]
+    loaded = target.loaded_at(RUN_TIME, target.load(numbered(spark, batch, RUN_TIME)))
+    assert all_files - set(target.read().inputFiles()) == own_files
+    assert values_of(loaded, "id") == batch and not all_files & set(loaded.inputFiles())
+    assert values_of(target.read(), "id") == list(range(50))
+
+
+@pytest.mark.parametrize("mode", ["append", "full_replace", "replace_keys", "upsert_latest"])
+def test_every_file_is_in_id_order(spark, exchange, mode):
+    target = exchange.target(replace(KEYED, mode=mode, key="id"))
+    for start in (0, 1):
+        rows = numbered(spark, [n * 37 % 200 for n in range(start, 200, 2)])
+        target.load(rows.withColumn("insert_time", time_literal(RUN_TIME)))
+    for file in target.read().inputFiles():
+        ids = pq.ParquetFile(file.removeprefix("file:")).read()["id"].to_pylist()
+        assert ids == sorted(ids)
+
+
+def test_a_lookup_opens_only_files_that_can_match_or_are_not_indexed_yet(spark, exchange):
+    def load(*keys_and_days):
+        rows = [(RUN_TIME, EARLIER + timedelta(day), day, key, 1) for key, day in keys_and_days]
+        target.load(literal_rows(spark, rows, DAILY.schema))
+
+    def look_up():
+        found = target.look_up(EARLIER + timedelta(2), EARLIER + timedelta(3))
+        return values_of(found, "value"), len(found.inputFiles())
+
+    target = exchange.target(DAILY)
+    assert look_up() == ([], 0)
+    load(("a", 0), ("a", 1), ("b c", 1), ("b c", 2), ("c", 3), ("d", 4))
+    target.index_ids()
+    assert look_up() == ([2, 3], 2)
+    load(("a", 2), ("c", 9))
+    assert look_up() == ([2, 2], 3)
+    target.index_ids()
+    assert look_up() == ([2, 2], 2)

@@ -16,6 +16,7 @@ from waybill.queries import (
     imports_sql,
     measures,
     measures_sql,
+    runs_sql,
     staff,
     staff_sql,
     streams,
@@ -25,8 +26,11 @@ from waybill.queries import (
 )
 
 CASES = [
-    (imports.exchange_import, imports_sql.IMPORT_SUMMARY),
-    (imports.exchange_import_restart, imports_sql.STOCK_AFTER_IMPORT),
+    (imports.exchange_import, runs_sql.IMPORT_SUMMARY),
+    (imports.exchange_import_restart, runs_sql.STOCK_AFTER_IMPORT),
+    (imports.exchange_import_next_run, runs_sql.STOCK_AFTER_TWO_NIGHTS),
+    (imports.exchange_run_record, runs_sql.RECORDS_OF_TWO_RUNS),
+    (imports.exchange_round_trip, runs_sql.ROUND_TRIP_BY_KEY),
     (imports.exchange_import_quarantine, imports_sql.PACKET_FATES),
     (imports.exchange_export, imports_sql.EXPORTED_ENVELOPES),
     (imports.control_log_load, imports_sql.MERGED_LOG),
@@ -58,6 +62,7 @@ CASES = [
     (envelopes.payload_schema_drift, envelopes_sql.SCHEMA_DRIFT),
     (targets.load_summary, targets_sql.TARGET_SUMMARIES),
     (targets.latest_compaction, targets_sql.COMPACTED_TARGET),
+    (targets.target_id_lookup, targets_sql.ROWS_LOOKED_UP),
     (targets.latest_as_of, targets_sql.TARGET_AT_END_OF_MARCH),
     (targets.replace_impact_report, targets_sql.REPLACE_IMPACT),
     (targets.upsert_change_report, targets_sql.UPSERT_CHANGES),
@@ -69,6 +74,7 @@ CASES = [
     (targets.volume_bounds_learned, targets_sql.LEARNED_VOLUME_BOUNDS),
     (checks.check_columns, checks_sql.COLUMN_CHECKS),
     (checks.check_table_rules, checks_sql.TABLE_RULES),
+    (checks.check_partition_rules, checks_sql.PARTITION_RULES),
     (checks.check_truthy, checks_sql.TRUTHY_PROBES),
     (checks.check_value, checks_sql.VALUE_CHECKS),
     (checks.check_threshold, checks_sql.THRESHOLD_CHECKS),

@@ -2,20 +2,30 @@
 
 import os
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import control_row, delivery, envelopes, payload, rows_of, values_of
+from tests.support import (
+    control_row,
+    delivery,
+    envelopes,
+    payload,
+    rows_of,
+    values_of,
+    write_mixed_line_ends,
+)
 from waybill import DefinitionError
 from waybill.model import ENVELOPE_SCHEMA, LOG_SCHEMA
 from waybill.queries.dataset import DAILY, KEYED, LATEST, RUN_TIME
+from waybill.session import scoped_settings
 from waybill.sources.csv_files import write_csv
+from waybill.sources.folders import list_names, shared_root
 from waybill.sources.literals import literal_rows
 from waybill.streaming import loads
 from waybill.streaming.ingest import envelope_files, land_envelopes
-from waybill.streaming.packets import PacketTracker, PacketWatchdog
+from waybill.streaming.packets import PacketTracker
 from waybill.streaming.runner import StreamRun
 from waybill.streaming.volume import LogVolume
 
@@ -65,6 +75,27 @@ def test_every_file_lands_exactly_once_whatever_its_date(spark, exchange, tmp_pa
     assert rows_of(exchange.source.read()) == sorted(rows * 2)
 
 
+def test_arriving_files_may_differ_in_their_line_ends(spark, exchange, tmp_path):
+    rows = write_mixed_line_ends(tmp_path / "in")
+    files, run = envelope_files(spark, str(tmp_path / "in")), StreamRun(str(tmp_path / "progress"))
+    land_envelopes(files, exchange.source, run).awaitTermination()
+    assert rows_of(exchange.source.read()) == sorted(rows)
+
+
+def test_a_batch_leaves_no_working_folder_behind(spark, exchange, feed):
+    spec = replace(KEYED, key="wf_id")
+
+    def start(rows, run):
+        return loads.import_deliveries(rows, exchange, [spec], run)
+
+    before = list_names(spark, shared_root(spark))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        feed(start, delivery(1, {(spec.name, "k"): [payload(1, "a")]}))
+    assert sorted(list_names(spark, shared_root(spark))) == sorted(before)
+    assert set(list_names(spark, exchange.warehouse.location)) <= {"tables", "notes", "staging"}
+    assert list_names(spark, exchange.warehouse.path("staging")) == []
+
+
 def test_sound_deliveries_are_loaded_and_audited_once(exchange, feed):
     spec = replace(KEYED, key="wf_id")
 
@@ -147,27 +178,6 @@ def test_each_change_of_a_packet_is_published(warehouse, feed):
     assert rows_of(tracker.packets()) == [(1, "a", "k", 2, 3, "overfull")]
 
 
-def test_overdue_packets_are_reported_once_and_forgotten(warehouse, feed):
-    watchdog = PacketWatchdog(warehouse, patience=timedelta(minutes=60))
-
-    def arrive(minute, *rows):
-        timed = [(*row, NOON + timedelta(minutes=minute)) for row in rows]
-        feed(watchdog.start, timed, f"{ENVELOPE_SCHEMA}, arrival_time timestamp_ntz")
-
-    announced = [control_row(1, "a", key, 2) for key in ("in time", "short")]
-    arrive(0, *announced, *[(1, "a", key, "") for key in ("in time", "short", "unannounced")])
-    arrive(60, (1, "a", "in time", ""))
-    assert watchdog.report().isEmpty()
-    arrive(61, (2, "a", "young", ""))
-    arrive(62, (2, "a", "young", ""))
-    deadline = NOON + timedelta(minutes=60)
-    assert rows_of(watchdog.report(), "wf_key", "state", "deadline") == [
-        ("short", "waiting", deadline),
-        ("unannounced", "unannounced", deadline),
-    ]
-    assert rows_of(watchdog.watched.left_by(3), "wf_key", "arrived_cnt") == [("young", 2)]
-
-
 def test_equal_log_rows_count_once_across_batches(warehouse, feed):
     def entry(time, cnt):
         return time, "GP_OUT", "a", cnt, 10 * cnt, "{}", "k", 1

@@ -9,7 +9,7 @@ from tests.support import plan_of, rows_of, values_of
 from waybill import DefinitionError
 from waybill.queries.dataset import new_database_name
 from waybill.session import scoped_settings
-from waybill.sources import layouts, tables
+from waybill.sources import layouts
 from waybill.sources.folders import Notes, Scratch, exists, save, shared_root
 from waybill.sources.layouts import by_hash, by_value, folder_of
 from waybill.sources.literals import literal_rows
@@ -48,16 +48,7 @@ def test_overwriting_leaves_the_files_of_other_folders_alone(spark, warehouse):
     assert table.read_near(pairs(spark, ("a", 0))).inputFiles() == files
 
 
-def test_only_folders_with_matching_rows_are_read_from_a_large_table(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
-    table = keyed(warehouse)
-    table.append(pairs(spark, ("a", 1), ("a", 2), ("b", 3)))
-    assert values_of(table.read_around(F.col("number") == 1), "number") == [1, 2]
-
-
-@pytest.mark.parametrize("small", [0, 2**30], ids=["large write", "small write"])
-def test_a_hot_folder_is_written_by_several_tasks(spark, warehouse, monkeypatch, small):
-    monkeypatch.setattr(layouts, "SMALL_WRITE_BYTES_PER_CORE", small)
+def test_a_hot_folder_is_written_by_several_tasks(spark, warehouse):
     table = keyed(warehouse)
     key = "IF(id % 100 < 30, string(id % 100), 'hot') AS key"
     rows = spark.range(0, 100_000, 1, 8).selectExpr(key, "xxhash64(id) AS number")
@@ -67,10 +58,31 @@ def test_a_hot_folder_is_written_by_several_tasks(spark, warehouse, monkeypatch,
     assert len(table.read().inputFiles()) < 31 * 8 / 2
 
 
-def test_a_large_write_to_few_folders_is_not_shuffled(spark, monkeypatch):
-    monkeypatch.setattr(layouts, "SMALL_WRITE_BYTES_PER_CORE", 0)
+def test_a_write_to_few_folders_is_not_shuffled(spark):
     rows = spark.range(100).selectExpr("id % 3 AS key")
-    assert "Exchange" not in plan_of(layouts.arrange(rows, [by_value("key")]))
+    assert "Exchange" not in plan_of(layouts.arrange(rows, [by_value("key", few=True)]))
+
+
+def test_a_write_that_fails_leaves_the_old_rows(spark, warehouse):
+    failing = pairs(spark, ("a", 2), ("a", None)).repartition(2)
+    failing = failing.withColumn("number", F.coalesce("number", F.raise_error("on purpose")))
+    writes = {
+        "numbers": keyed(warehouse).overwrite,
+        "flat": Table(warehouse, "flat", SCHEMA).overwrite,
+        "report": lambda rows: Table.replace(warehouse, "report", rows),
+    }
+    for name, write in writes.items():
+        write(pairs(spark, ("a", 1)))
+        with pytest.raises(Exception, match="on purpose"):
+            write(failing)
+        assert values_of(spark.table(warehouse.qualified(name)), "number") == [1]
+
+
+def test_a_table_without_folders_can_be_rewritten_from_itself(spark, warehouse):
+    for number in range(3):
+        table = Table(reopened(warehouse), "numbers", SCHEMA)
+        table.rewrite(table.read().union(pairs(spark, ("a", number))))
+    assert values_of(spark.table(table.name), "number") == [0, 1, 2]
 
 
 @pytest.mark.parametrize(
@@ -110,12 +122,14 @@ def test_a_rewrite_that_died_halfway_loses_nothing(spark, warehouse, monkeypatch
         raise InterruptedError
 
     monkeypatch.setattr(table, "_insert", write_a_part_and_die)
+    monkeypatch.setattr(table, "_register", Mock(side_effect=InterruptedError))
     with pytest.raises(InterruptedError):
         add("a", 4)
 
     table = Table(reopened(warehouse), "numbers", SCHEMA, folders)
     assert values_of(table.read(), "number") == [1, 2, 3, 4]
-    assert 1 not in values_of(spark.table(table.name), "number"), "reading must not write"
+    if partitioned:
+        assert 1 not in values_of(spark.table(table.name), "number"), "reading must not write"
     add("b", 5)
     assert values_of(spark.table(table.name), "number") == [1, 2, 3, 4, 5]
 

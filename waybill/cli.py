@@ -87,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
 
     land = command("land", _land, "land envelope CSV files in the source")
     land.add_argument("path", help="a file or a folder of files")
-    land.add_argument("--drop", help="name under which they land only once (default: the path)")
+    land.add_argument("--drop", help="name under which each lands only once (default: the path)")
 
     command("check", _check, "judge what waits in the source without changing it")
     command("import", _import, "import what waits; give an earlier run time to resume that run")

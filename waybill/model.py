@@ -104,14 +104,14 @@ class StreamSpec:
     Attributes:
         name: The stream's ``wf_name``.
         target: Name of the table that takes its typed rows.
-        fields: Payload members to unpack, best in the order in which the sender writes them.
+        fields: Payload members to unpack, best in the order in which the sender writes them. The
+            first is the row's id, by which the target's files are sorted.
         mode: What happens to stored rows.
         key: The columns that the replacing modes replace on and the upsert matches on.
-        buckets: Folders of a target that is replaced by key or upserted, fixed once it exists. A
-            load rewrites only those it touches. By default an upserted target has none, and one
-            that is replaced by key has one for each gigabyte that it starts with, eight at least.
-        deliveries_per_bucket: How many consecutive deliveries share a folder if the key is
-            ``wf_id``, also fixed once the table exists. Aim at about a gigabyte.
+        buckets: The most folders of a target that is replaced by key or upserted. A load rewrites
+            only those it touches. By default business dates and times get one for each day, integers
+            1,024 and other texts 64. Like ``keys_per_bucket``, it is fixed once the table exists.
+        keys_per_bucket: How many consecutive values of an integer key share a folder.
         max_unmerged: How many upserts in a row may just append their versions before one merges
             them all in. Raise it where the target is much larger than a batch.
         check_input: Refuse the stream unless every packet has the announced number of rows.
@@ -125,7 +125,7 @@ class StreamSpec:
     mode: LoadMode
     key: Sequence[str] = ("wf_key",)
     buckets: int | None = None
-    deliveries_per_bucket: int = 65_536
+    keys_per_bucket: int = 65_536
     max_unmerged: int = 0
     check_input: bool = True
     check_output: bool = True
@@ -152,8 +152,8 @@ class StreamSpec:
             raise DefinitionError(f"the key of {self.name} must name fields, wf_key or wf_id")
         if self.mode is LoadMode.REPLACE_PARTITIONS and len(key) > 1:
             raise DefinitionError(f"{self.name} can be partitioned by one column only")
-        if (self.buckets is not None and self.buckets < 1) or self.deliveries_per_bucket < 1:
-            raise DefinitionError(f"{self.name} needs at least one bucket of at least one delivery")
+        if (self.buckets is not None and self.buckets < 1) or self.keys_per_bucket < 1:
+            raise DefinitionError(f"{self.name} needs at least one bucket of at least one key")
 
     def require_mode(self, *modes: LoadMode) -> None:
         """Refuse the stream for a job that works only with these modes."""
@@ -166,6 +166,10 @@ class StreamSpec:
         fields = ", ".join(f"`{name}` {kind.sql_type}" for name, kind in self.fields.items())
         return f"insert_time timestamp_ntz, {fields}, wf_key string, wf_id bigint"
 
+    @property
+    def id_field(self) -> str:
+        return next(iter(self.fields))
+
     @property
     def version_order(self) -> list[str]:
         """The columns that decide, in this order, which of two rows with one key is the later."""

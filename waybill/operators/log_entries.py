@@ -86,11 +86,16 @@ def logged_packets(log: DataFrame) -> DataFrame:
     )
 
 
-def known_announcements(envelopes: DataFrame, log: DataFrame) -> DataFrame:
-    """What the envelopes announce and, for any other packet, the count that was logged last.
+def logged_announcements(log: DataFrame) -> DataFrame:
+    """The packets that the log announces, one row for each distinct ``cnt``.
 
-    A packet that an import leaves behind has its control rows only in the log.
+    A packet that an import leaves behind has its control rows only here.
     """
+    return packet_entries(log.where(is_sent())).select(*PACKET, "cnt").distinct()
+
+
+def known_announcements(envelopes: DataFrame, log: DataFrame) -> DataFrame:
+    """What the envelopes announce and, for any other packet, the count that was logged last."""
     logged = logged_packets(log.where(is_sent())).select(*PACKET, "sent_cnt")
     both = announcements(envelopes).join(logged, PACKET, "full")
     return both.select(*PACKET, F.coalesce("cnt", "sent_cnt").alias("cnt"))

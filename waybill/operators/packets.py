@@ -29,9 +29,14 @@ def of_stream(rows: DataFrame, *names: str) -> DataFrame:
     return rows.where(F.col("wf_name").isin(*names))
 
 
+def row_counts(envelopes: DataFrame) -> DataFrame:
+    """The ``row_cnt`` for each delivery, stream and key; repeats and control rows included."""
+    return envelopes.groupBy(*PACKET).agg(F.count("*").alias("row_cnt"))
+
+
 def packet_sizes(envelopes: DataFrame) -> DataFrame:
     """Every packet with its ``row_cnt``, repeats included."""
-    return envelopes.where(~is_control()).groupBy(*PACKET).agg(F.count("*").alias("row_cnt"))
+    return row_counts(envelopes.where(~is_control()))
 
 
 def manifest_entries(
@@ -66,11 +71,12 @@ def send_times(envelopes: DataFrame) -> DataFrame:
     return envelopes.where(is_control()).groupBy("wf_id").agg(sent_time).dropna()
 
 
-def manifest_check(envelopes: DataFrame) -> DataFrame:
+def manifest_check(envelopes: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """For each delivery with a self-row, whether it declares as many streams as arrived.
 
     ``wf_cnt`` adds up all its self-rows, so a doubled one fails. ``chk_cnt`` counts its streams,
-    the control stream included, and ``chk_row`` its rows.
+    the control stream included, and ``chk_row`` its rows. If the ``row_counts`` are at hand as
+    ``counts``, only the control rows among ``envelopes`` are read.
     """
     declared = (
         manifest_entries(envelopes.where(may_mention(F.col("wf_data"), CONTROL_STREAM)))
@@ -78,27 +84,27 @@ def manifest_check(envelopes: DataFrame) -> DataFrame:
         .groupBy("wf_id")
         .agg(F.max("sent_key").alias("wf_key"), exact_sum(F.col("cnt")).alias("wf_cnt"))
     )
-    arrived = envelopes.groupBy("wf_id").agg(
-        F.count_distinct("wf_name").alias("chk_cnt"), F.count("*").alias("chk_row")
+    counts = envelopes.withColumn("row_cnt", F.lit(1)) if counts is None else counts
+    arrived = counts.groupBy("wf_id").agg(
+        F.count_distinct("wf_name").alias("chk_cnt"), F.sum("row_cnt").alias("chk_row")
     )
     agrees = holds(F.col("wf_cnt") == F.col("chk_cnt"))
     return declared.join(arrived, "wf_id").withColumn("is_ok", agrees)
 
 
-def packet_ledger(
-    envelopes: DataFrame, announced: DataFrame | None = None, with_missing: bool = False
-) -> DataFrame:
+def packet_ledger(envelopes: DataFrame, announced: DataFrame | None = None) -> DataFrame:
+    """``ledger_of`` the envelopes' packets. ``announced`` stands in for their control rows."""
+    announced = announcements(envelopes) if announced is None else announced
+    return ledger_of(packet_sizes(envelopes), announced)
+
+
+def ledger_of(sizes: DataFrame, announced: DataFrame, with_missing: bool = False) -> DataFrame:
     """Arrived rows (``wf_cnt``) against each distinct announced count (``chk_cnt``) per packet.
 
-    ``announced`` stands in for the envelopes' control rows, and ``with_missing`` adds the announced
-    packets that have no rows. A side that isn't there counts as 0.
+    ``with_missing`` adds the announced packets that have no rows. A missing side counts as 0.
     """
-    announced = announcements(envelopes) if announced is None else announced
-    return (
-        packet_sizes(envelopes)
-        .join(announced, PACKET, "full" if with_missing else "left")
-        .select(*PACKET, or_zero("row_cnt").alias("wf_cnt"), or_zero("cnt").alias("chk_cnt"))
-    )
+    both = sizes.join(announced, PACKET, "full" if with_missing else "left")
+    return both.select(*PACKET, or_zero("row_cnt").alias("wf_cnt"), or_zero("cnt").alias("chk_cnt"))
 
 
 def input_check(ledger: DataFrame) -> DataFrame:

@@ -29,10 +29,10 @@ class ControlLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def received_at(self, run_time: datetime) -> DataFrame:
-        """The control rows that one run brought and that no other version has replaced."""
+    def received_at(self, run_time: datetime, control_rows: DataFrame) -> DataFrame:
+        """The entries of a run's control rows that no other version has replaced."""
         of_run = is_sent() & (F.col("insert_time") == time_literal(run_time))
-        return self.table.read_around(of_run).where(of_run)
+        return self.table.read_near(control_rows).where(of_run)
 
     def merge(self, entries: DataFrame) -> None:
         """Add entries and keep only the latest version of each."""

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waybill.model import ENVELOPE_SCHEMA, QUARANTINE_TABLE, StreamSpec
+from waybill.errors import DefinitionError
+from waybill.model import ENVELOPE_SCHEMA, QUARANTINE_TABLE, SOURCE_TABLE, StreamSpec
 from waybill.plans.control_log import ControlLog
 from waybill.plans.targets import Target
-from waybill.sources.csv_files import line_end, read_csv
+from waybill.sources.csv_files import file_sizes, read_csv_files
 from waybill.sources.envelope_store import EnvelopeStore
-from waybill.sources.layouts import by_value
+from waybill.sources.layouts import by_value, folder_of
+from waybill.sources.literals import literal_rows
 from waybill.sources.tables import Table, Warehouse
 
 
@@ -44,7 +47,33 @@ class Exchange:
         """A stream's target. One that is still empty can ``adopt`` the Parquet table at a path."""
         return Target(self.warehouse, spec, adopt)
 
+    def target_rows(self, spec: StreamSpec) -> DataFrame:
+        """The rows of a stream's target. A missing target has none and isn't created."""
+        if Table.exists(self.warehouse, spec.target):
+            return self.target(spec).read()
+        return literal_rows(self.spark, [], spec.schema)
+
+    def set_aside(self, envelopes: DataFrame, batch: str) -> DataFrame:
+        """Make envelopes with a ``reason``, even none, all that the quarantine holds of a batch."""
+        folder = folder_of(batch)
+        self.quarantine.overwrite_folder(folder, envelopes.withColumn("batch", F.lit(batch)))
+        return self.quarantine.read([folder]).drop("batch")
+
     def land_files(self, path: str, drop: str, **csv_options: str) -> None:
-        """Land the envelope CSV files at ``path`` in the source, once for each ``drop`` name."""
-        options = {"lineSep": line_end(self.spark, path), **csv_options}
-        self.source.land(read_csv(self.spark, path, ENVELOPE_SCHEMA, **options), drop)
+        """Land those envelope CSV files at ``path`` that haven't landed under the name ``drop``.
+
+        A file whose size has changed since it landed is refused.
+        """
+        notes, name = self.warehouse.notes(SOURCE_TABLE, "files"), folder_of(drop)
+        # A part's files are noted before they land, so the last part may have failed.
+        parts = notes.latest(name, [])
+        if parts and not self.source.has_landed(f"{drop}.{len(parts)}"):
+            parts.pop()
+        known = {file: size for part in parts for file, size in part.items()}
+        found = file_sizes(self.spark, path)
+        if changed := [file for file, size in found.items() if known.get(file, size) != size]:
+            raise DefinitionError(f"{changed[0]} has changed since it landed as part of {drop}")
+        if new := {file: size for file, size in found.items() if file not in known}:
+            notes.update(name, [*parts, new])
+            rows = read_csv_files(self.spark, list(new), ENVELOPE_SCHEMA, **csv_options)
+            self.source.land(rows, f"{drop}.{len(parts) + 1}")

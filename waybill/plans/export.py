@@ -34,11 +34,12 @@ def export_tables(
     tables: Sequence[tuple[StreamSpec, DataFrame]],
     after_delivery: int,
     send_time: datetime,
-) -> None:
+) -> DataFrame:
     """Pack typed tables into one delivery per ``wf_key`` and store it with its control rows.
 
     Deliveries are numbered on from ``after_delivery`` in the order of their keys. Numbers and
-    manifests are worked out on the measured packets, never on the rows.
+    manifests are worked out on the measured packets, never on the rows. Returns each ``wf_key``
+    with its ``wf_id``.
     """
     packed = stack(pack(rows, spec) for spec, rows in tables)
     with Scratch(packed.sparkSession) as scratch:
@@ -50,3 +51,4 @@ def export_tables(
         data_rows = join_per_key(packed, numbers, ["wf_key"], "inner").select(*ENVELOPE)
         envelopes = data_rows.unionByName(control_rows(manifest, send_time))
         store.land(envelopes, f"export-{run_name(send_time)}")
+    return numbers

@@ -12,34 +12,42 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from waybill.errors import DefinitionError
-from waybill.model import CONTROL_STREAM, StreamSpec, distinct_streams, run_name
+from waybill.model import CONTROL_STREAM, LoadMode, StreamSpec, distinct_streams
 from waybill.operators.audit import audit_rows, measure_loaded, output_check, summarise
 from waybill.operators.log_entries import (
     ControlCheck,
     control_check,
-    known_announcements,
+    logged_announcements,
     received_entries,
 )
 from waybill.operators.packets import (
     announcements,
     input_check,
+    ledger_of,
     manifest_check,
     of_stream,
-    packet_ledger,
+    row_counts,
 )
 from waybill.operators.payloads import unpack
 from waybill.operators.reshape import stack, stack_labelled
 from waybill.plans.exchange import Exchange
+from waybill.plans.run_record import RunRecord
 from waybill.plans.targets import Target
 from waybill.quality.gate import all_ok, examples
+from waybill.reports.deliveries import profile_of
 from waybill.session import side_by_side
-from waybill.sources.folders import Notes, save
+from waybill.sources.literals import literal_rows
+from waybill.sources.tables import Folders
 
 T = TypeVar("T")
 
+STREAMS_IN_MESSAGE = 20
+
+# For an appended target: the last drop that it holds, and the runs whose rows have no audit yet.
+_NOTHING_APPENDED = {"drop": 0, "unaudited": []}
+
 logger = logging.getLogger(__name__)
 
 
@@ -63,7 +71,7 @@ class ImportRun:
 
     Every step can be repeated without harm and is noted in the run's folder once it is done. So a
     run that was stopped is resumed by starting it again with the same run time, and starting a
-    finished run changes nothing. The folder also keeps the rows of every check.
+    finished run changes nothing. Its ``record`` also keeps the rows of every check.
 
     ``after_step`` is called with the name of each step as it ends. It may raise to stop the run.
     """
@@ -78,8 +86,8 @@ class ImportRun:
         self.exchange = exchange
         self.streams = distinct_streams(streams)
         self.run_time = run_time.replace(microsecond=0)
-        self.folder = exchange.warehouse.path("runs", run_name(run_time))
-        self._notes = Notes(exchange.spark, self.folder)
+        self.record = RunRecord(exchange.warehouse, self.run_time)
+        self._notes = self.record.notes
         self._after_step = after_step
         self._started = time.monotonic()
         self._names = [spec.name for spec in streams]
@@ -87,7 +95,7 @@ class ImportRun:
         if begun and set(begun["streams"]) != set(self._names):
             raise DefinitionError(f"the run of {run_time} was begun for {begun['streams']}")
         self._resumed = begun is not None
-        self._drops = begun["drops"] if begun else exchange.source.waiting_drops()
+        self._last_drop = begun["last_drop"] if begun else exchange.source.last_drop()
 
     @cached_property
     def targets(self) -> dict[str, Target]:
@@ -103,14 +111,20 @@ class ImportRun:
         return self.load_streams()
 
     def check_manifests(self) -> bool:
-        """Whether there are manifests and all of them hold. After a failure nothing is stored."""
-        if self._notes.get("check_manifests") is None:
-            checks = manifest_check(self._waiting())
-            if not all_ok(checks, if_empty=False):
-                found = "\n".join(examples(checks)) or "there is no manifest"
-                logger.error("the manifest check failed and nothing was changed:\n%s", found)
-                return False
-        return self._step("check_manifests", lambda: True)
+        """Whether there are manifests and all of them hold. Only the run's record is written.
+
+        A run that failed here has changed nothing, so starting it again judges the source afresh.
+        """
+        if self._notes.get("check_manifests") == {"result": False}:
+            for note in ("row_counts", "manifest_check", "begun", "check_manifests"):
+                self._notes.clear(note)
+            self._last_drop = self.exchange.source.last_drop()
+        control_rows, counts = self._waiting(CONTROL_STREAM), self._row_counts()
+        checks = self._keep("manifest_check", lambda: manifest_check(control_rows, counts))
+        if not (passed := self._step("check_manifests", lambda: all_ok(checks, if_empty=False))):
+            found = "\n".join(examples(checks)) or "there is no manifest"
+            logger.error("the manifest check failed, see %s:\n%s", self.record.folder, found)
+        return passed
 
     def merge_control_rows(self) -> None:
         """Put the control rows into the control log: the first step of ``log_control_rows``."""
@@ -122,16 +136,22 @@ class ImportRun:
 
     def log_control_rows(self) -> bool:
         """Log the control rows and check the log. If it passes, audit and release them."""
-        self.merge_control_rows()
-        # The streams' checks need the control rows, so the ledger is kept before these leave.
-        steps = [self.control_check, self._ledger] if self.streams else [self.control_check]
-        check = side_by_side(self.exchange.spark, steps)[0]
+        check = self.control_check()
         logger.log(logging.INFO if check.is_ok else logging.ERROR, "control log: %s", check)
         if check.is_ok:
-            self._audit("control_rows", self._logged_control_rows())
+            audit = partial(self._audit, "control_rows", self._logged_control_rows())
+            side_by_side(self.exchange.spark, [audit, *([self.profile] if self.streams else [])])
             self._release("control_rows", [CONTROL_STREAM])
         return check.is_ok
 
+    def profile(self) -> DataFrame:
+        """The profile of every stream that the run found. Those without a loader are reported."""
+        profile = self._keep("profile", lambda: profile_of(self._row_counts(), self._names))
+        left = profile.where("route = 'no_loader'").orderBy(F.desc("row_cnt"))
+        for stream in left.take(STREAMS_IN_MESSAGE):
+            logger.warning("%r has no loader; its %d rows stay", stream.wf_name, stream.row_cnt)
+        return profile
+
     def load_streams(self) -> dict[str, Status]:
         """Check, load, audit and release each stream. One stream's verdict never affects another.
 
@@ -147,7 +167,7 @@ class ImportRun:
             self._release("streams", [spec.name for spec in sound if spec.release_source])
         for name, status in statuses.items():
             level = logging.ERROR if status.is_failure else logging.INFO
-            logger.log(level, "%s: %s; the check rows are in %s", name, status, self.folder)
+            logger.log(level, "%s: %s; the check rows are in %s", name, status, self.record.folder)
         return statuses
 
     def write_targets(self) -> dict[str, Status]:
@@ -158,9 +178,22 @@ class ImportRun:
         return statuses
 
     def audit(self, streams: Sequence[StreamSpec]) -> None:
-        """Record in the control log what ``write_targets`` has loaded for these streams."""
-        if streams:
-            self._audit("streams", stack(map(self._loaded, streams)))
+        """Record in the control log what ``write_targets`` has loaded for these streams.
+
+        That includes what earlier runs have appended but couldn't audit.
+        """
+        if not streams:
+            return
+        loaded = list(map(self._loaded, streams))
+        appended = [spec for spec in streams if self._notes.get(f"appended_{spec.target}")]
+        for spec in appended:
+            for earlier in map(datetime.fromisoformat, self._appended_before(spec)["unaudited"]):
+                record = RunRecord(self.exchange.warehouse, earlier)
+                kept = record.rows(f"loaded_{spec.target}")
+                loaded.append(kept or self._measure(spec, earlier, None))
+        self._audit("streams", stack(loaded))
+        for spec in appended:
+            self._step(f"audited_{spec.target}", partial(self._note_appended, spec, []))
 
     def control_check(self) -> ControlCheck:
         """Whether the control log kept all entries of the newest delivery."""
@@ -180,26 +213,34 @@ class ImportRun:
     def summary(self, statuses: Mapping[str, Status]) -> DataFrame:
         """For each stream its status, and its target summarised as a whole and for this run."""
         parts = {}
-        for name, target in self.targets.items():
-            scopes = summarise(target.read(), self.run_time)
-            status = F.lit(statuses[name].value).alias("status")
-            parts[name] = scopes.select("scope", status, *scopes.columns[1:])
+        for spec in self.streams:
+            scopes = summarise(self.exchange.target_rows(spec), self.run_time)
+            status = F.lit(statuses[spec.name].value).alias("status")
+            parts[spec.name] = scopes.select("scope", status, *scopes.columns[1:])
         return stack_labelled(parts, "wf_name")
 
-    def _waiting(self, stream: str | None = None) -> DataFrame:
-        return self.exchange.source.read(stream, self._drops)
+    def _waiting(self, stream: str | None = None, after: int = 0) -> DataFrame:
+        return self.exchange.source.read(stream, self._last_drop, after)
+
+    def _row_counts(self) -> DataFrame:
+        """The one pass over all waiting rows that the checks and the profile share."""
+        return self._keep("row_counts", lambda: row_counts(self._waiting()))
 
     def _ledger(self) -> DataFrame:
-        def count_packets() -> DataFrame:
-            control = self._waiting(CONTROL_STREAM)
-            arrived = of_stream(self._waiting(), *self._names)
-            if self.exchange.source.has_leftovers(self._names):
-                announced = known_announcements(control, self.exchange.log.table.read_near(arrived))
+        """A whole run checks against the control log; streams loaded alone, against the source."""
+
+        def compare() -> DataFrame:
+            counts = self.record.rows("row_counts") or row_counts(
+                stack(map(self._waiting, self._names or [None]))
+            )
+            arrived = of_stream(counts, *self._names)
+            if self._notes.get("merge_control_rows"):
+                announced = logged_announcements(self.exchange.log.table.read_near(arrived))
             else:
-                announced = announcements(control)
-            return packet_ledger(arrived, of_stream(announced, *self._names), with_missing=True)
+                announced = announcements(self._waiting(CONTROL_STREAM))
+            return ledger_of(arrived, of_stream(announced, *self._names), with_missing=True)
 
-        return self._keep("ledger", count_packets)
+        return self._keep("ledger", compare)
 
     def _route(self) -> dict[str, Status]:
         """Each stream's status as far as its input decides it; ``LOADED`` means cleared to load."""
@@ -210,24 +251,44 @@ class ImportRun:
         return {name: found.get(name, Status.ABSENT) for name in self._names}
 
     def _write(self, target: Target) -> None:
-        def load() -> None:
-            rows = unpack(self._waiting(target.spec.name), target.spec.fields, self.run_time)
-            target.load(rows, again=self._resumed)
+        spec, appends = target.spec, target.spec.mode is LoadMode.APPEND
+        # Rows that stayed in the source after they were appended must not be appended again.
+        before = self._appended_before(spec) if appends else _NOTHING_APPENDED
+
+        def load() -> Folders:
+            rows = unpack(self._waiting(spec.name, before["drop"]), spec.fields, self.run_time)
+            folders = target.load(rows, again=self._resumed)
+            if appends:
+                self._note_appended(spec, [*before["unaudited"], self.run_time.isoformat()])
+            return folders
+
+        folders = self._step(f"write_{spec.target}", load)
+        self._keep(f"loaded_{spec.target}", partial(self._measure, spec, self.run_time, folders))
+
+    def _appended_before(self, spec: StreamSpec) -> dict:
+        notes = self.targets[spec.name].table.notes
+        found = partial(notes.latest, "appended", _NOTHING_APPENDED)
+        return self._step(f"appended_{spec.target}", found)
 
-        self._step(f"write_{target.spec.target}", load)
-        self._loaded(target.spec)
+    def _note_appended(self, spec: StreamSpec, unaudited: list[str]) -> None:
+        state = {"drop": self._last_drop, "unaudited": unaudited}
+        self.targets[spec.name].table.notes.update("appended", state)
+
+    def _measure(self, spec: StreamSpec, run_time: datetime, folders: Folders) -> DataFrame:
+        return measure_loaded(self.targets[spec.name].loaded_at(run_time, folders), spec.name)
 
     def _loaded(self, spec: StreamSpec) -> DataFrame:
-        return self._keep(
-            f"loaded_{spec.target}",
-            lambda: measure_loaded(self.targets[spec.name].loaded_at(self.run_time), spec.name),
+        """The packets that the run has loaded for a stream; none if it hasn't written the target."""
+        return self.record.rows(f"loaded_{spec.target}") or measure_loaded(
+            literal_rows(self.exchange.spark, [], spec.schema), spec.name
         )
 
     def _logged_control_rows(self) -> DataFrame:
-        return self._keep(
-            "logged_control_rows",
-            lambda: measure_loaded(self.exchange.log.received_at(self.run_time), CONTROL_STREAM),
-        )
+        def measure() -> DataFrame:
+            logged = self.exchange.log.received_at(self.run_time, self._waiting(CONTROL_STREAM))
+            return measure_loaded(logged, CONTROL_STREAM)
+
+        return self._keep("logged_control_rows", measure)
 
     def _failed_outputs(self, written: Sequence[StreamSpec]) -> list[str]:
         checks = of_stream(self.output_check(), *[s.name for s in written if s.check_output])
@@ -238,21 +299,21 @@ class ImportRun:
         audits = audit_rows(loaded, time.monotonic() - self._started)
         self._step(f"audit_{what}", lambda: self.exchange.log.record(audits, again=self._resumed))
 
-    def _release(self, what: str, streams: Sequence[str]) -> None:
-        self._step(f"release_{what}", lambda: self.exchange.source.release(streams, self._drops))
+    def _release(self, what: str, streams: list[str]) -> None:
+        release = partial(self.exchange.source.release, streams, self._last_drop)
+        self._step(f"release_{what}", release)
 
     def _keep(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """Rows that are computed once per run and read from its folder ever after."""
-        path = f"{self.folder}/{name}"
-        schema = self._step(name, lambda: save(compute(), path).schema.jsonValue())
-        return self.exchange.spark.read.schema(StructType.fromJson(schema)).parquet(path)
+        """Rows that are computed once per run and read from its record ever after."""
+        self._step(name, lambda: self.record.store(name, compute()))
+        return self.record.rows(name)
 
     def _step(self, name: str, action: Callable[[], T]) -> T:
         """Do ``action`` and note its result, or return the result that was noted before."""
         if done := self._notes.get(name):
             return done["result"]
         if self._notes.get("begun") is None:
-            self._notes.put("begun", {"drops": self._drops, "streams": self._names})
+            self._notes.put("begun", {"last_drop": self._last_drop, "streams": self._names})
         try:
             result = self._notes.once(name, action)
         except BaseException:

@@ -19,8 +19,7 @@ from waybill.operators.payloads import unpack, unpack_strictly
 from waybill.operators.reshape import stack
 from waybill.plans.exchange import Exchange
 from waybill.session import side_by_side
-from waybill.sources.folders import save
-from waybill.sources.layouts import folder_of
+from waybill.sources.folders import Scratch, pin, save
 from waybill.sources.tables import Table
 
 
@@ -31,37 +30,32 @@ def load_packets(
     streams: Sequence[StreamSpec],
     run_time: datetime,
     batch: str,
+    again: bool,
 ) -> DataFrame:
-    """Load and audit the packets whose outcome is ``loaded``, and quarantine the others.
+    """Load and audit the packets whose stored outcome is ``loaded``, and quarantine the others.
 
-    ``batch`` names the work, and repeating it under that name doubles nothing. Returns ``outcomes``
-    with ``target_rows``: how many rows each packet now has in its target.
+    ``batch`` names the work. Repeating it under that name with ``again`` doubles nothing. Returns
+    ``outcomes`` with ``target_rows``: how many rows each packet now has in its target.
     """
     streams, started = distinct_streams(streams), time.monotonic()
-    topic = ("batches", folder_of(batch))
-    folder, notes = exchange.warehouse.path(*topic), exchange.warehouse.notes(*topic)
-    again = bool(notes.get("begun"))
-    notes.put("begun", True)
-
-    outcomes = save(outcomes, f"{folder}/packet_outcomes")
     sound = outcomes.where(F.col("outcome") == LOADED)
     refused = outcomes.where(F.col("outcome") != LOADED).selectExpr(*PACKET, "outcome AS reason")
     present = {row.wf_name for row in sound.select("wf_name").distinct().take(len(streams))}
 
     def load(spec: StreamSpec) -> DataFrame:
         target = exchange.target(spec)
-        if spec.name in present:
-            rows = join_per_key(of_stream(envelopes, spec.name), refused, PACKET, "left_anti")
-            target.load(unpack(rows, spec.fields, run_time), again)
-        return measure_loaded(target.loaded_at(run_time), spec.name)
+        if spec.name not in present:
+            return measure_loaded(target.read().limit(0), spec.name)
+        rows = join_per_key(of_stream(envelopes, spec.name), refused, PACKET, "left_anti")
+        folders = target.load(unpack(rows, spec.fields, run_time), again)
+        return measure_loaded(target.loaded_at(run_time, folders), spec.name)
 
     def set_aside() -> None:
-        rows = join_per_key(envelopes, refused, PACKET, "inner")
-        exchange.quarantine.overwrite(rows.withColumn("batch", F.lit(batch)))
+        exchange.set_aside(join_per_key(envelopes, refused, PACKET, "inner"), batch)
 
     jobs = [partial(load, spec) for spec in streams]
     *measured, _ = side_by_side(exchange.spark, [*jobs, set_aside])
-    loaded = save(stack(measured).join(sound, PACKET, "left_semi"), f"{folder}/loaded_packets")
+    loaded = pin(stack(measured).join(sound, PACKET, "left_semi"))
     exchange.log.record(audit_rows(loaded, time.monotonic() - started), again)
     report = outcomes.join(loaded, PACKET, "left")
     return report.select(*outcomes.columns, or_zero("cnt").alias("target_rows"))
@@ -71,9 +65,13 @@ def import_sound_packets(
     exchange: Exchange, envelopes: DataFrame, streams: Sequence[StreamSpec], run_time: datetime
 ) -> DataFrame:
     """Load every packet that its manifest vouches for, and report what became of each packet."""
-    outcomes = packet_outcomes(envelopes, [spec.name for spec in streams])
-    run_time = run_time.replace(microsecond=0)
-    return load_packets(exchange, envelopes, outcomes, streams, run_time, run_name(run_time))
+    run_time, batch = run_time.replace(microsecond=0), run_name(run_time)
+    outcomes = packet_outcomes(envelopes, [spec.name for spec in distinct_streams(streams)])
+    notes = exchange.warehouse.notes("batches", batch)
+    again = bool(notes.get("begun"))
+    notes.put("begun", True)
+    outcomes = save(outcomes, exchange.warehouse.path("batches", batch, "packet_outcomes"))
+    return load_packets(exchange, envelopes, outcomes, streams, run_time, batch, again)
 
 
 def unpack_readable(
@@ -83,14 +81,15 @@ def unpack_readable(
 
     Each stream's other rows replace the content of the table ``<target>_readable``.
     """
-    read = [unpack_strictly(of_stream(envelopes, spec.name), spec.fields) for spec in streams]
 
-    def write_readable(spec: StreamSpec, rows: DataFrame) -> None:
-        typed = rows.where(F.col("reason").isNull()).select("typed.*", "wf_key", "wf_id")
+    def split(spec: StreamSpec, scratch: Scratch) -> DataFrame:
+        is_refused = F.col("reason").isNotNull()
+        read = unpack_strictly(of_stream(envelopes, spec.name), spec.fields)
+        rows = scratch.pin(read.withColumn("wf_data", F.when(is_refused, F.col("wf_data"))))
+        typed = rows.where(~is_refused).select("typed.*", "wf_key", "wf_id")
         Table.replace(exchange.warehouse, f"{spec.target}_readable", typed)
+        return rows.where(is_refused).select(*ENVELOPE, "reason")
 
-    refused = stack(rows.select(*ENVELOPE, "reason") for rows in read).dropna(subset="reason")
-    jobs = [partial(write_readable, spec, rows) for spec, rows in zip(streams, read)]
-    jobs.append(partial(exchange.quarantine.overwrite, refused.withColumn("batch", F.lit(batch))))
-    side_by_side(exchange.spark, jobs)
-    return exchange.quarantine.read_folders({"by_batch": [folder_of(batch)]}).drop("batch")
+    with Scratch(exchange.spark) as scratch:
+        refused = side_by_side(exchange.spark, [partial(split, spec, scratch) for spec in streams])
+        return exchange.set_aside(stack(refused), batch)

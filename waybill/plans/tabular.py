@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waybill.functions.text import time_literal
 from waybill.model import plain_name
@@ -17,7 +18,7 @@ from waybill.operators.ordering import with_row_number
 from waybill.operators.reshape import aggregate
 from waybill.session import side_by_side
 from waybill.sources.csv_files import read_csv, write_csv, write_csv_by
-from waybill.sources.folders import save
+from waybill.sources.folders import pin, save, temporary_pins
 from waybill.sources.tables import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -42,10 +43,12 @@ def copy_numbered(lines: DataFrame, columns: Mapping[str, str], path: str) -> Da
 
     Earlier copies at ``path`` are overwritten. Returns the copies as read back.
     """
-    rows = good_rows(parse_lines(lines, columns))
-    numbered = with_row_number(rows, "file_name", "line_no", "row_no", restart=True)
-    copies = numbered.select("row_no", *columns, "file_name")
-    write_csv_by(copies, path, "file_name", few=True)
+    with temporary_pins(lines.sparkSession):
+        rows = pin(good_rows(parse_lines(lines, columns)))
+        numbered = with_row_number(rows, "file_name", "line_no", "row_no", restart=True)
+        copies = numbered.select("row_no", *columns, "file_name")
+        ranges = copies.repartitionByRange("file_name", "row_no")
+        write_csv_by(ranges, path, "file_name", few=True, order=["row_no"])
     return read_csv(lines.sparkSession, path, copies.schema)
 
 
@@ -57,8 +60,11 @@ def load_rows(
     run_time: datetime,
 ) -> TabularLoad:
     """Replace table ``name`` with the good lines of all files, numbered through as ``row_no``."""
-    rows = with_row_number(good_rows(parse_lines(lines, columns)), "file_name", "line_no", "row_no")
-    return _replace(rows.select("row_no", *columns), lines, columns, warehouse, name, run_time)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return with_row_number(rows, "file_name", "line_no", "row_no").select("row_no", *columns)
+
+    return _replace(numbered, lines, columns, warehouse, name, run_time)
 
 
 def load_aggregates(
@@ -71,31 +77,31 @@ def load_aggregates(
     run_time: datetime,
 ) -> TabularLoad:
     """Replace table ``name`` with aggregates of the good lines, and export them as CSV as well."""
-    sums = aggregate(good_rows(parse_lines(lines, columns)), group, aggregates)
+    sums = partial(aggregate, group=group, aggregates=aggregates)
     done = _replace(sums, lines, columns, warehouse, name, run_time)
     write_csv(done.table.read().drop("insert_time"), warehouse.path("exports", name))
     return done
 
 
 def _replace(
-    rows: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
     lines: DataFrame,
     columns: Mapping[str, str],
     warehouse: Warehouse,
     name: str,
     run_time: datetime,
 ) -> TabularLoad:
-    # Metastores keep column names in lower case.
-    rows = rows.toDF(*map(str.lower, rows.columns))
-    rows = rows.withColumn("insert_time", time_literal(run_time))
+    """Parse the lines once, store the good ones as transformed, and set the others aside."""
     rejects = warehouse.path("rejected", plain_name(name, "table"))
-    table, rejected = side_by_side(
-        warehouse.spark,
-        [
-            partial(Table.replace, warehouse, name, rows),
-            partial(reject_bad_lines, lines, columns, rejects),
-        ],
-    )
+    bad_line = F.when(F.col("reason").isNotNull(), F.col("line"))
+    with temporary_pins(warehouse.spark):
+        parsed = pin(parse_lines(lines, columns).withColumn("line", bad_line))
+        rows = transform(good_rows(parsed)).withColumn("insert_time", time_literal(run_time))
+        # Metastores keep column names in lower case.
+        load = partial(Table.replace, warehouse, name, rows.toDF(*map(str.lower, rows.columns)))
+        table, rejected = side_by_side(
+            warehouse.spark, [load, partial(save, rejected_lines(parsed), rejects)]
+        )
     done = TabularLoad(table, rejected, rejected.count())
     logger.info("%s replaced; %d bad lines set aside", table.name, done.rejected_cnt)
     return done

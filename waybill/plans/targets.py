@@ -3,42 +3,48 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waybill.functions.text import time_literal
-from waybill.model import LoadMode, StreamSpec
+from waybill.model import FieldType, LoadMode, StreamSpec
 from waybill.operators.joins import join_per_key
-from waybill.sources.folders import stored_bytes
-from waybill.sources.layouts import Layout, by_hash, by_month, by_range, by_value
-from waybill.sources.tables import LatestTable, Table, Warehouse
-
-MIN_BUCKETS = 8
-BYTES_PER_BUCKET = 2**30
-
-
-def _layouts(warehouse: Warehouse, spec: StreamSpec, first_bytes: int) -> list[Layout]:
-    """The layout under which the stream's loads touch the fewest stored rows."""
-    match spec.mode:
-        case LoadMode.FULL_REPLACE:
-            return []
-        case LoadMode.APPEND:
-            return [by_month("insert_time")]
-        case LoadMode.REPLACE_PARTITIONS:
-            return [by_value(spec.key[0])]
-        case LoadMode.UPSERT_LATEST:
-            return [by_hash(spec.key, spec.buckets)] if spec.buckets else []
-    buckets = spec.buckets or warehouse.notes(spec.target).once(
-        "buckets", lambda: max(MIN_BUCKETS, first_bytes // BYTES_PER_BUCKET)
-    )
-    if spec.key == ("wf_id",):
-        return [by_range("wf_id", buckets, spec.deliveries_per_bucket)]
-    return [by_hash(spec.key, buckets)]
+from waybill.sources.file_ranges import FileRanges
+from waybill.sources.folders import pin, temporary_pins
+from waybill.sources.layouts import Layout, by_day, by_hash, by_range, by_value
+from waybill.sources.literals import literal_rows
+from waybill.sources.tables import Folders, LatestTable, Table, Warehouse
+
+RANGE_BUCKETS = 1_024
+HASH_BUCKETS = 64
+
+
+def _has_folder_per_key(spec: StreamSpec) -> bool:
+    is_by_date = spec.key == ("wf_key",) and not spec.buckets
+    return is_by_date or spec.mode is LoadMode.REPLACE_PARTITIONS
+
+
+def _layouts(spec: StreamSpec) -> list[Layout]:
+    """The layout that keeps neighbouring keys together, as a batch mostly brings those."""
+    if spec.mode is LoadMode.FULL_REPLACE:
+        return []
+    if spec.mode is LoadMode.APPEND:
+        return [by_day("insert_time", few=True)]
+    first = spec.key[0]
+    if _has_folder_per_key(spec):
+        return [by_value(first)]
+    if first == "wf_id" or spec.fields.get(first) is FieldType.INTEGER:
+        return [by_range(first, spec.buckets or RANGE_BUCKETS, spec.keys_per_bucket)]
+    if spec.fields.get(first) is FieldType.TIME and not spec.buckets:
+        return [by_day(first)]
+    return [by_hash(spec.key, spec.buckets or HASH_BUCKETS)]
 
 
 class Target:
-    """A stream's table, created from its definition if missing.
+    """A stream's table, created from its definition if missing. Its files are sorted by id.
 
     ``adopt`` is the path of a Parquet table with the rows that another system has loaded so far,
     for a target that is still empty. ``versions`` is the keep-latest view of an upserted table, and
@@ -47,11 +53,11 @@ class Target:
 
     def __init__(self, warehouse: Warehouse, spec: StreamSpec, adopt: str | None = None) -> None:
         self.spec = spec
-        layouts = _layouts(warehouse, spec, stored_bytes(warehouse.spark, adopt) if adopt else 0)
-        self.table = Table(warehouse, spec.target, spec.schema, layouts)
+        self.table = Table(warehouse, spec.target, spec.schema, _layouts(spec), [spec.id_field])
         self.versions = None
         if spec.mode is LoadMode.UPSERT_LATEST:
             self.versions = LatestTable(self.table, spec.key, spec.version_order)
+        self._warehouse = warehouse
         self._current = self.versions or self.table
         if adopt:
             self._current.adopt(adopt)
@@ -60,43 +66,103 @@ class Target:
         """The current rows; in an upserted table, one for each key."""
         return self._current.read()
 
-    def loaded_at(self, run_time: datetime) -> DataFrame:
-        """The current rows that one run has loaded."""
-        of_run = F.col("insert_time") == time_literal(run_time)
-        return self._current.read_around(of_run).where(of_run)
-
-    def load(self, rows: DataFrame, again: bool = False) -> None:
-        """Load a batch of typed rows in the stream's mode. Equal rows of the batch count once.
-
-        Loading a batch twice is like loading it once. Only an append needs to be told: ``again``
-        says that an interrupted attempt may have stored some of the rows.
+    def read_key(self, *values: object) -> DataFrame:
+        """The current rows under one value of the stream's key, read from their folder alone."""
+        self.spec.require_mode(
+            LoadMode.REPLACE_PARTITIONS, LoadMode.REPLACE_KEYS, LoadMode.UPSERT_LATEST
+        )
+        schema = StructType([self.table.schema[name] for name in self.spec.key])
+        key = literal_rows(self.table.spark, [values], schema)
+        rows = self._current.read(self.table.folders_of(key))
+        for name, value in zip(self.spec.key, values, strict=True):
+            rows = rows.where(F.col(name) == _literal(value))
+        return rows
+
+    def loaded_at(self, run_time: datetime, folders: Folders = None) -> DataFrame:
+        """The current rows that a run has loaded, sought in the ``folders`` that ``load`` returned."""
+        return self._current.read(folders).where(F.col("insert_time") == time_literal(run_time))
+
+    def index_ids(self) -> None:
+        """Note which ids each file holds, for ``look_up``. An adopted table is stored first."""
+        if self.versions and self.table.is_adopted:
+            self.versions.merge()
+        self.table.settle()
+        self._id_ranges.refresh()
+
+    def look_up(self, first_id: object, last_id: object = None) -> DataFrame:
+        """The current rows with one id, or with a range of ids that includes both ends.
+
+        Files that ``index_ids`` has found to hold other ids aren't opened.
+        """
+        bounds = [_literal(first_id), _literal(first_id if last_id is None else last_id)]
+        changes_ids = self.versions and self.spec.id_field not in self.spec.key
+        if not self.table.is_settled or (changes_ids and self.versions.unmerged):
+            return self.read().where(F.col(self.spec.id_field).between(*bounds))
+        rows = self._id_ranges.between(*bounds)
+        return self.versions.current(rows) if self.versions else rows
+
+    def load(self, rows: DataFrame, again: bool = False) -> Folders:
+        """Load a batch of typed rows in the stream's mode, and return the folders that it touched.
+
+        Equal rows of the batch count once, and loading a batch twice is like loading it once. Only
+        an append needs to be told: ``again`` says that an interrupted attempt may have stored some
+        of the rows.
         """
-        match self.spec.mode:
-            case LoadMode.UPSERT_LATEST:
-                self.versions.upsert(rows, self.spec.max_unmerged)
-            case LoadMode.APPEND if again:
-                stored = self.table.read_near(rows).select(*rows.columns).distinct()
-                self.table.append(rows.distinct().join(stored, rows.columns, "left_anti"))
-            case LoadMode.APPEND:
-                self.table.append(rows.distinct())
-            case _:
-                self.replace(rows.distinct())
+        with temporary_pins(self.table.spark):
+            if not self.versions:
+                rows = rows.distinct()
+            if set(self.spec.key) & set(self.spec.fields) and not self.table.is_adopted:
+                # Each look at such keys would parse the payloads again.
+                rows = pin(rows)
+            folders = self._folders_touched(rows, again)
+            match self.spec.mode:
+                case LoadMode.UPSERT_LATEST:
+                    self.versions.upsert(rows, self.spec.max_unmerged)
+                case LoadMode.APPEND if again:
+                    stored = self.table.read(folders).select(*rows.columns).distinct()
+                    self.table.append(rows.join(stored, rows.columns, "left_anti"))
+                case LoadMode.APPEND:
+                    self.table.append(rows)
+                case _:
+                    self.replace(rows)
+        return folders
 
     def replace(self, rows: DataFrame) -> None:
         """In one of the replacing modes, put ``rows`` in place just as they are."""
-        if self.spec.mode is LoadMode.REPLACE_KEYS:
+        self.spec.require_mode(
+            LoadMode.FULL_REPLACE, LoadMode.REPLACE_PARTITIONS, LoadMode.REPLACE_KEYS
+        )
+        if self.spec.mode is LoadMode.REPLACE_KEYS and not _has_folder_per_key(self.spec):
             self._replace_keys(rows)
         else:
-            self.spec.require_mode(LoadMode.FULL_REPLACE, LoadMode.REPLACE_PARTITIONS)
             self.table.overwrite(rows)
 
+    @cached_property
+    def _id_ranges(self) -> FileRanges:
+        name = f"{self.spec.target}_id_ranges"
+        return FileRanges(self._warehouse, name, self.table, self.spec.id_field)
+
+    def _folders_touched(self, rows: DataFrame, again: bool) -> Folders:
+        """The load that carries adopted rows over touches all folders, also if it is resumed."""
+        if self.table.is_adopted:
+            self.table.notes.put("carried_over", True)
+        elif not again:
+            self.table.notes.clear("carried_over")
+        return None if self.table.notes.get("carried_over") else self.table.folders_of(rows)
+
     def _replace_keys(self, rows: DataFrame) -> None:
+        """Rewrite the folders that hold one of the batch's keys, and only add to the others."""
         key = list(self.spec.key)
-        keys = rows.select(*key).distinct()
-        stored = self.table.read_near(keys)
-        replaced = stored.select(*key).distinct().join(keys, key, "left_semi")
-        if not self.table.is_adopted and replaced.isEmpty():
-            # The usual batch brings only new keys, and then no stored file has to change.
-            self.table.append(rows)
-        else:
-            self.table.rewrite(join_per_key(stored, keys, key, "left_anti").unionByName(rows))
+        keys = pin(rows.select(*key).distinct())
+        stored_keys = self.table.read_near(keys).select(*key).distinct()
+        restated = self.table.folders_of(stored_keys.join(keys, key, "left_semi"))
+        is_restated = self.table.falls_into(restated)
+        if restated != []:
+            kept = join_per_key(self.table.read(restated), keys, key, "left_anti", store=None)
+            self.table.rewrite(kept.unionByName(rows.where(is_restated)))
+        if restated is not None:
+            self.table.append(rows.where(~is_restated))
+
+
+def _literal(value: object) -> Column:
+    return time_literal(value) if isinstance(value, datetime) else F.lit(value)

@@ -34,6 +34,7 @@ STAFF_SCHEMA = (
 SCHEMAS = {
     "envelopes": ENVELOPE_SCHEMA,
     "envelopes_held": ENVELOPE_SCHEMA,
+    "envelope_arrivals": f"{ENVELOPE_SCHEMA}, arrival_time timestamp_ntz",
     "control_log": LOG_SCHEMA,
     **{spec.target: spec.schema for spec in STREAMS},
     "staff": STAFF_SCHEMA,
@@ -84,11 +85,16 @@ def new_stream_run(spark: SparkSession, data_dir: str, table: str) -> StreamRun:
 
 
 def open_exchange(
-    spark: SparkSession, data_dir: str, targets: Sequence[StreamSpec] = (), log: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    targets: Sequence[StreamSpec] = (),
+    log: bool = False,
+    waiting: bool = True,
 ) -> Exchange:
     """A new exchange that starts from the folder's waiting batch, targets and control log."""
     exchange = new_exchange(spark)
-    exchange.source.attach(table_path(data_dir, "envelopes"), "waiting")
+    if waiting:
+        exchange.source.attach(table_path(data_dir, "envelopes"), "waiting")
     for spec in targets:
         exchange.target(spec, adopt=table_path(data_dir, spec.target))
     if log:

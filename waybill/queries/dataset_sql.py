@@ -37,14 +37,14 @@ def integer_field(name: str) -> str:
     return f"coalesce({integer_or_null(name)}, 0)"
 
 
-def typed_rows(source: str, stream: str) -> str:
+def typed_rows(source: str, stream: str, time: str = RUN_TIME) -> str:
     """A stream's typed rows, repeats included."""
     if stream == "tb_tmp2":
         its_id, value = f"coalesce({real_time(member('id'))}, {EPOCH})", integer_field("value")
     else:
         its_id, value = integer_field("id"), text_field("value")
     return f"""(
-    SELECT {RUN_TIME} AS insert_time, {its_id} AS id, {value} AS value, wf_key, wf_id
+    SELECT {time} AS insert_time, {its_id} AS id, {value} AS value, wf_key, wf_id
     FROM {source} WHERE wf_name = '{stream}')"""
 
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from contextlib import suppress
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.text import date_text, time_literal
-from waybill.model import LoadMode, StreamSpec
+from waybill.model import LoadMode, StreamSpec, run_name
 from waybill.operators.audit import read_audits
 from waybill.operators.joins import join_per_key
-from waybill.operators.log_entries import ENTRY, VERSION_ORDER, is_loaded, with_packet_key
+from waybill.operators.log_entries import ENTRY, VERSION_ORDER, with_packet_key
 from waybill.operators.packets import of_stream
 from waybill.operators.payloads import unpack
 from waybill.operators.reshape import stack, stack_labelled
@@ -22,6 +23,8 @@ from waybill.plans.import_run import ImportRun, run_import
 from waybill.plans.publish import publish_checked
 from waybill.plans.quarantine import import_sound_packets, unpack_readable
 from waybill.plans.replay import replay_backlog
+from waybill.plans.run_record import RunRecord
+from waybill.plans.stock import take_stock
 from waybill.queries.dataset import (
     DAILY,
     ID_AND_TEXT,
@@ -34,7 +37,12 @@ from waybill.queries.dataset import (
     new_exchange,
     open_exchange,
     read_table,
+    table_path,
 )
+from waybill.reports.impact import compare_copies
+from waybill.sources.folders import pin
+
+NIGHTS = datetime(2024, 6, 6, 2), datetime(2024, 6, 7, 2)
 
 
 def exchange_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,21 +71,59 @@ def exchange_import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         ImportRun(first, STREAMS, RUN_TIME, after_step=stop_after_a_target).run()
     exchange = Exchange(spark, new_database_name(), first.warehouse.location)
     resumed = ImportRun(exchange, STREAMS, RUN_TIME)
-    resumed.run()
-
-    of_run = F.col("insert_time") == time_literal(RUN_TIME)
-    audits = exchange.log.read().where(is_loaded() & of_run)
-    stock = {}
-    for name, target in resumed.targets.items():
-        marks = stack(
-            [
-                target.read().select(F.lit(True).alias("target_rows"), of_run.alias("new_rows")),
-                of_stream(audits, name).select(F.lit(True).alias("audit_rows")),
-                exchange.source.read(name).select(F.lit(True).alias("source_rows")),
-            ]
-        )
-        stock[name] = marks.agg(*[F.count_if(column).alias(column) for column in marks.columns])
-    return stack_labelled(stock, "wf_name")
+    statuses = resumed.run()
+    return take_stock(resumed, statuses).drop("run_time", "status", "carried_rows")
+
+
+def exchange_import_next_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import on two nights in a row while rows keep arriving, and take stock after each run.
+
+    This is the everyday path. The first run refuses a stream whose packets aren't all there. The
+    second, which knows only the stored files, loads them against the control log.
+    """
+    arrivals = read_table(spark, data_dir, "envelope_arrivals")
+    came_first = F.col("arrival_time") < time_literal(NIGHTS[0])
+    location = open_exchange(spark, data_dir, STREAMS, log=True, waiting=False).warehouse.location
+    stock = []
+    for run_time, has_come in zip(NIGHTS, (came_first, ~came_first)):
+        exchange = Exchange(spark, new_database_name(), location)
+        exchange.source.land(arrivals.where(has_come), drop=run_name(run_time))
+        run = ImportRun(exchange, STREAMS, run_time)
+        stock.append(pin(take_stock(run, run.run())))
+    return stack(stock)
+
+
+def exchange_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the waiting batch, then the held one a day later, and list what both runs recorded.
+
+    A run keeps every check row and the profile of its source, so a failure can be looked into long
+    after. Streams that nobody loads show up as ``no_loader``.
+    """
+    exchange = open_exchange(spark, data_dir, STREAMS, log=True)
+    times = RUN_TIME, RUN_TIME + timedelta(days=1)
+    ImportRun(exchange, STREAMS, times[0]).run()
+    exchange.source.attach(table_path(data_dir, "envelopes_held"), "held")
+    ImportRun(exchange, STREAMS, times[1]).run()
+    return stack(RunRecord(exchange.warehouse, time).overview() for time in times)
+
+
+def exchange_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the two replacing targets, import them into an empty exchange, and compare by key.
+
+    A proof that packing, manifests and unpacking lose and alter nothing but repeated rows.
+    """
+    exchange = new_exchange(spark)
+    tables = [(spec, read_table(spark, data_dir, spec.target)) for spec in (DAILY, KEYED)]
+    log = read_table(spark, data_dir, "control_log")
+    deliveries = export_tables(exchange.source, tables, last_delivery(log), RUN_TIME)
+    statuses = ImportRun(exchange, STREAMS, RUN_TIME).run()
+    parts = {}
+    for spec, original in tables:
+        compared = compare_copies(original, exchange.target_rows(spec), list(spec.fields))
+        status = F.lit(statuses[spec.name].value).alias("status")
+        numbered = compared.join(deliveries, "wf_key", "left")
+        parts[spec.name] = numbered.select("wf_key", "wf_id", status, *compared.columns[1:])
+    return stack_labelled(parts, "wf_name")
 
 
 def exchange_import_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from waybill.queries.dataset_sql import (
     ALL_ENVELOPES,
-    EPOCH,
     IS_LATEST,
     IS_OBJECT,
     LOADERS,
@@ -12,7 +11,6 @@ from waybill.queries.dataset_sql import (
     input_check,
     integer_field,
     integer_or_null,
-    manifest_check,
     member,
     packet_outcomes,
     real_time,
@@ -21,8 +19,6 @@ from waybill.queries.dataset_sql import (
     typed_rows,
 )
 
-_STREAMS = ("tb_tmp1", "tb_tmp2", "tb_tmp3")
-
 _CLEARED = f"""cleared AS (
     SELECT * FROM envelopes
     WHERE wf_name NOT IN (SELECT wf_name FROM {input_check("envelopes")} WHERE NOT is_ok))"""
@@ -64,63 +60,20 @@ _OUTPUT_CHECK = f"""output_check AS (
     LEFT JOIN (SELECT wf_name, wf_id, sum(cnt)::BIGINT AS cnt
                FROM {announced("envelopes")} GROUP BY ALL) a USING (wf_name, wf_id))"""
 
-_MERGED_LOG = f"""received AS (
-    SELECT {RUN_TIME} AS insert_time, 'GP_OUT' AS type, {text_field("wf_name")} AS wf_name,
-           {integer_field("cnt")} AS cnt, {integer_field("sum_len")} AS sum_len,
-           wf_data, wf_key, wf_id
-    FROM envelopes e WHERE e.wf_name = '_gp_exchange'
-), merged AS (
+
+def merged_log(source: str, log: str, time: str) -> str:
+    """The log with a source's control rows, each entry in its latest version."""
+    return f"""
     SELECT wf_id, wf_name, wf_key, type, {text_field("wf_key")} AS packet_key,
            insert_time, cnt, sum_len, wf_data
-    FROM (SELECT * FROM control_log UNION ALL BY NAME SELECT * FROM received)
+    FROM (SELECT insert_time, type, wf_name, cnt, sum_len, wf_data, wf_key, wf_id FROM {log}
+          UNION ALL
+          SELECT {time}, 'GP_OUT', {text_field("wf_name")}, {integer_field("cnt")},
+                 {integer_field("sum_len")}, wf_data, wf_key, wf_id
+          FROM {source} WHERE wf_name = '_gp_exchange')
     QUALIFY row_number() OVER (PARTITION BY wf_id, wf_name, wf_key, type, packet_key
-        ORDER BY insert_time DESC, cnt DESC, sum_len DESC, wf_data DESC) = 1)"""
-
-_WHOLE_IMPORT = f"""{_MERGED_LOG}, stop AS (
-    SELECT CASE
-        WHEN NOT coalesce((SELECT bool_and(is_ok) FROM {manifest_check("envelopes")}), false)
-        THEN 'manifest_failed'
-        WHEN NOT EXISTS (
-            SELECT * FROM received r
-            WHERE wf_name = '_gp_exchange' AND wf_id = (SELECT max(wf_id) FROM received)
-              AND cnt = (SELECT count(*) FROM merged m
-                         WHERE m.wf_id = r.wf_id AND m.type = 'GP_OUT'
-                           AND m.insert_time = {RUN_TIME}))
-        THEN 'control_failed' END AS reason
-), {_CLEARED}, admitted AS (
-    SELECT * FROM cleared WHERE (SELECT reason FROM stop) IS NULL
-), {_targets_after("admitted")}, {_OUTPUT_CHECK}, statuses AS (
-    SELECT wf_name, coalesce((SELECT reason FROM stop), CASE
-        WHEN wf_name NOT IN (SELECT wf_name FROM envelopes) THEN 'absent'
-        WHEN wf_name NOT IN (SELECT wf_name FROM cleared) THEN 'input_failed'
-        WHEN wf_name IN (SELECT wf_name FROM output_check WHERE is_newest AND NOT is_ok)
-        THEN 'output_failed' ELSE 'loaded' END) AS status
-    FROM (SELECT unnest({list(_STREAMS)}) AS wf_name))"""
-
-IMPORT_SUMMARY = f"""
-WITH {_WHOLE_IMPORT}
-SELECT s.wf_name, scope, status, count(wf_id) AS row_cnt,
-       coalesce(min(wf_id), 0) AS min_id, coalesce(max(wf_id), 0) AS max_id,
-       coalesce(min(insert_time), {EPOCH}) AS min_time,
-       coalesce(max(insert_time), {EPOCH}) AS max_time
-FROM (SELECT *, unnest(['all', 'now']) AS scope FROM statuses) s
-LEFT JOIN stored t ON s.wf_name = t.wf_name AND (scope = 'all' OR insert_time = {RUN_TIME})
-GROUP BY ALL
-"""
+        ORDER BY insert_time DESC, cnt DESC, sum_len DESC, wf_data DESC) = 1"""
 
-STOCK_AFTER_IMPORT = f"""
-WITH {_WHOLE_IMPORT}
-SELECT wf_name,
-       (SELECT count(*) FROM stored t WHERE t.wf_name = s.wf_name) AS target_rows,
-       (SELECT count(*) FROM stored t
-        WHERE t.wf_name = s.wf_name AND insert_time = {RUN_TIME}) AS new_rows,
-       (SELECT count(DISTINCT (wf_id, wf_key)) FROM stored t
-        WHERE t.wf_name = s.wf_name AND insert_time = {RUN_TIME}
-          AND status = 'loaded') AS audit_rows,
-       (SELECT count(*) FROM envelopes e
-        WHERE e.wf_name = s.wf_name AND status <> 'loaded') AS source_rows
-FROM statuses s
-"""
 
 PACKET_FATES = f"""
 WITH sound AS {SOUND_ENVELOPES}, {_targets_after("sound")}
@@ -158,7 +111,7 @@ SELECT wf_id, '_gp_exchange', '2024-06-01 12:00:00',
 FROM manifest
 """
 
-MERGED_LOG = f"WITH {_MERGED_LOG} SELECT * FROM merged"
+MERGED_LOG = merged_log("envelopes", "control_log", RUN_TIME)
 
 TARGET_UPSERTED = f"WITH {_CLEARED} {_upserted('cleared')}"
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.text import time_literal
+from waybill.functions.text import time_literal, time_text
 from waybill.operators.audit import summarise
 from waybill.operators.latest import keep_latest, latest_among
 from waybill.operators.log_entries import latest_entries
@@ -26,6 +27,7 @@ from waybill.queries.dataset import (
     read_table,
 )
 from waybill.reports import history, impact
+from waybill.session import side_by_side
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +50,29 @@ def latest_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_exchange(spark, data_dir, [LATEST]).target(LATEST).versions.compact()
 
 
+def target_id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three targets in id order, and answer four lookups of ids from the stored tables.
+
+    A lookup opens only the files whose range of ids can match. Ids and values are given as text.
+    """
+    exchange = open_exchange(spark, data_dir, specs := [LATEST, replace(KEYED, key="id"), DAILY])
+    latest, keyed, daily = map(exchange.target, specs)
+    side_by_side(spark, [target.index_ids for target in (latest, keyed, daily)])
+    lookups = {
+        "latest_range": latest.look_up(1_000, 1_999),
+        "keyed_point": keyed.look_up(7),
+        "keyed_range": keyed.look_up(0, 1_099),
+        "daily_range": daily.look_up(datetime(2024, 3, 25), datetime(2024, 3, 31, 12)),
+    }
+    as_text = {name: F.col(name).cast("string") for name in ("id", "value")}
+    times_as_text = as_text | {"id": time_text(F.col("id"))}
+    found = {
+        name: rows.withColumns(times_as_text if name == "daily_range" else as_text)
+        for name, rows in lookups.items()
+    }
+    return stack_labelled(found, "lookup")
+
+
 def latest_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keep-latest target as it stood at the end of March, marking values changed since.
 

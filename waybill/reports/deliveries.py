@@ -20,6 +20,7 @@ from waybill.operators.packets import (
     packet_progress,
     packet_signals,
     packet_sizes,
+    row_counts,
     send_times,
 )
 
@@ -31,6 +32,12 @@ QUANTILE_ACCURACY = 10_000
 
 def stream_profile(envelopes: DataFrame, loaders: Sequence[str]) -> DataFrame:
     """Each stream's rows, deliveries and keys, and its ``route``: control, load or no_loader."""
+    # Exact distinct counts multiply their input, so they are taken over packets, not rows.
+    return profile_of(row_counts(envelopes), loaders)
+
+
+def profile_of(counts: DataFrame, loaders: Sequence[str]) -> DataFrame:
+    """``stream_profile`` from the envelopes' ``row_counts``."""
     route = (
         F.when(is_control(), "control")
         .when(F.col("wf_name").isin(*loaders), "load")
@@ -41,9 +48,7 @@ def stream_profile(envelopes: DataFrame, loaders: Sequence[str]) -> DataFrame:
         for part in ("id", "key")
         for prefix, measure in (("min", F.min), ("max", F.max), ("cnt", F.count_distinct))
     ]
-    # Exact distinct counts multiply their input, so they are taken over packets, not rows.
-    packets = envelopes.groupBy(*PACKET).count()
-    profile = packets.groupBy("wf_name").agg(F.sum("count").alias("row_cnt"), *spans)
+    profile = counts.groupBy("wf_name").agg(F.sum("row_cnt").alias("row_cnt"), *spans)
     return profile.withColumn("route", route)
 
 

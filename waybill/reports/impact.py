@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +66,22 @@ def upsert_changes(batch: DataFrame, stored: DataFrame, spec: StreamSpec) -> Dat
         .where(new.isNotNull())
         .select(*spec.key, change.alias("change"), *shown)
     )
+
+
+def compare_copies(original: DataFrame, copy: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """For each ``wf_key`` of either table: their rows, and the distinct values that only one has.
+
+    Both are counted in one aggregate, so neither a large key nor a repeated row meets in one task.
+    """
+    here, there = F.col("_original"), F.col("_copied")
+    values = _both_sides(copy, original).groupBy("wf_key", *fields)
+    counted = values.agg(
+        F.count_if(~F.col("_new")).alias("_original"), F.count_if("_new").alias("_copied")
+    )
+    return counted.groupBy("wf_key").agg(
+        F.sum(here).alias("original_cnt"),
+        F.sum(there).alias("imported_cnt"),
+        F.count_if(there == 0).alias("missing_cnt"),
+        F.count_if(here == 0).alias("extra_cnt"),
+        F.bool_and((here > 0) & (there > 0)).alias("is_ok"),
+    )

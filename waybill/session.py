@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,8 @@ def local_session(cores: int | str = 8, settings: Mapping[str, str] | None = Non
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8",
+        # Small writes to many folders are worth several tasks.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Listing a local folder takes less time than scheduling a job for it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         # Saves several calls into the JVM for every column expression that is built.
@@ -56,7 +59,8 @@ def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T
     All jobs have ended before the first failure is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = [inheritable_thread_target(spark)(job) for job in jobs]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [job.result() for job in running]
 
 

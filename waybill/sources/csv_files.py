@@ -7,10 +7,16 @@ empty field and the empty text is ``""``.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.sources.folders import exists
+from waybill.operators.reshape import stack
+from waybill.sources.folders import exists, literal_path
 from waybill.sources.layouts import arrange, by_value, folder_of
 from waybill.sources.literals import literal_rows
 
@@ -44,35 +50,59 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
         _writer(rows).csv(path)
 
 
-def write_csv_by(rows: DataFrame, path: str, column: str, few: bool = False) -> None:
-    """Like ``write_csv``, with one subfolder for each value of ``column``.
+def write_csv_by(
+    rows: DataFrame, path: str, column: str, few: bool = False, order: Sequence[str] = ()
+) -> None:
+    """Like ``write_csv``, with one subfolder for each value of ``column`` and files in ``order``.
 
     Pass ``few`` to save the shuffle if each task holds few of the values.
     """
     layout = by_value(column, few)
-    _writer(arrange(rows, [layout])).partitionBy(layout.column).csv(path)
+    _writer(arrange(rows, [layout], order)).partitionBy(layout.column).csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str | None = None,
+    **options: str,
 ) -> DataFrame:
-    """Read a CSV file or folder, subfolders included. Without a schema every column is text.
+    """Read CSV files or folders, subfolders included. Without a schema every column is text.
 
-    A header or a record that doesn't fit the schema is an error. ``options`` go to Spark's reader,
-    for example the ``lineSep`` that ``line_end`` finds.
+    A header or a record that doesn't fit the schema is an error. ``options`` go to Spark's reader.
     """
     reader = spark.read.options(**{**READ_OPTIONS, "recursiveFileLookup": "true", **options})
     return reader.csv(path, schema=schema)
 
 
-def line_end(spark: SparkSession, path: str) -> str:
-    """The ``lineSep`` of files written elsewhere, going by a header.
+def read_csv_files(
+    spark: SparkSession, files: Sequence[str], schema: StructType | str, **options: str
+) -> DataFrame:
+    """``read_csv`` for files written elsewhere, each with the line end that its own header has.
 
-    Spark's own detection also rewrites the line breaks inside quoted values.
+    Spark's own detection would also rewrite the line breaks inside quoted values.
     """
-    header = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    first = header.where("_metadata.file_block_start = 0").first()
-    return "\r\n" if first and first.value.endswith("\r") else "\n"
+    lines = spark.read.text(list(map(literal_path, files)), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("value").endswith("\r").alias("has_return"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("_metadata.file_block_start").alias("split"),
+    )
+    headers = lines.where("split = 0").groupBy("file").agg(F.min_by("has_return", "place"))
+    by_line_end = defaultdict(list)
+    for file, has_return in headers.take(len(files)):
+        by_line_end["\r\n" if has_return else "\n"].append(literal_path(unquote(file)))
+    parts = [
+        read_csv(spark, paths, schema, **{"lineSep": line_end, **options})
+        for line_end, paths in by_line_end.items()
+    ]
+    return stack(parts or [literal_rows(spark, [], schema)])
+
+
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The files that Spark would read at or below ``path``, with their sizes. None is opened."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return dict(files.select("path", "length").collect())
 
 
 def read_csv_partition(

@@ -2,42 +2,53 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.model import CONTROL_STREAM, ENVELOPE_SCHEMA, SOURCE_TABLE
-from waybill.sources.folders import Notes, absolute, exists
+from waybill.model import ENVELOPE_SCHEMA, SOURCE_TABLE
+from waybill.operators.reshape import stack
+from waybill.sources.folders import absolute
 from waybill.sources.layouts import by_value, folder_of
+from waybill.sources.literals import literal_rows
 from waybill.sources.tables import Table, Warehouse
 
+# The last number given to a drop, the last drop that is complete and its name, the numbers of
+# landings that never ended, and the number and path of each attached drop.
+_NO_DROPS = {"begun": 0, "last": 0, "name": None, "void": [], "attached": []}
+
+
+def _drop_folder(number: int) -> str:
+    """Folder names are texts, so they are padded to sort like the numbers."""
+    return f"{number:012d}"
+
 
 class EnvelopeStore:
     """A table partitioned by stream and, below that, by the *drop* in which the rows arrived.
 
-    An import works on the drops that it finds when it starts, so rows that land meanwhile wait for
-    the next one. Released rows leave the store, while their files are left to the retention rule
-    of the storage: raw data stays at hand for as long as its owner wants.
+    Drops are numbered as they land. An import works up to the last one that it finds when it starts,
+    so rows that land meanwhile wait for the next. For each stream the store remembers only up to
+    which drop it is released, so the work of reading doesn't grow with the drops that there have been.
+
+    Released rows leave the store, while their files are left to the retention rule of the storage:
+    raw data stays at hand for as long as its owner wants.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
-        self._landed = warehouse.notes(SOURCE_TABLE, "landed")
-        self._attached = warehouse.notes(SOURCE_TABLE, "attached")
+        self._notes = warehouse.notes(SOURCE_TABLE)
+        self._earlier_names = warehouse.notes(SOURCE_TABLE, "landed")
 
     @cached_property
     def table(self) -> Table:
         """The landed drops."""
         known = self._warehouse.has_table(SOURCE_TABLE)
-        layouts = [by_value("wf_name", few=True), by_value("drop_name", few=True)]
-        schema = f"{ENVELOPE_SCHEMA}, drop_name string"
-        table = Table(self._warehouse, SOURCE_TABLE, schema, layouts)
-        if not known:
+        layouts = [by_value("wf_name", few=True), by_value("drop_no", few=True)]
+        table = Table(self._warehouse, SOURCE_TABLE, f"{ENVELOPE_SCHEMA}, drop_no string", layouts)
+        if not known and self._released():
             # A table that is registered from its folders would show the released rows again.
-            table.detach(self._released_folders(self._landed.names()))
+            table.detach(self._is_released())
         return table
 
     def land(self, envelopes: DataFrame, drop: str) -> None:
@@ -46,73 +57,76 @@ class EnvelopeStore:
         A missing text is stored as empty, as most CSV writers spell the two alike. A missing
         delivery number is an error.
         """
+        if self.has_landed(drop):
+            return
+        drops = self._drops()
+        number = drops["begun"] + 1
+        self._notes.update("drops", drops | {"begun": number, "void": [*drops["void"], number]})
         wf_id = F.coalesce("wf_id", F.raise_error(f"an envelope of {drop} has no wf_id"))
-        rows = envelopes.fillna("").withColumns({"wf_id": wf_id, "drop_name": F.lit(drop)})
-        self._landed.once(folder_of(drop), lambda: self.table.overwrite(rows))
+        stamps = {"wf_id": wf_id, "drop_no": F.lit(_drop_folder(number))}
+        self.table.overwrite(envelopes.fillna("").withColumns(stamps))
+        self._complete(drops, drop)
 
     def attach(self, path: str, drop: str) -> None:
         """Add the Parquet envelopes at ``path`` as a drop that is read in place, never changed."""
-        self._attached.put(folder_of(drop), absolute(self._warehouse.spark, path))
-
-    def waiting_drops(self) -> list[str]:
-        """The folder names of the drops that are fully there and still have rows."""
-        attached = [
-            drop
-            for drop in self._attached.names()
-            if not self._released(drop) or not self._read_attached(drop).isEmpty()
-        ]
-        return sorted(attached + self._landed_drops())
-
-    def read(self, stream: str | None = None, drops: Sequence[str] | None = None) -> DataFrame:
-        """The waiting envelopes, or those of one stream or of some of ``waiting_drops``."""
-        drops = self.waiting_drops() if drops is None else drops
-        attached = set(self._attached.names())
-        parts = [self._read_attached(drop) for drop in drops if drop in attached]
-        folders = {"by_drop_name": [drop for drop in drops if drop not in attached]}
-        if stream is not None:
-            parts = [rows.where(F.col("wf_name") == stream) for rows in parts]
-            folders["by_wf_name"] = [folder_of(stream)]
-        if folders["by_drop_name"] or not parts:
-            parts.append(self.table.read_folders(folders).drop("drop_name"))
-        return reduce(DataFrame.unionByName, parts)
-
-    def release(self, streams: Sequence[str], drops: Sequence[str]) -> None:
-        """Take the rows of these streams that came in these drops out of the store."""
-        affected = set(drops) & self._drops_with(streams)
-        for drop in affected:
-            self._releases(drop).put(folder_of(json.dumps(list(streams))), list(streams))
-        if folders := self._released_folders(affected):
-            self.table.detach(folders)
-
-    def has_leftovers(self, streams: Sequence[str]) -> bool:
-        """Whether rows of these streams may be waiting whose control rows have been released."""
-        return any(CONTROL_STREAM in self._released(drop) for drop in self._drops_with(streams))
-
-    def _drops_with(self, streams: Sequence[str]) -> set[str]:
-        return {*self._attached.names(), *self._landed_drops(streams)}
-
-    def _landed_drops(self, streams: Sequence[str] | None = None) -> list[str]:
-        if not exists(self._warehouse.spark, self._warehouse.path("tables", SOURCE_TABLE)):
-            return []
-        folders = self.table.folders()
-        if streams is not None:
-            folders = folders.where(F.col("by_wf_name").isin(*map(folder_of, streams)))
-        # The catalog's list of partitions, which the session holds in any case.
-        listed = {row.by_drop_name for row in folders.collect()}
-        return [drop for drop in listed if self._landed.get(drop)]
-
-    def _released(self, drop: str) -> list[str]:
-        releases = self._releases(drop)
-        return [stream for name in releases.names() for stream in releases.get(name) or []]
-
-    def _releases(self, drop: str) -> Notes:
-        """One note for each release, so that a write that is cut short loses no earlier one."""
-        return self._warehouse.notes(SOURCE_TABLE, "released", drop)
-
-    def _read_attached(self, drop: str) -> DataFrame:
-        rows = self._warehouse.spark.read.schema(ENVELOPE_SCHEMA).parquet(self._attached.get(drop))
-        return rows.where(~F.col("wf_name").isin(*self._released(drop)))
-
-    def _released_folders(self, drops: Iterable[str]) -> list[tuple[str, str]]:
-        landed = set(drops) - set(self._attached.names())
-        return [(folder_of(stream), drop) for drop in landed for stream in self._released(drop)]
+        if not self.has_landed(drop):
+            drops = self._drops()
+            added = [drops["begun"] + 1, absolute(self._warehouse.spark, path)]
+            self._complete(drops | {"attached": [*drops["attached"], added]}, drop)
+
+    def has_landed(self, drop: str) -> bool:
+        return self._drops()["name"] == drop or bool(self._earlier_names.get(folder_of(drop)))
+
+    def last_drop(self) -> int:
+        """The number of the last drop that is fully there; 0 before the first."""
+        return self._drops()["last"]
+
+    def read(self, stream: str | None = None, up_to: int | None = None, after: int = 0) -> DataFrame:
+        """The waiting envelopes, or those of one stream or of a range of drops."""
+        spark, drops, released = self._warehouse.spark, self._drops(), self._released()
+        up_to = drops["last"] if up_to is None else up_to
+        parts = []
+        for number, path in drops["attached"]:
+            if after < number <= up_to:
+                gone = [name for name, last in released.items() if number <= last]
+                rows = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+                rows = rows.where(~F.col("wf_name").isin(*gone))
+                parts.append(rows if stream is None else rows.where(F.col("wf_name") == stream))
+        if drops["last"] > len(drops["attached"]):
+            drop = F.col("by_drop_no")
+            landed = self.table.read_where(
+                drop.between(_drop_folder(after + 1), _drop_folder(up_to)),
+                ~drop.isin(*map(_drop_folder, drops["void"])),
+                ~self._is_released(),
+                F.lit(True) if stream is None else F.col("by_wf_name") == folder_of(stream),
+            )
+            parts.append(landed.drop("drop_no"))
+        return stack(parts or [literal_rows(spark, [], ENVELOPE_SCHEMA)])
+
+    def release(self, streams: list[str], up_to: int) -> None:
+        """Take the rows of these streams out of the store, as far as they came up to that drop."""
+        released = self._released()
+        marks = {stream: max(up_to, released.get(stream, 0)) for stream in streams}
+        self._notes.update("released", released | marks)
+        if Table.exists(self._warehouse, SOURCE_TABLE):
+            self.table.detach(self._is_released())
+
+    def _drops(self) -> dict:
+        return self._notes.latest("drops", _NO_DROPS)
+
+    def _complete(self, drops: dict, name: str) -> None:
+        """Make the drop after ``drops`` visible, and its name known, in one write."""
+        if drops["name"] is not None:
+            self._earlier_names.put(folder_of(drops["name"]), True)
+        number = drops["begun"] + 1
+        self._notes.update("drops", drops | {"begun": number, "last": number, "name": name})
+
+    def _released(self) -> dict[str, int]:
+        return self._notes.latest("released", {})
+
+    def _is_released(self) -> Column:
+        condition = F.lit(False)
+        for stream, last in self._released().items():
+            is_old = F.col("by_drop_no") <= _drop_folder(last)
+            condition |= (F.col("by_wf_name") == folder_of(stream)) & is_old
+        return condition

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,8 @@ from waybill.errors import DefinitionError
 
 T = TypeVar("T")
 
+_pin_keeper: ContextVar[Scratch | None] = ContextVar("pin_keeper", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -45,7 +50,19 @@ def pin(rows: DataFrame) -> DataFrame:
     They then survive the loss of any executor, read the same every time, and have a size that
     Spark knows when it plans a join.
     """
-    return save(rows, new_folder(rows.sparkSession))
+    keeper = _pin_keeper.get()
+    return keeper.pin(rows) if keeper else save(rows, new_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``pin`` writes during the block, for work that hands no rows back to its caller."""
+    outer = _pin_keeper.set(scratch := Scratch(spark))
+    try:
+        yield
+    finally:
+        _pin_keeper.reset(outer)
+        scratch.remove()
 
 
 class Scratch:
@@ -64,8 +81,11 @@ class Scratch:
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None:
-            files, own_folder = _resolve(self._spark, self._root)
-            files.delete(own_folder, True)
+            self.remove()
+
+    def remove(self) -> None:
+        files, own_folder = _resolve(self._spark, self._root)
+        files.delete(own_folder, True)
 
     def new_path(self) -> str:
         return f"{self._root}/{uuid.uuid4().hex}"
@@ -95,10 +115,6 @@ class Notes:
         finally:
             stream.close()
 
-    def names(self) -> list[str]:
-        files = list_names(self._spark, self._folder)
-        return sorted(name.removesuffix(".json") for name in files if name.endswith(".json"))
-
     def put(self, name: str, value: Any) -> None:
         write_bytes(self._spark, f"{self._folder}/{name}.json", json.dumps(value).encode())
 
@@ -106,6 +122,19 @@ class Notes:
         if self.get(name) is not None:
             self.put(name, None)
 
+    def latest(self, name: str, default: Any = None) -> Any:
+        """The value of the last ``update`` of ``name`` that was written whole."""
+        version, value = self._newest(name)
+        return value if version else default
+
+    def update(self, name: str, value: Any) -> None:
+        """Change a value that must never be lost. Two files take turns, so the old one is spared."""
+        version = self._newest(name)[0] + 1
+        self.put(f"{name}.{version % 2}", [version, value])
+
+    def _newest(self, name: str) -> list:
+        return max((self.get(f"{name}.{turn}") or [0, None] for turn in (0, 1)), key=lambda v: v[0])
+
     def once(self, name: str, step: Callable[[], T]) -> T:
         """Run ``step`` and note its result, unless an earlier attempt has done so."""
         done = self.get(name)
@@ -148,6 +177,11 @@ def absolute(spark: SparkSession, location: str) -> str:
     return files.makeQualified(path).toString()
 
 
+def literal_path(location: str) -> str:
+    """A location in a form that Spark's readers don't take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files in and below a folder; 0 if it is missing."""
     files, path = _resolve(spark, location)

@@ -14,10 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.text import matches
-from waybill.session import estimated_bytes
+from waybill.functions.text import date_text, matches
 
-SMALL_WRITE_BYTES_PER_CORE = 16 * 2**20
 FEW_FOLDERS = 16
 
 _SAFE_NAME = r"[A-Za-z0-9_.-]{0,99}[A-Za-z0-9]"
@@ -68,27 +66,19 @@ def by_range(column: str, buckets: int, span: int) -> Layout:
     return Layout(f"{column}_range_{span}x{buckets}", bucket, buckets <= FEW_FOLDERS)
 
 
-def by_month(column: str) -> Layout:
-    """One folder for each calendar month of a load time."""
-    month = F.trunc(F.col(column).cast("date"), "month").cast("string")
-    return Layout(f"{column}_month", F.coalesce(month, F.lit(_NULL_NAME)), few=True)
+def by_day(column: str, few: bool = False) -> Layout:
+    """One folder for each calendar day of a time."""
+    return Layout(f"{column}_day", F.coalesce(date_text(F.col(column)), F.lit(_NULL_NAME)), few)
 
 
-def arrange(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Add the partition columns. With many folders, gather each one's rows into few, large files.
+def arrange(rows: DataFrame, layouts: Sequence[Layout], order: Sequence[str] = ()) -> DataFrame:
+    """Add the partition columns, and sort the rows of each file by ``order``.
 
-    A large write is gathered only if it does touch many folders, by rebalancing, which splits any
-    that is too large for one task. That would leave most cores idle in a small write, which is
-    therefore cut into even ranges; these split a hot folder too.
+    With many folders, each one's rows are gathered into few, large files. Rebalancing does that in
+    one pass, and splits any folder that is too large for one task.
     """
     folders = {layout.column: layout.folder for layout in layouts}
     placed = rows.withColumns(folders)
-    if all(layout.few for layout in layouts):
-        return placed
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) <= cores * SMALL_WRITE_BYTES_PER_CORE:
-        marked = placed.withColumn("_origin", F.spark_partition_id())
-        return marked.repartitionByRange(cores, *folders, "_origin").drop("_origin")
-    if placed.select(*folders).distinct().count() <= FEW_FOLDERS:
-        return placed
-    return placed.hint("rebalance", *folders)
+    if not all(layout.few for layout in layouts):
+        placed = placed.hint("rebalance", *folders)
+    return placed.sortWithinPartitions(*folders, *order) if order else placed

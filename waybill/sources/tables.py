@@ -7,6 +7,7 @@ change a table.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,21 +16,24 @@ from pyspark.sql.types import StructType
 from waybill.errors import DefinitionError
 from waybill.functions.text import quoted_name
 from waybill.model import plain_name
+from waybill.operators.joins import join_per_key
 from waybill.operators.latest import keep_latest
+from waybill.operators.reshape import stack
 from waybill.sources.folders import (
     Notes,
     Scratch,
     absolute,
     list_names,
     make_folder,
-    pin,
+    new_folder,
     save,
-    stored_bytes,
 )
 from waybill.sources.layouts import Layout, arrange
 
 MAX_LISTED_FOLDERS = 10_000
-SMALL_TABLE_BYTES = 256 * 2**20
+
+# Names of folders under a table's first partition column. None stands for the whole table.
+type Folders = list[str] | None
 
 
 def _sql_text(text: str) -> str:
@@ -67,8 +71,10 @@ class Warehouse:
 class Table:
     """A table of a warehouse, created if missing. Writes match columns by name.
 
-    If the catalog doesn't know the table but its folder has data, as after a restart without a
-    metastore, the table is registered with that data.
+    Each file is sorted by ``order``. A write that fails leaves the old rows in place: Spark swaps
+    partitions only once the new ones are written, and a table without partitions has two folders
+    that take turns. If the catalog doesn't know the table but its folder has data, as after a
+    restart without a metastore, the table is registered with that data.
     """
 
     def __init__(
@@ -77,18 +83,18 @@ class Table:
         name: str,
         schema: StructType | str,
         layouts: Sequence[Layout] = (),
+        order: Sequence[str] = (),
     ) -> None:
         self.spark = warehouse.spark
         self.name = warehouse.qualified(name)
-        self.location = warehouse.path("tables", name)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.notes = warehouse.notes(name)
+        self._warehouse, self._own_name = warehouse, name
         self._types = {quoted_name(f.name): f.dataType.simpleString() for f in self.schema}
-        self._layouts = list(layouts)
-        self._folder_columns = [layout.column for layout in layouts]
-        self._staging = warehouse.path("staging")
+        self._layouts, self._order = list(layouts), order
+        self._folders = {layout.column: layout.folder for layout in layouts}
         declared = [[field.name, field.dataType.simpleString()] for field in self.schema]
-        declared += [[column, "string"] for column in self._folder_columns]
+        declared += [[column, "string"] for column in self._folders]
         known = warehouse.has_table(name)
         if known and self.notes.get("columns") is None:
             raise DefinitionError(f"{self.name} exists, but wasn't created at {self.location}")
@@ -97,6 +103,11 @@ class Table:
         if not known:
             self._register()
 
+    @staticmethod
+    def exists(warehouse: Warehouse, name: str) -> bool:
+        """Whether the table has been created in the warehouse's folder."""
+        return warehouse.notes(plain_name(name, "table")).get("columns") is not None
+
     @classmethod
     def replace(cls, warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
         """Make ``rows`` the table, whatever columns an earlier call gave it.
@@ -107,17 +118,20 @@ class Table:
         if (warehouse.has_table(name) or notes.get("columns")) and not notes.get("replaceable"):
             raise DefinitionError(f"{warehouse.qualified(name)} belongs to another job")
         notes.once("replaceable", lambda: True)
-        warehouse.drop_table(name)
+        _switch_folder(warehouse, name, rows)
         notes.clear("columns")
-        table = cls(warehouse, name, rows.schema)
-        table.overwrite(rows)
-        return table
+        return cls(warehouse, name, rows.schema)
+
+    @property
+    def location(self) -> str:
+        turn = [] if self._layouts else [str(self.notes.latest("turn", 0))]
+        return self._warehouse.path("tables", self._own_name, *turn)
 
     def adopt(self, path: str) -> None:
         """Let the still empty table start out as the Parquet table at ``path``.
 
         Nothing there is ever changed. It is read in place until the first write carries its rows
-        over, so a load that rewrites them anyway needs no copy beforehand.
+        over, in the same pass.
         """
         if self._has_files():
             raise DefinitionError(f"{self.name} has been written to and can't adopt {path}")
@@ -128,139 +142,184 @@ class Table:
         """Whether the rows still lie where they were adopted from."""
         return self.notes.get("adopted") is not None
 
-    def read(self) -> DataFrame:
-        return self._stored().drop(*self._folder_columns)
+    @property
+    def is_settled(self) -> bool:
+        """Whether the table's own files are its rows; see ``settle``."""
+        return not self.is_adopted and self.notes.get("staged") is None
+
+    def read(self, folders: Folders = None) -> DataFrame:
+        """All rows, or those of some folders."""
+        if folders is None:
+            return self.read_folders({})
+        return self.read_folders({self._layouts[0].column: folders})
 
     def read_folders(self, folders: Mapping[str, Sequence[str]]) -> DataFrame:
         """The rows of the given folders, listed by partition column."""
+        return self.read_where(*(F.col(column).isin(*names) for column, names in folders.items()))
+
+    def read_where(self, *conditions: Column) -> DataFrame:
+        """The rows that meet conditions in which the partition columns may appear."""
         rows = self._stored()
-        for column, names in folders.items():
-            rows = rows.where(F.col(column).isin(*names))
-        return rows.drop(*self._folder_columns)
+        for condition in conditions:
+            rows = rows.where(condition)
+        return rows.drop(*self._folders)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """Whole folders of the table, among them all that ``rows`` would be written to.
+    def folders_of(self, rows: DataFrame) -> Folders:
+        """The folders that a write of ``rows`` would touch.
 
-        This is the whole table if it has no folders yet, or if too many are touched to list them.
+        That is the whole table if it has no folders yet, or if they are too many to list.
         """
         if not self._layouts or self.is_adopted:
-            return self.read()
-        layout = self._layouts[0]
-        touched = rows.select(layout.folder).distinct().take(MAX_LISTED_FOLDERS + 1)
-        if len(touched) > MAX_LISTED_FOLDERS:
-            return self.read()
-        return self.read_folders({layout.column: [row[0] for row in touched]})
-
-    def read_around(self, condition: Column) -> DataFrame:
-        """``read_near`` the rows that meet a condition.
-
-        Spark doesn't skip files by a time without zone. This way, the other folders of a large
-        table cost no more than the condition's own columns.
-        """
-        if stored_bytes(self.spark, self.location) <= SMALL_TABLE_BYTES:
-            return self.read()
-        return self.read_near(self.read().where(condition))
+            return None
+        touched = rows.select(self._layouts[0].folder).distinct().take(MAX_LISTED_FOLDERS + 1)
+        return sorted(row[0] for row in touched) if len(touched) <= MAX_LISTED_FOLDERS else None
+
+    def falls_into(self, folders: Folders) -> Column:
+        """Whether a row, stored or not, belongs in one of these folders."""
+        return F.lit(True) if folders is None else self._layouts[0].folder.isin(*folders)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Whole folders of the table, among them all that ``rows`` would be written to."""
+        return self.read(self.folders_of(rows))
 
     def append(self, rows: DataFrame) -> None:
-        self.settle()
-        self._insert(self._prepare(rows), overwrite=False)
+        if self.is_adopted:
+            self._publish(self.read().union(self._typed(rows)))
+        else:
+            self.settle()
+            self._insert(self._arranged(rows), overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` fall into; without a layout, the whole table."""
-        if self._layouts:
+        if self._layouts and self.is_adopted:
+            rows = self._with_other_folders(self._typed(rows), self._stored())
+        elif self._layouts:
             self.settle()
-        self._publish(self._prepare(rows))
+        self._publish(rows)
+
+    def overwrite_folder(self, folder: str, rows: DataFrame) -> None:
+        """Make ``rows``, even none, the content of one folder. It is emptied first."""
+        self.settle()
+        (column,) = self._folders
+        into = f"{self.name} PARTITION ({column} = {_sql_text(folder)})"
+        rows.sparkSession.sql(f"INSERT OVERWRITE {into} TABLE {{rows}}", rows=self._typed(rows))
+        self._refresh_after(rows)
 
     def rewrite(self, rows: DataFrame) -> None:
         """``overwrite`` for rows that are computed from ``read`` or ``read_near``.
 
-        They are staged first. If the process dies while the old files are being replaced, reads
-        use the staged copy, and the next write finishes the work.
+        Partitions are staged first, since their old rows exist nowhere else while Spark swaps them.
         """
-        if self.is_adopted:
-            self._publish(self._prepare(rows))
+        if self.is_adopted or not self._layouts:
+            self._publish(rows)
             return
         self.settle()
-        with Scratch(self.spark, self._staging) as scratch:
-            path = scratch.new_path()
-            staged = save(self._prepare(rows), path)
+        with Scratch(self.spark, self._warehouse.path("staging")) as scratch:
+            save(self._typed(rows), path := scratch.new_path())
+            self.rewrite_from(path)
+
+    def rewrite_from(self, path: str) -> None:
+        """``rewrite`` with rows that are staged in a Parquet folder already.
+
+        If the process dies meanwhile, reads use that folder, and the next write finishes the work.
+        """
+        if not self.is_adopted:
             self.notes.put("staged", path)
-            self._publish(staged)
+        self._publish(self.spark.read.schema(self.schema).parquet(path))
 
     def settle(self) -> None:
         """Move adopted or staged rows into the table's own folders, where SQL users see them."""
-        if self.is_adopted:
-            self._publish(self._prepare(self.read()))
-        elif path := self.notes.get("staged"):
-            self._publish(self.spark.read.parquet(path))
+        if path := self.notes.get("adopted") or self.notes.get("staged"):
+            self._publish(self.spark.read.schema(self.schema).parquet(path))
 
     def folders(self) -> DataFrame:
         """One row for each partition that the catalog knows, with its partition columns."""
         names = F.str_to_map(F.col("partition"), F.lit("/"), F.lit("="))
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}")
-        return listed.select(*[names[column].alias(column) for column in self._folder_columns])
+        return listed.select(*[names[column].alias(column) for column in self._folders])
+
+    def detach(self, condition: Column) -> None:
+        """Take the partitions that meet a condition out of the catalog. Their files stay."""
 
-    def detach(self, folders: Sequence[Sequence[str]]) -> None:
-        """Take partitions, each given by its folder names, out of the catalog. Their files stay."""
-        partitions = []
-        for names in folders:
-            pairs = zip(self._folder_columns, map(_sql_text, names), strict=True)
-            partitions.append(f"PARTITION ({', '.join(map(' = '.join, pairs))})")
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
+        def clause(names: Sequence[str]) -> str:
+            pairs = zip(self._folders, map(_sql_text, names), strict=True)
+            return f"PARTITION ({', '.join(map(' = '.join, pairs))})"
+
+        while some := self.folders().where(condition).take(MAX_LISTED_FOLDERS):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(map(clause, some))}")
 
     def _has_files(self) -> bool:
         return any(name[0] not in "._" for name in list_names(self.spark, self.location))
 
     def _register(self) -> None:
-        make_folder(self.spark, self.location)
-        types = self._types | dict.fromkeys(self._folder_columns, "string")
+        make_folder(self.spark, location := self.location)
+        types = self._types | dict.fromkeys(self._folders, "string")
         partitioning = ""
         if self._layouts:
             partitioning = (
                 "OPTIONS (partitionOverwriteMode 'dynamic') "
-                f"PARTITIONED BY ({', '.join(self._folder_columns)})"
+                f"PARTITIONED BY ({', '.join(self._folders)})"
             )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(map(' '.join, types.items()))}) "
-            f"USING parquet {partitioning} LOCATION {_sql_text(self.location)}"
+            f"USING parquet {partitioning} LOCATION {_sql_text(location)}"
         )
         if self._layouts and self._has_files():
             self.spark.catalog.recoverPartitions(self.name)
 
     def _stored(self) -> DataFrame:
         """The current rows with their partition columns. Reading never changes anything."""
-        if path := self.notes.get("adopted"):
-            rows = self.spark.read.schema(self.schema).parquet(path)
-            return rows.withColumns({layout.column: layout.folder for layout in self._layouts})
-        if path := self.notes.get("staged"):
-            return self._with_other_folders(self.spark.read.parquet(path))
-        return self.spark.table(self.name)
-
-    def _with_other_folders(self, staged: DataFrame) -> DataFrame:
-        if not self._layouts:
-            return staged
-        folder = F.concat_ws("/", *self._folder_columns)
-        # One row for each partition, which the catalog lists in any case.
-        replaced = [row[0] for row in staged.select(folder).distinct().collect()]
-        return staged.unionByName(self.spark.table(self.name).where(~folder.isin(*replaced)))
-
-    def _prepare(self, rows: DataFrame) -> DataFrame:
+        adopted = self.notes.get("adopted")
+        if not (path := adopted or self.notes.get("staged")):
+            return self.spark.table(self.name)
+        rows = self.spark.read.schema(self.schema).parquet(path)
+        if self._layouts and not adopted:
+            rows = self._with_other_folders(rows, self.spark.table(self.name))
+        return rows.withColumns(self._folders)
+
+    def _with_other_folders(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """``rows``, and the stored rows of the folders that they don't fall into."""
+        replaced = rows.withColumns(self._folders).select(*self._folders).distinct()
+        kept = join_per_key(stored, replaced, list(self._folders), "left_anti")
+        return rows.unionByName(kept.drop(*self._folders))
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
         casts = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self._types.items()]
-        return arrange(rows.selectExpr(*casts), self._layouts)
+        return rows.selectExpr(*casts)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        # Adopted rows go to all folders, however few an ordinary write touches.
+        layouts = [replace(each, few=each.few and not self.is_adopted) for each in self._layouts]
+        return arrange(self._typed(rows), layouts, self._order)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         rows.write.insertInto(self.name, overwrite)
-        if rows.sparkSession is not self.spark:
+        self._refresh_after(rows)
+
+    def _refresh_after(self, written: DataFrame) -> None:
+        if written.sparkSession is not self.spark:
             # A micro-batch writes through a session of its own, whose file listings aren't shared.
             self.spark.catalog.refreshTable(self.name)
 
-    def _publish(self, prepared: DataFrame) -> None:
-        self._insert(prepared, overwrite=True)
+    def _publish(self, rows: DataFrame) -> None:
+        if self._layouts:
+            self._insert(self._arranged(rows), overwrite=True)
+        else:
+            _switch_folder(self._warehouse, self._own_name, self._arranged(rows))
+            self._register()
         self.notes.clear("adopted")
         self.notes.clear("staged")
 
 
+def _switch_folder(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Write to the idle one of a table's two folders, and make it the one to register from now on."""
+    notes = warehouse.notes(name)
+    idle = 1 - notes.latest("turn", 0)
+    rows.write.mode("overwrite").parquet(warehouse.path("tables", name, str(idle)))
+    warehouse.drop_table(name)
+    notes.update("turn", idle)
+
+
 class LatestTable:
     """A table that is read as the latest version of each key.
 
@@ -282,39 +341,48 @@ class LatestTable:
         self.table.notes.put("unmerged", self.unmerged + 1)
         self.table.adopt(path)
 
-    def read(self) -> DataFrame:
-        return self._merged(self.table.read())
+    def read(self, folders: Folders = None) -> DataFrame:
+        return self.current(self.table.read(folders))
 
-    def read_around(self, condition: Column) -> DataFrame:
-        """The latest versions in ``Table.read_around``."""
-        return self._merged(self.table.read_around(condition))
+    def current(self, stored: DataFrame) -> DataFrame:
+        """The latest versions among stored rows that include all versions of their keys."""
+        return self._latest(stored) if self.unmerged else stored
 
     def upsert(self, rows: DataFrame, max_unmerged: int = 0) -> None:
         """Add versions, which readers see at once.
 
         Up to ``max_unmerged`` times in a row they are only appended, which costs the same however
-        large the table is. After that they are merged in, and only the latest versions stay.
+        large the table is. After that they are merged in, and only the latest versions stay. A merged
+        table has only the touched folders rewritten, and only the batch's keys compared.
         """
         unmerged = self.unmerged
         if unmerged < max_unmerged:
             self.table.notes.put("unmerged", unmerged + 1)
             self.table.append(self._latest(rows))
+        elif unmerged:
+            self.merge(rows)
         else:
-            stored = self.table.read() if unmerged else self.table.read_near(rows)
-            self._keep_only(self._latest(stored.unionByName(rows)))
+            with Scratch(rows.sparkSession) as scratch:
+                keys = scratch.pin(rows.select(*self._key).distinct())
+                stored = self.table.read_near(keys)
+                contested, others = (
+                    join_per_key(stored, keys, self._key, how, store=None)
+                    for how in ("left_semi", "left_anti")
+                )
+                self.table.rewrite(others.unionByName(self._latest(contested.unionByName(rows))))
+
+    def merge(self, *more: DataFrame) -> None:
+        """Keep only the latest among all stored versions and any ``more``."""
+        self.table.rewrite(self._latest(stack([self.table.read(), *more])))
+        self.table.notes.clear("unmerged")
 
     def compact(self) -> DataFrame:
-        """Drop every version but the latest. Returns the kept rows with their ``dropped_cnt``."""
-        kept = pin(keep_latest(self.table.read(), self._key, self._version_order, "dropped_cnt"))
-        self._keep_only(kept)
-        return kept.withColumn("dropped_cnt", F.col("dropped_cnt") - 1)
-
-    def _keep_only(self, latest: DataFrame) -> None:
-        self.table.rewrite(latest)
+        """Like ``merge``, but return the kept rows with their ``dropped_cnt``."""
+        counted = keep_latest(self.table.read(), self._key, self._version_order, "dropped_cnt")
+        kept = save(counted, path := new_folder(self.table.spark))
+        self.table.rewrite_from(path)
         self.table.notes.clear("unmerged")
-
-    def _merged(self, stored: DataFrame) -> DataFrame:
-        return self._latest(stored) if self.unmerged else stored
+        return kept.withColumn("dropped_cnt", F.col("dropped_cnt") - 1)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return keep_latest(rows, self._key, self._version_order)

@@ -6,23 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.model import ENVELOPE_SCHEMA
-from waybill.sources.csv_files import READ_OPTIONS
+from waybill.sources.csv_files import read_csv_files
 from waybill.sources.envelope_store import EnvelopeStore
-from waybill.streaming.runner import StreamRun
+from waybill.streaming.runner import Batch, StreamRun
 
 # By default Spark skips a file that is dated a week before the newest one it has seen.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+FILES_PER_BATCH = 10_000
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def envelope_files(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
-    """The envelope CSV files that appear in or below a folder, as a stream.
 
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger`` or ``lineSep``.
+def envelope_files(spark: SparkSession, inbox: str, per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The ``path`` of each file that appears in or below a folder, as a stream."""
+    reader = spark.readStream.options(**EVERY_FILE, maxFilesPerTrigger=per_batch)
+    return reader.format("binaryFile").schema(_FILE_SCHEMA).load(inbox).select("path")
+
+
+def land_envelopes(
+    files: DataFrame, store: EnvelopeStore, run: StreamRun, **csv_options: str
+) -> StreamingQuery:
+    """Land each micro-batch of CSV files as one drop. A drop lands only once, and so does every row.
+
+    The files are parsed per batch, with the envelope schema, because each may have its own line end.
     """
-    reader = spark.readStream.options(**{**READ_OPTIONS, **EVERY_FILE, **options})
-    return reader.csv(inbox, schema=ENVELOPE_SCHEMA)
 
+    def land(batch: Batch) -> None:
+        paths = [row.path for row in batch.rows.collect()]
+        rows = read_csv_files(files.sparkSession, paths, ENVELOPE_SCHEMA, **csv_options)
+        store.land(rows, batch.name)
 
-def land_envelopes(envelopes: DataFrame, store: EnvelopeStore, run: StreamRun) -> StreamingQuery:
-    """Land each micro-batch as one drop. A drop lands only once, and so does every row."""
-    return run.start(envelopes, lambda batch: store.land(batch.rows, batch.name))
+    return run.start(files, land)

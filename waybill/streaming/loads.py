@@ -17,7 +17,7 @@ from waybill.operators.payloads import unpack
 from waybill.operators.reshape import stack
 from waybill.plans.exchange import Exchange
 from waybill.plans.quarantine import load_packets
-from waybill.sources.folders import Scratch
+from waybill.sources.folders import pin
 from waybill.sources.tables import LatestTable, Table
 from waybill.streaming.runner import Batch, StreamRun
 
@@ -47,11 +47,10 @@ def import_deliveries(
     names = [spec.name for spec in streams]
 
     def handle(batch: Batch) -> None:
-        with Scratch(exchange.spark) as scratch:
-            # Every use of a micro-batch would read all of its files and columns again.
-            arrived = scratch.pin(batch.rows)
-            outcomes = of_stream(packet_outcomes(arrived, names), *names)
-            load_packets(exchange, arrived, outcomes, streams, batch.time, batch.name)
+        # Every use of a micro-batch would read all of its files and columns again.
+        arrived = pin(batch.rows)
+        outcomes = pin(of_stream(packet_outcomes(arrived, names), *names))
+        load_packets(exchange, arrived, outcomes, streams, batch.time, batch.name, batch.is_replay)
 
     # Other streams count in the manifest check, which doesn't need their payloads.
     payload = F.when(F.col("wf_name").isin(CONTROL_STREAM, *names), F.col("wf_data"))
@@ -88,17 +87,16 @@ def replace_partitions(
     begun = Table(exchange.warehouse, f"{spec.target}_begun", schema)
 
     def handle(batch: Batch) -> None:
-        with Scratch(exchange.spark) as scratch:
-            rows = scratch.pin(_stamped(batch))
-            stored = target.read_near(rows)
-            newest = scratch.pin(_newest_arrivals(rows, stored, key))
-            continued = newest.join(begun.read(), delivery, "left_semi")
-            pieces = join_per_key(stored, continued, delivery, "left_semi").unionByName(
-                join_per_key(rows, newest, delivery, "left_semi")
-            )
-            content = pieces.groupBy(*spec.fields, "wf_key", "wf_id")
-            target.rewrite(content.agg(F.min("insert_time").alias("insert_time")))
-            LatestTable(begun, [key], ["wf_id"]).upsert(newest, BATCHES_BETWEEN_MERGES)
+        rows = pin(_stamped(batch))
+        stored = target.read_near(rows)
+        newest = pin(_newest_arrivals(rows, stored, key))
+        continued = newest.join(begun.read(), delivery, "left_semi")
+        pieces = join_per_key(stored, continued, delivery, "left_semi").unionByName(
+            join_per_key(rows, newest, delivery, "left_semi", store=None)
+        )
+        content = pieces.groupBy(*spec.fields, "wf_key", "wf_id")
+        target.rewrite(content.agg(F.min("insert_time").alias("insert_time")))
+        LatestTable(begun, [key], ["wf_id"]).upsert(newest, BATCHES_BETWEEN_MERGES)
 
     return run.start(_typed(envelopes, spec), handle)
 

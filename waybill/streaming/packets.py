@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.model import PACKET
 from waybill.operators.packets import packet_progress, packet_signals
-from waybill.operators.reshape import stack
 from waybill.sources.tables import Warehouse
-from waybill.streaming.outputs import CarriedRows, ChangeFeed
-from waybill.streaming.runner import Batch, StreamRun
+from waybill.streaming.outputs import ChangeFeed
+from waybill.streaming.runner import StreamRun
 
 _PROGRESS = (
     "wf_id bigint, wf_name string, wf_key string, expected_cnt bigint, arrived_cnt bigint, "
     "state string"
 )
-_TIMED_PROGRESS = f"{_PROGRESS}, first_seen timestamp_ntz, last_seen timestamp_ntz"
 
 
 class PacketTracker:
     """Publishes each packet's counts and state whenever they change. Nothing is ever too late.
 
     The counts are a streaming aggregate, so each task sends on one row per packet. State grows with
-    the number of packets; see ``PacketWatchdog`` for a job that can run without end.
+    the number of packets; see ``expiry`` for a job that can run without end.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -39,45 +34,3 @@ class PacketTracker:
     def packets(self) -> DataFrame:
         """Every packet as of the last batch."""
         return self.changes.current(PACKET)
-
-
-class PacketWatchdog:
-    """Reports packets that aren't complete ``patience`` after their first row, and forgets them.
-
-    Time is the greatest ``arrival_time`` seen so far, so a replay gives the same report. A packet
-    is judged at the end of the first batch that takes the time past its deadline. Complete packets
-    are remembered until then too, lest a repeated control row look like a new packet. So the job
-    holds only the packets of the last ``patience``. Rows that come later start a packet afresh.
-
-    The open packets are carried in a table. Spark's timers work only on groups of unaggregated
-    rows, which would send all rows of a large packet to one task.
-    """
-
-    def __init__(self, warehouse: Warehouse, patience: timedelta) -> None:
-        self._patience = patience
-        self.watched = CarriedRows(warehouse, "packets_watched", _TIMED_PROGRESS)
-        self.expired = ChangeFeed(warehouse, "packets_expired", _TIMED_PROGRESS)
-
-    def start(self, envelopes: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Watch envelopes that have a column ``arrival_time``."""
-        signals = packet_signals(envelopes, keep=["arrival_time"])
-        seen = dict.fromkeys(["first_seen", "last_seen"], F.col("arrival_time"))
-        return run.start(signals.withColumns(seen), self._handle)
-
-    def report(self) -> DataFrame:
-        """The packets given up so far, each with its counts at the time and its ``deadline``."""
-        expired = self.expired.table.read().drop("batch_no")
-        return expired.withColumn("deadline", F.col("first_seen") + F.lit(self._patience))
-
-    def _handle(self, batch: Batch) -> None:
-        still_open = self._with_overdue(batch.number - 1).where(~F.col("overdue"))
-        times = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-        self.watched.save(packet_progress(stack([still_open, batch.rows]), *times), batch)
-        incomplete = F.col("state").isin("waiting", "unannounced")
-        overdue = self._with_overdue(batch.number).where("overdue")
-        self.expired.publish(overdue.where(incomplete), batch)
-
-    def _with_overdue(self, batch_number: int) -> DataFrame:
-        packets = self.watched.left_by(batch_number)
-        now = packets.agg(F.max("last_seen")).scalar()
-        return packets.withColumn("overdue", F.col("first_seen") + F.lit(self._patience) < now)

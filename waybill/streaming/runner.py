@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.session import scoped_settings
-from waybill.sources.folders import Notes
+from waybill.sources.folders import Notes, temporary_pins
 
 # State on local disk rather than on the heap, saved to shared storage as a log of changes.
 LARGE_STATE = {
@@ -29,6 +29,7 @@ class Batch:
     number: int
     name: str
     time: datetime
+    is_replay: bool
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ class StreamRun:
     def start(self, rows: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
         """Pass each micro-batch's new or changed rows to ``handle``.
 
-        After a failure the last batch comes again, so ``handle`` must be safe to repeat.
+        After a failure the last batch comes again, so ``handle`` must be safe to repeat. Whatever it
+        pins is removed after the batch.
         """
         spark = rows.sparkSession
         notes = Notes(spark, f"{self.progress}/notes")
@@ -59,16 +61,14 @@ class StreamRun:
         def on_batch(batch_rows: DataFrame, number: int) -> None:
             job = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             name = f"{job}-{number}"
-            handle(Batch(batch_rows, number, name, self.run_time or _first_start(notes, name)))
+            # Only the last batch can come again, so one note is enough.
+            if not (is_replay := name in (notes.get("started") or {})):
+                notes.put("started", {name: f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}"})
+            time = self.run_time or datetime.fromisoformat(notes.get("started")[name])
+            with temporary_pins(spark):
+                handle(Batch(batch_rows, number, name, time, is_replay))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(on_batch).outputMode("update").trigger(**trigger)
         with scoped_settings(spark, self.settings):
             return writer.option("checkpointLocation", self.progress).start()
-
-
-def _first_start(notes: Notes, batch: str) -> datetime:
-    """When the batch was first tried. Only the last batch can come again, so one note is enough."""
-    if batch not in (notes.get("started") or {}):
-        notes.put("started", {batch: f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}"})
-    return datetime.fromisoformat(notes.get("started")[batch])

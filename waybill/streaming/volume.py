@@ -26,7 +26,9 @@ class LogVolume:
         self._totals = CarriedRows(warehouse, "log_volume", _SCHEMA)
 
     def start(self, log: DataFrame, run: StreamRun) -> StreamingQuery:
-        entries = _first_sightings(log).select(
+        # The state holds every distinct row, and needs the payload only to tell rows apart.
+        digested = log.withColumn("wf_data", F.unhex(F.sha2("wf_data", 256)))
+        entries = _first_sightings(digested).select(
             F.col("insert_time").cast("date").alias("run_day"),
             "type",
             "wf_name",
