@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import rows_of
-from waybill.llm import decontamination
+from waybill.llm import bloom, decontamination
 from waybill.llm.decontamination import Overlap, contamination, drop_contaminated
 from waybill.llm.tiling import greedy_tiles
 from waybill.session import scoped_settings
@@ -47,7 +47,7 @@ def test_tiles_equal_those_of_marking_one_longest_match_at_a_time(pattern, text,
 
 @pytest.mark.parametrize("filter_cells, broadcast_limit", [(2**22, "10m"), (1, "-1")])
 def test_verdicts_equal_those_of_tiling_all_pairs(spark, monkeypatch, filter_cells, broadcast_limit):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", filter_cells)
+    monkeypatch.setattr(bloom, "MAX_CELLS", filter_cells)
     chance = random.Random(5)
     phrases = [prose(seed, chance.randrange(1, 7)) for seed in range(25)]
 

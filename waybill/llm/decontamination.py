@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from waybill.errors import DefinitionError
 from waybill.llm.batches import column, lists, text_of, with_computed
+from waybill.llm.bloom import BloomFilter
 from waybill.llm.tiling import greedy_tiles
 from waybill.llm.words import HASH_BASE, Words, covered_by, plain_words
 from waybill.operators.joins import join_per_key
 from waybill.sources.folders import Scratch, pin
 
-MAX_FILTER_CELLS = 2**22
-FILTER_CELLS_PER_SEED = 4
+FILTER_BITS_PER_SEED = 256
 
 # Stands in an excerpt for the words that were left out.
 _GAP = 0
@@ -73,8 +73,9 @@ def contamination(
     named = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
     with Scratch(spark) as scratch:
         items = scratch.pin(_items(benchmark, overlap))
-        seeds, least_needed = items.agg(F.sum(F.size("seeds")), F.min("needed")).first()
-        known = spark.sparkContext.broadcast(_seed_filter(items, seeds or 0))
+        (least_needed,) = items.agg(F.min("needed")).first()
+        seeds = BloomFilter(items.select(F.explode("seeds")), FILTER_BITS_PER_SEED)
+        known = spark.sparkContext.broadcast(seeds)
         cut = with_computed(
             named.withColumn("text_hash", F.xxhash64("text")),
             F.col("text"),
@@ -130,22 +131,6 @@ def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _seed_filter(items: DataFrame, seeds: int) -> np.ndarray:
-    """The cells of a Bloom filter. With too many seeds for it, it only lets more through."""
-    cells = min(MAX_FILTER_CELLS, FILTER_CELLS_PER_SEED * seeds + 1)
-
-    def probe(values: pa.Array) -> dict[str, np.ndarray]:
-        cell, bits = _probes(values.to_numpy().view(np.uint64), cells)
-        return {"cell": cell, "bits": bits.view(np.int64)}
-
-    each = items.select(F.explode("seeds").alias("seed"))
-    probed = with_computed(each, F.col("seed"), probe, "cell long, bits long")
-    filled = probed.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(cells, np.int64)
-    table[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return table.view(np.uint64)
-
-
 def _telling_seeds(items: DataFrame, min_match: int, scratch: Scratch) -> DataFrame:
     """The seeds to join on, and for each item the words ``owed`` by them.
 
@@ -207,13 +192,6 @@ def _seeds(words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarray, n
     return starts, digests[starts]
 
 
-def _probes(seeds: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each seed's cell of the filter, and its three bits in that cell."""
-    one = np.uint64(1)
-    bits = one << (seeds >> 14 & 63) | one << (seeds >> 20 & 63) | one << (seeds >> 26 & 63)
-    return ((seeds >> 32) * np.uint64(cells) >> 32).view(np.int64), bits
-
-
 def _whole_texts(length: int, texts: pa.Array) -> dict[str, pa.Array]:
     words = plain_words(texts)
     hashes = words.hashes()
@@ -234,8 +212,7 @@ def _excerpts(
     words = plain_words(texts)
     hashes, owners = words.hashes(), words.owners
     starts, seeds = _seeds(words, hashes, length)
-    cell, bits = _probes(seeds, len(known.value))
-    passed = known.value[cell] & bits == bits
+    passed = known.value.may_hold(seeds)
     enough = words.total(covered_by(starts[passed], length, len(hashes))) >= least_needed
     passed &= enough[owners[starts]]
     starts, seeds = starts[passed], seeds[passed]

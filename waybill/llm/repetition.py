@@ -25,6 +25,7 @@ from waybill.llm.words import (
     Words,
     byte_class,
     covered_by,
+    scramble,
     split,
     utf8_bytes,
 )
@@ -131,7 +132,7 @@ def _repeated_ngrams(words: Words, longest: int) -> Iterator[tuple[int, np.ndarr
     """
     owners = words.owners
     # With the text's number in each word's hash, equal n-grams of two texts don't meet.
-    values = _scramble((owners << 32 | words.numbers()).astype(np.uint64))
+    values = scramble((owners << 32 | words.numbers()).astype(np.uint64))
     text_ends = words.bounds[1:][owners]
     starts, hashes = np.arange(len(values)), values
     for n in range(2, longest + 1):
@@ -160,11 +161,3 @@ def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number keys in the order of their first appearance, and mark these appearances."""
     groups = pa.array(keys).dictionary_encode().indices.to_numpy()
     return groups, np.diff(np.maximum.accumulate(groups), prepend=-1) > 0
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """Spread small numbers over 64 bits, one to one, with the constants of SplitMix64."""
-    values = values + HASH_BASE
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31

@@ -106,3 +106,11 @@ def covered_by(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     for step in range(length):
         covered[starts + step] = True
     return covered
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Spread small numbers over 64 bits, one to one, with the constants of SplitMix64."""
+    values = values + HASH_BASE
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
