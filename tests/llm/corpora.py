@@ -16,8 +16,8 @@ ODD_TEXTS = [
     " \t\r\n",
     "one",
     "Two Words",
-    "a\x00b \x1c c\x85d\xa0e f\x0bg\x0ch",
-    "İstanbul ΟΔΟΣ Straße é 日本語 😀😀",
+    "a\x00b \x1c c\x85d\xa0e\u2003f\x0bg\x0ch",
+    "İstanbul ΟΔΟΣ Straße e\u0301 日本語 😀😀",
     "same line\nsame line\r\nsame line\n\n \n \n",
     "x" * 3_000,
 ]

@@ -16,8 +16,9 @@ from waybill.llm import bpe
 from waybill.llm.bpe import Codec, tokenizer_file, with_decoded_text, with_token_ids
 from waybill.llm.bpe_trie import Merges
 
-PARTS = [" ", "  ", "\n", "\xa0", " ", "'s", "'LL", "the", "ing", "aa", "Σ", "İ", "́", "9"]
-PARTS += ["<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "</w>", "...", "\x1c", "\x85"]
+PARTS = [" ", "  ", "\n", "\xa0", "\u2003", "'s", "'LL", "the", "ing", "aa", "Σ", "İ", "\u0301"]
+PARTS += ["9", "<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "</w>", "...", "\x1c", "\x85"]
+TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=3)).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -57,7 +58,7 @@ def test_the_trie_walk_equals_applying_merges_in_order(seed):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(texts=st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=3)).map("".join), max_size=4))
+@given(texts=st.lists(TEXTS, max_size=4))
 def test_any_text_is_treated_as_the_tokenizers_library_does(both, texts):
     assert_agree(both, texts)
 

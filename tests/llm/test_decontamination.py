@@ -46,17 +46,19 @@ def test_tiles_equal_those_of_marking_one_longest_match_at_a_time(pattern, text,
 
 
 @pytest.mark.parametrize("filter_cells, broadcast_limit", [(2**22, "10m"), (1, "-1")])
-def test_verdicts_equal_those_of_tiling_all_pairs(spark, monkeypatch, filter_cells, broadcast_limit):
+def test_verdicts_equal_tiling_all_pairs(spark, monkeypatch, filter_cells, broadcast_limit):
     monkeypatch.setattr(bloom, "MAX_CELLS", filter_cells)
     chance = random.Random(5)
     phrases = [prose(seed, chance.randrange(1, 7)) for seed in range(25)]
 
     def mixed(count, most):
-        return [" ".join(chance.choices(phrases, k=chance.randrange(1, most))) for _ in range(count)]
+        sizes = (chance.randrange(1, most) for _ in range(count))
+        return [" ".join(chance.choices(phrases, k=size)) for size in sizes]
 
     items, texts = sorted(set(mixed(25, 7))), mixed(80, 8)
+    tables = documents(spark, texts), benchmark(spark, items)
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        found = by_id(contamination(documents(spark, texts), benchmark(spark, items), Overlap(3, 0.6)))
+        found = by_id(contamination(*tables, Overlap(3, 0.6)))
     assert 10 < sum(row.contaminated for row in found.values()) < 75
     for number, text in enumerate(texts):
         held = []
@@ -79,7 +81,8 @@ def test_reordered_and_respelled_passages_are_caught(spark):
         f"{a} {a} {a} {a}",
         *ODD_TEXTS,
     ]
-    items = benchmark(spark, [f"{a}. {b}, {c}? {d}"] * 2 + [None, "", "Two Words"], [8, 4, 1, 2, None])
+    item = f"{a}. {b}, {c}? {d}"
+    items = benchmark(spark, [item, item, None, "", "Two Words"], [8, 4, 1, 2, None])
     found = by_id(contamination(documents(spark, texts), items))
     verdicts = {n: (row.item_id, row.coverage) for n, row in found.items() if row.contaminated}
     assert verdicts == {0: (4, 0.75), 1: (4, 0.5)} and len(found) == len(texts)

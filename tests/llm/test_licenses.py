@@ -43,14 +43,14 @@ def test_every_place_of_every_phrase_is_found(phrases, texts):
     catalogue = Catalogue({" ".join(phrase): phrase for phrase in phrases}, {"a b c a b c": "long"})
     found = catalogue.scan(pa.array(["-".join(text).upper() for text in texts], pa.string()))
     for text, mentions in zip(texts, found["mentions"], strict=True):
-        places = [(p, start) for p in phrases for start in range(len(text)) if text.startswith(p, start)]
+        places = [(p, at) for p in phrases for at in range(len(text)) if text.startswith(p, at)]
         assert sorted((label, start) for label, _, start in mentions) == sorted(places)
 
 
 @pytest.mark.parametrize("label", TEXT_OF)
 def test_a_notice_gets_its_own_label_and_not_that_of_a_similar_one(catalogue, label):
-    commented = TEXT_OF[label].replace("\n", "\n// ")
-    ((found, start, end, first, last, coverage),) = notices_in(catalogue, f"{prose(1, 5)} {commented}")
+    commented = prose(1, 5) + TEXT_OF[label].replace("\n", "\n// ")
+    ((found, start, end, first, last, coverage),) = notices_in(catalogue, commented)
     assert (found, start, first, coverage) == (label, 5, 0, 1.0) and end - start == last
 
 

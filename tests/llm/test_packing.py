@@ -77,7 +77,8 @@ def test_little_room_is_wasted_and_nothing_is_shuffled(spark, encoder, small_tab
 def test_null_and_repeated_ids_and_an_empty_table(spark, encoder):
     codec = Codec(tokenizer_file("word_bpe_49k.json"))
     packed = pack_documents(documents(spark, ["a b", "a b", None], [1, 1, None]), codec)
-    found = Counter((doc_id, len(ids)) for doc_id, _, ids in rows_of(unpack_segments(packed, codec)))
+    segments = rows_of(unpack_segments(packed, codec))
+    found = Counter((doc_id, len(ids)) for doc_id, _, ids in segments)
     assert found == {(1, 6): 2, (None, 2): 1}
     assert pack_documents(documents(spark, []), encoder).count() == 0
     with pytest.raises(DefinitionError):

@@ -14,8 +14,9 @@ from waybill.llm.deobfuscation import normalise, standard_cascade
 from waybill.llm.pii import find_personal_data, mask_personal_data, with_personal_data
 
 CARD = "4111111111111111"
-PARTS = ["a", "@", ".", " ", "-", "+", "(", ")", "1", "0", "255", "256", "0007", "1.2.3", "x.y", "é"]
-PARTS += [CARD, "+1 555 010", "\n", " at ", " dot ", "com", "[at]", "one ", "un", "​", "７", "о"]
+PARTS = ["a", "@", ".", " ", "-", "+", "(", ")", "1", "0", "255", "256", "0007", "1.2.3", "x.y"]
+PARTS += [CARD, "+1 555 010", "\n", " at ", " dot ", "com"]
+PARTS += ["é", "[at]", "one ", "un", "\u200b", "７", "о"]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=25).map("".join)
 
 
@@ -24,7 +25,8 @@ def digits(text):
 
 
 def passes_luhn(number):
-    return sum(d if n % 2 == 0 else 2 * d % 10 + d // 5 for n, d in enumerate(number[::-1])) % 10 == 0
+    weighted = (d if n % 2 == 0 else 2 * d % 10 + d // 5 for n, d in enumerate(number[::-1]))
+    return sum(weighted) % 10 == 0
 
 
 PLAIN_RULES = {
@@ -73,20 +75,20 @@ def test_each_normalised_character_maps_to_source_characters_in_order(text):
         ("email", "jo dot doe at mail dot example dot co dot uk"),
         ("email", "jo@example dot com"),
         ("email", "jo @ example.com"),
-        ("email", "jо＠еxa​mple．cоm"),
+        ("email", "jо＠еxa\u200bmple．cоm"),
         ("email", "jo [аt] example.com"),
         ("ip", "192[.]0[.]2[.]7"),
         ("ip", "one nine two dot zero dot two dot seven"),
         ("ip", "１９２。０。２。７"),
         ("card", "four one one one " + "one " * 11 + "one"),
-        ("card", "4111–1111–1111–111­1"),
+        ("card", "4111–1111–1111–111\u00ad1"),
         ("phone", "plus one five five five, zero one zero 0199"),
         ("phone", "+vier neun null eins fünf 5550 1999"),
         ("phone", "＋٣٣ 1 55 50 10 deux un"),
     ],
 )
 def test_a_disguised_identifier_is_found_at_its_source_characters(kind, disguised):
-    before = "😀 ｗrite​ two [at] once, "
+    before = "😀 ｗrite\u200b two [at] once, "
     found = spans_of(f"{before}{disguised}; thanks")
     assert found == [(kind, len(before), len(before) + len(disguised), False)]
 
@@ -111,7 +113,7 @@ def test_numbers_that_run_into_each_other_are_told_apart():
 
 
 def test_very_long_and_odd_texts(spark):
-    fillers = ["a", "1", "a.", "@a", "one ", "+1", "a dot ", "a at ", "( ", "​"]
+    fillers = ["a", "1", "a.", "@a", "one ", "+1", "a dot ", "a at ", "( ", "\u200b"]
     texts = [f"{filler * 100_000}; jo@example.org" for filler in fillers]
     found = by_id(with_personal_data(documents(spark, texts + ODD_TEXTS)).drop("text"))
     expected = [[("email", len(text) - 14, len(text), True)] for text in texts]

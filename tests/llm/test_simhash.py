@@ -108,7 +108,8 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert values_of(kept, "doc_id") == [None, None, None, 3, 7, 8]
-    assert values_of(near_duplicate_groups(docs), "component_id") == [None, None, 3, 3, 3, 7, 7, 8, 8]
+    components = values_of(near_duplicate_groups(docs), "component_id")
+    assert components == [None, None, 3, 3, 3, 7, 7, 8, 8]
 
 
 def test_an_empty_table_has_no_groups(spark):

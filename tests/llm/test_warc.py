@@ -36,14 +36,15 @@ def test_keys_reverse_the_host_and_ignore_spelling(spark):
         "http://[::1]/?": "[::1])/",
         None: ")/",
     }
-    assert dict(column_of(spark, "url", keys).select("url", url_key(F.col("url"))).collect()) == keys
+    found = column_of(spark, "url", keys).select("url", url_key(F.col("url")))
+    assert dict(found.collect()) == keys
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_every_page_comes_back_and_each_long_payload_is_stored_once(spark, tmp_path, broadcast_limit):
+def test_all_pages_come_back_and_long_payloads_are_stored_once(spark, tmp_path, broadcast_limit):
     # Made-up payloads, one of which imitates the end of a record and the start of another.
     payloads = [None, "", "é" * 49 + "a", "é" * 50, "\r\n\r\nWARC/1.1\r\n" * 20, prose(1, 300_000)]
-    urls = [None, "", "http://a.example/\r\nWARC-Type: x", "http://hot.example/", "http://é.example"]
+    urls = [None, "", "http://a.example/\r\nWARC-Type: x", "http://hot.example/", "é.example"]
     rows = [(100 - n, urls[n % 5], payloads[n % 6]) for n in range(18)]
     rows += [(200 + n, f"http://hot.example/#{n}", prose(n % 20, 30)) for n in range(40)]
     settings = {
@@ -80,7 +81,7 @@ def test_a_lookup_reads_only_the_blocks_that_it_needs(spark, tmp_path):
     with next(tmp_path.glob("index/*.cdxj.gz")).open("r+b") as index:
         index.write(bytes(40))
 
-    wanted = ["https://www.B.example/5#x", "http://b.example/5", "http://b.example/6", "http://zz.zz"]
+    wanted = ["https://www.B.example/5#x", "http://b.example/5", "http://b.example/6", "z.test"]
     found = archive.read(archive.captures_of(column_of(spark, "url", wanted)))
     assert rows_of(found, "url", "html") == [("http://b.example/5", "page 5")]
     in_domain = archive.captures_in(column_of(spark, "domain", ["b.example"]))

@@ -102,7 +102,7 @@ class Codec:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """The packed ids of distinct pieces. Those of earlier slices are remembered, up to a bound."""
+        """The packed ids of distinct pieces. A bounded number of them is remembered."""
         known, id_bytes = self._remembered, self._id_bytes.__getitem__
         if len(known) > REMEMBERED_PIECES:
             # Frequent pieces are the ones met first.

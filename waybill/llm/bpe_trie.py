@@ -18,8 +18,8 @@ REMEMBERED_PAIRS = 2**18
 
 _BEFORE_ALL_MERGES = -1
 
-# The branches below a trie node by their first symbol: the prefix at which each ends or divides, and
-# the branches below that. A run of symbols without a choice is one branch, however long it is.
+# The branches below a trie node by their first symbol: the prefix at which each ends or divides,
+# and the branches below that. A run of symbols without a choice is one branch, however long it is.
 type Branches = dict[str, tuple[str, Branches]]
 
 

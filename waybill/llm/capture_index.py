@@ -1,8 +1,9 @@
 """A two-level index from URLs to the places of their captures in web archive files.
 
 The lower level is one line for each capture, sorted by a key that begins with the reversed host, in
-gzip blocks that can be read one by one. The upper level is a sparse directory with the first and the
-last key of each block. A lookup finds its blocks by binary search and reads just their byte ranges.
+gzip blocks that can be read one by one. The upper level is a sparse directory with the first and
+the last key of each block. A lookup finds its blocks by binary search and reads just their byte
+ranges.
 
 Each task writes one range of keys to a file that ends with the directory of its blocks. Only the
 list of these files, one row for each task, is ever held in one place.
@@ -32,7 +33,8 @@ LINES_PER_BLOCK = 1024
 # An entry of a directory: a range of keys, and the place of what covers it one level down.
 _ENTRY = ("first_key", "last_key", *Place._fields)
 _ENTRY_SCHEMA = "first_key string, last_key string, file string, offset long, length long"
-_URL_PARTS = r"^(?:[a-z][a-z0-9+.-]*+://)?(?:[^/?#@]*+@)?(\[[^\]]*+\]|[^/?#:]*+)([^?#]*+)\??([^#]*+)"
+_SCHEME_AND_USER = r"(?:[a-z][a-z0-9+.-]*+://)?(?:[^/?#@]*+@)?"
+_URL_PARTS = rf"^{_SCHEME_AND_USER}(\[[^\]]*+\]|[^/?#:]*+)([^?#]*+)\??([^#]*+)"
 
 
 def url_key(url: Column) -> Column:

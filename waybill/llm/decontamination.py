@@ -1,8 +1,8 @@
 """Finding documents that hold much of a benchmark item, even in another order.
 
 1. The items' seeds, which are runs of ``min_match`` words, go into a Bloom filter of bounded size.
-2. Each document is cut down to an excerpt: the words inside runs that pass the filter. Tiles can lie
-   nowhere else. Only excerpts are shuffled, and equal ones only once.
+2. Each document is cut down to an excerpt: the words inside runs that pass the filter. Tiles can
+   lie nowhere else. Only excerpts are shuffled, and equal ones only once.
 3. Excerpts and items are joined on their seeds.
 4. Pairs whose seeds could cover enough of the item are tiled, and judged by the tiles' coverage.
 
@@ -38,7 +38,7 @@ _TILES = "tiles array<struct<item_start: int, doc_start: int, length: int>>"
 
 @dataclass(frozen=True)
 class Overlap:
-    """A document holds an item if tiles of ``min_match`` words or more cover ``min_coverage`` of it."""
+    """An item is held if tiles of ``min_match`` words or more cover ``min_coverage`` of it."""
 
     min_match: int = 4
     min_coverage: float = 0.5
@@ -61,8 +61,8 @@ def contamination(
 ) -> DataFrame:
     """One row for each row of ``docs``, judged against the ``item_id`` and ``text`` of a benchmark.
 
-    It has ``doc_id``, ``text_hash``, ``contaminated`` and ``n_items``, the number of items held. For
-    the best covered of these (the least id in a tie) it has ``item_id``, ``coverage`` and the
+    It has ``doc_id``, ``text_hash``, ``contaminated`` and ``n_items``, the number of items held.
+    For the best covered of these (the least id in a tie) it has ``item_id``, ``coverage`` and the
     ``tiles``, as word offsets in item and document; a clean row has null, 0 and none.
 
     Words are compared in lower case, without punctuation. Null and empty texts are clean, and items
@@ -134,9 +134,9 @@ def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 def _telling_seeds(items: DataFrame, min_match: int, scratch: Scratch) -> DataFrame:
     """The seeds to join on, and for each item the words ``owed`` by them.
 
-    A question template would pair every document that has it with all of its items. So an item gives
-    up the seeds that most others share, as long as these alone couldn't cover enough of it. The
-    words that are then still missing have to come from the remaining seeds.
+    A question template would pair every document that has it with all of its items. So an item
+    gives up the seeds that most others share, as long as these alone couldn't cover enough of it.
+    The words that are then still missing have to come from the remaining seeds.
     """
     seeds = items.select("item", "needed", F.posexplode("seeds").alias("start", "seed"))
     shared = seeds.groupBy("seed").agg(F.count_distinct("item").alias("sharing"))
@@ -160,7 +160,9 @@ def _telling_seeds(items: DataFrame, min_match: int, scratch: Scratch) -> DataFr
     )
 
 
-def _verdicts(excerpts: DataFrame, items: DataFrame, overlap: Overlap, scratch: Scratch) -> DataFrame:
+def _verdicts(
+    excerpts: DataFrame, items: DataFrame, overlap: Overlap, scratch: Scratch
+) -> DataFrame:
     """For each excerpt that holds an item: how many it holds, and the tiles of the best."""
     probes = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
     telling = _telling_seeds(items, overlap.min_match, scratch)
@@ -175,7 +177,8 @@ def _verdicts(excerpts: DataFrame, items: DataFrame, overlap: Overlap, scratch:
         pairs, F.array("pattern", "words"), partial(_tile_pairs, overlap.min_match), _TILES
     )
     covered = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile["length"])
-    held = tiled.where(covered >= F.col("needed")).withColumn("coverage", covered / F.size("pattern"))
+    coverage = covered / F.size("pattern")
+    held = tiled.where(covered >= F.col("needed")).withColumn("coverage", coverage)
     rank = F.struct(-F.col("coverage"), F.col("item_id").isNull(), "item_id", "tiles")
     best = F.min_by(F.struct("item_id", "coverage", "tiles"), rank).alias("best")
     found = held.groupBy("excerpt").agg(F.count("*").alias("n_items"), best)

@@ -19,7 +19,7 @@ from operator import itemgetter
 _LOOK_ALIKES = "аеіјорсѕухАВЕІЈКМНОРСЅТХ" "αικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ"
 _PASSED_FOR = "aeijopcsyxABEIJKMHOPCSTX" "aikvopuABEZHIKMNOPTYX"
 # The soft hyphen, zero-width spaces and joiners, and direction marks.
-_INVISIBLE = "­​‌‍‎‏⁠﻿"
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
 # Hyphens, dashes and the minus sign; then the ideographic full stops.
 _DASHES = "‐‑‒–—−"
 _FULL_STOPS = "。｡"
@@ -105,17 +105,15 @@ def standard_cascade() -> tuple[Transducer, ...]:
     label, dot = r"[a-z0-9_%+-]++", r"(?: dot |\.)"
     domain = rf"(?:[a-z0-9-]{{1,63}}+{dot}){{0,4}}[a-z0-9-]{{1,63}}+"
     ending = rf" dot (?:{'|'.join(_TOP_LEVEL_DOMAINS)})\b"
+    spoken = rf"(?<![\w%+-])(?:{label}{dot}){{0,4}}{label}(?: at |@){domain}{ending}"
     bracketed = r"[\[({<] ?(?:at|dot|@|\.) ?[\])}>]"
+    between_digits = r"\bplus (?=[0-9])|(?<=[0-9]) (?:dash|dot|point|\.) (?=[0-9])"
     return (
         _homoglyphs(),
         _spelled_digits(),
         _words(rf" ?{bracketed} ?", {"at": "@", "dot": "."}, trigger=bracketed),
-        _words(r"\bplus (?=[0-9])|(?<=[0-9]) (?:dash|dot|point|\.) (?=[0-9])", _SIGN_NAMES, "[0-9]"),
-        Transducer(
-            re.compile(rf"(?i)(?<![\w%+-])(?:{label}{dot}){{0,4}}{label}(?: at |@){domain}{ending}"),
-            _join_spoken_address,
-            "(?i: dot )",
-        ),
+        _words(between_digits, _SIGN_NAMES, trigger="[0-9]"),
+        Transducer(re.compile(spoken, re.I), _join_spoken_address, trigger="(?i: dot )"),
         _words(rf"(?<=\w) @ (?={domain}\.[a-z]{{2}})", {}, trigger="@"),
     )
 

@@ -1,8 +1,8 @@
 """Finding the licences that documents name or quote.
 
-All phrases and templates form one suffix automaton over words. Streaming a document through it tells
-the longest match that ends at each word. Long matches that follow each other in both document and a
-template are chained into a span, which counts if it covers enough of the template. Nothing is
+All phrases and templates form one suffix automaton over words. Streaming a document through it
+tells the longest match that ends at each word. Long matches that follow each other in both document
+and a template are chained into a span, which counts if it covers enough of the template. Nothing is
 shuffled; the automaton's size depends on the catalogue alone.
 """
 
@@ -146,7 +146,8 @@ def with_licenses(
     Words are cut at all ASCII characters but letters and digits, with A to Z in lower case. Places
     count words from 0, and ends are exclusive.
 
-    - ``n_words``, and ``mentions``: the label, phrase and start of every place where a phrase stands.
+    - ``n_words``, and ``mentions``: the label, phrase and start of every place where a phrase
+      stands.
     - ``notices``: the label, extent in text and template, and coverage of each template quoted.
     - ``labels``: those of both, distinct and sorted.
     - ``score``: the best coverage, a phrase counting as 1; 0 without any finding.

@@ -1,8 +1,8 @@
 """Packing documents into training sequences of one length, by best fit decreasing.
 
 A document is cut only if it is longer than a sequence, and no token is lost (Ding et al., "Fewer
-Truncations Improve Language Modeling", 2024). Each task packs the documents that it reads, a pool of
-bounded size at a time, so tokens are never shuffled.
+Truncations Improve Language Modeling", 2024). Each task packs the documents that it reads, a pool
+of bounded size at a time, so tokens are never shuffled.
 """
 
 from __future__ import annotations
@@ -93,10 +93,11 @@ def pack_documents(
     """One row for each sequence, that is for each row of the id matrix.
 
     - ``sequence_id``: unique, with gaps. ``n_tokens``: the tokens before the padding.
-    - ``input_ids``, ``position_ids``: ``length`` integers each, as the bytes of ``integer_type`` for
-      the vocabulary's size and for the length. Positions restart at 0 with each segment.
+    - ``input_ids``, ``position_ids``: ``length`` integers each, as the bytes of ``integer_type``
+      for the vocabulary's size and for the length. Positions restart at 0 with each segment.
     - ``cu_seqlens``: where the segments begin, and where the last one ends.
-    - ``doc_ids``, ``doc_offsets``: each segment's document, and the number of its first token there.
+    - ``doc_ids``, ``doc_offsets``: each segment's document, and the number of its first token
+      there.
 
     Every document ends with the end token, so a null or empty text is that token alone. Repeated
     rows and rows without an id are packed like any others. Segments of one length keep their order.

@@ -1,7 +1,8 @@
 """Finding and masking e-mail addresses, IP addresses, card numbers and phone numbers.
 
-Each text is searched as it is written, and again with its disguises undone. Every pattern takes time
-in proportion to the text. Nothing is shuffled, and no identifier leaves the task that finds it.
+Each text is searched as it is written, and again with its disguises undone. Every pattern takes
+time in proportion to the text. Nothing is shuffled, and no identifier leaves the task that finds
+it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from waybill.llm.deobfuscation import Transducer, normalise, standard_cascade
 
 KINDS = ("email", "ip", "card", "phone")
 
+type Span = tuple[str, int, int, bool]
 type Finder = Callable[[str], Iterator[tuple[int, int]]]
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
@@ -46,7 +48,7 @@ def with_personal_data(
 def mask_personal_data(
     docs: DataFrame, text: str = "text", cascade: Sequence[Transducer] | None = None
 ) -> DataFrame:
-    """Replace the spans of ``with_personal_data`` by ``[EMAIL]``, ``[IP]``, ``[CARD]``, ``[PHONE]``.
+    """Replace the spans of ``with_personal_data`` by marks of their kind, such as ``[EMAIL]``.
 
     Overlapping spans become one mark. All rows and columns stay, and so does a null text.
     """
@@ -58,13 +60,14 @@ def mask_personal_data(
     return masked.select(*(value.alias(name) for name, value in own.items()))
 
 
-def find_personal_data(text: str, cascade: Sequence[Transducer]) -> list[tuple[str, int, int, bool]]:
+def find_personal_data(text: str, cascade: Sequence[Transducer]) -> list[Span]:
     """The spans of one text, as ``with_personal_data`` lists them."""
     plain, to_source = normalise(text, cascade)
     found = []
     for kind in KINDS:
         base = set(_BASE[kind](text))
-        wider = {to_source(*span) for find in (_BASE[kind], *_CROWDED[kind]) for span in find(plain)}
+        finders = [_BASE[kind], *_CROWDED[kind]]
+        wider = {to_source(*span) for find in finders for span in find(plain)}
         reach = 0
         for start, end in sorted(base | wider, key=lambda span: (span[0], -span[1])):
             if end > reach or (start, end) in base:

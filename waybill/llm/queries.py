@@ -45,13 +45,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jump_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 40 shards, and its shard once a 41st is appended."""
+    text_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     sized = _documents(spark, data_dir).select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        (text_bytes + ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32("text").alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return with_shard(sized, SHARDS).withColumn("grown_shard", shard_of(F.col("doc_id"), SHARDS + 1))
+    grown = shard_of(F.col("doc_id"), SHARDS + 1)
+    return with_shard(sized, SHARDS).withColumn("grown_shard", grown)
 
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,8 @@ class QualityRules:
 
     ``max_repeat_percent`` limits the words inside windows of ``window`` words that occur twice or
     more. ``max_ngram_share`` limits, by n-gram length, the characters inside n-grams that repeat an
-    earlier one, and ``max_line_share`` those inside lines that do. The shares leave room for a short
-    page whose heading comes again at its foot.
+    earlier one, and ``max_line_share`` those inside lines that do. The shares leave room for a
+    short page whose heading comes again at its foot.
     """
 
     min_words: int = 20
@@ -125,7 +125,7 @@ def _measure(rules: QualityRules, texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def _repeated_ngrams(words: Words, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each n from 2: where n-grams begin that their text has twice or more, and which are first.
+    """For each n from 2: where n-grams begin that repeat in their text, and which come first.
 
     The hash of an n-gram rolls on from that of its first n - 1 words. Only a repeated n-gram can
     begin a longer repeated one, so each length looks at fewer places than the one before.

@@ -14,8 +14,8 @@ START = 0
 class SuffixAutomaton:
     """A state stands for the stretches that end at the same places.
 
-    ``ends[state]`` lists these places as (sequence, end), and ``complete[state]`` the sequences that
-    the state's longest stretch ends with.
+    ``ends[state]`` lists these places as (sequence, end), and ``complete[state]`` the sequences
+    that the state's longest stretch ends with.
     """
 
     def __init__(self, sequences: Sequence[Sequence[int]]) -> None:
@@ -39,7 +39,7 @@ class SuffixAutomaton:
             self.complete[state] += self.complete[self._links[state]]
 
     def matching_statistics(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """For each token, the state and the length of the longest known stretch that ends with it."""
+        """For each token, the state and length of the longest known stretch that ends there."""
         state = length = START
         for token in tokens:
             while state != START and token not in self._moves[state]:
@@ -62,7 +62,7 @@ class SuffixAutomaton:
         return new
 
     def _state_after(self, state: int, token: int) -> int:
-        """The state whose longest stretch is that of ``state`` and the token, split off if need be."""
+        """The state whose longest stretch is that of ``state`` plus the token; made if need be."""
         reached, length = self._moves[state][token], self._lengths[state] + 1
         if self._lengths[reached] == length:
             return reached

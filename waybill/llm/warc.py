@@ -1,8 +1,8 @@
 """Storing web pages in WARC files, each payload once, and reading them back by URL.
 
-Tasks write and read the files themselves, through Arrow, so the location must be shared storage that
-Arrow can open as well as Spark. The index names the files of the tasks that succeeded; a file left
-by a lost executor is never read.
+Tasks write and read the files themselves, through Arrow, so the location must be shared storage
+that Arrow can open as well as Spark. The index names the files of the tasks that succeeded; a file
+left by a lost executor is never read.
 """
 
 from __future__ import annotations
@@ -56,8 +56,8 @@ class WebArchive:
 
         Of rows with equal payloads of ``MIN_REVISIT_BYTES`` or more, the one with the least integer
         id is a response and the others are revisits of it. A row without an id comes last, and rows
-        that tie in id and URL are all responses. Null HTML is an empty payload. A null URL is stored
-        as ``about:blank`` and is found under the empty URL.
+        that tie in id and URL are all responses. Null HTML is an empty payload. A null URL is
+        stored as ``about:blank`` and is found under the empty URL.
         """
         if exists(self._spark, self._index):
             raise DefinitionError(f"there is an archive at {self._index} already")
@@ -88,8 +88,8 @@ class WebArchive:
     def read(self, captures: DataFrame) -> DataFrame:
         """``page_id``, ``url``, ``record_type``, ``refers_to`` and ``html`` from the records.
 
-        A revisit gets the id and the payload of its response. A payload that doesn't have the digest
-        in the record is an error.
+        A revisit gets the id and the payload of its response. A payload that doesn't have the
+        digest in the record is an error.
         """
         places = captures.select("place", "original").sortWithinPartitions("place")
         return map_batches(places, partial(_read_pages, self._records), _PAGE)
