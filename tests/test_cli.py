@@ -33,8 +33,8 @@ def test_files_are_landed_checked_and_imported(spark, database, config, tmp_path
     assert main(["land", str(config), drop]) == 0
     assert main(["check", str(config)]) == 0
     assert main(["import", str(config), "--run-time", str(RUN_TIME)]) == 0
-    stored = rows_of(spark.table(f"{database}.orders"), "insert_time", "id", "value", "wf_key", "wf_id")
-    assert stored == [(RUN_TIME, 7, "tea", "k", 1)]
+    stored = spark.sql(f"SELECT insert_time, id, value, wf_key, wf_id FROM {database}.orders")
+    assert rows_of(stored) == [(RUN_TIME, 7, "tea", "k", 1)]
 
 
 def test_csv_files_are_summed_with_inferred_types(spark, database, config, tmp_path):

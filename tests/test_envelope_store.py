@@ -100,6 +100,7 @@ def test_the_work_of_reading_does_not_grow_with_the_drops(spark, exchange, monke
             patch.setattr(Notes, "get", get := create_autospec(Notes.get, side_effect=Notes.get))
             waiting = exchange.source.read()
         assert waiting.count() == drops
-        return get.call_count, len(re.sub("[0-9]", "", str(waiting._jdf.queryExecution().analyzed())))
+        plan = waiting._jdf.queryExecution().analyzed().toString()
+        return get.call_count, len(re.sub("[0-9]", "", plan))
 
     assert effort_after(2) == effort_after(20)

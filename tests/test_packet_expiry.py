@@ -20,16 +20,18 @@ HEARTBEAT = (0, CONTROL_STREAM, "", "")
 def expire_plainly(timed_envelopes, patience):
     """The report for rows that are all at hand, once every deadline has passed."""
     by_packet, report = defaultdict(list), []
-    for *packet, expected, arrived, time in packet_signals(timed_envelopes, ["arrival_time"]).collect():
+    rows = packet_signals(timed_envelopes, ["arrival_time"]).collect()
+    for *packet, expected, arrived, time in rows:
         by_packet[tuple(packet)].append((time, expected, arrived))
     for packet, signals in by_packet.items():
         while signals:
-            deadline = min(signal[0] for signal in signals) + patience
+            first = min(signal[0] for signal in signals)
+            deadline = first + patience
             _, announced, arrived = zip(*(signal for signal in signals if signal[0] <= deadline))
             expected = max((cnt for cnt in announced if cnt is not None), default=None)
             if expected is None or sum(arrived) < expected:
                 state = "unannounced" if expected is None else "waiting"
-                report.append((*packet, expected, sum(arrived), state, deadline - patience, deadline))
+                report.append((*packet, expected, sum(arrived), state, first, deadline))
             signals = [signal for signal in signals if signal[0] > deadline]
     return report
 
@@ -60,7 +62,7 @@ def test_overdue_packets_are_reported_once_and_forgotten(spark, warehouse, tmp_p
     assert rows_of(spark.read.format("statestore").load(progress), "key.wf_key") == [("too late",)]
 
 
-@pytest.mark.parametrize("cuts", [[], ["2024-06-03"], ["2024-06-01 09:30:00", "2024-06-06 02:00:00"]])
+@pytest.mark.parametrize("cuts", [[], ["2024-06-03"], ["2024-06-01 09:30:00", "2024-06-06"]])
 def test_the_report_does_not_depend_on_the_cut_of_the_batches(
     spark, warehouse, small_tables, tmp_path, cuts
 ):

@@ -83,7 +83,8 @@ def test_readiness_check(result_of):
     rows = [*data(1, "mon", "", ""), announce(1, "mon", 1), announce(1, "mon", 2)]
     rows += [*data(2, "tue", ""), announce(2, "tue", 1), *data(3, "tue", "")]
     rows += [*data(4, "wed", "", ""), announce(4, "wed", 1), announce(5, "wed", 1)]
-    assert result_of(envelopes.readiness_check, envelopes=rows + data(6, "thu", "", stream="x")) == [
+    rows += data(6, "thu", "", stream="no loader")
+    assert result_of(envelopes.readiness_check, envelopes=rows) == [
         ("tb_tmp3", "mon", 1, 1, 0, "ready"),
         ("tb_tmp3", "tue", 2, 1, 0, "waiting"),
         ("tb_tmp3", "wed", 2, 0, 1, "failed"),
@@ -108,7 +109,7 @@ def test_payload_field_quality(result_of):
 
 def test_replace_impact_report(result_of):
     rows = data(5, "back", payload(1, "a"), payload("1", "a")) + data(5, "new", "", payload(1, ""))
-    stored = [(MARCH, 1, "", key, wf_id) for key, wf_id in [("back", 5), *[("back", 6)] * 2, ("x", 1)]]
+    stored = [(MARCH, 1, "", "back", wf_id) for wf_id in (5, 6, 6)] + [(MARCH, 1, "", "x", 1)]
     assert result_of(targets.replace_impact_report, envelopes=rows, target_keyed=stored) == [
         ("tb_tmp3", "back", 1, 3, 2, 5, 6, True),
         ("tb_tmp3", "new", 2, 0, 0, 5, None, False),
@@ -171,7 +172,8 @@ def test_log_sent_vs_loaded(result_of):
 
 
 def test_log_vs_target_check(result_of):
-    log = [*(audited(MARCH, key, 2) for key in "abcd"), audited(JANUARY, "a", 9), sent(MARCH, "e", 1)]
+    log = [*(audited(MARCH, key, 2) for key in "abcd"), audited(JANUARY, "a", 9)]
+    log += [sent(MARCH, "e", 1)]
     stored = [(APRIL, 1, "", key, 1) for key in "aabccce"]
     found = result_of(targets.log_vs_target_check, control_log=log, target_keyed=stored)
     assert [row[2:] for row in found] == [
@@ -187,7 +189,8 @@ def test_check_constraints(result_of):
     def pet(its_id, name):
         return its_id, name, "Newt", date(2020, 1, 1), ""
 
-    feed = [pet(None, None), pet(1, None), pet(1, "a"), pet(2, "a"), pet(2, "a"), pet(3, ""), pet(3, None)]
+    feed = [pet(None, None), pet(1, None), pet(1, "a"), pet(2, "a"), pet(2, "a")]
+    feed += [pet(3, ""), pet(3, None)]
     found = result_of(checks.check_constraints, pet_feed=feed, pets=[pet(1, "other")])
     assert [(*row[:2], row[-1]) for row in found] == [
         (None, None, "null_key"),
@@ -200,8 +203,8 @@ def test_check_constraints(result_of):
 
 
 def test_check_interval_history(result_of):
-    rows_by_day = {1: 2, 8: 3, 15: 4, 23: 1}
-    stored = [(datetime(2024, 1, d), 1, "", "", 1) for d, n in rows_by_day.items() for _ in range(n)]
+    days = [1] * 2 + [8] * 3 + [15] * 4 + [23]
+    stored = [(datetime(2024, 1, day), 1, "", "", 1) for day in days]
     found = result_of(checks.check_interval_history, target_keyed=stored)
     assert [(row[1].day, *row[2:]) for row in found] == [
         (1, 2, 0, None, False),
@@ -214,7 +217,8 @@ def test_check_interval_history(result_of):
 
 def test_check_partition_rules(result_of):
     noon, day = datetime(2024, 1, 2, 12), "2024-01-02"
-    stored = [(MARCH, noon - timedelta(seconds=1), 10_000, day, 1), *[(MARCH, noon, 7, day, 1)] * 18]
+    stored = [(MARCH, noon - timedelta(seconds=1), 10_000, day, 1)]
+    stored += [(MARCH, noon, 7, day, 1)] * 18
     stored += [(MARCH, noon + timedelta(days=1), 20_001, day, 1), (MARCH, EPOCH, 1, "timeless", 1)]
     assert result_of(checks.check_partition_rules, target_daily=stored) == [
         (day, "enough_rows", 20, 20, True),

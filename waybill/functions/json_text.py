@@ -3,8 +3,8 @@
 A payload is *well-formed* if it is exactly one JSON object. ``from_json`` alone can't tell, since
 it ignores whatever follows the first value and reads on after some errors. So the payload is parsed
 as the first element of an array that ends with a marker. The marker comes second only if the
-payload ended where it should, and the parser's column for corrupt records shows any error. A payload
-can't forge the marker, which holds the payload's own digest.
+payload ended where it should, and the parser's column for corrupt records shows any error. A
+payload can't forge the marker, which holds the payload's own digest.
 """
 
 from __future__ import annotations

@@ -109,8 +109,9 @@ class StreamSpec:
         mode: What happens to stored rows.
         key: The columns that the replacing modes replace on and the upsert matches on.
         buckets: The most folders of a target that is replaced by key or upserted. A load rewrites
-            only those it touches. By default business dates and times get one for each day, integers
-            1,024 and other texts 64. Like ``keys_per_bucket``, it is fixed once the table exists.
+            only those it touches. By default business dates and times get one for each day,
+            integers 1,024 and other texts 64. Like ``keys_per_bucket``, it is fixed once the table
+            exists.
         keys_per_bucket: How many consecutive values of an integer key share a folder.
         max_unmerged: How many upserts in a row may just append their versions before one merges
             them all in. Raise it where the target is much larger than a batch.

@@ -30,8 +30,8 @@ def join_per_key(
     Beyond the limit, the rows of the most frequent keys are spread over several tasks that each get
     a copy of the key's row. No key outside that list can hold more than one row in ``HOT_KEYS``.
 
-    ``store`` writes ``per_key`` out if its size is in doubt. Pass the ``pin`` of a scratch folder to
-    have those files removed with it, or None if ``per_key`` is read straight from files.
+    ``store`` writes ``per_key`` out if its size is in doubt. Pass the ``pin`` of a scratch folder
+    to have those files removed with it, or None if ``per_key`` is read straight from files.
     """
     if how not in _ROW_PRESERVING:
         raise DefinitionError(f"unknown join {how!r}; use {', '.join(_ROW_PRESERVING)}")

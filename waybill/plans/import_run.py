@@ -278,7 +278,7 @@ class ImportRun:
         return measure_loaded(self.targets[spec.name].loaded_at(run_time, folders), spec.name)
 
     def _loaded(self, spec: StreamSpec) -> DataFrame:
-        """The packets that the run has loaded for a stream; none if it hasn't written the target."""
+        """The packets that the run has loaded for a stream; none if it hasn't written it."""
         return self.record.rows(f"loaded_{spec.target}") or measure_loaded(
             literal_rows(self.exchange.spark, [], spec.schema), spec.name
         )

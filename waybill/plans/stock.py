@@ -21,14 +21,16 @@ _FIGURES = ("target_rows", "new_rows", "carried_rows", "audit_rows", "source_row
 def take_stock(run: ImportRun, statuses: Mapping[str, Status]) -> DataFrame:
     """For each stream of a run, its status and its rows in the stored tables.
 
-    ``new_rows`` are the ``target_rows`` that the run loaded, and ``carried_rows`` those of them whose
-    delivery had no control row in its source any more. ``audit_rows`` are the run's own.
+    ``new_rows`` are the ``target_rows`` that the run loaded, and ``carried_rows`` those of them
+    whose delivery had no control row in its source any more. ``audit_rows`` are the run's own.
     """
     exchange, names = run.exchange, [spec.name for spec in run.streams]
     of_run = F.col("insert_time") == time_literal(run.run_time)
     stored = {s.name: exchange.target_rows(s).select("wf_id", "insert_time") for s in run.streams}
     deliveries = stack_labelled(stored, "wf_name").groupBy("wf_name", "wf_id")
-    counted = deliveries.agg(F.count("*").alias("target_rows"), F.count_if(of_run).alias("new_rows"))
+    counted = deliveries.agg(
+        F.count("*").alias("target_rows"), F.count_if(of_run).alias("new_rows")
+    )
     with_manifest = run.record.rows("row_counts").where(is_control()).groupBy("wf_id").count()
     carried = F.when(F.col("count").isNull(), F.col("new_rows"))
     audits = exchange.log.read().where(is_loaded() & of_run)

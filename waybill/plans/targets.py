@@ -79,7 +79,7 @@ class Target:
         return rows
 
     def loaded_at(self, run_time: datetime, folders: Folders = None) -> DataFrame:
-        """The current rows that a run has loaded, sought in the ``folders`` that ``load`` returned."""
+        """The current rows that a run has loaded, in the ``folders`` that ``load`` returned."""
         return self._current.read(folders).where(F.col("insert_time") == time_literal(run_time))
 
     def index_ids(self) -> None:

@@ -61,7 +61,8 @@ def _run(run: str, source: str, time: str, before: str = "") -> str:
         FROM {waiting} WHERE wf_name IN (
             SELECT wf_name FROM {run}inputs GROUP BY wf_name HAVING bool_and(row_cnt = chk_cnt))""",
         "target_latest": f"""
-        FROM (FROM {latest} UNION ALL {typed_rows(admitted, "tb_tmp1", time)}) QUALIFY {IS_LATEST}""",
+        FROM (FROM {latest} UNION ALL {typed_rows(admitted, "tb_tmp1", time)})
+        QUALIFY {IS_LATEST}""",
         "target_daily": replaced(daily, "tb_tmp2"),
         "target_keyed": replaced(keyed, "tb_tmp3"),
         "stored": " UNION ALL ".join(

@@ -145,7 +145,8 @@ SELECT 'latest_range' AS lookup, * REPLACE (id::VARCHAR AS id)
 FROM (SELECT * FROM target_latest WHERE id BETWEEN 1000 AND 1999 QUALIFY {IS_LATEST})
 UNION ALL SELECT 'keyed_point', * REPLACE (id::VARCHAR AS id) FROM target_keyed k WHERE k.id = 7
 UNION ALL
-SELECT 'keyed_range', * REPLACE (id::VARCHAR AS id) FROM target_keyed k WHERE k.id BETWEEN 0 AND 1099
+SELECT 'keyed_range', * REPLACE (id::VARCHAR AS id)
+FROM target_keyed k WHERE k.id BETWEEN 0 AND 1099
 UNION ALL
 SELECT 'daily_range', * REPLACE (strftime(id, '%Y-%m-%d %H:%M:%S') AS id, value::VARCHAR AS value)
 FROM target_daily d WHERE d.id BETWEEN '2024-03-25 00:00:00' AND '2024-03-31 12:00:00'

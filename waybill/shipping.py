@@ -19,7 +19,7 @@ _supplying = Lock()
 
 
 def supply_library(spark: SparkSession) -> None:
-    """Send the library's sources by way of shared storage, once, so that it needn't be installed."""
+    """Send the sources by way of shared storage, once, so that they needn't be installed."""
     with _supplying:
         if spark.sparkContext in _supplied:
             return

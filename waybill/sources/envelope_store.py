@@ -27,9 +27,10 @@ def _drop_folder(number: int) -> str:
 class EnvelopeStore:
     """A table partitioned by stream and, below that, by the *drop* in which the rows arrived.
 
-    Drops are numbered as they land. An import works up to the last one that it finds when it starts,
-    so rows that land meanwhile wait for the next. For each stream the store remembers only up to
-    which drop it is released, so the work of reading doesn't grow with the drops that there have been.
+    Drops are numbered as they land. An import works up to the last one that it finds when it
+    starts, so rows that land meanwhile wait for the next. For each stream the store remembers only
+    up to which drop it is released, so the work of reading doesn't grow with the drops that there
+    have been.
 
     Released rows leave the store, while their files are left to the retention rule of the storage:
     raw data stays at hand for as long as its owner wants.
@@ -81,7 +82,9 @@ class EnvelopeStore:
         """The number of the last drop that is fully there; 0 before the first."""
         return self._drops()["last"]
 
-    def read(self, stream: str | None = None, up_to: int | None = None, after: int = 0) -> DataFrame:
+    def read(
+        self, stream: str | None = None, up_to: int | None = None, after: int = 0
+    ) -> DataFrame:
         """The waiting envelopes, or those of one stream or of a range of drops."""
         spark, drops, released = self._warehouse.spark, self._drops(), self._released()
         up_to = drops["last"] if up_to is None else up_to

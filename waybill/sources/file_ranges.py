@@ -38,7 +38,7 @@ class FileRanges:
         self._ranges.rewrite(ranges.join(present, "file", "left_semi").union(measured))
 
     def between(self, low: Column, high: Column) -> DataFrame:
-        """The stored rows with values from ``low`` to ``high``, from the files that may have any."""
+        """The rows with values from ``low`` to ``high``, from the files that may have any."""
         apart = self._ranges.read().where((F.col("greatest") < low) | (F.col("least") > high))
         skipped = {row.file for row in apart.select("file").collect()}
         rows = self._read([path for name, path in self._files().items() if name not in skipped])

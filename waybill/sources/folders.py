@@ -56,7 +56,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_pins(spark: SparkSession) -> Iterator[None]:
-    """Remove what ``pin`` writes during the block, for work that hands no rows back to its caller."""
+    """Remove what ``pin`` writes during the block, for work that hands none of it back."""
     outer = _pin_keeper.set(scratch := Scratch(spark))
     try:
         yield
@@ -128,7 +128,7 @@ class Notes:
         return value if version else default
 
     def update(self, name: str, value: Any) -> None:
-        """Change a value that must never be lost. Two files take turns, so the old one is spared."""
+        """Change a value that must never be lost. Two files take turns, sparing the old one."""
         version = self._newest(name)[0] + 1
         self.put(f"{name}.{version % 2}", [version, value])
 

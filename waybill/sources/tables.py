@@ -312,7 +312,7 @@ class Table:
 
 
 def _switch_folder(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Write to the idle one of a table's two folders, and make it the one to register from now on."""
+    """Write to the idle one of a table's two folders, and make it the one to register."""
     notes = warehouse.notes(name)
     idle = 1 - notes.latest("turn", 0)
     rows.write.mode("overwrite").parquet(warehouse.path("tables", name, str(idle)))
@@ -352,8 +352,8 @@ class LatestTable:
         """Add versions, which readers see at once.
 
         Up to ``max_unmerged`` times in a row they are only appended, which costs the same however
-        large the table is. After that they are merged in, and only the latest versions stay. A merged
-        table has only the touched folders rewritten, and only the batch's keys compared.
+        large the table is. After that they are merged in, and only the latest versions stay. A
+        merged table has only the touched folders rewritten, and only the batch's keys compared.
         """
         unmerged = self.unmerged
         if unmerged < max_unmerged:

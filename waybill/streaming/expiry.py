@@ -18,6 +18,7 @@ from waybill.errors import DefinitionError
 from waybill.functions.text import EPOCH, time_literal
 from waybill.model import PACKET
 from waybill.operators.packets import packet_signals
+from waybill.operators.reshape import stack
 from waybill.shipping import supply_library
 from waybill.sources.tables import Warehouse
 from waybill.streaming.outputs import ChangeFeed
@@ -33,13 +34,14 @@ _UNANNOUNCED = -(2**63)
 class PacketWatchdog:
     """Reports packets that aren't complete ``patience`` after their first row, and forgets them.
 
-    Only rows and control rows whose ``arrival_time``, in whole seconds, is at or before the deadline
-    count. Any that come later start the packet afresh. So the report doesn't depend on the cut of the
-    batches, as long as no row trails the newest one by ``disorder`` or more; such a row is ignored.
+    Only rows and control rows whose ``arrival_time``, in whole seconds, is at or before the
+    deadline count. Any that come later start the packet afresh. So the report doesn't depend on the
+    cut of the batches, as long as no row trails the newest one by ``disorder`` or more; such a row
+    is ignored.
 
     The clock is Spark's watermark on ``arrival_time``. It stands still while nothing arrives, and
-    any envelope moves it. Where all senders may fall silent, have an empty control row arrive now and
-    then as a heartbeat.
+    any envelope moves it. Where all senders may fall silent, have an empty control row arrive now
+    and then as a heartbeat.
     """
 
     def __init__(
@@ -55,9 +57,8 @@ class PacketWatchdog:
         supply_library(envelopes.sparkSession)
         second = F.timestamp_diff("SECOND", time_literal(EPOCH), F.col("arrival_time"))
         timed = envelopes.withColumn("second", second)
-        ticks = timed.select("second")
-        signals = packet_signals(timed, keep=["second"]).unionByName(ticks, allowMissingColumns=True)
-        signals = signals.withColumns(
+        # Every envelope also comes as a bare time, which belongs to no packet and moves the clock.
+        signals = stack([packet_signals(timed, ["second"]), timed.select("second")]).withColumns(
             {
                 "expected_cnt": F.coalesce("expected_cnt", F.lit(_UNANNOUNCED)),
                 "arrived_cnt": F.zeroifnull("arrived_cnt"),
@@ -113,7 +114,8 @@ def _watch(
     """Keep a packet's counts second by second, and judge them once the clock is past a deadline."""
     if pd.isna(packet[1]):
         return
-    parts = [np.frombuffer(state.get[0], np.int64).reshape(-1, len(_MOMENT))] if state.exists else []
+    kept = state.get[0] if state.exists else b""
+    parts = [np.frombuffer(kept, np.int64).reshape(-1, len(_MOMENT))]
     if not state.hasTimedOut:
         parts += [rows[_MOMENT].to_numpy(np.int64) for rows in arrivals]
     moments = np.concatenate(parts)

@@ -26,9 +26,10 @@ def envelope_files(spark: SparkSession, inbox: str, per_batch: int = FILES_PER_B
 def land_envelopes(
     files: DataFrame, store: EnvelopeStore, run: StreamRun, **csv_options: str
 ) -> StreamingQuery:
-    """Land each micro-batch of CSV files as one drop. A drop lands only once, and so does every row.
+    """Land each micro-batch of CSV files as one drop, which lands only once.
 
-    The files are parsed per batch, with the envelope schema, because each may have its own line end.
+    The files are parsed per batch, with the envelope schema, because each may have its own line
+    end.
     """
 
     def land(batch: Batch) -> None:

@@ -52,8 +52,8 @@ class StreamRun:
     def start(self, rows: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
         """Pass each micro-batch's new or changed rows to ``handle``.
 
-        After a failure the last batch comes again, so ``handle`` must be safe to repeat. Whatever it
-        pins is removed after the batch.
+        After a failure the last batch comes again, so ``handle`` must be safe to repeat. Whatever
+        it pins is removed after the batch.
         """
         spark = rows.sparkSession
         notes = Notes(spark, f"{self.progress}/notes")
