@@ -89,6 +89,12 @@ def test_reordered_and_respelled_passages_are_caught(spark):
     assert found[0].tiles == [(0, 160_016, 8), (8, 160_008, 8), (24, 80_000, 8)]
 
 
+def test_a_copy_of_a_whole_large_benchmark_holds_every_item(spark):
+    items = [prose(seed, 20) for seed in range(10_000)]
+    found = contamination(documents(spark, ["\n".join(items)]), benchmark(spark, items))
+    assert rows_of(found, "n_items", "item_id", "coverage") == [(10_000, 0, 1.0)]
+
+
 def test_a_template_that_all_items_share_is_not_joined_on(spark):
     items = benchmark(spark, [f"{prose(0, 6)} {prose(seed, 10)}" for seed in range(1, 30)])
     with Scratch(spark) as scratch:

@@ -30,10 +30,11 @@ from waybill.operators.joins import join_per_key
 from waybill.sources.folders import Scratch, pin
 
 FILTER_BITS_PER_SEED = 256
+ITEMS_PER_BUNDLE = 4_096
 
 # Stands in an excerpt for the words that were left out.
 _GAP = 0
-_TILES = "tiles array<struct<item_start: int, doc_start: int, length: int>>"
+_TILINGS = "tilings array<array<struct<item_start: int, doc_start: int, length: int>>>"
 
 
 @dataclass(frozen=True)
@@ -169,13 +170,8 @@ def _verdicts(
     met = join_per_key(probes, telling, ["seed"], "inner", scratch.pin)
     pairs = met.groupBy("excerpt", "item", "owed").count()
     pairs = pairs.where(F.col("count") * overlap.min_match >= F.col("owed"))
-    pairs = scratch.pin(pairs.select("excerpt", "item")).join(excerpts.drop("seeds"), "excerpt")
-    patterns = items.select("item", "item_id", "needed", F.col("words").alias("pattern"))
-    pairs = join_per_key(pairs, patterns, ["item"], "inner", store=None)
+    tiled = _with_tiles(scratch.pin(pairs.select("excerpt", "item")), excerpts, items, overlap)
 
-    tiled = with_computed(
-        pairs, F.array("pattern", "words"), partial(_tile_pairs, overlap.min_match), _TILES
-    )
     covered = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile["length"])
     coverage = covered / F.size("pattern")
     held = tiled.where(covered >= F.col("needed")).withColumn("coverage", coverage)
@@ -185,12 +181,33 @@ def _verdicts(
     return found.select("excerpt", "n_items", "best.*")
 
 
-def _seeds(words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of ``length`` words within one text begins, and its hash."""
+def _with_tiles(
+    pairs: DataFrame, excerpts: DataFrame, items: DataFrame, overlap: Overlap
+) -> DataFrame:
+    """A copy of a whole benchmark pairs with every item, so excerpts meet items in bundles."""
+    item = F.struct("item_id", "needed", F.col("words").alias("pattern"))
+    bundles = (
+        join_per_key(pairs, items.drop("seeds"), ["item"], "inner", store=None)
+        .groupBy("excerpt", F.expr(f"item div {ITEMS_PER_BUNDLE}").alias("bundle"))
+        .agg(F.collect_list(item).alias("items"))
+        .join(excerpts.drop("seeds"), "excerpt")
+    )
+    sequences = F.array_prepend("items.pattern", F.col("words"))
+    tiled = with_computed(bundles, sequences, partial(_tile_bundles, overlap.min_match), _TILINGS)
+    each = F.zip_with("items", "tilings", lambda its, tiles: its.withField("tiles", tiles))
+    return tiled.select("excerpt", F.inline(each))
+
+
+def _window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     digests = np.zeros(max(0, len(hashes) - length + 1), np.uint64)
     for step in range(length):
-        digests = (digests + hashes[step : step + len(digests)]) * HASH_BASE
-    owners = words.owners
+        digests = (digests + hashes.view(np.uint64)[step : step + len(digests)]) * HASH_BASE
+    return digests
+
+
+def _seeds(words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of ``length`` words within one text begins, and its hash."""
+    digests, owners = _window_hashes(hashes, length), words.owners
     starts = np.flatnonzero(owners[: len(digests)] == owners[length - 1 :])
     return starts, digests[starts]
 
@@ -231,5 +248,27 @@ def _excerpts(
     }
 
 
-def _tile_pairs(min_match: int, pairs: pa.Array) -> dict[str, list]:
-    return {"tiles": [greedy_tiles(*pair.as_py(), min_match) for pair in pairs]}
+def _tile_bundles(min_match: int, bundles: pa.Array) -> dict[str, list]:
+    """A bundle is an excerpt followed by items. Each item is tiled on the runs that it shares."""
+    tilings = []
+    for bundle in bundles:
+        excerpt, *patterns = (words.values.to_numpy() for words in bundle.values)
+        seeds = _window_hashes(excerpt, min_match)
+        starts = np.argsort(seeds)
+        tile = partial(_tile_shared_runs, excerpt, seeds[starts], starts, min_match)
+        tilings.append(list(map(tile, patterns)))
+    return {"tilings": tilings}
+
+
+def _tile_shared_runs(
+    excerpt: np.ndarray, seeds: np.ndarray, starts: np.ndarray, min_match: int, pattern: np.ndarray
+) -> list[tuple[int, int, int]]:
+    """``seeds`` are the excerpt's, sorted, and ``starts`` their places in it."""
+    own = np.unique(_window_hashes(pattern, min_match))
+    found = map(slice, np.searchsorted(seeds, own), np.searchsorted(seeds, own, side="right"))
+    shared = np.concatenate([starts[equal] for equal in found])
+    places = np.unique(shared[:, None] + np.arange(min_match))
+    breaks = np.flatnonzero(np.diff(places) > 1) + 1
+    runs, places = np.insert(excerpt[places], breaks, _GAP), np.insert(places, breaks, -1).tolist()
+    tiles = greedy_tiles(pattern.tolist(), runs.tolist(), min_match)
+    return [(item_start, places[start], length) for item_start, start, length in tiles]
