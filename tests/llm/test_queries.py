@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import by_id, stored_texts
+from tests.llm.corpora import by_id, documents, stored_texts
 from tests.llm.test_simhash import fingerprint_plainly
 from tests.support import rows_of, run_duckdb
 from waybill.llm import queries, queries_sql
@@ -73,6 +73,12 @@ def test_a_grown_shard_is_the_old_one_or_the_new_one(spark, small_tables):
         assert 0 <= row.shard < 40 and row.grown_shard in (row.shard, 40)
 
 
+def test_a_null_text_is_sharded_as_one_without_bytes(spark, tmp_path):
+    documents(spark, [None]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.jump_shards(spark, str(tmp_path))
+    assert rows_of(found, "size", "text_crc32", "law", "slot") == [(16, 0, "key", 0)]
+
+
 def test_token_digests_are_those_of_the_tokenizers_library(spark, small_tables):
     library = Tokenizer.from_file(str(tokenizer_file(queries.WORD_VOCABULARY)))
     found = by_id(queries.bpe_round_trip(spark, small_tables))

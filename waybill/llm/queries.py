@@ -44,12 +44,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jump_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot among 40 shards, and its shard once a 41st is appended."""
-    text_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    """Each document's shard and slot among 40 shards, and its shard once a 41st is appended.
+
+    A null text has no bytes, and so the checksum 0.
+    """
+    text = F.coalesce("text", F.lit(""))
     sized = _documents(spark, data_dir).select(
         "doc_id",
-        (text_bytes + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        (F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
     grown = shard_of(F.col("doc_id"), SHARDS + 1)
