@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from operator import and_
 from typing import TypeVar
 
@@ -12,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waybill.errors import CheckFailed
+from waybill.errors import CheckFailed, DefinitionError
 from waybill.functions.aggregates import holds
-from waybill.operators.reshape import stack, stack_labelled
 from waybill.quality.bounds import meets
 
 R = TypeVar("R")
@@ -38,12 +38,25 @@ class ThresholdCheck:
     most: DataFrame | float
 
 
-def _first_row(probe: DataFrame) -> DataFrame:
-    return probe.limit(1).toDF(*[f"value_{index}" for index in range(len(probe.columns))])
+def _first_rows(probes: Sequence[DataFrame]) -> tuple[DataFrame, list[Column]]:
+    """A table of one row, and its column for each probe: the probe's first row, or null.
 
+    As subqueries of one query, aggregates over the same rows are merged by Spark into one pass.
+    """
+    if not probes:
+        raise DefinitionError("declare at least one check")
+    answers = {}
+    for number, probe in enumerate(probes):
+        row = probe.limit(1).toDF(*[f"value_{index}" for index in range(len(probe.columns))])
+        answers[f"probe_{number}"] = row.select(F.struct("*")).scalar()
+    return probes[0].sparkSession.range(0, 1, 1, 1).withColumns(answers), list(map(F.col, answers))
+
+
+def _values(row: Column, probe: DataFrame) -> list[Column]:
+    return [row[f"value_{index}"] for index in range(len(probe.columns))]
 
-def _is_truthy(field: T.StructField) -> Column:
-    value = F.col(field.name)
+
+def _is_truthy(value: Column, field: T.StructField) -> Column:
     if isinstance(field.dataType, T.BooleanType):
         return holds(value)
     if isinstance(field.dataType, T.NumericType):
@@ -60,45 +73,55 @@ def check_truthy(probes: Mapping[str, DataFrame]) -> DataFrame:
 
     The ``reason`` is ``no_row``, ``falsy`` or ``ok``.
     """
-    results = {}
-    for name, probe in probes.items():
-        row = _first_row(probe)
-        truthy = F.bool_and(reduce(and_, map(_is_truthy, row.schema)))
-        reason = F.when(truthy.isNull(), "no_row").when(truthy, "ok").otherwise("falsy")
-        results[name] = row.agg(reason.alias("reason"), holds(truthy).alias("is_ok"))
-    return stack_labelled(results, "probe")
+    answers, rows = _first_rows(list(probes.values()))
+    results = []
+    for (name, probe), row in zip(probes.items(), rows):
+        truthy = reduce(and_, map(_is_truthy, _values(row, probe), probe.schema))
+        reason = F.when(row.isNull(), "no_row").when(truthy, "ok").otherwise("falsy")
+        results.append(_result(probe=F.lit(name), reason=reason, is_ok=truthy))
+    return answers.select(F.inline(F.array(*results)))
 
 
 def check_values(checks: Mapping[str, ValueCheck]) -> DataFrame:
     """Each probe's first value as ``actual_number`` or ``actual_text``. Null or no row fails."""
-    results = {}
-    for name, check in checks.items():
-        row, is_text = _first_row(check.probe), isinstance(check.expected, str)
-        values = [F.col(each).cast("string") if is_text else F.col(each) for each in row.columns]
+    answers, rows = _first_rows([check.probe for check in checks.values()])
+    results = []
+    for (name, check), row in zip(checks.items(), rows):
+        is_text, nothing = isinstance(check.expected, str), F.lit(None)
+        values = [value.cast("string") if is_text else value for value in _values(row, check.probe)]
         verdicts = [meets(value, "equal_to", check.expected, check.tolerance) for value in values]
-        actual, nothing = F.max(values[0]), F.lit(None)
-        results[name] = row.agg(
-            (nothing if is_text else actual).cast("double").alias("actual_number"),
-            (actual if is_text else nothing).cast("string").alias("actual_text"),
-            holds(F.bool_and(reduce(and_, verdicts))).alias("is_ok"),
+        results.append(
+            _result(
+                check_name=F.lit(name),
+                actual_number=(nothing if is_text else values[0]).cast("double"),
+                actual_text=(values[0] if is_text else nothing).cast("string"),
+                is_ok=holds(reduce(and_, verdicts)),
+            )
         )
-    return stack_labelled(results, "check_name")
+    return answers.select(F.inline(F.array(*results)))
 
 
 def check_thresholds(checks: Mapping[str, ThresholdCheck]) -> DataFrame:
     """Each check's ``result`` and inclusive bounds. It fails if any of the three is missing."""
-    results = {}
-    for name, check in checks.items():
-        parts = {"result": check.probe, "min_bound": check.least, "max_bound": check.most}
-        probes = {role: part for role, part in parts.items() if isinstance(part, DataFrame)}
-        answers = stack(_first_row(p).select(F.col("value_0").alias(r)) for r, p in probes.items())
-        figures = {role: F.max(role) if role in probes else F.lit(parts[role]) for role in parts}
-        is_ok = holds(figures["result"].between(figures["min_bound"], figures["max_bound"]))
-        results[name] = answers.agg(
-            *[figure.cast("double").alias(role) for role, figure in figures.items()],
-            is_ok.alias("is_ok"),
+    parts = [part for check in checks.values() for part in (check.probe, check.least, check.most)]
+    answers, rows = _first_rows([part for part in parts if isinstance(part, DataFrame)])
+    first_values = (row["value_0"] for row in rows)
+    figures = [next(first_values) if isinstance(part, DataFrame) else F.lit(part) for part in parts]
+    results = [
+        _result(
+            check_name=F.lit(name),
+            result=value.cast("double"),
+            min_bound=least.cast("double"),
+            max_bound=most.cast("double"),
+            is_ok=holds(value.between(least, most)),
         )
-    return stack_labelled(results, "check_name")
+        for name, (value, least, most) in zip(checks, batched(figures, 3))
+    ]
+    return answers.select(F.inline(F.array(*results)))
+
+
+def _result(**columns: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in columns.items()])
 
 
 def branch(probe: DataFrame, if_true: Callable[[], R], if_false: Callable[[], R]) -> R:
