@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +69,12 @@ def test_stored_sequences_give_back_every_document(spark, encoder, tmp_path, pac
         assert len(ids) == packing.length and set(ids[row.n_tokens :]) <= {END}
 
 
+def test_a_very_long_run_of_blanks_is_encoded_without_loss(encoder):
+    text = "a" + "\n" * 1_200_000 + " b"
+    (ids,) = encoder.encode(pa.array([text])).to_pylist()
+    assert Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json"))).decode(ids) == text
+
+
 def test_little_room_is_wasted_and_nothing_is_shuffled(spark, encoder, small_tables):
     packed = pack_documents(spark.read.parquet(f"{small_tables}/documents.parquet"), encoder)
     assert packed.agg({"n_tokens": "avg"}).first()[0] > 0.97 * 2_048

@@ -58,6 +58,8 @@ class RankEncoder:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.size = max(ranks.values()) + 2
         self.special_ids = {END_OF_TEXT: self.size - 1}
+        # Its regex engine overflows on a million blanks in a row, so such runs are taken in parts.
+        pattern = pattern.replace(r"\s+(?!\S)", r"\s{1,65536}(?!\S)")
         self._encoding = tiktoken.Encoding(
             Path(path).stem, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
         )
