@@ -3,20 +3,26 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 The cheap filter comes first. Masking comes after the comparisons, so that marks can't make
 different texts alike.
+
+Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.errors import DefinitionError
 from waybill.llm.bpe import Codec, tokenizer_file, with_token_ids
 from waybill.llm.decontamination import drop_contaminated
 from waybill.llm.pii import mask_personal_data
 from waybill.llm.queries import WORD_VOCABULARY, read_table
 from waybill.llm.repetition import drop_low_quality
 from waybill.llm.simhash import drop_near_duplicates
-from waybill.sources.folders import new_folder, save
+from waybill.sources.folders import exists, new_folder, save
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,13 +62,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each one's result in shared storage.
 
+    The last result goes to ``output`` if that is given, which must not exist yet.
+
     Null and empty texts go in the first stage, and repeated rows in the second. Other columns pass
     through unchanged, null or not. A table without rows gives a result without rows.
     """
+    if output and exists(spark, output):
+        raise DefinitionError(f"{output} exists already")
     docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark)
     for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        path = output if output and stage is STAGES[-1][1] else f"{folder}/{name}"
+        docs = save(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    given = parser.parse_args(arguments)
+    run(SparkSession.builder.getOrCreate(), given.tables, given.output)
+
+
+if __name__ == "__main__":
+    main()

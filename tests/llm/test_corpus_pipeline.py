@@ -1,8 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import by_id, documents, prose, with_clashes
+from waybill.errors import DefinitionError
 from waybill.llm.bpe import tokenizer_file
 from waybill.llm.queries import WORD_VOCABULARY
 
@@ -36,7 +38,10 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     ]
     ids, texts = zip(*rows)
     store(spark, tmp_path, texts, ids)
-    found = by_id(corpus_pipeline.run(spark, str(tmp_path)))
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/tokens"])
+    found = by_id(spark.read.parquet(f"{tmp_path}/tokens"))
+    with pytest.raises(DefinitionError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/tokens")
 
     library = Tokenizer.from_file(str(tokenizer_file(WORD_VOCABULARY)))
     kept = {1: prose(3, 50), 6: long, 9: f"{prose(5, 40)} [EMAIL]", None: prose(6, 40)}
