@@ -76,3 +76,19 @@ def test_the_report_does_not_depend_on_the_cut_of_the_batches(
         watchdog.start(spark.readStream.schema(SCHEMA).parquet(inbox), run).awaitTermination()
     expected = expire_plainly(rows, patience)
     assert sorted(rows_of(watchdog.report()), key=repr) == sorted(expected, key=repr) != []
+
+
+def test_a_large_packet_is_counted_from_many_tasks(spark, warehouse, tmp_path):
+    # The last row comes a day late and moves the clock.
+    seconds = "IF(id = 90000, 86400, id % 3)"
+    spark.range(0, 90_001, 1, 8).selectExpr(
+        "1L AS wf_id",
+        *(f"'' AS {name}" for name in ("wf_name", "wf_key", "wf_data")),
+        f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '{NOON}') AS arrival_time",
+    ).write.parquet(inbox := str(tmp_path / "inbox"))
+    watchdog, run = PacketWatchdog(warehouse, timedelta(seconds=1)), StreamRun(f"{tmp_path}/run")
+    watchdog.start(spark.readStream.schema(SCHEMA).parquet(inbox), run).awaitTermination()
+    assert rows_of(watchdog.report(), "first_seen", "arrived_cnt") == [
+        (NOON, 60_000),
+        (NOON + timedelta(seconds=2), 30_000),
+    ]

@@ -9,6 +9,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +27,8 @@ from waybill.streaming.runner import StreamRun
 
 _COUNTS = "wf_id bigint, wf_name string, wf_key string, expected_cnt bigint, arrived_cnt bigint"
 _REPORT = f"{_COUNTS}, state string, first_seen timestamp_ntz, deadline timestamp_ntz"
-_MOMENT = ["second", "expected_cnt", "arrived_cnt"]
+_TOTALS = {"expected_cnt": "max", "arrived_cnt": "sum"}
+_MOMENT = ["second", *_TOTALS]
 # In place of a null count, which would turn a column of pandas into fractions.
 _UNANNOUNCED = -(2**63)
 
@@ -103,8 +105,10 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Spark allows no aggregate of its own before a function with state.
     """
     for batch in batches:
-        groups = pa.Table.from_batches([batch]).group_by([*PACKET, "second"], use_threads=False)
-        sums = groups.aggregate([("expected_cnt", "max"), ("arrived_cnt", "sum")])
+        # Of the bare times only the latest matters.
+        second = pc.if_else(batch["wf_name"].is_null(), pc.max(batch["second"]), batch["second"])
+        rows = pa.table(batch).drop_columns("second").append_column("second", second)
+        sums = rows.group_by([*PACKET, "second"], use_threads=False).aggregate([*_TOTALS.items()])
         yield from sums.rename_columns([*PACKET, *_MOMENT]).select(batch.schema.names).to_batches()
 
 
@@ -115,10 +119,12 @@ def _watch(
     if pd.isna(packet[1]):
         return
     kept = state.get[0] if state.exists else b""
-    parts = [np.frombuffer(kept, np.int64).reshape(-1, len(_MOMENT))]
-    if not state.hasTimedOut:
-        parts += [rows[_MOMENT].to_numpy(np.int64) for rows in arrivals]
-    moments = np.concatenate(parts)
+    moments = np.frombuffer(kept, np.int64).reshape(-1, len(_MOMENT))
+    for rows in () if state.hasTimedOut else arrivals:
+        moments = np.concatenate([moments, rows[_MOMENT].to_numpy(np.int64)])
+        if len(moments) > patience:
+            seconds = pd.DataFrame(moments, columns=_MOMENT).groupby("second", as_index=False)
+            moments = seconds.agg(_TOTALS).to_numpy()
     while len(moments):
         first = int(moments[:, 0].min())
         if (deadline_ms := (first + patience) * 1000) >= state.getCurrentWatermarkMs():
