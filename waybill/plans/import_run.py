@@ -271,8 +271,9 @@ class ImportRun:
         return self._step(f"appended_{spec.target}", found)
 
     def _note_appended(self, spec: StreamSpec, unaudited: list[str]) -> None:
-        state = {"drop": self._last_drop, "unaudited": unaudited}
-        self.targets[spec.name].table.notes.update("appended", state)
+        notes = self.targets[spec.name].table.notes
+        drop = max(self._last_drop, notes.latest("appended", _NOTHING_APPENDED)["drop"])
+        notes.update("appended", {"drop": drop, "unaudited": unaudited})
 
     def _measure(self, spec: StreamSpec, run_time: datetime, folders: Folders) -> DataFrame:
         return measure_loaded(self.targets[spec.name].loaded_at(run_time, folders), spec.name)
