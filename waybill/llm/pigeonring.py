@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.errors import DefinitionError
-from waybill.llm.batches import map_batches
+from waybill.llm.batches import bounds_of, map_batches
 from waybill.llm.components import unite
 from waybill.operators.joins import join_per_key
 from waybill.sources.folders import Scratch
 
 BITS = 64
+NEIGHBOURS = 32
+PAIRS_AT_ONCE = 2**22
 
 _BUCKET = ["pattern", "bits"]
 _CELL = [*_BUCKET, "cell"]
@@ -39,13 +41,13 @@ class Ring:
     """How fingerprints within ``max_distance`` bits are found. The rest changes only the cost.
 
     Bucket keys come from chains of ``key_chain`` segments. At a distance of 4, chains of 2, 3 and 4
-    give 10, 25 and 70 keys of about 19, 26 and 32 bits for each fingerprint. A bucket with more than
-    ``part_size`` fingerprints is shared between tasks.
+    give 10, 25 and 70 keys of about 19, 26 and 32 bits for each fingerprint. A bucket with more
+    than ``part_size`` fingerprints is shared between tasks.
     """
 
     max_distance: int = 4
     key_chain: int = 3
-    part_size: int = 4096
+    part_size: int = 16_384
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_distance < BITS // 2 or min(self.key_chain, self.part_size) < 1:
@@ -60,7 +62,7 @@ class Ring:
         return length * self.max_distance // self.segments
 
     def chain_masks(self, start: int) -> list[int]:
-        """The bits of the chains of 1, 2, ... segments from ``start``; the last is the whole ring."""
+        """The bits of the chains of 1, 2, ... segments from ``start``, up to the whole ring."""
         return list(accumulate(self._halves(start)))[1::2]
 
     def key_patterns(self) -> list[tuple[int, int]]:
@@ -91,7 +93,7 @@ def spanning_links(fingerprints: DataFrame, ring: Ring, scratch: Scratch) -> Dat
     keys = F.array(*(F.col("fingerprint").bitwiseAND(int(mask)) for mask in masks))
     entries = fingerprints.select("fingerprint", F.posexplode(keys).alias(*_BUCKET))
     cells = _share_large_buckets(entries, ring.part_size, scratch)
-    in_order = cells.repartition(*_CELL).sortWithinPartitions(*_CELL)
+    in_order = cells.repartition(*_CELL).sortWithinPartitions(*_CELL, "fingerprint")
     return map_batches(in_order, partial(_link_cells, ring), "one long, other long")
 
 
@@ -109,18 +111,54 @@ def _share_large_buckets(entries: DataFrame, part_size: int, scratch: Scratch) -
 def _link_cells(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
     chains = np.array([ring.chain_masks(start) for start, _ in ring.key_patterns()], np.uint64)
     for rows, cells in _whole_cells(batches):
-        values, patterns = rows[0], rows[1]
+        values, patterns = rows[0].view(np.uint64), rows[1]
         roots = np.arange(len(values))
-        for left, right in _pairs_within(cells):
-            difference = (values[left] ^ values[right]).view(np.uint64)
-            # The first segment is part of the key. The last step is the full Hamming check.
-            for length in range(2, ring.segments + 1):
-                in_chain = difference & chains[patterns[left], length - 1]
-                viable = np.bitwise_count(in_chain) <= ring.budget(length)
-                left, right, difference = left[viable], right[viable], difference[viable]
-            unite(roots, left, right)
+        for left, right in _neighbouring_pairs(cells):
+            near = _within_budgets(ring, values[left] ^ values[right], chains, patterns[left])
+            unite(roots, left[near], right[near])
+        bounds = bounds_of(np.bincount(cells))
+        for cell in np.flatnonzero(np.diff(bounds) > NEIGHBOURS + 1):
+            start, end = bounds[cell : cell + 2]
+            own_roots = roots[start:end] - start
+            _link_crowd(ring, values[start:end], chains[patterns[start]], own_roots)
+            roots[start:end] = own_roots + start
         linked = roots != np.arange(len(values))
-        yield {"one": values[linked], "other": values[roots[linked]]}
+        yield {"one": rows[0][linked], "other": rows[0][roots[linked]]}
+
+
+def _within_budgets(
+    ring: Ring, differences: np.ndarray, chains: np.ndarray, patterns: np.ndarray
+) -> np.ndarray:
+    """The places of the differences whose chain keeps to its budget, one segment after another.
+
+    The first segment is part of the key. The last chain is the whole ring: the full Hamming check.
+    """
+    viable = np.arange(len(differences))
+    for length in range(2, ring.segments + 1):
+        in_chain = differences[viable] & chains[patterns[viable], length - 1]
+        viable = viable[np.bitwise_count(in_chain) <= ring.budget(length)]
+    return viable
+
+
+def _link_crowd(ring: Ring, values: np.ndarray, chain: np.ndarray, roots: np.ndarray) -> None:
+    """Finish a large cell. It is mostly one group of near copies, whose members needn't meet again.
+
+    So only fingerprints outside the largest set are compared with the others, a block at a time.
+    """
+    length = min(ring.key_chain + 1, ring.segments)
+    pending = np.arange(len(values))
+    while len(pending):
+        outside = np.flatnonzero(roots[pending] != np.bincount(roots[pending]).argmax())
+        if not len(outside):
+            return
+        chosen = outside[:: 1 + len(outside) // max(1, PAIRS_AT_ONCE // len(pending))]
+        in_chain = values[pending] & chain[length - 1]
+        first_test = np.bitwise_count(in_chain[chosen, None] ^ in_chain) <= ring.budget(length)
+        left, right = np.divmod(np.flatnonzero(first_test), len(pending))
+        left, right = pending[chosen[left]], pending[right]
+        near = _within_budgets(ring, values[left] ^ values[right], chain[None], np.zeros_like(left))
+        unite(roots, left[near], right[near])
+        pending = np.delete(pending, chosen)
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -135,10 +173,10 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
     yield held, np.zeros(held.shape[1], np.int64)
 
 
-def _pairs_within(cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of places that share a cell: first those one apart, then two apart, and so on."""
-    ends = np.searchsorted(cells, cells, side="right")
-    left, distance = np.arange(len(cells)), 1
-    while len(left := left[left + distance < ends[left]]):
+def _neighbouring_pairs(cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of a cell that are one apart, then two, and so on: all pairs of the usual cell."""
+    ends, left = np.searchsorted(cells, cells, side="right"), np.arange(len(cells))
+    for distance in range(1, NEIGHBOURS + 1):
+        if not len(left := left[left + distance < ends[left]]):
+            return
         yield left, left + distance
-        distance += 1
