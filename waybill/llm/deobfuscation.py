@@ -31,8 +31,8 @@ DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
-# Names that are also everyday words, and so count only beside another name.
-_AMBIGUOUS = ("un", "uno", "null")
+# Names that are also everyday words, and so count only beside one that isn't.
+_AMBIGUOUS = {"un", "uno", "null"}
 _SIGN_NAMES = {"plus": "+", "dash": "-", "dot": ".", "point": "."}
 # Endings that make "x at y dot z" an address and not a sentence.
 _TOP_LEVEL_DOMAINS = "com org net edu gov info biz io co uk de fr es eu ca au ru".split()
@@ -60,8 +60,8 @@ class Alignment:
 class Transducer:
     """Replaces each match of ``pattern`` by ``rewrite`` of its text, and copies the rest.
 
-    ``trigger`` is a plain regular expression that every text with a match also matches. It lets
-    texts be passed over in bulk.
+    ``trigger`` is a plain regular expression that matches every text that would be changed. It lets
+    the others be passed over in bulk.
     """
 
     pattern: re.Pattern[str]
@@ -112,9 +112,9 @@ def standard_cascade() -> tuple[Transducer, ...]:
         _homoglyphs(),
         _spelled_digits(),
         _words(rf" ?{bracketed} ?", {"at": "@", "dot": "."}, trigger=bracketed),
-        _words(between_digits, _SIGN_NAMES, trigger="[0-9]"),
+        _words(between_digits, _SIGN_NAMES, trigger=r"(?:plus|dash|dot|point| \.) [0-9]"),
         Transducer(re.compile(spoken, re.I), _join_spoken_address, trigger="(?i: dot )"),
-        _words(rf"(?<=\w) @ (?={domain}\.[a-z]{{2}})", {}, trigger="@"),
+        _words(rf"(?<=\w) @ (?={domain}\.[a-z]{{2}})", {}, trigger=" @ "),
     )
 
 
@@ -141,13 +141,14 @@ def _spelled_digits() -> Transducer:
     """A run of digit names becomes one number."""
     digits = {name: str(n) for names in DIGIT_NAMES for n, name in enumerate(names.split())}
     name = rf"(?:{'|'.join(digits)})\b"
-    alone = rf"(?:{'|'.join(word for word in digits if word not in _AMBIGUOUS)})\b"
-    run = rf"(?i:\b(?:{name}(?:(?:,? |-){name})+|{alone}))"
-    return Transducer(re.compile(run), partial(_number, digits), run)
+    run = re.compile(rf"\b{name}(?:(?:,? |-){name})*+", re.I)
+    telling = "|".join(word for word in digits if word not in _AMBIGUOUS)
+    return Transducer(run, partial(_number, digits), trigger=rf"(?i:\b(?:{telling})\b)")
 
 
 def _number(digits: Mapping[str, str], run: str) -> str:
-    return "".join(digits.get(name.lower(), name) for name in re.findall(r"\w+", run))
+    names = re.findall(r"\w+", run.lower())
+    return run if _AMBIGUOUS.issuperset(names) else "".join(digits.get(n, n) for n in names)
 
 
 def _words(pattern: str, meanings: Mapping[str, str], trigger: str) -> Transducer:

@@ -76,26 +76,31 @@ def find_personal_data(text: str, cascade: Sequence[Transducer]) -> list[Span]:
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
-def _suspects(cascade: Sequence[Transducer], texts: pa.Array) -> Iterator[tuple[int, str]]:
-    """The texts that have a digit or an at sign, or something that could be turned into one."""
-    pattern = "|".join(["[0-9@]", *(transducer.trigger for transducer in cascade)])
-    places = np.flatnonzero(pc.match_substring_regex(texts, pattern))
-    return zip(places, texts.take(places).to_pylist())
+def _search(
+    cascade: Sequence[Transducer], texts: pa.Array
+) -> Iterator[tuple[int, str, list[Span]]]:
+    """The place, text and spans of those that have a digit, an at sign or a possible disguise."""
+    triggers = [transducer.trigger for transducer in cascade]
+    places = np.flatnonzero(pc.match_substring_regex(texts, "|".join(["[0-9@]", *triggers])))
+    suspects = texts.take(places)
+    disguised = pc.match_substring_regex(suspects, "|".join(triggers)).to_pylist()
+    for place, text, is_disguised in zip(places, suspects.to_pylist(), disguised):
+        yield place, text, find_personal_data(text, cascade if is_disguised else ())
 
 
 def _list_spans(cascade: Sequence[Transducer], texts: pa.Array) -> dict[str, list]:
     spans: list[list] = [[] for _ in range(len(texts))]
-    for place, text in _suspects(cascade, texts):
-        spans[place] = find_personal_data(text, cascade)
+    for place, _, found in _search(cascade, texts):
+        spans[place] = found
     return {"personal_data": spans}
 
 
 def _mask_spans(cascade: Sequence[Transducer], texts: pa.Array) -> dict[str, list]:
     """Only the texts that change are sent back."""
     masked: list[str | None] = [None] * len(texts)
-    for place, text in _suspects(cascade, texts):
+    for place, text, spans in _search(cascade, texts):
         parts, reach = [], 0
-        for kind, start, end, _ in find_personal_data(text, cascade):
+        for kind, start, end, _ in spans:
             if start >= reach:
                 parts += [text[reach:start], f"[{kind.upper()}]"]
             reach = max(reach, end)
