@@ -92,7 +92,8 @@ class Catalogue:
         Between two words that the catalogue never has side by side, the automaton starts afresh. So
         most of a text can be passed over in bulk.
         """
-        tokens = words.places_in(self._vocabulary, -1)
+        places = pc.index_in(words.values, self._vocabulary).fill_null(-1)
+        tokens = places.to_numpy().astype(np.int64)
         known = np.flatnonzero(tokens >= 0)
         owners = words.owners[known]
         joined = (np.diff(known) == 1) & (np.diff(owners) == 0)

@@ -61,8 +61,12 @@ class Words:
 
     def places_in(self, vocabulary: pa.Array, missing: int) -> np.ndarray:
         """For each word its place in a vocabulary."""
-        places = pc.index_in(self.values, vocabulary.cast(self.values.type))
-        return places.fill_null(missing).to_numpy().astype(np.int64)
+        # Searching for the vocabulary among these words builds a hash table of bounded size.
+        encoded = self.values.dictionary_encode()
+        numbers = pc.index_in(vocabulary, encoded.dictionary.cast(vocabulary.type))
+        places = np.full(len(encoded.dictionary), missing)
+        places[numbers.drop_null().to_numpy()] = np.flatnonzero(numbers.is_valid())
+        return places[encoded.indices.to_numpy()]
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
