@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
 from tests.support import plan_of, rows_of
 from waybill.errors import DefinitionError
+from waybill.llm import sharding
 from waybill.llm.sharding import jump_hash, rows_to_move, with_shard
 from waybill.session import scoped_settings
 
@@ -57,6 +58,15 @@ def test_rows_of_a_frequent_key_stay_together(spark):
     assert sharded.select("site", "shard").distinct().count() == 51
 
 
+def test_a_third_of_all_rows_under_one_key_is_numbered_by_several_tasks(spark, monkeypatch):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        spread = with_shard(rows, 4).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in spread if row.doc_id is None}) > 1
+    monkeypatch.setattr(sharding, "UNCROWDED_ROWS", 30_000)
+    assert {row[:3] for row in spread} == set(rows_of(with_shard(rows, 4)))
+
+
 def test_odd_rows_all_get_a_slot(spark):
     docs = documents(spark, ODD_TEXTS * 2, [None, 1, 2] * 6)
     sharded = with_shard(with_clashes(docs, "shard", "slot", "hash", "block"), 2)

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from waybill.errors import DefinitionError
 from waybill.llm.batches import column, other_columns
+from waybill.operators.ordering import with_group_totals
+from waybill.sources.folders import pin
 
 # The multiplier of the paper's linear congruential generator.
 MULTIPLIER = 2862933555777941757
 BLOCKS_PER_TASK = 16
+UNCROWDED_ROWS = 1_000
 
 _LOW_BITS = 2**32 - 1
 # With a signed lower half, no product of two halves overflows, which ANSI mode would refuse.
@@ -58,8 +61,9 @@ def with_shard(
     """Add ``shard`` and ``slot``, the row's place in its shard, from 0 without gaps.
 
     Slots follow a hash of the key and the ``tie_break`` columns, which shuffles each shard in a way
-    that doesn't depend on the cluster. Ranges of that hash are numbered by separate tasks. If a key
-    may be frequent, name columns that tell its rows apart, and they spread over all ranges.
+    that doesn't depend on the cluster. Blocks of that hash are numbered by separate tasks. If one
+    block is crowded, as by a frequent key, the rows are cut into even ranges instead. That gives
+    the same slots but stores the rows once more; naming columns that tell them apart saves it.
 
     Null is a key like any other. Rows that are equal in all these columns take neighbouring slots.
     """
@@ -73,13 +77,13 @@ def with_shard(
     )
     block_bits = max(1, (BLOCKS_PER_TASK * tasks // shards).bit_length())
     placed = placed.withColumn("block", F.shiftright("hash", 64 - block_bits))
-
-    earlier_blocks = Window.partitionBy("shard").orderBy("block")
-    sizes = placed.groupBy("shard", "block").count()
-    starts = sizes.withColumn("start", F.sum("count").over(earlier_blocks) - F.col("count"))
-    in_block = F.row_number().over(Window.partitionBy("shard", "block").orderBy("hash", "order"))
-    numbered = placed.withColumn("number", in_block).join(starts, ["shard", "block"], "left")
-    return numbered.select("row.*", "shard", (F.col("start") + F.col("number") - 1).alias("slot"))
+    sizes = pin(placed.groupBy("shard", "block").count())
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if total and largest > max(UNCROWDED_ROWS, total / tasks):
+        numbered = _number_by_ranges(placed)
+    else:
+        numbered = _number_by_blocks(placed, sizes)
+    return numbered.select("row.*", "shard", "slot")
 
 
 def rows_to_move(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
@@ -88,6 +92,21 @@ def rows_to_move(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_
     return rows.withColumns(both).where("shard <> new_shard")
 
 
+def _number_by_blocks(placed: DataFrame, sizes: DataFrame) -> DataFrame:
+    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("block"))
+    starts = sizes.withColumn("start", so_far - F.col("count"))
+    in_block = F.row_number().over(Window.partitionBy("shard", "block").orderBy("hash", "order"))
+    numbered = placed.withColumn("number", in_block).join(starts, ["shard", "block"], "left")
+    return numbered.withColumn("slot", F.col("start") + F.col("number") - 1)
+
+
+def _number_by_ranges(placed: DataFrame) -> DataFrame:
+    # The partition number tells equal rows apart, and a retried task finds the same one.
+    marked = placed.withColumn("origin", F.spark_partition_id())
+    counted = with_group_totals(marked, ["shard"], ["hash", "order", "origin"], F.lit(1))
+    return counted.withColumnRenamed("before", "slot")
+
+
 def _state(high: Column, low: Column, shard: Column, following: Column) -> Column:
     """The generator's value in two halves, the shard reached, and the shard of the next jump."""
     return F.struct(
