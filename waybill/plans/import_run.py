@@ -230,13 +230,11 @@ class ImportRun:
         """A whole run checks against the control log; streams loaded alone, against the source."""
 
         def compare() -> DataFrame:
-            counts = self.record.rows("row_counts") or row_counts(
-                stack(map(self._waiting, self._names or [None]))
-            )
-            arrived = of_stream(counts, *self._names)
             if self._notes.get("merge_control_rows"):
+                arrived = of_stream(self._row_counts(), *self._names)
                 announced = logged_announcements(self.exchange.log.table.read_near(arrived))
             else:
+                arrived = row_counts(stack(map(self._waiting, self._names)))
                 announced = announcements(self._waiting(CONTROL_STREAM))
             return ledger_of(arrived, of_stream(announced, *self._names), with_missing=True)
 
