@@ -69,7 +69,7 @@ def test_every_latin_character_and_every_token_is_encoded_alike(both):
 
 
 def test_forgetting_pieces_changes_nothing(both, monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 8)
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 500)
     for seed in (1, 2, 1):
         assert_agree(both, [prose(seed, 50)])
 

@@ -69,7 +69,6 @@ def with_computed(
     source: Column,
     compute: Callable[[pa.Array], dict[str, object]],
     schema: str,
-    size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns by name for a slice of ``source``.
 
@@ -81,10 +80,11 @@ def with_computed(
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch, size):
+            for part in slices(batch):
                 found = compute(batch[part])
                 arrays = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            pa.default_memory_pool().release_unused()
 
     # Spark copies a plain expression into each filter on its result, but not a generator.
     added = F.inline(F.array(F.arrow_udf(computed, result_type)(source)))

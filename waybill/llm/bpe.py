@@ -9,8 +9,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import cached_property
-from itertools import chain, filterfalse, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +27,7 @@ from waybill.llm.bpe_trie import Merges
 from waybill.llm.words import texts_between, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_PIECES = 2**19
-ENCODED_AT_ONCE = 2**21
+REMEMBERED_BYTES = 24 * 2**20
 
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -80,14 +80,13 @@ class Codec:
         self._spellings = pa.array(
             [self._spelling(tokens[i]) if i in tokens else None for i in range(self.size + 1)]
         )
-        self._remembered: dict[str, bytes] = {}
+        self._memory = _PieceMemory()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Special tokens are recognised in it, but none is added."""
         pieces, piece_bounds = _pieces(texts)
         pieces = pieces.dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encodings = pa.array(self._encode_pieces(distinct), pa.large_binary())
+        encodings = self._memory.recall(pieces.dictionary.cast(pa.string()), self._encode_pieces)
         data, byte_bounds = utf8_bytes(encodings.take(pieces.indices))
         return lists(byte_bounds[piece_bounds] // ID_TYPE.itemsize, data.view("<i4"))
 
@@ -101,25 +100,20 @@ class Codec:
         joined = pc.binary_join(lists(bounds, tokens), b"" if self._decodes_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """The packed ids of distinct pieces. A bounded number of them is remembered."""
-        known, id_bytes = self._remembered, self._id_bytes.__getitem__
-        if len(known) > REMEMBERED_PIECES:
-            # Frequent pieces are the ones met first.
-            known = self._remembered = dict(islice(known.items(), REMEMBERED_PIECES * 3 // 4))
-        new = list(filterfalse(known.__contains__, pieces))
-        their_words = list(map(self._splitter.words, new))
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece."""
+        their_words = list(map(self._splitter.words, pieces.to_numpy(zero_copy_only=False)))
+        id_bytes = self._id_bytes.__getitem__
         packed = {its_id: _packed(its_id) for its_id in self.special_ids.values()}
         words = set(chain.from_iterable(their_words)) - packed.keys()
         by_symbols = {self._with_end(word.encode().decode("latin-1")): word for word in words}
         for symbols, tokens in self._merges.encode(by_symbols):
             packed[by_symbols[symbols]] = b"".join(map(id_bytes, tokens))
-        for piece, parts in zip(new, their_words):
-            known[piece] = b"".join(map(packed.__getitem__, parts))
-        return list(map(known.__getitem__, pieces))
+        joined = [b"".join(map(packed.__getitem__, parts)) for parts in their_words]
+        return pa.array(joined, pa.binary())
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_remembered": {}}
+        return self.__dict__ | {"_memory": _PieceMemory()}
 
     def _with_end(self, symbols: str) -> str:
         return symbols[:-1] + _AT_WORD_END[symbols[-1]] if self._suffix else symbols
@@ -135,6 +129,37 @@ class Codec:
         return token.encode()
 
 
+class _PieceMemory:
+    """The encodings of the pieces that a process has met most often, in arrays of bounded size."""
+
+    def __init__(self) -> None:
+        self._pieces, self._encodings = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._times_met = np.zeros(0, np.int32)
+
+    def recall(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The encodings of distinct pieces, calling ``encode`` for those not remembered."""
+        while self._pieces.nbytes + self._encodings.nbytes > REMEMBERED_BYTES:
+            self._forget_the_rarest()
+        # Searching this way round builds the smaller hash table.
+        asked = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        met, places = np.flatnonzero(asked >= 0), np.full(len(pieces), -1)
+        places[asked[met]] = met
+        new = pieces.filter(is_new := places < 0)
+        places[is_new] = len(self._pieces) + np.arange(len(new))
+        self._encodings = pa.concat_arrays([self._encodings, encode(new)])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._times_met = np.pad(self._times_met, (0, len(new)))
+        self._times_met[places] += 1
+        # The arrays are made anew each time, and Arrow would hold on to the old ones' memory.
+        pa.default_memory_pool().release_unused()
+        return self._encodings.take(places)
+
+    def _forget_the_rarest(self) -> None:
+        kept = np.argsort(self._times_met, kind="stable")[len(self._pieces) // 4 + 1 :]
+        self._pieces, self._encodings = self._pieces.take(kept), self._encodings.take(kept)
+        self._times_met = self._times_met[kept]
+
+
 class _WordSplitter:
     """Cuts text into the words that are merged apart, and the ids of special tokens.
 
@@ -186,7 +211,7 @@ def with_token_ids(
         return {"token_ids": _to_bytes(ids) if packed else ids, "n_tokens": np.diff(ids.offsets)}
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    return with_computed(docs, text_of(text), encode, schema, ENCODED_AT_ONCE)
+    return with_computed(docs, text_of(text), encode, schema)
 
 
 def with_decoded_text(rows: DataFrame, codec: Codec, token_ids: str = "token_ids") -> DataFrame:
