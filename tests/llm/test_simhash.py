@@ -9,6 +9,8 @@ import xxhash
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import rows_of, values_of
 from tests.test_lost_executors import lose_shuffle_files
+from waybill.llm import pigeonring
+from waybill.llm.batches import map_batches
 from waybill.llm.components import least_reachable
 from waybill.llm.pigeonring import Ring, spanning_links
 from waybill.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -56,7 +58,9 @@ def test_every_difference_of_four_bits_has_a_key_whose_chain_keeps_its_budgets()
     assert found.all() and len(ring.key_patterns()) == 25
 
 
-@pytest.mark.parametrize("ring", [Ring(), Ring(part_size=7), Ring(0), Ring(6, 2), Ring(2, 9)])
+@pytest.mark.parametrize(
+    "ring", [Ring(), Ring(part_size=7), Ring(part_size=1), Ring(0), Ring(6, 2), Ring(2, 9)]
+)
 def test_links_connect_what_all_near_pairs_connect(spark, ring):
     chance, values = random.Random(3), {0, -1, 2**63 - 1, -(2**63)}
     for size in (250, 30, 8, 5, 3, 2, 2, 2):
@@ -72,6 +76,22 @@ def test_links_connect_what_all_near_pairs_connect(spark, ring):
     assert least_of_components(values, links) == least_of_components(values, near)
 
 
+def test_the_parts_of_one_large_group_never_meet_each_other(spark, monkeypatch):
+    # All 1,024 values of ten bits are one group. The stray shares buckets with it, and no link.
+    stray, ring, sent = 0b11111 << 58, Ring(part_size=16), []
+    frame = spark.range(1_024).union(spark.range(stray, stray + 1)).toDF("fingerprint")
+
+    def counting(rows, *arguments):
+        sent.append(rows.count())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(pigeonring, "map_batches", counting)
+    with Scratch(spark) as scratch:
+        found = rows_of(least_reachable(spanning_links(frame, ring, scratch), scratch))
+    assert found == [(value, 0) for value in range(1, 1_024)]
+    assert sum(sent) <= 2 * 1_025 * len(ring.key_patterns())
+
+
 def test_components_of_long_paths_and_stars(spark):
     path = random.Random(1).sample(range(300), 300)
     links = [*zip(path, path[1:]), *((n, n + 1) for n in range(400, 500)), (7, 7), (700, 700)]

@@ -19,12 +19,12 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.errors import DefinitionError
 from waybill.llm.batches import bounds_of, map_batches
-from waybill.llm.components import unite
+from waybill.llm.components import least_reachable, unite
 from waybill.operators.joins import join_per_key
 from waybill.sources.folders import Scratch
 
@@ -88,31 +88,73 @@ def spanning_links(fingerprints: DataFrame, ring: Ring, scratch: Scratch) -> Dat
 
     Each task reduces the near pairs that it finds to one link per fingerprint, so the result grows
     with the size of a group of near copies and not with its square.
+
+    A large bucket is first cut into parts that are linked apart. The cuts differ from key to key,
+    which joins nearly all of a group of near copies. Only the strays, those still outside the
+    bucket's largest group, then have to meet its other parts.
     """
+    entries = _with_buckets(fingerprints.select("fingerprint"), ring)
+    sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / ring.part_size).alias("parts"))
+    large = scratch.pin(sizes.where("parts > 1"))
+    sized = join_per_key(entries, large, _BUCKET, "left", store=None)
+    parts = sized.withColumn("cell", _one_of(F.coalesce("parts", F.lit(1))))
+    links = _links_in_cells(parts, "fingerprint", ring)
+    if large.isEmpty():
+        return links
+
+    roots = least_reachable(links, scratch).toDF("fingerprint", "root")
+    grouped = fingerprints.join(roots, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root")
+    )
+    crowds = join_per_key(_with_buckets(grouped, ring), large, _BUCKET, "left_semi", store=None)
+    meetings = _meetings_of_strays(scratch.pin(crowds), ring.part_size, scratch)
+    return _links_in_cells(meetings, "root", ring).union(roots)
+
+
+def _with_buckets(fingerprints: DataFrame, ring: Ring) -> DataFrame:
     masks = np.array([mask for _, mask in ring.key_patterns()], np.uint64).view(np.int64)
     keys = F.array(*(F.col("fingerprint").bitwiseAND(int(mask)) for mask in masks))
-    entries = fingerprints.select("fingerprint", F.posexplode(keys).alias(*_BUCKET))
-    cells = _share_large_buckets(entries, ring.part_size, scratch)
-    in_order = cells.repartition(*_CELL).sortWithinPartitions(*_CELL, "fingerprint")
-    return map_batches(in_order, partial(_link_cells, ring), "one long, other long")
+    return fingerprints.select("*", F.posexplode(keys).alias(*_BUCKET))
+
+
+def _one_of(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("fingerprint", "pattern"), parts)
 
 
-def _share_large_buckets(entries: DataFrame, part_size: int, scratch: Scratch) -> DataFrame:
-    """Cut large buckets into parts, and let every two parts meet in a cell of their own."""
-    sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / part_size).alias("parts"))
-    sized = join_per_key(entries, sizes.where("parts > 1"), _BUCKET, "left", scratch.pin)
-    parts = F.coalesce("parts", F.lit(1))
-    own, met = F.pmod(F.xxhash64("fingerprint"), parts), F.col("met")
-    cell = F.least(own, met) * parts + F.greatest(own, met)
-    meetings = sized.withColumn("met", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return meetings.select("fingerprint", *_BUCKET, cell.alias("cell"))
+def _meetings_of_strays(crowds: DataFrame, part_size: int, scratch: Scratch) -> DataFrame:
+    """A cell for each part of a bucket's strays with each part of the bucket, themselves included.
+
+    The parts of the largest group never meet each other, and a bucket without strays has no cell.
+    """
+    groups = crowds.groupBy(*_BUCKET, "root").count()
+    buckets = groups.groupBy(*_BUCKET).agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"),
+        F.ceil(F.max("count") / part_size).alias("group_parts"),
+        F.ceil((F.sum("count") - F.max("count")) / part_size).alias("stray_parts"),
+    )
+    rows = join_per_key(crowds, buckets.where("stray_parts > 0"), _BUCKET, "inner", scratch.pin)
+    is_stray, strays = F.col("root") != F.col("largest"), F.col("stray_parts")
+    parts = strays + F.col("group_parts")
+    own = F.when(is_stray, _one_of(strays)).otherwise(strays + _one_of(F.col("group_parts")))
+    to_meet = F.sequence(F.lit(0), F.when(is_stray, parts).otherwise(strays) - 1)
+    cell = F.least(own, "met") * parts + F.greatest(own, "met")
+    return rows.withColumn("met", F.explode(to_meet)).withColumn("cell", cell)
+
+
+def _links_in_cells(cells: DataFrame, group: str, ring: Ring) -> DataFrame:
+    """The links within each cell, whose rows with one value of ``group`` are connected already."""
+    in_order = cells.repartition(*_CELL).sortWithinPartitions(*_CELL, group, "fingerprint")
+    rows = in_order.select("fingerprint", F.col(group).alias("group"), *_CELL)
+    return map_batches(rows, partial(_link_cells, ring), "one long, other long")
 
 
 def _link_cells(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
     chains = np.array([ring.chain_masks(start) for start, _ in ring.key_patterns()], np.uint64)
-    for rows, cells in _whole_cells(batches):
-        values, patterns = rows[0].view(np.uint64), rows[1]
-        roots = np.arange(len(values))
+    for (fingerprints, groups, patterns, *_), cells in _whole_cells(batches):
+        values = fingerprints.view(np.uint64)
+        leads = np.ones(len(values), bool)
+        leads[1:] = (cells[1:] != cells[:-1]) | (groups[1:] != groups[:-1])
+        roots = np.flatnonzero(leads)[np.cumsum(leads) - 1]
         for left, right in _neighbouring_pairs(cells):
             near = _within_budgets(ring, values[left] ^ values[right], chains, patterns[left])
             unite(roots, left[near], right[near])
@@ -122,8 +164,8 @@ def _link_cells(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[dict[
             own_roots = roots[start:end] - start
             _link_crowd(ring, values[start:end], chains[patterns[start]], own_roots)
             roots[start:end] = own_roots + start
-        linked = roots != np.arange(len(values))
-        yield {"one": rows[0][linked], "other": rows[0][roots[linked]]}
+        linked = leads & (roots != np.arange(len(values)))
+        yield {"one": fingerprints[linked], "other": fingerprints[roots[linked]]}
 
 
 def _within_budgets(
@@ -163,10 +205,10 @@ def _link_crowd(ring: Ring, values: np.ndarray, chain: np.ndarray, roots: np.nda
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Sorted rows, column by column, with a number for each cell. No cell is cut in two."""
-    held = np.empty((1 + len(_CELL), 0), np.int64)
+    held = np.empty((2 + len(_CELL), 0), np.int64)
     for batch in batches:
         rows = np.hstack([held, np.vstack([values.to_numpy() for values in batch.columns])])
-        cells = np.cumsum(np.append(False, (rows[1:, 1:] != rows[1:, :-1]).any(axis=0)))
+        cells = np.cumsum(np.append(False, (rows[2:, 1:] != rows[2:, :-1]).any(axis=0)))
         last = np.searchsorted(cells, cells[-1])
         yield rows[:, :last], cells[:last]
         held = rows[:, last:]
