@@ -17,6 +17,7 @@ CARD = "4111111111111111"
 PARTS = ["a", "@", ".", " ", "-", "+", "(", ")", "1", "0", "255", "256", "0007", "1.2.3", "x.y"]
 PARTS += [CARD, "+1 555 010", "\n", " at ", " dot ", "com"]
 PARTS += ["é", "[at]", "one ", "un", "\u200b", "７", "о"]
+PARTS += ["&#64;", "%2E", " AT ", "_at_", "_dot_", "double ", "oh ", " punto ", "(ät)"]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=25).map("".join)
 
 
@@ -77,11 +78,25 @@ def test_each_normalised_character_maps_to_source_characters_in_order(text):
         ("email", "jo @ example.com"),
         ("email", "jо＠еxa\u200bmple．cоm"),
         ("email", "jo [аt] example.com"),
+        ("email", "jo  [at]\nexample  [dot]  org"),
+        ("email", "&#106;o&#x40;example&period;org"),
+        ("email", "jo%40example%2Eorg"),
+        ("email", "jo&#65312;example.org"),
+        ("email", "jo_at_mail_dot_example_dot_org"),
+        ("email", "stay-at-home-at-example-dot-nl"),
+        ("email", "jo AT example.org"),
+        ("email", "jo (arobase) example (point) fr"),
+        ("email", "jo arroba example punto es"),
+        ("email", "jo punkt doe ät example punkt de"),
         ("ip", "192[.]0[.]2[.]7"),
         ("ip", "one nine two dot zero dot two dot seven"),
         ("ip", "１９２。０。２。７"),
         ("card", "four one one one " + "one " * 11 + "one"),
         ("card", "4111–1111–1111–111\u00ad1"),
+        ("card", "4111.1111.1111.1111"),
+        ("card", "4111 - 1111 - 1111 - 1111"),
+        ("card", "3782  822463  10005"),
+        ("phone", "plus one triple five oh one double oh one double nine"),
         ("phone", "plus one five five five, zero one zero 0199"),
         ("phone", "+vier neun null eins fünf 5550 1999"),
         ("phone", "＋٣٣ 1 55 50 10 deux un"),
@@ -99,6 +114,8 @@ def test_a_disguised_identifier_is_found_at_its_source_characters(kind, disguise
         "Look at example.com, or meet at noon.Then dot the i.",
         "One or two of the nine came at three point five.",
         "Un chat, un chien et un oiseau. Привет, это обычный текст.",
+        "It was at one point net positive. LOOK AT EXAMPLE.COM for stay-at-home polka-dot hats.",
+        "Oh, oh, a double one! It rose 12%40 times &#8212; from 2021.2022.2023.2025 on.",
         "Version 1.2.3 of 2024-06-01 cost 4111111111111112 or 300.1.1.1.",
     ],
 )
@@ -114,6 +131,7 @@ def test_numbers_that_run_into_each_other_are_told_apart():
 
 def test_very_long_and_odd_texts(spark):
     fillers = ["a", "1", "a.", "@a", "one ", "+1", "a dot ", "a at ", "( ", "\u200b"]
+    fillers += ["&#64;", "a_at_a_dot_", "a AT ", "double oh "]
     texts = [f"{filler * 100_000}; jo@example.org" for filler in fillers]
     found = by_id(with_personal_data(documents(spark, texts + ODD_TEXTS)).drop("text"))
     expected = [[("email", len(text) - 14, len(text), True)] for text in texts]

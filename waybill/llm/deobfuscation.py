@@ -6,6 +6,7 @@ They run in a cascade, so that a disguise inside another one is undone too.
 
 from __future__ import annotations
 
+import html
 import re
 import sys
 import unicodedata
@@ -13,7 +14,9 @@ from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import pairwise
 from operator import itemgetter
+from urllib.parse import unquote
 
 # Cyrillic, then Greek letters that look like Latin ones, above the letters that they pass for.
 _LOOK_ALIKES = "аеіјорсѕухАВЕІЈКМНОРСЅТХ" "αικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ"
@@ -32,10 +35,18 @@ DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 # Names that are also everyday words, and so count only beside one that isn't.
-_AMBIGUOUS = {"un", "uno", "null"}
+_AMBIGUOUS = {"un", "uno", "null", "oh"}
+_MULTIPLES = {"double": 2, "triple": 3}
 _SIGN_NAMES = {"plus": "+", "dash": "-", "dot": ".", "point": "."}
-# Endings that make "x at y dot z" an address and not a sentence.
-_TOP_LEVEL_DOMAINS = "com org net edu gov info biz io co uk de fr es eu ca au ru".split()
+# The signs of an address in the same four languages.
+_AT_NAMES = ("at", "ät", "arobase", "arroba")
+_DOT_NAMES = ("dot", "punkt", "point", "punto")
+_ADDRESS_SIGNS = dict.fromkeys(_AT_NAMES, "@") | dict.fromkeys(_DOT_NAMES, ".")
+# Endings that make "x at y dot z" an address and not a sentence: generic ones, then countries.
+_TOP_LEVEL_DOMAINS = (
+    "biz com dev edu gov info mil net org xyz "
+    "ai ar au br ca ch cn co cz de dk es eu fi fr ie io jp kr mx nl nz pl pt ru se uk za"
+).split()
 
 
 @dataclass(frozen=True)
@@ -101,23 +112,42 @@ def normalise(
 
 @cache
 def standard_cascade() -> tuple[Transducer, ...]:
-    """Homoglyphs, spelled digits, and "at" and "dot" in brackets or between spaces."""
-    label, dot = r"[a-z0-9_%+-]++", r"(?: dot |\.)"
-    domain = rf"(?:[a-z0-9-]{{1,63}}+{dot}){{0,4}}[a-z0-9-]{{1,63}}+"
-    ending = rf" dot (?:{'|'.join(_TOP_LEVEL_DOMAINS)})\b"
-    spoken = rf"(?<![\w%+-])(?:{label}{dot}){{0,4}}{label}(?: at |@){domain}{ending}"
-    bracketed = r"[\[({<] ?(?:at|dot|@|\.) ?[\])}>]"
+    """Escapes, homoglyphs, spelled digits, and the names of "at" and "dot" in their usual forms."""
+    escape = r"&(?:#[0-9]{2,5}|#x[0-9a-f]{2,4}|commat|period);|%(?:40|2e)"
+    bracketed = rf"[\[({{<] ?(?:{'|'.join(_ADDRESS_SIGNS)}|@|\.) ?[\])}}>]"
     between_digits = r"\bplus (?=[0-9])|(?<=[0-9]) (?:dash|dot|point|\.) (?=[0-9])"
     return (
+        Transducer(re.compile(escape, re.I), _unescape, f"(?i:{escape})"),
         _homoglyphs(),
         _spelled_digits(),
-        _words(rf" ?{bracketed} ?", {"at": "@", "dot": "."}, trigger=bracketed),
+        _words(rf"\s{{0,3}}{bracketed}\s{{0,3}}", _ADDRESS_SIGNS, trigger=bracketed),
         _words(between_digits, _SIGN_NAMES, trigger=r"(?:plus|dash|dot|point| \.) [0-9]"),
-        Transducer(re.compile(spoken, re.I), _join_spoken_address, trigger="(?i: dot )"),
+        *_unbracketed_signs(),
+    )
+
+
+def _unbracketed_signs() -> tuple[Transducer, ...]:
+    """Without brackets, "at" and "dot" are everyday words. They count only in a whole address."""
+    # "Point" is left out, or "it was at one point net positive" would be an address.
+    dot_name = rf" (?:{'|'.join(name for name in _DOT_NAMES if name != 'point')}) "
+    at, dot = rf"(?: (?:{'|'.join(_AT_NAMES)}) |@)", rf"(?:{dot_name}|\.)"
+    label, ending = r"[a-z0-9_%+-]++", rf"(?:{'|'.join(_TOP_LEVEL_DOMAINS)})\b"
+    domain = rf"(?:[a-z0-9-]{{1,63}}+{dot}){{0,4}}[a-z0-9-]{{1,63}}+"
+    spoken = rf"(?<![\w%+-])(?:{label}{dot}){{0,4}}{label}{at}{domain}{dot_name}{ending}"
+    hyphenated = rf"([_-])at\1(?:[a-z0-9.]{{1,63}}+\1dot\1){{1,4}}{ending}"
+    in_capitals = rf"(?-i:(?<=[a-z0-9]) AT (?={domain}\.{ending}))"
+    return (
+        Transducer(re.compile(spoken, re.I), partial(_join_address, " "), f"(?i:{dot_name})"),
+        Transducer(re.compile(hyphenated, re.I), partial(_join_address, "[_-]"), "(?i:[_-]dot)"),
+        _words(in_capitals, _ADDRESS_SIGNS, trigger="(?-i: AT )"),
         _words(rf"(?<=\w) @ (?={domain}\.[a-z]{{2}})", {}, trigger=" @ "),
     )
 
 
+def _unescape(escape: str) -> str:
+    return html.unescape(unquote(escape))
+
+
 def _homoglyphs() -> Transducer:
     """Characters that stand for an ASCII letter, digit or sign, or for nothing."""
     table = {}
@@ -138,17 +168,24 @@ def _homoglyphs() -> Transducer:
 
 
 def _spelled_digits() -> Transducer:
-    """A run of digit names becomes one number."""
+    """A run of digit names, such as "five double oh", becomes one number."""
     digits = {name: str(n) for names in DIGIT_NAMES for n, name in enumerate(names.split())}
-    name = rf"(?:{'|'.join(digits)})\b"
+    digits["oh"] = "0"
+    name = rf"(?:(?:{'|'.join(_MULTIPLES)})[ -])?(?:{'|'.join(digits)})\b"
     run = re.compile(rf"\b{name}(?:(?:,? |-){name})*+", re.I)
-    telling = "|".join(word for word in digits if word not in _AMBIGUOUS)
+    telling = "|".join(word for word in [*digits, *_MULTIPLES] if word not in _AMBIGUOUS)
     return Transducer(run, partial(_number, digits), trigger=rf"(?i:\b(?:{telling})\b)")
 
 
 def _number(digits: Mapping[str, str], run: str) -> str:
     names = re.findall(r"\w+", run.lower())
-    return run if _AMBIGUOUS.issuperset(names) else "".join(digits.get(n, n) for n in names)
+    if _AMBIGUOUS.issuperset(names):
+        return run
+    return "".join(
+        digits.get(name, name) * _MULTIPLES.get(before, 1)
+        for before, name in pairwise(["", *names])
+        if name not in _MULTIPLES
+    )
 
 
 def _words(pattern: str, meanings: Mapping[str, str], trigger: str) -> Transducer:
@@ -156,9 +193,11 @@ def _words(pattern: str, meanings: Mapping[str, str], trigger: str) -> Transduce
 
 
 def _meaning(meanings: Mapping[str, str], disguise: str) -> str:
-    word = disguise.strip(" [](){}<>")
+    word = disguise.strip().strip(" [](){}<>")
     return meanings.get(word.lower(), word)
 
 
-def _join_spoken_address(spoken: str) -> str:
-    return re.sub("(?i) dot ", ".", re.sub("(?i) at ", "@", spoken, count=1))
+def _join_address(gap: str, spoken: str) -> str:
+    """Put signs for their names, which have ``gap`` on both sides. An address has one at sign."""
+    at, dot = (rf"(?i){gap}(?:{'|'.join(names)}){gap}" for names in (_AT_NAMES, _DOT_NAMES))
+    return re.sub(dot, ".", re.sub(at, "@", spoken, count=1))

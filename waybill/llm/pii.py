@@ -158,7 +158,11 @@ _CROWDED: dict[str, list[Finder]] = {
     "ip": [],
     "card": [
         _matches(r"[0-9]++", _is_card),
-        _matches(r"[0-9](?<![0-9].)[0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])", _is_card),
+        _matches(
+            r"[0-9](?<![0-9].)[0-9]{3}( - | {1,3}|[.-])"
+            r"(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})(?![0-9])",
+            _is_card,
+        ),
     ],
     "phone": [
         _matches(r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{3,4}){2}(?![0-9])", _is_phone)
