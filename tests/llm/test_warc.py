@@ -33,6 +33,9 @@ def test_keys_reverse_the_host_and_ignore_spelling(spark):
         "HTTPS://me@WWW.Example.org:443/A?b=2&a=1#top": "org,example)/a?a=1&b=2",
         "http://blog.example.org": "org,example,blog)/",
         "example.org:8080/a b\n": "org,example):8080/a%20b%20",
+        "http://example.org:8080?a": "org,example):8080/?a",
+        "//example.org/a": "org,example)/a",
+        "ftp://me@example.com@example.org/a@b": "org,example)/a@b",
         "http://[::1]/?": "[::1])/",
         None: ")/",
     }

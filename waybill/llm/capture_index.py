@@ -33,7 +33,7 @@ LINES_PER_BLOCK = 1024
 # An entry of a directory: a range of keys, and the place of what covers it one level down.
 _ENTRY = ("first_key", "last_key", *Place._fields)
 _ENTRY_SCHEMA = "first_key string, last_key string, file string, offset long, length long"
-_SCHEME_AND_USER = r"(?:[a-z][a-z0-9+.-]*+://)?(?:[^/?#@]*+@)?"
+_SCHEME_AND_USER = r"(?:(?:[a-z][a-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?"
 _URL_PARTS = rf"^{_SCHEME_AND_USER}(\[[^\]]*+\]|[^/?#:]*+)([^?#]*+)\??([^#]*+)"
 
 
@@ -51,7 +51,7 @@ def url_key(url: Column) -> Column:
     return F.concat(
         F.array_join(F.reverse(labels), ","),
         F.lit(")"),
-        F.regexp_replace(path, r"^\z", "/"),
+        F.regexp_replace(path, r"^(:[0-9]++|)\z", "$1/"),
         F.regexp_replace(parameters, r"^\?\z", ""),
     )
 
