@@ -77,3 +77,15 @@ def test_labels_of_odd_and_very_long_rows(spark):
     assert found[-2] == found[-1] and found[-1][3][0] > 200_000
     assert found[-1][:3] == (1.0, ["cc-by-nc", "gpl-3", "mit"], ["mit", "gpl-3", "mit"])
     assert with_licenses(documents(spark, [])).count() == 0
+
+
+def test_every_condition_of_a_named_licence_is_labelled(spark):
+    labels = {
+        "Photo: CC BY-NC-ND 4.0": ["cc-by-nc", "cc-by-nc-nd"],
+        "Creative Commons Attribution-NoDerivatives 4.0": ["cc-by-nd"],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+        "Text is under the GNU Free Documentation License.": ["gfdl"],
+        "Send the cc by Monday, with the database license.": [],
+    }
+    found = with_licenses(documents(spark, list(labels))).select("text", "labels")
+    assert dict(found.collect()) == labels

@@ -6,23 +6,49 @@ BASE_PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
+# SPDX identifiers as their words, each with its label.
+_SPDX_IDENTIFIERS = {
+    "agpl 3": "agpl-3",
+    "apache 2": "apache-2",
+    "bsd 2 clause": "bsd-2-clause",
+    "bsd 3 clause": "bsd-3-clause",
+    "bsl 1 0": "bsl-1",
+    "epl 2": "epl-2",
+    "gpl 2": "gpl-2",
+    "gpl 3": "gpl-3",
+    "isc": "isc",
+    "lgpl": "lgpl",
+    "mit": "mit",
+    "mpl 2": "mpl-2",
+    "unlicense": "unlicense",
+    "zlib": "zlib",
+}
+# The conditions that Creative Commons licences add to attribution, spelled out and abbreviated.
+_CC_CONDITIONS = {
+    "sharealike": "sa",
+    "noderivatives": "nd",
+    "noncommercial": "nc",
+    "noncommercial sharealike": "nc sa",
+    "noncommercial noderivatives": "nc nd",
+}
 PHRASES = BASE_PHRASES | {
-    "spdx license identifier mit": "mit",
-    "spdx license identifier apache 2": "apache-2",
-    "spdx license identifier bsd 2 clause": "bsd-2-clause",
-    "spdx license identifier bsd 3 clause": "bsd-3-clause",
-    "spdx license identifier gpl 2": "gpl-2",
-    "spdx license identifier gpl 3": "gpl-3",
+    **{f"spdx license identifier {name}": label for name, label in _SPDX_IDENTIFIERS.items()},
+    **{
+        phrase: f"cc by {short}".replace(" ", "-")
+        for spelled, short in _CC_CONDITIONS.items()
+        for phrase in (f"cc by {short}", f"creative commons attribution {spelled}")
+    },
     "gnu general public license version 2": "gpl-2",
     "gnu general public license version 3": "gpl-3",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl-3",
+    "gnu free documentation license": "gfdl",
     "mozilla public license version 2": "mpl-2",
+    "boost software license version 1": "bsl-1",
+    "eclipse public license 2": "epl-2",
+    "open database license": "odbl",
     "cc by 4 0": "cc-by",
-    "cc by sa": "cc-by-sa",
     "creative commons attribution 4 0": "cc-by",
-    "creative commons attribution sharealike": "cc-by-sa",
-    "creative commons attribution noncommercial": "cc-by-nc",
     "cc0 1 0": "cc0",
     "all rights reserved": "all-rights-reserved",
 }
