@@ -10,6 +10,7 @@ from tests.support import rows_of
 from waybill.llm import bloom
 from waybill.llm.cross_entropy import ModelSettings, cross_entropy_difference
 from waybill.session import scoped_settings
+from waybill.sources import folders
 
 
 def words_of(text):
@@ -90,3 +91,18 @@ def test_null_and_repeated_ids_and_empty_tables(spark):
     assert [row[:2] for row in found] == [(None, 1), (None, 2), (1, 3), (1, 3)]
     assert found[2] == found[3] and all(math.isfinite(loss) for *_, loss in found)
     assert cross_entropy_difference(nothing, docs).count() == 0
+
+
+def test_a_joined_vocabulary_needs_less_working_storage_than_the_texts(spark, monkeypatch):
+    save, stored = folders.save, []
+
+    def measured(rows, path):
+        saved = save(rows, path)
+        stored.append(folders.stored_bytes(spark, path))
+        return saved
+
+    monkeypatch.setattr(folders, "save", measured)
+    texts = [prose(seed, 3_000) for seed in range(100)]
+    docs, target = documents(spark, texts), documents(spark, [prose(100, 10_000)])
+    assert cross_entropy_difference(docs, target, ModelSettings(broadcast_words=9)).count() == 100
+    assert 0 < sum(stored) < len("".join(texts).encode())

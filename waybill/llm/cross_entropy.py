@@ -12,42 +12,44 @@ serves after a word that was never seen. With pairs of its own, the background m
 every document that has a copy by heart, and that document would look unlike the target whatever it
 says.
 
-Both corpora are counted whole and exactly. Pairs that a Bloom filter shows the target not to have
-matter only as a sum for each first word, and are added up as such where they are read. For scoring,
-the models' most frequent pairs are broadcast, up to a bound, and all other pairs are joined. Keep
-adaptive execution on: it splits those that are frequent here but missing from the target. A
-vocabulary that is too large to broadcast is joined as well.
+Both corpora are counted whole and exactly, in blocks of texts. Each block deals its distinct pairs
+out to buckets by their hash, so even the most frequent pair travels once for each block. A bucket
+adds them up and answers each block with the bare totals, in the order of its pairs. The totals of
+the most frequent words and of the pairs among them are broadcast instead, up to a bound.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from waybill.errors import DefinitionError
-from waybill.llm.batches import column, lists, map_batches, slices, text_of, with_computed
-from waybill.llm.bloom import BloomFilter
-from waybill.llm.words import NOT_SPACE, Words, split
-from waybill.operators.joins import join_per_key
+from waybill.llm.batches import bounds_of, column, map_batches, text_of, type_of
+from waybill.llm.varints import pack, unpack
+from waybill.llm.vocabulary import BOUNDARY, Vocabulary
+from waybill.llm.words import scramble
 from waybill.sources.folders import Scratch, pin
 
 MODELS = ("target", "background")
-PAIRS_COUNTED_AT_ONCE = 2**22
-BITS_PER_PAIR = 16
+TOKENS_PER_BUCKET = 2**21
 
 # A pair is one number, with its first word in the upper half and its second in the lower.
-_ANY_WORD = 2**32 - 1
-# Where words stay texts, a pair is two columns, and the two marks are texts that no word can be.
-_SIDES = ("before", "word")
-_BOUNDARY, _UNKNOWN = "", " "
+_LOWER_HALF = 2**32 - 1
+_WORD_FIGURES = (*MODELS, *(f"{model}_spare" for model in MODELS))
+_ANSWERS = tuple(f"{model}_totals" for model in MODELS)
+# Each row is about one block, one pair that is broadcast, or one word.
+_SUMS = pa.schema(
+    dict.fromkeys(("block", "bucket", "pair", "word", *_WORD_FIGURES), pa.int64())
+    | dict.fromkeys(_ANSWERS, pa.binary())
+)
 
 
 @dataclass(frozen=True)
@@ -67,23 +69,28 @@ class ModelSettings:
 
 
 @dataclass(frozen=True)
-class _WordModels:
-    """What both models know of single words: one row for each word, one column for each model."""
+class _Routes:
+    """Where each pair is added up, and how its totals come back."""
 
-    probabilities: np.ndarray
-    spare: np.ndarray
-    counts: np.ndarray
+    buckets: int
+    top_words: int
 
-    def backoff_loss(self, pairs: np.ndarray) -> np.ndarray:
-        """The bits that each pair costs without any count of its own."""
-        before, word = pairs >> 32, pairs & _ANY_WORD
-        return -np.log2(self.probabilities[word] * self.spare[before] / self.counts[before])
+    def bucket_of(self, pairs: np.ndarray) -> np.ndarray:
+        buckets = scramble(pairs.view(np.uint64)) % np.uint64(self.buckets)
+        return buckets.astype(np.min_scalar_type(self.buckets))
 
-    def savings(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The bits by which each pair's own counts lower that cost."""
-        before, word = pairs >> 32, pairs & _ANY_WORD
-        backoff = self.spare[before] * self.probabilities[word]
-        return np.log2(1 + np.maximum(counts - 1, 0) / backoff)
+    def is_broadcast(self, pairs: np.ndarray) -> np.ndarray:
+        return np.maximum(*_halves(pairs)) < self.top_words
+
+
+@dataclass(frozen=True)
+class _Frequent:
+    """The part of the models that every task gets, by the name of the model or figure."""
+
+    symbols: int
+    tokens: dict[str, int]
+    words: dict[str, np.ndarray]
+    pairs: dict[str, np.ndarray]
 
 
 def cross_entropy_difference(
@@ -102,216 +109,184 @@ def cross_entropy_difference(
     text is its end alone. Repeated rows count as often as they come and get the same score; ids may
     be null. Without target rows every word is unknown.
     """
+    spark = docs.sparkSession
     named = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
-    target = target.select(text_of(text).alias("text"))
-    with Scratch(docs.sparkSession) as scratch:
-        vocabulary = scratch.pin(_vocabulary(target, settings.min_count))
-        if vocabulary.count() <= settings.broadcast_words:
-            losses = _losses_in_place(named, target, vocabulary, settings.broadcast_pairs, scratch)
-        else:
-            losses = _losses_by_joins(named, target, vocabulary, scratch)
-        means = [(F.col(model) / F.col("n_tokens")).alias(f"{model}_loss") for model in MODELS]
-        scored = losses.select("doc_id", "n_tokens", *means)
+    target = target.select(F.lit(0).alias("doc_id"), text_of(text).alias("text"))
+    with Scratch(spark) as scratch:
+        vocabulary = Vocabulary(target, settings.min_count, settings.broadcast_words, scratch)
+        corpora = dict(zip(MODELS, map(vocabulary.blocks, (target, named))))
+        size = F.zeroifnull(F.sum("n_tokens"))
+        tokens = {model: blocks.agg(size).first()[0] for model, blocks in corpora.items()}
+        routes = _Routes(
+            sum(tokens.values()) // TOKENS_PER_BUCKET + 2 * spark.sparkContext.defaultParallelism,
+            min(vocabulary.size, math.isqrt(settings.broadcast_pairs)),
+        )
+        sums = scratch.pin(_count_pairs(corpora, routes))
+        figures = (F.sum(name).alias(name) for name in _WORD_FIGURES)
+        words = scratch.pin(sums.dropna(subset="word").groupBy("word").agg(*figures))
+        frequent = _Frequent(
+            vocabulary.size,
+            tokens,
+            _frequent_words(words, vocabulary.first_rare),
+            _frequent_pairs(sums, routes.top_words),
+        )
+        blocks = _with_rare_figures(corpora["background"], words, vocabulary.first_rare)
+        scored = _losses(blocks, sums, routes, frequent, type_of(named, "doc_id"))
         return pin(scored.withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
 
-def _losses_in_place(
-    docs: DataFrame, target: DataFrame, known: DataFrame, most_pairs: int, scratch: Scratch
-) -> DataFrame:
-    """Each row's ``n_tokens`` and its bits under each model, with the vocabulary broadcast."""
-    share = docs.sparkSession.sparkContext.broadcast
-    vocabulary = share(known.toArrow()["word"].combine_chunks())
-    wanted = scratch.pin(_add_up(_count_pairs(target, "target", vocabulary), "pair"))
-    in_target = share(BloomFilter(wanted.select("pair"), BITS_PER_PAIR))
-    met = _count_pairs(docs.select("text"), "background", vocabulary, in_target)
-    counts = scratch.pin(_add_up(wanted.union(met), "pair"))
-    words = share(_word_models(counts, len(vocabulary.value) + 2))
-
-    savings = scratch.pin(_savings(counts, words))
-    is_frequent = F.col("frequency") >= _frequency_that_fits(savings, most_pairs)
-    frequent = savings.where(is_frequent).drop("frequency").toArrow().sort_by("pair")
-    table = share((frequent["pair"].to_numpy(), _by_model(frequent)))
-    compute = partial(_score, vocabulary, words, table)
-    schema = "n_tokens long, target double, background double, rare array<long>"
-    scored = with_computed(docs, F.col("text"), compute, schema).drop("text")
-    rows = scratch.pin(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    # So far the rare pairs have been charged in full.
-    rare = rows.select("row", F.explode("rare").alias("pair"))
-    saved = _add_up(rare.join(savings.where(~is_frequent), "pair"), "row")
-    refunds = saved.select("row", F.struct(*MODELS).alias("saved"))
-    bits = {model: F.col(model) - F.zeroifnull(f"saved.{model}") for model in MODELS}
-    return rows.join(refunds, "row", "left").withColumns(bits)
-
-
-def _losses_by_joins(
-    docs: DataFrame, target: DataFrame, known: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """``_losses_in_place`` for a vocabulary of any size, at the price of shuffling every token."""
-
-    def listed(texts: DataFrame) -> DataFrame:
-        words = with_computed(texts, F.col("text"), _list_words, "words array<string>")
-        return scratch.pin(words.drop("text").withColumn("row", F.monotonically_increasing_id()))
-
-    def pairs_of(rows: DataFrame, model: str) -> DataFrame:
-        sides = F.array_prepend("words", _BOUNDARY), F.array_append("words", _BOUNDARY)
-        pairs = rows.select("row", F.inline(F.arrays_zip(*sides)).alias(*_SIDES))
-        for side in _SIDES:
-            entries = known.select(F.col("word").alias(side), F.col("word").alias("entry"))
-            other = F.when(F.col(side) == _BOUNDARY, _BOUNDARY).otherwise(_UNKNOWN)
-            pairs = join_per_key(pairs, entries, [side], "left", store=None)
-            pairs = scratch.pin(pairs.withColumn(side, F.coalesce("entry", other)).drop("entry"))
-        return pairs.withColumns({each: F.lit(int(each == model)) for each in MODELS})
-
-    def bits(model: str, tokens: int) -> Column:
-        alone = (F.col(f"of_word.{model}") + 1) / (tokens + symbols)
-        own = F.col(model) - _spared(model)
-        spare, times = (F.greatest(f"of_before.{x}", F.lit(1)) for x in (f"{model}_spare", model))
-        return (-F.log2((own + spare * alone) / times)).alias(model)
-
-    rows, symbols = listed(docs), known.count() + 2
-    pairs = pairs_of(rows, "background")
-    counts = scratch.pin(_add_up(pairs.unionByName(pairs_of(listed(target), "target")), *_SIDES))
-    words = scratch.pin(_by_first_word(counts, F.col("before")))
-    for side in _SIDES:
-        figures = words.select(F.col("word").alias(side), F.struct("*").alias(f"of_{side}"))
-        counts = join_per_key(counts, figures, [side], "inner", store=None)
-    tokens = words.agg(*(F.zeroifnull(F.sum(model)) for model in MODELS)).first()
-    costs = counts.select(*_SIDES, *map(bits, MODELS, tokens))
-    charged = join_per_key(pairs.drop(*MODELS), costs, _SIDES, "inner", scratch.pin)
-    return rows.withColumn("n_tokens", F.size("words") + F.lit(1).cast("long")).join(
-        _add_up(charged, "row"), "row"
+def _count_pairs(corpora: dict[str, DataFrame], routes: _Routes) -> DataFrame:
+    """The ``_SUMS`` of all buckets. The target's blocks need no answer, so they go unnamed."""
+    unnamed = corpora["target"].select(F.lit(None).alias("block"), "tokens")
+    blocks = corpora["background"].select("block", "tokens").union(unnamed)
+    schema = "block long, bucket long, before binary, word binary, times binary"
+    dealt = map_batches(blocks, partial(_deal_out, routes), schema)
+    return dealt.groupBy("bucket").applyInArrow(
+        lambda bucket: _add_up(routes, bucket), from_arrow_schema(_SUMS)
     )
 
 
-def _vocabulary(target: DataFrame, min_count: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
-        for batch in batches:
-            for part in slices(batch["text"], 2**23):
-                found = _words(batch["text"][part]).values.value_counts()
-                yield {"word": found.field("values"), "times": found.field("counts")}
-
-    counted = map_batches(target, count, "word string, times long")
-    totals = counted.groupBy("word").agg(F.sum("times").alias("times"))
-    return totals.where(F.col("times") >= min_count).select("word")
+def _deal_out(routes: _Routes, batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
+    """Each block's distinct pairs with their counts, ascending, in one row for each bucket."""
+    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        pairs, times = np.unique(_pairs_of(block), return_counts=True)
+        homes = routes.bucket_of(pairs)
+        order = np.argsort(homes, stable=True)
+        buckets, sizes = np.unique(homes, return_counts=True)
+        bounds, (before, word) = bounds_of(sizes), _halves(pairs[order])
+        yield {
+            "block": pa.repeat(block["block"][0], len(buckets)),
+            "bucket": buckets.astype(np.int64),
+            "before": pack(before, bounds, ascending=True),
+            "word": pack(word, bounds),
+            "times": pack(times[order], bounds),
+        }
+
+
+def _add_up(routes: _Routes, bucket: pa.Table) -> pa.Table:
+    """A bucket's answers, its pairs that are broadcast, and its share of each word's figures."""
+    times, bounds = unpack(bucket["times"])
+    pairs = unpack(bucket["before"], ascending=True)[0] << 32 | unpack(bucket["word"])[0]
+    pairs, places = np.unique(pairs, return_inverse=True)
+    in_target = np.repeat(bucket["block"].is_null().to_numpy(), np.diff(bounds))
+    totals = {
+        model: np.bincount(places, times * is_own).astype(np.int64)
+        for model, is_own in zip(MODELS, (in_target, ~in_target))
+    }
+    is_broadcast = routes.is_broadcast(pairs)
+    is_asked = ~in_target & ~is_broadcast[places]
+    places, bounds = places[is_asked], bounds_of(is_asked)[bounds]
+    starts = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
+
+    answers = {"block": bucket["block"], "bucket": bucket["bucket"]}
+    broadcast, words = {"pair": pairs[is_broadcast]}, {"word": pairs[starts] >> 32}
+    for model, counts in totals.items():
+        answers[f"{model}_totals"] = pack(counts[places], bounds)
+        broadcast[model] = counts[is_broadcast]
+        # Every token is followed by one, so the pairs that a word begins also give its own count.
+        words[model] = np.add.reduceat(counts, starts)
+        spared = np.where(totals["target"] > 0, np.minimum(counts, 1), counts)
+        words[f"{model}_spare"] = np.add.reduceat(spared, starts)
+    parts = [pa.table(answers).drop_null(), pa.table(broadcast), pa.table(words)]
+    return pa.concat_tables([_SUMS.empty_table(), *parts], promote_options="default")
+
+
+def _frequent_words(words: DataFrame, first_rare: int) -> dict[str, np.ndarray]:
+    found = words.where(F.col("word") < first_rare).toArrow()
+    figures = {name: np.zeros(first_rare, np.int64) for name in _WORD_FIGURES}
+    for name, values in figures.items():
+        values[found["word"].to_numpy()] = found[name].to_numpy()
+    return figures
+
+
+def _frequent_pairs(sums: DataFrame, top_words: int) -> dict[str, np.ndarray]:
+    found = sums.select("pair", *MODELS).dropna(subset="pair").toArrow()
+    totals = {model: np.zeros((top_words, top_words), np.int64) for model in MODELS}
+    for model, counts in totals.items():
+        counts[_halves(found["pair"].to_numpy())] = found[model].to_numpy()
+    return totals
+
+
+def _with_rare_figures(blocks: DataFrame, words: DataFrame, first_rare: int) -> DataFrame:
+    """Replace each block's ``rare`` numbers by their rows of ``words``, ascending; null if none."""
+    found = (
+        blocks.select("block", F.explode("rare").alias("word"))
+        .join(words.where(F.col("word") >= first_rare), "word")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("word", *_WORD_FIGURES))).alias("rare"))
+    )
+    return blocks.drop("rare").join(found, "block", "left")
 
 
-def _count_pairs(
-    texts: DataFrame, model: str, vocabulary: Broadcast, in_target: Broadcast | None = None
+def _losses(
+    blocks: DataFrame, sums: DataFrame, routes: _Routes, frequent: _Frequent, id_type: str
 ) -> DataFrame:
-    """Each task's own counts of its pairs, in the column of ``model``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-        for held in _pairs_in_bulk(batches, vocabulary.value, in_target and in_target.value):
-            pairs, times = np.unique(held, return_counts=True)
-            for part in slices(pa.array(pairs), 2**16):
-                yield {"pair": pairs[part]} | {m: times[part] * (m == model) for m in MODELS}
-
-    return map_batches(texts, count, "pair long, target long, background long")
-
-
-def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(model).alias(model) for model in MODELS))
-
-
-def _spared(model: str) -> Column:
-    """What a pair leaves of its count for backing off."""
-    return F.expr(f"IF(target > 0, least({model}, 1), {model})")
-
-
-def _by_first_word(counts: DataFrame, first_word: Column) -> DataFrame:
-    """Every token is followed by one, so the pairs that a word begins also give its own count."""
-    return counts.groupBy(first_word.alias("word")).agg(
-        *(F.sum(model).alias(model) for model in MODELS),
-        *(F.sum(_spared(model)).alias(f"{model}_spare") for model in MODELS),
+    """Each text's ``n_tokens`` and its bits per token under each model."""
+    shared = blocks.sparkSession.sparkContext.broadcast(frequent)
+    answers = sums.select("block", "bucket", *_ANSWERS).dropna(subset="block")
+    return (
+        blocks.groupBy("block")
+        .cogroup(answers.groupBy("block"))
+        .applyInArrow(
+            lambda block, answers: _score(routes, shared.value, block, answers.sort_by("bucket")),
+            f"doc_id {id_type}, n_tokens long, target_loss double, background_loss double",
+        )
     )
 
 
-def _word_models(counts: DataFrame, symbols: int) -> _WordModels:
-    found = _by_first_word(counts, F.shiftright("pair", 32)).toArrow()
-    times, spare = np.zeros((2, symbols, len(MODELS)))
-    times[found["word"].to_numpy()] = _by_model(found)
-    spare[found["word"].to_numpy()] = _by_model(found, "_spare")
-    probabilities = (times + 1) / (times.sum(axis=0) + symbols)
-    return _WordModels(probabilities, np.maximum(spare, 1), np.maximum(times, 1))
-
-
-def _savings(counts: DataFrame, words: Broadcast) -> DataFrame:
-    """The pairs of the scored corpus that either model knows better than by backing off."""
-
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
-        for batch in batches:
-            saved = words.value.savings(batch["pair"].to_numpy(), _by_model(batch))
-            yield dict(zip(MODELS, saved.T), pair=batch["pair"], frequency=batch["background"])
-
-    known = counts.where("least(target, background) > 0 AND greatest(target, background) > 1")
-    return map_batches(known, save, "pair long, frequency long, target double, background double")
-
-
-def _frequency_that_fits(savings: DataFrame, most_pairs: int) -> int:
-    """The least frequency that no more than ``most_pairs`` pairs reach."""
-    # Bands that widen by a sixteenth of a doubling: about a thousand, whatever the corpus.
-    bands = savings.groupBy(F.floor(F.log2("frequency") * 16).alias("band"))
-    sizes = bands.agg(F.max("frequency"), F.count("*")).drop("band").collect()
-    for greatest, pairs in sorted(sizes, reverse=True):
-        if (most_pairs := most_pairs - pairs) < 0:
-            return greatest + 1
-    return 0
-
-
-def _score(
-    vocabulary: Broadcast, words: Broadcast, frequent: Broadcast, texts: pa.Array
-) -> dict[str, object]:
-    pairs, bounds = _pairs(texts, vocabulary.value)
-    distinct, places = np.unique(pairs, return_inverse=True)
-    known_pairs, known_savings = frequent.value
-    entries = np.searchsorted(known_pairs, distinct)
-    is_known = np.searchsorted(known_pairs, distinct, side="right") > entries
-    losses = words.value.backoff_loss(distinct)
-    losses[is_known] -= known_savings[entries[is_known]]
-    rare = np.flatnonzero(~is_known[places])
-    return {
-        "n_tokens": np.diff(bounds),
-        **dict(zip(MODELS, np.add.reduceat(losses[places], bounds[:-1]).T)),
-        "rare": lists(np.searchsorted(rare, bounds), pairs[rare]),
-    }
-
-
-def _words(texts: pa.Array) -> Words:
-    return split(pc.utf8_lower(texts), NOT_SPACE)
-
-
-def _list_words(texts: pa.Array) -> dict[str, pa.Array]:
-    words = _words(texts)
-    return {"words": lists(words.bounds, words.values)}
-
-
-def _pairs(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each token together with the one before it, and each text's bounds in these.
-
-    After the vocabulary come the unknown word and the mark that stands between two texts.
-    """
-    words, boundary = _words(texts), len(vocabulary) + 1
-    tokens = np.insert(words.places_in(vocabulary, len(vocabulary)), words.bounds, boundary)
-    return tokens[:-1] << 32 | tokens[1:], words.bounds + np.arange(len(words.bounds))
-
-
-def _pairs_in_bulk(
-    batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, in_target: BloomFilter | None
-) -> Iterator[np.ndarray]:
-    held: list[np.ndarray] = []
-    for batch in batches:
-        for part in slices(batch["text"]):
-            pairs, _ = _pairs(batch["text"][part], vocabulary)
-            if in_target:
-                pairs[~in_target.may_hold(pairs)] |= _ANY_WORD
-            held.append(pairs)
-            if sum(map(len, held)) >= PAIRS_COUNTED_AT_ONCE:
-                yield np.concatenate(held)
-                held = []
-    if held:
-        yield np.concatenate(held)
-
-
-def _by_model(table: pa.Table | pa.RecordBatch, suffix: str = "") -> np.ndarray:
-    return np.column_stack([table[model + suffix].to_numpy() for model in MODELS])
+def _score(routes: _Routes, frequent: _Frequent, block: pa.Table, answers: pa.Table) -> pa.Table:
+    rare = block["rare"].combine_chunks().flatten()
+
+    def of_words(name: str, numbers: np.ndarray) -> np.ndarray:
+        values = frequent.words[name].take(numbers, mode="clip")
+        is_rare = numbers >= len(frequent.words[name])
+        places = np.searchsorted(rare.field("word").to_numpy(), numbers[is_rare])
+        values[is_rare] = rare.field(name).to_numpy()[places]
+        return values
+
+    pairs, owners, places, times = _pairs_by_text(block)
+    before, word = _halves(pairs[places])
+    n_tokens = np.bincount(owners, times).astype(np.int64)
+    scores = {"doc_id": block["doc_ids"].combine_chunks().flatten(), "n_tokens": n_tokens}
+    totals = _pair_totals(routes, frequent, pairs, answers)
+    for model in MODELS:
+        together, tokens = (totals[model] * (totals["target"] > 0))[places], frequent.tokens[model]
+        of_before, of_word = of_words(model, before), of_words(model, word)
+        spare = of_words(f"{model}_spare", before)
+        backoff = np.maximum(spare, 1) * ((of_word + 1) / (tokens + frequent.symbols))
+        bits = -np.log2((np.maximum(together - 1, 0) + backoff) / np.maximum(of_before, 1))
+        scores[f"{model}_loss"] = np.bincount(owners, times * bits) / n_tokens
+    return pa.table(scores)
+
+
+def _pair_totals(
+    routes: _Routes, frequent: _Frequent, pairs: np.ndarray, answers: pa.Table
+) -> dict[str, np.ndarray]:
+    """How often each corpus has each of a block's distinct pairs."""
+    is_broadcast = routes.is_broadcast(pairs)
+    asked = np.flatnonzero(~is_broadcast)
+    asked = asked[np.argsort(routes.bucket_of(pairs[asked]), stable=True)]
+    totals = {model: np.empty(len(pairs), np.int64) for model in MODELS}
+    for model, counts in totals.items():
+        counts[is_broadcast] = frequent.pairs[model][_halves(pairs[is_broadcast])]
+        counts[asked] = unpack(answers[f"{model}_totals"])[0]
+    return totals
+
+
+def _pairs_by_text(block: pa.Table) -> tuple[np.ndarray, ...]:
+    """A block's distinct pairs; then, for each text's distinct pairs, its text, place and count."""
+    pairs = _pairs_of(block)
+    owners = np.cumsum(pairs >> 32 == BOUNDARY) - 1
+    pairs, places = np.unique(pairs, return_inverse=True)
+    entries, times = np.unique(owners << 32 | places, return_counts=True)
+    return pairs, *_halves(entries), times
+
+
+def _pairs_of(block: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """A number for each token together with the one before it."""
+    tokens, _ = unpack(block["tokens"])
+    return tokens[:-1] << 32 | tokens[1:]
+
+
+def _halves(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return numbers >> 32, numbers & _LOWER_HALF
