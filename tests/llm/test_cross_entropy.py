@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from copy import copy
 from itertools import chain, pairwise
 
 import pytest
@@ -18,13 +19,21 @@ def words_of(text):
 
 
 class PlainModel:
-    def __init__(self, texts, target, vocabulary):
+    def __init__(self, texts, vocabulary):
         self.symbols = {*vocabulary, "unknown word", "text boundary"}
-        pairs = Counter(chain.from_iterable(map(self.pairs_of, texts)))
-        self.words = Counter(word for _, word in pairs.elements())
-        self.own = +Counter({p: pairs[p] - 1 for text in target for p in self.pairs_of(text)})
-        self.spare = self.words - Counter(before for before, _ in self.own.elements())
+        self.fit(Counter(chain.from_iterable(map(self.pairs_of, texts))))
+
+    def fit(self, pairs):
+        self.pairs, self.words = pairs, Counter()
+        for (_, word), times in pairs.items():
+            self.words[word] += times
+        self.own = Counter({pair: times - 1 for pair, times in pairs.items()})
+        self.spare = Counter(before for before, _ in pairs)
         self.total = self.words.total()
+        return self
+
+    def without(self, text):
+        return copy(self).fit(self.pairs - Counter(self.pairs_of(text)))
 
     def pairs_of(self, text):
         tokens = [word if word in self.symbols else "unknown word" for word in words_of(text)]
@@ -62,7 +71,7 @@ def test_losses_equal_those_of_plain_models(spark, monkeypatch, settings, filter
     texts += [texts[-1], short_words(1, 300_000 if settings.broadcast_pairs == 300 else 9)]
     times = Counter(chain.from_iterable(map(words_of, target)))
     vocabulary = [word for word in times if times[word] >= settings.min_count]
-    models = [PlainModel(corpus, target, vocabulary) for corpus in (target, texts)]
+    models = [PlainModel(corpus, vocabulary) for corpus in (target, texts)]
     for model in models:
         assert sum(model.probability(vocabulary[0], w) for w in model.symbols) == pytest.approx(1)
 
@@ -70,11 +79,18 @@ def test_losses_equal_those_of_plain_models(spark, monkeypatch, settings, filter
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         found = by_id(cross_entropy_difference(docs, documents(spark, target), settings))
     for number, text in enumerate(texts):
-        losses = [model.loss(text) for model in models]
+        losses = [models[0].loss(text), models[1].without(text).loss(text)]
         expected = (number, len(words_of(text)) + 1, *losses, losses[0] - losses[1])
         assert tuple(found[number]) == pytest.approx(expected)
 
 
+def test_the_background_model_learns_pairs_that_the_target_lacks(spark):
+    docs = documents(spark, ["a c b d", *["a d c b"] * 9, "b d a c"])
+    found = by_id(cross_entropy_difference(docs, documents(spark, ["x a x b x c x d x"] * 2)))
+    assert found[1].target_loss == pytest.approx(found[10].target_loss)
+    assert found[1].background_loss < 1 < 4 < found[10].background_loss
+
+
 def test_held_out_documents_in_the_targets_language_score_lowest(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/../sf0.01/documents.parquet")
     target, pool = docs.where("lang = 'en' AND doc_id < 500"), docs.where("doc_id >= 500")

@@ -1,16 +1,15 @@
 """Scoring documents by how much more they resemble a target corpus than their own.
 
 The score is the cross-entropy difference of Moore and Lewis, "Intelligent Selection of Language
-Model Training Data" (2010). The two bigram models are matched: they take one vocabulary and one set
-of word pairs from the target, and are smoothed alike, by absolute discounting::
+Model Training Data" (2010). The two bigram models are matched: they take one vocabulary from the
+target and are smoothed alike, by absolute discounting. Each has all the pairs of its own corpus::
 
-    own(v, w) = max(c(v, w) - 1, 0) if the target has the pair, else 0
-    P(w | v)  = (own(v, w) + spare(v) * P(w)) / c(v)
+    P(w | v) = (max(c(v, w) - 1, 0) + followers(v) * P(w)) / c(v)
 
-``spare(v)`` is what the pairs leave of ``c(v)``. ``P(w)`` is the add-one unigram model, which also
-serves after a word that was never seen. With pairs of its own, the background model would learn
-every document that has a copy by heart, and that document would look unlike the target whatever it
-says.
+``followers(v)`` counts the distinct words after ``v``. ``P(w)`` is the add-one unigram model, which
+also serves after a word that was never seen. A document is scored by the background model of all
+other rows: its own counts are taken off first. A model that had learned it would make it look
+unlike the target whatever it says.
 
 Both corpora are counted whole and exactly, in blocks of texts. Each block deals its distinct pairs
 out to buckets by their hash, so even the most frequent pair travels once for each block. A bucket
@@ -43,7 +42,7 @@ TOKENS_PER_BUCKET = 2**21
 
 # A pair is one number, with its first word in the upper half and its second in the lower.
 _LOWER_HALF = 2**32 - 1
-_WORD_FIGURES = (*MODELS, *(f"{model}_spare" for model in MODELS))
+_WORD_FIGURES = (*MODELS, *(f"{model}_followers" for model in MODELS))
 _ANSWERS = tuple(f"{model}_totals" for model in MODELS)
 # Each row is about one block, one pair that is broadcast, or one word.
 _SUMS = pa.schema(
@@ -93,6 +92,33 @@ class _Frequent:
     pairs: dict[str, np.ndarray]
 
 
+@dataclass
+class _Counts:
+    """What one model has counted that bears on each distinct pair of each text."""
+
+    pair: np.ndarray
+    before: np.ndarray
+    followers: np.ndarray
+    word: np.ndarray
+    tokens: np.ndarray
+
+    def leave_out(
+        self, owners: np.ndarray, before: np.ndarray, word: np.ndarray, times: np.ndarray
+    ) -> None:
+        """Take off all that a pair's own text has added, which has that pair so many ``times``."""
+        own_words, first = np.unique(owners << 32 | before, return_inverse=True)
+        own_counts = np.bincount(first, times).astype(np.int64)
+        self.pair -= times
+        self.before -= own_counts[first]
+        self.followers -= np.bincount(first, self.pair == 0).astype(np.int64)[first]
+        self.word -= own_counts[np.searchsorted(own_words, owners << 32 | word)]
+        self.tokens -= np.bincount(owners, times).astype(np.int64)[owners]
+
+    def bits(self, symbols: int) -> np.ndarray:
+        backoff = np.maximum(self.followers, 1) * ((self.word + 1) / (self.tokens + symbols))
+        return -np.log2((np.maximum(self.pair - 1, 0) + backoff) / np.maximum(self.before, 1))
+
+
 def cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
@@ -106,8 +132,8 @@ def cross_entropy_difference(
     their difference ``score``: the lower, the more like the texts of ``target``.
 
     Tokens are words cut at white space, in lower case, and the end of the text. A null or empty
-    text is its end alone. Repeated rows count as often as they come and get the same score; ids may
-    be null. Without target rows every word is unknown.
+    text is its end alone. Repeated rows count as often as they come and get the same score, which
+    rises with their number; ids may be null. Without target rows every word is unknown.
     """
     spark = docs.sparkSession
     named = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
@@ -185,8 +211,7 @@ def _add_up(routes: _Routes, bucket: pa.Table) -> pa.Table:
         broadcast[model] = counts[is_broadcast]
         # Every token is followed by one, so the pairs that a word begins also give its own count.
         words[model] = np.add.reduceat(counts, starts)
-        spared = np.where(totals["target"] > 0, np.minimum(counts, 1), counts)
-        words[f"{model}_spare"] = np.add.reduceat(spared, starts)
+        words[f"{model}_followers"] = np.add.reduceat(np.minimum(counts, 1), starts)
     parts = [pa.table(answers).drop_null(), pa.table(broadcast), pa.table(words)]
     return pa.concat_tables([_SUMS.empty_table(), *parts], promote_options="default")
 
@@ -248,13 +273,17 @@ def _score(routes: _Routes, frequent: _Frequent, block: pa.Table, answers: pa.Ta
     before, word = _halves(pairs[places])
     n_tokens = np.bincount(owners, times).astype(np.int64)
     scores = {"doc_id": block["doc_ids"].combine_chunks().flatten(), "n_tokens": n_tokens}
-    totals = _pair_totals(routes, frequent, pairs, answers)
-    for model in MODELS:
-        together, tokens = (totals[model] * (totals["target"] > 0))[places], frequent.tokens[model]
-        of_before, of_word = of_words(model, before), of_words(model, word)
-        spare = of_words(f"{model}_spare", before)
-        backoff = np.maximum(spare, 1) * ((of_word + 1) / (tokens + frequent.symbols))
-        bits = -np.log2((np.maximum(together - 1, 0) + backoff) / np.maximum(of_before, 1))
+    for model, totals in _pair_totals(routes, frequent, pairs, answers).items():
+        counts = _Counts(
+            pair=totals[places],
+            before=of_words(model, before),
+            followers=of_words(f"{model}_followers", before),
+            word=of_words(model, word),
+            tokens=np.full(len(places), frequent.tokens[model]),
+        )
+        if model == "background":
+            counts.leave_out(owners, before, word, times)
+        bits = counts.bits(frequent.symbols)
         scores[f"{model}_loss"] = np.bincount(owners, times * bits) / n_tokens
     return pa.table(scores)
 
