@@ -92,3 +92,26 @@ def test_a_large_packet_is_counted_from_many_tasks(spark, warehouse, tmp_path):
         (NOON, 60_000),
         (NOON + timedelta(seconds=2), 30_000),
     ]
+
+
+def test_many_packets_share_few_entries_of_state_but_keep_their_own_deadlines(
+    spark, warehouse, tmp_path
+):
+    rows = spark.range(3_000).selectExpr(
+        f"IF(id % 1000 = 7, NULL, {2**62} + id % 1000) AS wf_id",
+        "IF(id < 2500, 'a', 'b') AS wf_name",
+        "IF(id % 1000 = 9, NULL, '2024-05-01') AS wf_key",
+        "'' AS wf_data",
+        f"timestampadd(MINUTE, id % 130, TIMESTAMP_NTZ '{NOON}') AS arrival_time",
+    )
+    last = literal_rows(spark, [(*HEARTBEAT, NOON + timedelta(days=1))], SCHEMA)
+    patience, inbox, entries = timedelta(minutes=60), str(tmp_path / "inbox"), []
+    watchdog = PacketWatchdog(warehouse, patience)
+    run = StreamRun(f"{tmp_path}/run", settings={"spark.sql.shuffle.partitions": 2})
+    for wave in (rows, last):
+        wave.coalesce(2).write.mode("append").parquet(inbox)
+        watchdog.start(spark.readStream.schema(SCHEMA).parquet(inbox), run).awaitTermination()
+        entries.append(spark.read.format("statestore").load(run.progress).count())
+    assert 1 < entries[0] <= 65 and entries[1] == 0
+    expected = expire_plainly(rows, patience)
+    assert sorted(rows_of(watchdog.report()), key=repr) == sorted(expected, key=repr)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 from functools import partial
+from itertools import chain
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +31,8 @@ _COUNTS = "wf_id bigint, wf_name string, wf_key string, expected_cnt bigint, arr
 _REPORT = f"{_COUNTS}, state string, first_seen timestamp_ntz, deadline timestamp_ntz"
 _TOTALS = {"expected_cnt": "max", "arrived_cnt": "sum"}
 _MOMENT = ["second", *_TOTALS]
+_KEPT = ["wf_id", "wf_name", *_MOMENT]
+_OVERDUE = dict.fromkeys(PACKET, "string") | dict.fromkeys(_MOMENT, "bigint")
 # In place of a null count, which would turn a column of pandas into fractions.
 _UNANNOUNCED = -(2**63)
 
@@ -44,14 +48,26 @@ class PacketWatchdog:
     The clock is Spark's watermark on ``arrival_time``. It stands still while nothing arrives, and
     any envelope moves it. Where all senders may fall silent, have an empty control row arrive now
     and then as a heartbeat.
+
+    Spark calls Python once for each entry of the state, which costs far more than judging a packet.
+    So the open packets of one ``wf_key``, a business date, share ``lanes`` entries, by their hash.
+    An entry is rewritten whole when it changes: take more lanes if one key has millions of open
+    packets. Their number must stay the same for as long as the saved progress is used.
     """
 
     def __init__(
-        self, warehouse: Warehouse, patience: timedelta, disorder: timedelta = timedelta(minutes=1)
+        self,
+        warehouse: Warehouse,
+        patience: timedelta,
+        disorder: timedelta = timedelta(minutes=1),
+        lanes: int = 64,
     ) -> None:
         self._patience, self._disorder = (int(t.total_seconds()) for t in (patience, disorder))
         if min(self._patience, self._disorder) < 1:
             raise DefinitionError("patience and disorder must be a second or more")
+        if lanes < 1:
+            raise DefinitionError("there must be one lane or more")
+        self._lanes = lanes
         self.expired = ChangeFeed(warehouse, "packets_expired", _REPORT)
 
     def start(self, envelopes: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -66,15 +82,19 @@ class PacketWatchdog:
                 "arrived_cnt": F.zeroifnull("arrived_cnt"),
             }
         )
+        lane = F.pmod(F.xxhash64("wf_id", "wf_name"), F.lit(self._lanes))
         overdue = (
             signals.mapInArrow(_add_up, signals.schema)
+            .withColumn("lane", F.when(F.col("wf_name").isNotNull(), lane))
+            # As a text, a large id stays exact in pandas even beside a null one.
+            .withColumn("wf_id", F.col("wf_id").cast("string"))
             .withColumn("time", F.timestamp_seconds("second"))
             .withWatermark("time", f"{self._disorder} seconds")
-            .groupBy(*PACKET)
+            .groupBy("wf_key", "lane")
             .applyInPandasWithState(
                 partial(_watch, self._patience),
-                f"{_COUNTS}, second bigint",
-                "moments binary",
+                ", ".join(map(" ".join, _OVERDUE.items())),
+                "moments string",
                 "update",
                 GroupStateTimeout.EventTimeTimeout,
             )
@@ -82,6 +102,7 @@ class PacketWatchdog:
         expected = F.nullif("expected_cnt", F.lit(_UNANNOUNCED))
         report = overdue.withColumns(
             {
+                "wf_id": F.col("wf_id").cast("bigint"),
                 "expected_cnt": expected,
                 "state": F.when(expected.isNull(), "unannounced").otherwise("waiting"),
                 "first_seen": _time_at(F.col("second")),
@@ -113,27 +134,42 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _watch(
-    patience: int, packet: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+    patience: int, group: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Keep a packet's counts second by second, and judge them once the clock is past a deadline."""
-    if pd.isna(packet[1]):
+    """Keep a lane's counts second by second, and judge each packet once its deadline is past."""
+    wf_key, lane = group
+    if pd.isna(lane):
         return
-    kept = state.get[0] if state.exists else b""
-    moments = np.frombuffer(kept, np.int64).reshape(-1, len(_MOMENT))
-    for rows in () if state.hasTimedOut else arrivals:
-        moments = np.concatenate([moments, rows[_MOMENT].to_numpy(np.int64)])
-        if len(moments) > patience:
-            seconds = pd.DataFrame(moments, columns=_MOMENT).groupby("second", as_index=False)
-            moments = seconds.agg(_TOTALS).to_numpy()
-    while len(moments):
-        first = int(moments[:, 0].min())
-        if (deadline_ms := (first + patience) * 1000) >= state.getCurrentWatermarkMs():
-            state.update((moments.tobytes(),))
-            state.setTimeoutTimestamp(deadline_ms)
-            return
-        in_time = moments[:, 0] <= first + patience
-        expected, arrived = moments[in_time, 1].max(), moments[in_time, 2].sum()
-        if expected == _UNANNOUNCED or arrived < expected:
-            yield pd.DataFrame([(*packet, first, expected, arrived)], columns=[*PACKET, *_MOMENT])
-        moments = moments[~in_time]
-    state.remove()
+    kept = json.loads(state.get[0]) if state.exists else []
+    frames = () if state.hasTimedOut else arrivals
+    new = (row for rows in frames for row in zip(*(rows[name].tolist() for name in _KEPT)))
+    clock_ms, overdue, still_open = state.getCurrentWatermarkMs(), [], []
+    for (wf_id, wf_name), moments in _by_packet(chain(kept, new)).items():
+        seconds = sorted(moments, reverse=True)
+        while seconds and (seconds[-1] + patience) * 1000 < clock_ms:
+            first, expected, arrived = seconds[-1], _UNANNOUNCED, 0
+            while seconds and seconds[-1] <= first + patience:
+                announced, counted = moments[seconds.pop()]
+                expected, arrived = max(expected, announced), arrived + counted
+            if expected == _UNANNOUNCED or arrived < expected:
+                overdue.append((wf_id, wf_name, wf_key, first, expected, arrived))
+        still_open += [(wf_id, wf_name, second, *moments[second]) for second in seconds]
+    if still_open:
+        earliest = min(second for _, _, second, _, _ in still_open)
+        state.update((json.dumps(still_open, separators=(",", ":")),))
+        state.setTimeoutTimestamp((earliest + patience) * 1000)
+    else:
+        state.remove()
+    if overdue:
+        yield pd.DataFrame(overdue, columns=[*_OVERDUE])
+
+
+def _by_packet(rows: Iterable[Sequence]) -> dict[tuple, dict[int, tuple[int, int]]]:
+    """For each packet and second, the greatest count announced and the rows that arrived."""
+    packets = defaultdict(dict)
+    for wf_id, wf_name, second, expected, arrived in rows:
+        moments = packets[wf_id, wf_name]
+        if so_far := moments.get(second):
+            expected, arrived = max(expected, so_far[0]), arrived + so_far[1]
+        moments[second] = expected, arrived
+    return packets
