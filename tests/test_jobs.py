@@ -15,6 +15,8 @@ from waybill.plans.quarantine import import_sound_packets, unpack_readable
 from waybill.plans.replay import replay_backlog
 from waybill.queries.dataset import DAILY, KEYED, LATEST, RUN_TIME, open_exchange, read_table
 from waybill.reports.deliveries import loaders_to_run, reconcile_packets, stream_profile
+from waybill.session import scoped_settings
+from waybill.sources.folders import save
 from waybill.sources.literals import literal_rows
 
 
@@ -49,6 +51,55 @@ def test_damaged_packets_are_quarantined_and_the_others_loaded_once(spark, excha
     assert rows_of(exchange.quarantine.read().drop("batch")) == sorted(expected)
 
 
+@pytest.mark.parametrize("adopted", [False, True])
+def test_a_batch_is_read_twice_to_check_it_and_once_per_table(spark, exchange, tmp_path, adopted):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count_row():
+        seen.add(1)
+        return True
+
+    streams = [DAILY, KEYED]
+    if adopted:
+        for spec in streams:
+            save(literal_rows(spark, [], spec.schema), path := str(tmp_path / spec.target))
+            exchange.target(spec, adopt=path)
+    packets = {(spec.name, "k"): [payload(1, 1)] for spec in streams}
+    rows = [*delivery(1, packets), *delivery(2, packets)[:-1]]
+    is_counted = F.udf(count_row, "boolean").asNondeterministic()
+    batch = save(envelopes(spark, rows), str(tmp_path / "batch")).where(is_counted())
+    report = import_sound_packets(exchange, batch, streams, RUN_TIME)
+    assert rows_of(report, "wf_id", "target_rows") == [(1, 1), (1, 1), (2, 0), (2, 0)]
+    assert 0 < seen.value <= 5 * len(rows)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_odd_and_repeated_envelopes_go_to_their_tables(spark, exchange, tmp_path, broadcast_limit):
+    spec, text = replace(KEYED, name=""), payload(1, "v")
+    stored = [(RUN_TIME, 1, "old", key, 9) for key in (None, "", "k", "m")]
+    save(literal_rows(spark, stored, spec.schema), str(tmp_path))
+    exchange.target(spec, adopt=str(tmp_path))
+    # Made up for the test: odd stream names, repeats, and a null in each column.
+    sound = delivery(1, {("", ""): [text, text], ("a/b=c", "k"): ["", ""]})
+    nulls = [(1, "", None, text), (None, "", "k", text), (1, None, "k", text), (2, "", "m", None)]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        report = import_sound_packets(exchange, envelopes(spark, sound + nulls), [spec], RUN_TIME)
+
+    assert rows_of(report) == [
+        (None, "", "k", 1, "no_manifest", 0),
+        (1, "", None, 1, "input_failed", 0),
+        (1, "", "", 2, "loaded", 1),
+        (1, "a/b=c", "k", 2, "no_loader", 0),
+        (2, "", "m", 1, "no_manifest", 0),
+    ]
+    set_aside = [(1, "a/b=c", "k", "", "no_loader")] * 2 + [(2, "", "m", None, "no_manifest")]
+    assert rows_of(exchange.quarantine.read().drop("batch")) == set_aside
+    # A null key matches no refused packet, so its rows are loaded, but never audited.
+    loaded = rows_of(exchange.target(spec).read(), "wf_id", "wf_key")
+    assert loaded == [(None, "k"), (1, None), (1, ""), (9, "m")]
+    assert rows_of(exchange.log.read(), "wf_id", "wf_key", "cnt") == [(1, "", 1)]
+
+
 def test_strict_unpacking_keeps_or_quarantines_every_row(spark, exchange):
     texts = [payload(0, ""), payload(0, ""), payload("7", 1), payload("x", "v"), payload(1, None)]
     batch = envelopes(spark, [(1, KEYED.name, "k", text) for text in [*texts, "[]"]])

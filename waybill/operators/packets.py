@@ -34,9 +34,10 @@ def row_counts(envelopes: DataFrame) -> DataFrame:
     return envelopes.groupBy(*PACKET).agg(F.count("*").alias("row_cnt"))
 
 
-def packet_sizes(envelopes: DataFrame) -> DataFrame:
-    """Every packet with its ``row_cnt``, repeats included."""
-    return row_counts(envelopes.where(~is_control()))
+def packet_sizes(envelopes: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Every packet with its ``row_cnt``, repeats included. ``counts`` are ready ``row_counts``."""
+    counts = row_counts(envelopes) if counts is None else counts
+    return counts.where(~is_control())
 
 
 def manifest_entries(
@@ -92,10 +93,15 @@ def manifest_check(envelopes: DataFrame, counts: DataFrame | None = None) -> Dat
     return declared.join(arrived, "wf_id").withColumn("is_ok", agrees)
 
 
-def packet_ledger(envelopes: DataFrame, announced: DataFrame | None = None) -> DataFrame:
-    """``ledger_of`` the envelopes' packets. ``announced`` stands in for their control rows."""
+def packet_ledger(
+    envelopes: DataFrame, announced: DataFrame | None = None, counts: DataFrame | None = None
+) -> DataFrame:
+    """``ledger_of`` the envelopes' packets.
+
+    ``announced`` stands in for their control rows, and ``counts`` for their ``row_counts``.
+    """
     announced = announcements(envelopes) if announced is None else announced
-    return ledger_of(packet_sizes(envelopes), announced)
+    return ledger_of(packet_sizes(envelopes, counts), announced)
 
 
 def ledger_of(sizes: DataFrame, announced: DataFrame, with_missing: bool = False) -> DataFrame:
@@ -113,11 +119,17 @@ def input_check(ledger: DataFrame) -> DataFrame:
     return arrived.withColumn("is_ok", F.col("wf_cnt") == F.col("chk_cnt"))
 
 
-def packet_outcomes(envelopes: DataFrame, loaders: Sequence[str]) -> DataFrame:
-    """Every packet with its ``row_cnt`` and ``outcome``: ``loaded``, or why it can't be."""
-    deliveries = manifest_check(envelopes).select("wf_id", F.col("is_ok").alias("manifest_ok"))
+def packet_outcomes(
+    envelopes: DataFrame, loaders: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """Every packet with its ``row_cnt`` and ``outcome``: ``loaded``, or why it can't be.
+
+    If the ``row_counts`` are at hand as ``counts``, only the control rows among ``envelopes`` are
+    read.
+    """
+    deliveries = manifest_check(envelopes, counts).selectExpr("wf_id", "is_ok AS manifest_ok")
     packets = (
-        input_check(packet_ledger(envelopes))
+        input_check(packet_ledger(envelopes, counts=counts))
         .groupBy(*PACKET)
         .agg(F.max("wf_cnt").alias("row_cnt"), F.bool_and("is_ok").alias("input_ok"))
     )

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.aggregates import or_zero
+from waybill.functions.text import time_literal
 from waybill.model import ENVELOPE, PACKET, StreamSpec, distinct_streams, run_name
 from waybill.operators.audit import audit_rows, measure_loaded
 from waybill.operators.joins import join_per_key
-from waybill.operators.packets import LOADED, of_stream, packet_outcomes
+from waybill.operators.packets import LOADED, is_control, of_stream, packet_outcomes, row_counts
 from waybill.operators.payloads import unpack, unpack_strictly
 from waybill.operators.reshape import stack
 from waybill.plans.exchange import Exchange
-from waybill.session import side_by_side
-from waybill.sources.folders import Scratch, pin, save
+from waybill.session import fits_broadcast, side_by_side
+from waybill.sources.folders import Scratch, pin, save, temporary_pins
 from waybill.sources.tables import Table
 
 
@@ -34,28 +35,38 @@ def load_packets(
 ) -> DataFrame:
     """Load and audit the packets whose stored outcome is ``loaded``, and quarantine the others.
 
+    ``outcomes`` must have one row for each packet of the ``streams`` among ``envelopes``.
     ``batch`` names the work. Repeating it under that name with ``again`` doubles nothing. Returns
     ``outcomes`` with ``target_rows``: how many rows each packet now has in its target.
     """
     streams, started = distinct_streams(streams), time.monotonic()
-    sound = outcomes.where(F.col("outcome") == LOADED)
-    refused = outcomes.where(F.col("outcome") != LOADED).selectExpr(*PACKET, "outcome AS reason")
+    is_sound = F.col("outcome") == LOADED
+    sound = outcomes.where(is_sound).select(*PACKET)
+    refused = outcomes.where(~is_sound).selectExpr(*PACKET, "outcome AS reason")
+    if not fits_broadcast(refused):
+        refused = pin(refused)
+    # A null key matches no refused packet, so its rows reach the target as well.
+    passing = outcomes.where(is_sound | F.col("wf_id").isNull() | F.col("wf_key").isNull())
     present = {row.wf_name for row in sound.select("wf_name").distinct().take(len(streams))}
 
     def load(spec: StreamSpec) -> DataFrame:
         target = exchange.target(spec)
         if spec.name not in present:
             return measure_loaded(target.read().limit(0), spec.name)
-        rows = join_per_key(of_stream(envelopes, spec.name), refused, PACKET, "left_anti")
-        folders = target.load(unpack(rows, spec.fields, run_time), again)
+        own_refused = of_stream(refused, spec.name)
+        rows = join_per_key(of_stream(envelopes, spec.name), own_refused, PACKET, "left_anti")
+        packets = of_stream(passing, spec.name).withColumn("insert_time", time_literal(run_time))
+        folders = target.load(unpack(rows, spec.fields, run_time), again, packets)
         return measure_loaded(target.loaded_at(run_time, folders), spec.name)
 
     def set_aside() -> None:
-        exchange.set_aside(join_per_key(envelopes, refused, PACKET, "inner"), batch)
+        data_rows = envelopes.where(~is_control())
+        exchange.set_aside(join_per_key(data_rows, refused, PACKET, "inner", store=None), batch)
 
     jobs = [partial(load, spec) for spec in streams]
     *measured, _ = side_by_side(exchange.spark, [*jobs, set_aside])
-    loaded = pin(stack(measured).join(sound, PACKET, "left_semi"))
+    # Spark would repeat a semi join for every stream.
+    loaded = pin(stack(measured).join(sound, PACKET))
     exchange.log.record(audit_rows(loaded, time.monotonic() - started), again)
     report = outcomes.join(loaded, PACKET, "left")
     return report.select(*outcomes.columns, or_zero("cnt").alias("target_rows"))
@@ -66,11 +77,15 @@ def import_sound_packets(
 ) -> DataFrame:
     """Load every packet that its manifest vouches for, and report what became of each packet."""
     run_time, batch = run_time.replace(microsecond=0), run_name(run_time)
-    outcomes = packet_outcomes(envelopes, [spec.name for spec in distinct_streams(streams)])
+    names = [spec.name for spec in distinct_streams(streams)]
     notes = exchange.warehouse.notes("batches", batch)
     again = bool(notes.get("begun"))
     notes.put("begun", True)
-    outcomes = save(outcomes, exchange.warehouse.path("batches", batch, "packet_outcomes"))
+    with temporary_pins(exchange.spark):
+        # The manifest check and the input check would each scan the batch for both of these.
+        control_rows, counts = pin(envelopes.where(is_control())), pin(row_counts(envelopes))
+        outcomes = packet_outcomes(control_rows, names, counts)
+        outcomes = save(outcomes, exchange.warehouse.path("batches", batch, "packet_outcomes"))
     return load_packets(exchange, envelopes, outcomes, streams, run_time, batch, again)
 
 

@@ -101,18 +101,25 @@ class Target:
         rows = self._id_ranges.between(*bounds)
         return self.versions.current(rows) if self.versions else rows
 
-    def load(self, rows: DataFrame, again: bool = False) -> Folders:
+    def load(
+        self, rows: DataFrame, again: bool = False, packets: DataFrame | None = None
+    ) -> Folders:
         """Load a batch of typed rows in the stream's mode, and return the folders that it touched.
 
         Equal rows of the batch count once, and loading a batch twice is like loading it once. Only
         an append needs to be told: ``again`` says that an interrupted attempt may have stored some
         of the rows.
+
+        ``packets`` may list exactly the ``insert_time``, ``wf_key`` and ``wf_id`` that occur in the
+        batch. Its keys and folders are then found there, unless the key lies in the payload.
         """
+        key_in_payload = set(self.spec.key) & set(self.spec.fields)
         with temporary_pins(self.table.spark):
-            if set(self.spec.key) & set(self.spec.fields) and not self.table.is_adopted:
+            if key_in_payload and not self.table.is_adopted:
                 # Each look at such keys would parse the payloads again.
                 rows = pin(rows)
-            folders = self._folders_touched(rows, again)
+            keys = None if key_in_payload else packets
+            folders = self._folders_touched(rows if keys is None else keys, again)
             match self.spec.mode:
                 case LoadMode.UPSERT_LATEST:
                     self.versions.upsert(rows, self.spec.max_unmerged)
@@ -122,18 +129,21 @@ class Target:
                 case LoadMode.APPEND:
                     self.table.append(rows.distinct())
                 case _:
-                    self.replace(rows.distinct())
+                    self.replace(rows.distinct(), keys)
         return folders
 
-    def replace(self, rows: DataFrame) -> None:
-        """In one of the replacing modes, put ``rows`` in place just as they are."""
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """In one of the replacing modes, put ``rows`` in place just as they are.
+
+        ``keys`` is a smaller table with exactly their keys, which saves reading them to find those.
+        """
         self.spec.require_mode(
             LoadMode.FULL_REPLACE, LoadMode.REPLACE_PARTITIONS, LoadMode.REPLACE_KEYS
         )
         if self.spec.mode is LoadMode.REPLACE_KEYS and not _has_folder_per_key(self.spec):
-            self._replace_keys(rows)
+            self._replace_keys(rows, rows if keys is None else keys)
         else:
-            self.table.overwrite(rows)
+            self.table.overwrite(rows, keys)
 
     @cached_property
     def _id_ranges(self) -> FileRanges:
@@ -148,10 +158,10 @@ class Target:
             self.table.notes.clear("carried_over")
         return None if self.table.notes.get("carried_over") else self.table.folders_of(rows)
 
-    def _replace_keys(self, rows: DataFrame) -> None:
+    def _replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Rewrite the folders that hold one of the batch's keys, and only add to the others."""
         key = list(self.spec.key)
-        keys = pin(rows.select(*key).distinct())
+        keys = pin(keys.select(*key).distinct())
         stored_keys = self.table.read_near(keys).select(*key).distinct()
         restated = self.table.folders_of(stored_keys.join(keys, key, "left_semi"))
         is_restated = self.table.falls_into(restated)

@@ -189,10 +189,13 @@ class Table:
             self.settle()
             self._insert(self._arranged(rows), overwrite=False)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the folders that ``rows`` fall into; without a layout, the whole table."""
+    def overwrite(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Replace the folders that ``rows`` fall into; without a layout, the whole table.
+
+        ``keys`` is a smaller table that falls into exactly the same folders, to find them by.
+        """
         if self._layouts and self.is_adopted:
-            rows = self._with_other_folders(self._typed(rows), self._stored())
+            rows = self._with_other_folders(self._typed(rows), self._stored(), keys)
         elif self._layouts:
             self.settle()
         self._publish(rows)
@@ -277,9 +280,12 @@ class Table:
             rows = self._with_other_folders(rows, self.spark.table(self.name))
         return rows.withColumns(self._folders)
 
-    def _with_other_folders(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    def _with_other_folders(
+        self, rows: DataFrame, stored: DataFrame, keys: DataFrame | None = None
+    ) -> DataFrame:
         """``rows``, and the stored rows of the folders that they don't fall into."""
-        replaced = rows.withColumns(self._folders).select(*self._folders).distinct()
+        keys = rows if keys is None else keys
+        replaced = keys.withColumns(self._folders).select(*self._folders).distinct()
         kept = join_per_key(stored, replaced, list(self._folders), "left_anti")
         return rows.unionByName(kept.drop(*self._folders))
 
