@@ -75,6 +75,13 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(frame):
+    """How many rows a query without joins or shuffles takes from its files before filtering."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def run_duckdb(data_dir, sql):
     """The column names and the rows of a query over the folder's tables."""
     with duckdb.connect() as connection:

@@ -13,11 +13,13 @@ from tests.support import (
     envelopes,
     payload,
     rows_of,
+    rows_scanned,
     values_of,
     write_mixed_line_ends,
 )
 from waybill import DefinitionError
 from waybill.model import ENVELOPE_SCHEMA, LOG_SCHEMA
+from waybill.operators.packets import is_control, packet_outcomes
 from waybill.queries.dataset import DAILY, KEYED, LATEST, RUN_TIME
 from waybill.session import scoped_settings
 from waybill.sources.csv_files import write_csv
@@ -114,6 +116,44 @@ def test_sound_deliveries_are_loaded_and_audited_once(exchange, feed):
     assert quarantined == [(payload(1, "came"), "input_failed")]
 
 
+def test_each_use_of_a_batch_scans_only_the_stream_that_it_needs(exchange, feed, monkeypatch):
+    spec, scanned = replace(KEYED, key="wf_id"), {}
+
+    def judge(arrived, names):
+        scanned["control rows"] = rows_scanned(arrived.where(is_control()))
+        return packet_outcomes(arrived, names)
+
+    def load(exchange, rows, *details):
+        scanned["data rows"] = rows_scanned(rows)
+
+    monkeypatch.setattr(loads, "packet_outcomes", judge)
+    monkeypatch.setattr(loads, "load_packets", load)
+    sent = delivery(1, {(spec.name, "k"): ["{}"] * 2, ("no loader", "k"): ["{}"] * 20})
+    feed(lambda rows, run: loads.import_deliveries(rows, exchange, [spec], run), sent)
+    assert scanned == {"control rows": 3, "data rows": 2}
+
+
+def test_odd_and_repeated_envelopes_arrive_in_their_tables(exchange, feed):
+    spec, text = replace(KEYED, name="", key="wf_id"), payload(1, "v")
+
+    def start(rows, run):
+        return loads.import_deliveries(rows, exchange, [spec], run)
+
+    # Made up for the test: odd stream names, repeats, a stream too many, and null texts.
+    sound = delivery(1, {("", ""): [text, text], ("a/b=c", "k"): [""]})
+    overfull = [*delivery(2, {("", "k"): ["", ""]}), (2, " ", "k", "")]
+    nulls = [(3, "", None, text), (1, None, "k", text), (4, "", "k", None)]
+    feed(start, [*sound, *overfull, *nulls])
+    feed(start, [])
+
+    set_aside = rows_of(exchange.quarantine.read(), "wf_id", "wf_data", "reason")
+    assert set_aside == [(2, "", "manifest_failed")] * 2 + [(4, None, "no_manifest")]
+    # A null key matches no refused packet, so its rows are loaded, but never audited.
+    loaded = rows_of(exchange.target(spec).read().distinct(), "wf_id", "wf_key")
+    assert loaded == [(1, ""), (3, None)]
+    assert rows_of(exchange.log.read(), "wf_id", "cnt") == [(1, 1)]
+
+
 def test_a_late_row_of_an_older_delivery_overrides_nothing(exchange, feed):
     spec = replace(LATEST, max_unmerged=2)
 
