@@ -1,4 +1,5 @@
 import csv
+import gzip
 import re
 from unittest.mock import Mock, create_autospec
 
@@ -6,8 +7,8 @@ import pytest
 
 from tests.support import envelopes, plan_of, reopen, rows_of, values_of, write_mixed_line_ends
 from waybill import DefinitionError
-from waybill.model import ENVELOPE
-from waybill.sources.csv_files import write_csv
+from waybill.model import ENVELOPE, ENVELOPE_SCHEMA
+from waybill.sources.csv_files import HEADER_CHUNK_BYTES, read_csv_files, write_csv
 from waybill.sources.folders import Notes, save
 
 STREAMS = ["a", "A", "a ", ""]
@@ -69,6 +70,42 @@ def test_each_file_is_read_with_its_own_line_end(exchange, tmp_path):
     assert rows_of(exchange.source.read()) == sorted(rows)
 
 
+def test_finding_the_line_ends_scans_no_file(spark, tmp_path):
+    rows = write_mixed_line_ends(tmp_path / "drop")
+    files = [str(file) for file in (tmp_path / "drop").iterdir()]
+    scheduler = spark._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    found = read_csv_files(spark, files, ENVELOPE_SCHEMA)
+    assert scheduler.numTotalJobs() == jobs_before
+    assert rows_of(found.fillna("")) == sorted(rows)
+
+
+def test_odd_files_land_with_their_repeats_and_missing_texts(exchange, tmp_path):
+    header = ",".join(ENVELOPE).encode()
+    # Made up for the test: files that are packed, marked as Unicode, cut short or without rows.
+    contents = {
+        "packed.csv.gz": gzip.compress(header + b'\r\n1,a,k,"x"\r\n1,a,k,"x"\r\n'),
+        "marked.csv": b"\xef\xbb\xbf" + header + b"\r\n2,,,\r\n",
+        "no last line end.csv": header + b"\n3,a,k,x",
+        "packed nothing.csv.gz": gzip.compress(b""),
+        "mark only.csv": b"\xef\xbb\xbf",
+        "header only.csv": header,
+        "blank line.csv": b"\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    exchange.land_files(str(tmp_path), "drop")
+    expected = [(1, "a", "k", "x"), (1, "a", "k", "x"), (2, "", "", ""), (3, "a", "k", "x")]
+    assert rows_of(exchange.source.read()) == expected
+
+
+@pytest.mark.parametrize("length", [HEADER_CHUNK_BYTES - 1, HEADER_CHUNK_BYTES])
+def test_a_line_end_is_found_after_a_long_header(spark, tmp_path, length):
+    name, file = "n" * length, tmp_path / "wide.csv"
+    file.write_bytes(f"{name}\r\nvalue\r\n".encode())
+    assert rows_of(read_csv_files(spark, [str(file)], f"{name} string")) == [("value",)]
+
+
 def test_landing_a_folder_again_takes_its_new_files_and_refuses_changed_ones(exchange, tmp_path):
     def land(name, line):
         (tmp_path / name).write_text(f"{','.join(ENVELOPE)}\n{line}\n")

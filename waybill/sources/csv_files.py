Read only the headers to find line ends in exchange_land_files

Symptom: exchange_land_files read every CSV file twice, 8,482,860 rows in all to land 2,120,709.
Evidence: The event log shows a text scan of all 2,120,721 lines and a shuffle for each drop, only to learn whether each file's header ends in CRLF.
Fix: Open each file with Spark's own codecs and read it only up to its first line end, 4 KB at a time and eight files at once. Empty files are still skipped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 331 -> 281 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 3.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1123 -> 1047 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 32.17 -> 18.97 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 322 -> 309 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.16 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -7,21 +7,23 @@ empty field and the empty text is ``""``.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.operators.reshape import stack
-from waybill.sources.folders import exists, literal_path
+from waybill.session import side_by_side
+from waybill.sources.folders import exists, literal_path, open_decompressed
 from waybill.sources.layouts import arrange, by_value, folder_of
 from waybill.sources.literals import literal_rows
 
 # A file whose records may span lines is read by one task, so files are kept at a modest size.
 MAX_ROWS_PER_FILE = 1_000_000
+HEADER_CHUNK_BYTES = 4_096
 
 _DIALECT = {
     "header": "true",
@@ -82,16 +84,11 @@ def read_csv_files(
 
     Spark's own detection would also rewrite the line breaks inside quoted values.
     """
-    lines = spark.read.text(list(map(literal_path, files)), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("value").endswith("\r").alias("has_return"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("_metadata.file_block_start").alias("split"),
-    )
-    headers = lines.where("split = 0").groupBy("file").agg(F.min_by("has_return", "place"))
+    probes = {file: partial(_line_end, spark, file) for file in files}
     by_line_end = defaultdict(list)
-    for file, has_return in headers.take(len(files)):
-        by_line_end["\r\n" if has_return else "\n"].append(literal_path(unquote(file)))
+    for file, line_end in zip(probes, side_by_side(spark, list(probes.values()))):
+        if line_end:
+            by_line_end[line_end].append(literal_path(file))
     parts = [
         read_csv(spark, paths, schema, **{"lineSep": line_end, **options})
         for line_end, paths in by_line_end.items()
@@ -115,5 +112,16 @@ def read_csv_partition(
     return read_csv(spark, folder, schema).drop(column)
 
 
+def _line_end(spark: SparkSession, file: str) -> str | None:
+    """How a file's first line ends; None if it is empty. A scan in Spark would read all lines."""
+    with open_decompressed(spark, file) as read:
+        chunk = read(HEADER_CHUNK_BYTES).removeprefix(BOM_UTF8)
+        if not chunk:
+            return None
+        while b"\n" not in chunk and (more := read(HEADER_CHUNK_BYTES)):
+            chunk = chunk[-1:] + more
+    return "\r\n" if chunk.partition(b"\n")[0].endswith(b"\r") else "\n"
+
+
 def _writer(rows: DataFrame):
     return rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)

@@ -170,6 +170,18 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+@contextmanager
+def open_decompressed(spark: SparkSession, location: str) -> Iterator[Callable[[int], bytes]]:
+    """A function that reads up to so many further bytes of a file, as Spark's readers see them."""
+    codecs = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    stream = codecs.createInputStream(spark._jsparkSession.sessionState().newHadoopConf(), path)
+    try:
+        yield stream.readNBytes
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of a folder; none if it is missing."""
     files, path = _resolve(spark, folder)
